@@ -8,11 +8,9 @@ FLATTENING = 1 / 298.257223563
 ECCENTRICITY_SQUARED = FLATTENING * (2 - FLATTENING)
 MEAN_RADIUS_M = 6371008.8
 
-# Up to this length, bending the straight chord over the mean radius is off by under a millimetre.
-SHORT_RANGE_M = 30_000
-
+# Within this many degrees, bending the straight chord over the mean radius is off by under a millimetre.
+_SHORT_RANGE_DEGREES = 0.25
 _VINCENTY_ITERATIONS = 16
-_CURVE_BITS = 26
 
 
 def valid_position(lat: str = "lat", lon: str = "lon") -> str:
@@ -23,19 +21,23 @@ def valid_position(lat: str = "lat", lon: str = "lon") -> str:
     )
 
 
+def _earth_centred(lat: str, lon: str) -> dict[str, str]:
+    sin_lat, cos_lat = f"sin(radians({lat}))", f"cos(radians({lat}))"
+    normal = f"({double(SEMI_MAJOR_M)} / sqrt(1 - {double(ECCENTRICITY_SQUARED)} * pow({sin_lat}, 2)))"
+    return {
+        "x": f"{normal} * {cos_lat} * cos(radians({lon}))",
+        "y": f"{normal} * {cos_lat} * sin(radians({lon}))",
+        "z": f"{normal} * {double(1 - ECCENTRICITY_SQUARED)} * {sin_lat}",
+    }
+
+
 def point(lat: str = "lat", lon: str = "lon") -> str:
     """A position as Earth-centred metres, ``struct<x, y, z>``.
 
     Joins convert each side once, which leaves little arithmetic per pair and no special case at the
     poles or the 180th meridian.
     """
-    sin_lat, cos_lat = f"sin(radians({lat}))", f"cos(radians({lat}))"
-    normal = f"({double(SEMI_MAJOR_M)} / sqrt(1 - {double(ECCENTRICITY_SQUARED)} * {sin_lat} * {sin_lat}))"
-    return (
-        f"named_struct('x', {normal} * {cos_lat} * cos(radians({lon})),"
-        f" 'y', {normal} * {cos_lat} * sin(radians({lon})),"
-        f" 'z', {normal} * {double(1 - ECCENTRICITY_SQUARED)} * {sin_lat})"
-    )
+    return f"struct({', '.join(f'{value} AS {axis}' for axis, value in _earth_centred(lat, lon).items())})"
 
 
 def squared_chord(a: str, b: str) -> str:
@@ -65,15 +67,16 @@ def within(a: str, b: str, radius_m: float) -> str:
     return f"({squared_chord(a, b)} <= {squared_chord_of(radius_m)})"
 
 
+def short_distance_m(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """:func:`distance_m` for two positions that are each used only once."""
+    ends = zip(_earth_centred(lat1, lon1).values(), _earth_centred(lat2, lon2).values())
+    return arc_m(" + ".join(f"pow({a} - {b}, 2)" for a, b in ends))
+
+
 def geodesic_m(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     """Geodesic distance between two positions, however far apart."""
-    long_range = _vincenty_m(lat1, lon1, lat2, lon2)
-    ends = f"named_struct('a', {point(lat1, lon1)}, 'b', {point(lat2, lon2)})"
-    return let(
-        "short_m",
-        let("ends", ends, distance_m("ends.a", "ends.b")),
-        f"if(short_m <= {SHORT_RANGE_M}, short_m, {long_range})",
-    )
+    near = f"abs({lat2} - {lat1}) + abs({lon_offset(lon1, lon2)}) <= {double(_SHORT_RANGE_DEGREES)}"
+    return f"if({near}, {short_distance_m(lat1, lon1, lat2, lon2)}, {_vincenty_m(lat1, lon1, lat2, lon2)})"
 
 
 def _vincenty_m(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
@@ -131,16 +134,6 @@ def tile_centre(number: str, per_degree: int) -> str:
     return f"(({number} + 0.5D) / {per_degree})"
 
 
-def curve_position(lat: str = "lat", lon: str = "lon") -> str:
-    """A position's place on the Z-order curve, whose ranges are compact areas of the map."""
-
-    def spaced_bits(degrees: str) -> str:
-        # Reading binary digits in base four puts a zero between every two bits.
-        return f"bigint(conv(bin(floor(({degrees}) / 360 * {(1 << _CURVE_BITS) - 1})), 4, 10))"
-
-    return f"(2 * {spaced_bits(f'{lon} + 180')} + {spaced_bits(f'{lat} + 90')})"
-
-
 def point_text(lat: str = "lat", lon: str = "lon") -> str:
     """A valid position as extended well-known text, which spatial databases read; otherwise null."""
     text = f"concat('SRID=4326;POINT(', string({lon}), ' ', string({lat}), ')')"

@@ -8,14 +8,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from geodispatch.operators.lookup import lookup
-from geodispatch.operators.regions import Regions, regions_needed
+from geodispatch.operators.regions import EDGE_ENDS, Regions, regions_needed
 from geodispatch.workspace import materialize
 
 _Labeller = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node, component`` for both ends of ``src, dst, src_place, dst_place``, ignoring direction.
+    """``node, component`` for both ends of ``edges``, ignoring direction.
 
     A component is named by its least node. ``edges`` is read several times, so pass a stored table.
     """
@@ -34,8 +34,8 @@ def _components(edges: DataFrame, labeller: _Labeller, regions_before: int | Non
     regions = Regions.balanced(edges, n_edges, count)
     local = regions.apply(
         partial(_label_region, labeller),
-        "node bigint, component bigint, place bigint, open boolean",
-        edges=regions.assign(edges.select("src", "dst", "src_place", "dst_place")),
+        "node bigint, component bigint, lat double, lon double, open boolean",
+        edges=regions.assign(edges.select(*EDGE_ENDS)),
     )
     if regions.count == 1:
         return local.select("node", "component")
@@ -43,7 +43,7 @@ def _components(edges: DataFrame, labeller: _Labeller, regions_before: int | Non
     local = materialize(local)
     remaining = edges.select("src", "dst")
     for end in ("src", "dst"):
-        names = local.where("open").selectExpr(f"node AS {end}", "component", f"place AS {end}_place")
+        names = local.where("open").drop("open").toDF(end, "component", f"{end}_lat", f"{end}_lon")
         remaining = remaining.join(names, end).drop(end).withColumnRenamed("component", end)
     wider = _components(materialize(remaining.where("src != dst").distinct()), labeller, regions.count)
     merged = lookup(local, wider.selectExpr("component AS merged", "node AS component"), ["component"])
@@ -53,7 +53,6 @@ def _components(edges: DataFrame, labeller: _Labeller, regions_before: int | Non
 def _label_region(labeller: _Labeller, region: int, edges: SimpleNamespace) -> Iterator[dict]:
     """Label a region's nodes. A component is open if edges elsewhere could still enlarge it."""
     nodes, first, ends = np.unique(np.concatenate([edges.src, edges.dst]), return_index=True, return_inverse=True)
-    places = np.concatenate([edges.src_place, edges.dst_place])[first]
     own = np.concatenate([edges.src_region, edges.dst_region])[first] == region
     src, dst = np.split(ends, 2)
     inner = own[src] & own[dst]
@@ -68,7 +67,8 @@ def _label_region(labeller: _Labeller, region: int, edges: SimpleNamespace) -> I
     yield {
         "node": nodes[own],
         "component": nodes[labels],
-        "place": places[labels],
+        "lat": np.concatenate([edges.src_lat, edges.dst_lat])[first[labels]],
+        "lon": np.concatenate([edges.src_lon, edges.dst_lon])[first[labels]],
         "open": with_world[labels] == with_world[world],
     }
 

@@ -14,6 +14,7 @@ from geodispatch.functions import geo
 from geodispatch.operators.components import connected_components
 from geodispatch.operators.grid import Grid
 from geodispatch.operators.lookup import lookup
+from geodispatch.operators.regions import EDGE_ENDS
 from geodispatch.workspace import materialize
 
 _POSITION = ["lat", "lon"]
@@ -60,12 +61,13 @@ def _clusters_of_cells(cores: DataFrame, grid: Grid, radius_m: float) -> DataFra
     """``home, cluster`` for each cell with core points."""
     extremes = (F.expr(f"{end}(point.{axis}) AS {end}_{axis}") for axis in "xyz" for end in ("min", "max"))
     cells = cores.groupBy("home").agg(
-        F.expr("min(least_id) AS least_id"), F.expr(f"min({geo.curve_position()}) AS place"), *extremes
+        F.expr("min(least_id) AS least_id"), F.expr("struct(min(lat), min(lon)) AS corner"), *extremes
     )
     cells = materialize(cells)
     links = _linked_cells(cores, cells, grid, radius_m)
-    loops = cells.selectExpr("home AS src", "home AS dst", "place AS src_place", "place AS dst_place")
-    components = connected_components(materialize(links.unionByName(loops))).withColumnRenamed("node", "home")
+    loops = cells.selectExpr("home AS src", "home AS dst", "corner AS src_corner", "corner AS dst_corner")
+    edges = links.unionByName(loops).select("src", "src_corner.*", "dst", "dst_corner.*").toDF(*EDGE_ENDS)
+    components = connected_components(materialize(edges)).withColumnRenamed("node", "home")
     members = materialize(components.join(cells.select("home", "least_id"), "home"))
     names = members.groupBy("component").agg(F.expr("min(least_id) AS cluster"))
     return lookup(members, names, ["component"], "inner").select("home", "cluster")
@@ -87,7 +89,7 @@ def _linked_cells(cores: DataFrame, cells: DataFrame, grid: Grid, radius_m: floa
             "greatest(home, cell) AS dst",
             "home < cell AS in_src",
             "point",
-            "place",
+            "corner",
             f"{gap} AS gap",
         )
         .where(f"gap <= {geo.squared_chord_of(radius_m)}")
@@ -96,20 +98,20 @@ def _linked_cells(cores: DataFrame, cells: DataFrame, grid: Grid, radius_m: floa
     pairs = (
         facing.groupBy("src", "dst")
         .agg(
-            F.expr("min(struct(gap, point, place)) FILTER (WHERE in_src) AS a"),
-            F.expr("min(struct(gap, point, place)) FILTER (WHERE NOT in_src) AS b"),
+            F.expr("min(struct(gap, point, corner)) FILTER (WHERE in_src) AS a"),
+            F.expr("min(struct(gap, point, corner)) FILTER (WHERE NOT in_src) AS b"),
         )
         .selectExpr(
             "src",
             "dst",
-            "b.place AS src_place",
-            "a.place AS dst_place",
+            "b.corner AS src_corner",
+            "a.corner AS dst_corner",
             f"{geo.within('a.point', 'b.point', radius_m)} AS linked",
         )
     )
     ours = facing.where("in_src").join(pairs.where("NOT linked"), ["src", "dst"])
     theirs = facing.where("NOT in_src").selectExpr("src AS their_src", "dst AS their_dst", "point AS other")
     meet = f"src = their_src AND dst = their_dst AND {geo.within('point', 'other', radius_m)}"
-    columns = ("src", "dst", "src_place", "dst_place")
+    columns = ("src", "dst", "src_corner", "dst_corner")
     compared = ours.join(theirs, F.expr(meet), "left_semi").select(*columns).distinct()
     return pairs.where("linked").select(*columns).unionByName(compared)

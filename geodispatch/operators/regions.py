@@ -3,8 +3,11 @@
 Graph jobs do all that they can inside each region with array arithmetic, and let Spark shuffle only what
 crosses a border. They then need a pass per border crossed rather than per edge, as in the block-centric
 model of Yan et al., "Blogel" (2014).
+
+A node is given by three columns: ``<name>``, ``<name>_lat`` and ``<name>_lon``. An edge has ``src`` and ``dst``.
 """
 
+import io
 import math
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
@@ -16,12 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geodispatch.functions.scalars import literal, range_number
+from geodispatch.functions.scalars import double
 from geodispatch.session import REGION_EDGES, setting
+from geodispatch.workspace import materialize
+
+EDGE_ENDS = ("src", "src_lat", "src_lon", "dst", "dst_lat", "dst_lon")
 
-_SAMPLES_PER_REGION = 60
-# How far a cut may move from its quantile to fall on a long straight border, as a share of a region.
-_CUT_LEEWAY = 0.25
+_SAMPLES_PER_REGION = 200
+# A border may shift by this many samples to run through open country, where few edges cross it.
+_BORDER_LEEWAY = 50
 
 
 def regions_needed(edges: DataFrame, n_edges: int) -> int:
@@ -31,42 +37,53 @@ def regions_needed(edges: DataFrame, n_edges: int) -> int:
 
 @dataclass(frozen=True)
 class Regions:
-    """Ranges of the Z-order curve, cut at quantiles: a crowded city gets many regions, open land few.
+    """The leaves of a k-d tree: a crowded city gets many small regions, open land a few large ones.
 
-    Edges give the places of their ends on that curve as ``src_place`` and ``dst_place``.
+    ``borders`` lists the tree's inner nodes level by level, each as (divides by latitude, at degrees).
     """
 
-    cuts: tuple[int, ...]
+    borders: tuple[tuple[bool, float], ...]
 
     @classmethod
     def balanced(cls, edges: DataFrame, n_edges: int, count: int | None = None) -> "Regions":
-        """Choose ``count`` regions from a sample; by default enough to fit in tasks and fill the cores."""
+        """Choose at least ``count`` regions from a sample; by default enough to fit in tasks and fill the cores."""
         if count is None:
             count = max(regions_needed(edges, n_edges), edges.sparkSession.sparkContext.defaultParallelism)
-        if count == 1 or n_edges == 0:
+        depth = (min(count, n_edges or 1) - 1).bit_length()
+        if depth == 0:
             return cls(())
-        fraction = min(1.0, _SAMPLES_PER_REGION * count / n_edges)
-        sample = np.sort(edges.select("src_place").sample(fraction, seed=0).toArrow()[0].to_numpy())
-
-        def quantile(regions: float) -> int:
-            return int(sample[int(regions / count * len(sample))])
-
-        cuts = {_plainest(quantile(n - _CUT_LEEWAY), quantile(n + _CUT_LEEWAY)) for n in range(1, count)}
-        return cls(tuple(sorted(cuts)))
+        sample = edges.sample(min(1.0, (_SAMPLES_PER_REGION << depth) / n_edges), seed=0)
+        parts, borders = [np.column_stack(sample.selectExpr("src_lat", _nudged_lon("src")).toArrow().columns)], []
+        while len(borders) < (1 << depth) - 1:
+            points = parts[len(borders)]
+            _, axis, degrees = max(_widest_gap_near_middle(points[:, axis], axis) for axis in (0, 1))
+            borders.append((axis == 0, degrees))
+            parts += [points[points[:, axis] < degrees], points[points[:, axis] >= degrees]]
+        return cls(tuple(borders))
 
     @property
     def count(self) -> int:
-        return len(self.cuts) + 1
-
-    def number(self, place: str) -> str:
-        """The region that holds a place on the curve."""
-        return range_number(place, [literal(cut) for cut in self.cuts])
+        return len(self.borders) + 1
+
+    def number(self, node: str) -> str:
+        """The region that holds a node."""
+        if not self.borders:
+            return "0"
+        by_lat, degrees = zip(*self.borders)
+        position = f"if(array({', '.join(map(str, by_lat))})[n], {node}_lat, {_nudged_lon(node)})"
+        child = f"2 * n + if({position} < array({', '.join(map(double, degrees))})[n], 1, 2)"
+        depth = len(self.borders).bit_length()
+        return f"(aggregate(sequence(1, {depth}), 0, (n, level) -> {child}) - {len(self.borders)})"
 
     def assign(self, edges: DataFrame) -> DataFrame:
         """Give edges a ``region``. One whose ``src_region`` and ``dst_region`` differ goes to both."""
-        return edges.selectExpr(
-            "*", f"{self.number('src_place')} AS src_region", f"{self.number('dst_place')} AS dst_region"
-        ).selectExpr("*", "explode(array_distinct(array(src_region, dst_region))) AS region")
+        ends = edges.selectExpr("*", f"{self.number('src')} AS src_region", f"{self.number('dst')} AS dst_region")
+        both = "if(src_region = dst_region, array(src_region), array(src_region, dst_region))"
+        return ends.selectExpr("*", f"explode({both}) AS region")
+
+    def pack(self, table: DataFrame) -> DataFrame:
+        """Store a table of numbers as one row per region, which is far cheaper to :meth:`apply` to many times."""
+        return materialize(self.apply(_pack, "region int, packed binary", rows=table))
 
     def apply(
         self, work: Callable[..., Iterator[Mapping[str, np.ndarray]]], schema: str, **tables: DataFrame
@@ -81,10 +98,10 @@ class Regions:
         def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = pa.Table.from_batches(batches)
             origin = rows["_table"].to_numpy()
-            inputs = {}
-            for number, (name, columns) in enumerate(layouts.items()):
-                own = rows.select(columns).filter(origin == number)
-                inputs[name] = SimpleNamespace(**{column: own[column].to_numpy() for column in columns})
+            inputs = {
+                name: _arrays(rows.select(columns).filter(origin == number))
+                for number, (name, columns) in enumerate(layouts.items())
+            }
             for piece in work(key[0].as_py(), **inputs):
                 yield pa.record_batch(dict(piece))
 
@@ -93,7 +110,27 @@ class Regions:
         return together.repartitionById(self.count, "region").groupBy("region").applyInArrow(run, schema)
 
 
-def _plainest(low: int, high: int) -> int:
-    """The number above ``low`` and up to ``high`` with the most trailing zero bits."""
-    shift = max((low ^ high).bit_length() - 1, 0)
-    return high >> shift << shift
+def _nudged_lon(node: str) -> str:
+    """A node's longitude plus a millimetre or less from its id, so that a border can part nodes that coincide."""
+    return f"({node}_lon + hash({node}) * 4e-18)"
+
+
+def _widest_gap_near_middle(values: np.ndarray, axis: int) -> tuple[float, int, float]:
+    leeway = min(_BORDER_LEEWAY, len(values) // 8) + 1
+    middle = np.sort(values)[max(len(values) // 2 - leeway, 0) : len(values) // 2 + leeway]
+    if len(middle) < 2:
+        return 0.0, axis, 0.0
+    widest = np.diff(middle).argmax()
+    return middle[widest + 1] - middle[widest], axis, float(middle[widest : widest + 2].mean())
+
+
+def _pack(region: int, rows: SimpleNamespace) -> Iterator[dict]:
+    packed = io.BytesIO()
+    np.savez(packed, **vars(rows))
+    yield {"region": np.array([region], np.int32), "packed": [packed.getvalue()]}
+
+
+def _arrays(rows: pa.Table) -> SimpleNamespace:
+    if rows.column_names == ["packed"]:
+        return SimpleNamespace(**np.load(io.BytesIO(rows["packed"][0].as_py())))
+    return SimpleNamespace(**{name: rows[name].to_numpy() for name in rows.column_names})

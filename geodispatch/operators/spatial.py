@@ -10,7 +10,11 @@ from geodispatch.functions import geo
 from geodispatch.operators.grid import Grid
 from geodispatch.operators.lookup import lookup
 from geodispatch.operators.ranking import first_per_key, top_per_key
-from geodispatch.workspace import stage
+from geodispatch.workspace import materialize
+
+# A site's rank is one bigint, which sorts fast: its distance in steps of nanometres, then its place in the cell.
+_PLACE_BITS = 22
+_STEPS_PER_RADIUS = 1 << 40
 
 
 def radius_join(
@@ -76,28 +80,27 @@ class NearestIndex:
     @classmethod
     def build(cls, sites: DataFrame, k: int, radius_m: float) -> "NearestIndex":
         """Index sites that have ``lat, lon``. Their first column is a unique id, which breaks ties."""
-        grid = Grid(radius_m / 2)
+        grid = Grid(radius_m)
         # Of the sites that share a position, only the first k can ever be chosen.
         located = sites.where(geo.valid_position())
         contenders = top_per_key(located, ["lat", "lon"], sites.columns[0], k, "_copy").selectExpr(
             "lat", "lon", f"struct(struct({', '.join(sites.columns)}) AS site, {geo.point()} AS point) AS entry"
         )
-        cells = grid.cover(contenders, radius_m).groupBy("cell").agg(F.expr("collect_list(entry) AS _entries"))
-        return cls(cells, grid, k, radius_m)
+        cells = grid.cover(contenders, radius_m).groupBy("cell").agg(F.expr("sort_array(collect_list(entry)) AS by_id"))
+        return cls(cells.selectExpr("cell", "by_id.site AS _sites", "by_id.point AS _points"), grid, k, radius_m)
 
     def staged(self) -> "NearestIndex":
         """The same index as a written table, which a stream need not rebuild for every batch."""
-        return replace(self, cells=stage(self.cells, "nearest-index"))
+        return replace(self, cells=materialize(self.cells))
 
     def attach(self, points: DataFrame, column: str) -> DataFrame:
         """Add ``column``: up to ``k`` of ``struct<distance_m, site>``, nearest first and possibly empty."""
         probes = points.selectExpr("*", f"{self.grid.cell()} AS cell", f"{geo.point()} AS _point")
-        measured = f"transform(_entries, e -> struct({geo.squared_chord('e.point', '_point')} AS chord, e.site))"
-        in_range = f"filter({measured}, e -> e.chord <= {geo.squared_chord_of(self.radius_m)})"
-        nearest = (
-            f"transform(slice(sort_array({in_range}), 1, {self.k}),"
-            f" e -> struct({geo.arc_m('e.chord')} AS distance_m, e.site))"
-        )
-        return lookup(probes, self.cells, ["cell"]).selectExpr(
-            "* EXCEPT (cell, _point, _entries)", f"coalesce({nearest}, array()) AS {column}"
-        )
+        radii = f"sqrt({geo.squared_chord('p', '_point')} / {geo.squared_chord_of(self.radius_m)})"
+        rank = f"shiftleft(ceil(least({radii}, 1.5D) * {_STEPS_PER_RADIUS}), {_PLACE_BITS}) + place"
+        best = f"slice(sort_array(transform(_points, (p, place) -> {rank})), 1, {self.k})"
+        in_range = f"coalesce(filter({best}, rank -> rank < {_STEPS_PER_RADIUS + 1 << _PLACE_BITS}), array())"
+        place = f"int(rank & {(1 << _PLACE_BITS) - 1})"
+        chord = f"pow(shiftright(rank, {_PLACE_BITS}) / {_STEPS_PER_RADIUS}, 2) * {geo.squared_chord_of(self.radius_m)}"
+        found = f"transform({in_range}, rank -> struct({geo.arc_m(chord)} AS distance_m, _sites[{place}] AS site))"
+        return lookup(probes, self.cells, ["cell"]).selectExpr(*points.columns, f"{found} AS {column}")

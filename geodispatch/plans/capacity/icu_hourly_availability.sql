@@ -5,10 +5,12 @@ WITH periods AS (
     WHERE icu_beds >= 0
 ),
 hours AS (
-    SELECT *, unnest(generate_series(date_trunc('hour', valid_from), valid_to, INTERVAL 1 HOUR)) AS hour_start FROM periods
+    SELECT *, unnest(generate_series(date_trunc('hour', valid_from), valid_to, INTERVAL 1 HOUR)) AS hour_start
+    FROM periods
 ),
 parts AS (
-    SELECT *, greatest(valid_from, hour_start) AS since, least(valid_to, hour_start + INTERVAL 1 HOUR) AS till FROM hours
+    SELECT *, greatest(valid_from, hour_start) AS since, least(valid_to, hour_start + INTERVAL 1 HOUR) AS till
+    FROM hours
 )
 SELECT facility_id, hour_start, sum(seconds_between(since, till)) AS known_sec,
        sum(icu_beds * seconds_between(since, till)) / known_sec AS avg_free_beds,

@@ -6,7 +6,7 @@ from geodispatch.plans.dispatch.messages import with_public_names
 from geodispatch.plans.dispatch.rule import SEARCH_RADIUS_M, TARGET_COLUMNS, Dispatcher, DispatchRule, zone_dispatcher
 from geodispatch.plans.incidents.silver import archived_incidents
 from geodispatch.sources.csv_files import ACCIDENTS, read_csv
-from geodispatch.sources.tables import replace_table
+from geodispatch.sources.tables import replace_table, spread
 
 
 def decide_archive(accidents: DataFrame, dispatcher: Dispatcher) -> DataFrame:
@@ -20,4 +20,5 @@ def backfill_csv(
 ) -> DataFrame:
     """Decide every incident of a CSV archive, and replace the table ``output`` with the decisions."""
     dispatcher = zone_dispatcher(spark, data_dir, DispatchRule(radius_m))
-    return replace_table(decide_archive(read_csv(spark, source, ACCIDENTS), dispatcher), output)
+    accidents = spread(read_csv(spark, source, ACCIDENTS), source)
+    return replace_table(decide_archive(accidents, dispatcher), output)

@@ -11,10 +11,10 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from geodispatch.functions.geo import curve_position
 from geodispatch.functions.times import utc_date
 from geodispatch.operators.components import connected_components
 from geodispatch.operators.lookup import lookup
+from geodispatch.operators.regions import EDGE_ENDS
 from geodispatch.operators.timeline import Timeline, running_sum
 from geodispatch.plans.dispatch.rule import REACHABLE_FIRST, Dispatcher, zone_dispatcher
 from geodispatch.plans.incidents.parsing import first_sightings, live_incidents
@@ -60,12 +60,8 @@ def _districts(requests: DataFrame) -> DataFrame:
         requests.select("rivals")
         .distinct()
         .selectExpr("get(rivals, 0) AS a", "explode(rivals) AS b")
-        .selectExpr(
-            "a.facility_id AS src",
-            "b.facility_id AS dst",
-            f"{curve_position('a.lat', 'a.lon')} AS src_place",
-            f"{curve_position('b.lat', 'b.lon')} AS dst_place",
-        )
+        .select("a.*", "b.*")
+        .toDF(*EDGE_ENDS)
     )
     return connected_components(materialize(links))
 

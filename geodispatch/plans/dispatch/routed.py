@@ -14,7 +14,7 @@ from geodispatch.plans.roads.network import map_edges
 from geodispatch.plans.roads.routing import HospitalRoutes
 from geodispatch.plans.roads.traffic import current_edges
 from geodispatch.session import concurrently
-from geodispatch.workspace import materialize, stage
+from geodispatch.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class RoadDispatcher:
     def staged(self) -> "RoadDispatcher":
         """The same with its lookup tables written out, so that a stream only has to read them."""
         dispatcher, matrix = concurrently(
-            self.nodes.sparkSession, self.dispatcher.staged, partial(stage, self.matrix, "travel-matrix")
+            self.nodes.sparkSession, self.dispatcher.staged, partial(materialize, self.matrix)
         )
         return replace(self, dispatcher=dispatcher, matrix=matrix)
 

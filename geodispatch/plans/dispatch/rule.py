@@ -19,7 +19,7 @@ from geodispatch.operators.spatial import NearestIndex
 from geodispatch.plans.hospitals.estimate import hospital_sites
 from geodispatch.session import concurrently
 from geodispatch.sources.tables import read_table
-from geodispatch.workspace import stage
+from geodispatch.workspace import materialize
 
 SEARCH_RADIUS_M = 10_000.0
 MAX_CANDIDATES = 5
@@ -30,6 +30,8 @@ ZONES_PER_DEGREE = 50
 # An incident's origin in the routing service's matrix.
 ZONE = {f"zone_{axis}": f"if({valid_position()}, {tile(axis, ZONES_PER_DEGREE)}, NULL)" for axis in ("lat", "lon")}
 
+_HOSPITAL_FIELDS = ("facility_id", "name", "lat", "lon", "icu_beds")
+_METRICS = ("duration_sec", "distance_meters")
 # A decision's names for the fields of the chosen candidate.
 TARGET_COLUMNS = (
     "facility_id",
@@ -87,7 +89,7 @@ class Dispatcher:
     @classmethod
     def of(cls, hospitals: DataFrame, rule: DispatchRule = STANDARD) -> "Dispatcher":
         """Dispatch to ``facility_id, name, lat, lon, icu_beds``, so far without any travel times."""
-        sites = hospitals.select("facility_id", "name", "lat", "lon", "icu_beds")
+        sites = hospitals.select(*_HOSPITAL_FIELDS)
         return cls(rule, NearestIndex.build(sites, rule.max_candidates, rule.radius_m))
 
     def with_travel(self, matrix: DataFrame, origin: Mapping[str, str] = ZONE) -> "Dispatcher":
@@ -102,27 +104,20 @@ class Dispatcher:
         hospitals, travel = concurrently(
             self.hospitals.cells.sparkSession,
             self.hospitals.staged,
-            lambda: None if self.travel is None else stage(self.travel, "travel-by-origin"),
+            lambda: None if self.travel is None else materialize(self.travel),
         )
         return replace(self, hospitals=hospitals, travel=travel)
 
     def candidates(self, incidents: DataFrame) -> DataFrame:
         """Add ``required_beds`` and the array ``candidates``, nearest first, to ``severity, lat, lon``."""
         rows = self.hospitals.attach(incidents, "_nearest")
-        metrics = dict.fromkeys(("duration_sec", "distance_meters"), double(UNROUTED))
         if self.travel is not None:
             origins = rows.withColumns({name: F.expr(value) for name, value in self.origin.items()})
             rows = lookup(origins, self.travel, list(self.origin))
-            metrics = {name: f"coalesce(_routes[n.site.facility_id].{name}, {none})" for name, none in metrics.items()}
-        fields = [
-            *(f"n.site.{name} AS {name}" for name in ("facility_id", "name", "lat", "lon", "icu_beds")),
-            *(f"{value} AS {name}" for name, value in metrics.items()),
-            "i + 1 AS near_rank",
-        ]
         return rows.selectExpr(
             *incidents.columns,
             f"{required_beds(table=self.rule.beds_by_severity)} AS required_beds",
-            f"transform(_nearest, (n, i) -> struct({', '.join(fields)})) AS candidates",
+            f"transform(_nearest, (near, place) -> {self._candidate()}) AS candidates",
         )
 
     def decide(self, incidents: DataFrame) -> DataFrame:
@@ -133,9 +128,17 @@ class Dispatcher:
                  WHEN facility_id IS NOT NULL THEN 'fallback' ELSE 'none' END AS outcome"""
         return self.candidates(incidents).selectExpr("* EXCEPT (candidates)", target).selectExpr("*", outcome)
 
+    def _candidate(self) -> str:
+        def metric(name: str) -> str:
+            routed = "NULL" if self.travel is None else f"_routes[near.site.facility_id].{name}"
+            return f"coalesce({routed}, {double(UNROUTED)}) AS {name}"
+
+        hospital = ", ".join(f"near.site.{name} AS {name}" for name in _HOSPITAL_FIELDS)
+        return f"struct({hospital}, {', '.join(map(metric, _METRICS))}, place + 1 AS near_rank)"
+
 
 def _routes_by_origin(matrix: DataFrame, origin: Sequence[str]) -> DataFrame:
-    metrics = ", ".join(f"{nan_as_null(name)} AS {name}" for name in ("duration_sec", "distance_meters"))
+    metrics = ", ".join(f"{nan_as_null(name)} AS {name}" for name in _METRICS)
     routes = f"map_from_entries(collect_set(struct(facility_id, struct({metrics}))))"
     return matrix.groupBy(*origin).agg(F.expr(f"{routes} AS _routes"))
 

@@ -17,7 +17,7 @@ TRIP_GAP_SEC = 300
 TOP_SPEED_M_PER_SEC = 60
 
 STEP_SEC = seconds_between("last.ts", "ts")
-STEP_M = geo.distance_m(geo.point("last.lat", "last.lon"), geo.point())
+STEP_M = geo.short_distance_m("last.lat", "last.lon", "lat", "lon")
 
 _REQUIREMENTS = {
     "missing_ambulance_id": "ambulance_id IS NOT NULL",

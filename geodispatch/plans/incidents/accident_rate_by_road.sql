@@ -13,7 +13,9 @@ measured AS (
            sqrt((x + t * dx) ^ 2 + (y + t * dy) ^ 2) AS metres
     FROM flat
 ),
-tied AS (SELECT * FROM measured WHERE metres <= 50 QUALIFY metres <= min(metres) OVER (PARTITION BY incident_id) + 1e-3),
+tied AS (
+    SELECT * FROM measured WHERE metres <= 50 QUALIFY metres <= min(metres) OVER (PARTITION BY incident_id) + 1e-3
+),
 placed AS (SELECT incident_id, severity, min(way_id) AS way_id FROM tied GROUP BY ALL),
 roads AS (SELECT way_id, sum(length_m) / 1000 AS length_km FROM road_segments GROUP BY way_id)
 SELECT way_id, length_km, count(incident_id) AS n_incidents, count(*) FILTER (severity >= 3) AS n_severe,

@@ -20,6 +20,7 @@ PAYLOAD_SCHEMA = (
     "struct<ID: variant, Severity: int, Start_Time: string, Start_Lat: double, Start_Lng: double,"
     " Description: variant, Needed_Specialty: variant>"
 )
+_HUGE_INTEGER_ID = r"regexp_substr(string(ID), r'\A-?\d{19,}\z')"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
@@ -29,14 +30,15 @@ def decode_incidents(messages: DataFrame, kept: Sequence[str] = ("msg_id", "brok
     A field that is absent or of the wrong type is null while the others survive, and a payload that is not
     one JSON object gives nulls throughout. Nothing is dropped and no range is checked.
     """
-    # Inside brackets, anything that trails the object is a syntax error instead of being overlooked.
-    objects = f"from_json(concat('[', string(payload), ']'), 'array<{PAYLOAD_SCHEMA}>', {_STRICT_JSON})"
+    # The parser overlooks whatever trails an object, unless the object is one of two in an array.
+    pair = "concat('[', try_validate_utf8(string(payload)), ',{}]')"
+    objects = f"from_json({pair}, 'array<{PAYLOAD_SCHEMA}>', {_STRICT_JSON})"
     return (
         messages.selectExpr(*kept, f"{objects} AS objects")
-        .selectExpr(*kept, "inline_outer(if(size(objects) = 1, objects, NULL))")
+        .selectExpr(*kept, "inline_outer(if(size(objects) = 2, slice(objects, 1, 1), NULL))")
         .selectExpr(
             *kept,
-            f"{_text('ID', 'STRING', 'BIGINT')} AS incident_id",
+            f"coalesce({_text('ID', 'STRING', 'BIGINT')}, {_HUGE_INTEGER_ID}) AS incident_id",
             "Severity AS severity",
             f"{parse_utc('Start_Time')} AS start_time",
             "Start_Lat AS lat",
@@ -58,7 +60,7 @@ def first_sightings(incidents: DataFrame) -> DataFrame:
 
 def live_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the incident topic, decoded."""
-    return decode_incidents(read_table(spark, data_dir, "incident_messages"))
+    return decode_incidents(read_table(spark, data_dir, "incident_messages", spread_by="msg_id"))
 
 
 def parse_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

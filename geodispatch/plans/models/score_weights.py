@@ -45,11 +45,18 @@ def observed_choices(
     taken = first_per_key(closures.where("facility_id IS NOT NULL"), ["incident_id"], "closed_at DESC, facility_id")
     cases = calls.join(taken.selectExpr("incident_id", "facility_id AS taken_to"), "incident_id")
     options = score_terms(cases, profiles, travel_times).where("facility_id IS NOT NULL")
-    return options.selectExpr("msg_id", "distance_m", "facility_id = taken_to AS chose", *(f"{t}_term" for t in _TERMS))
+    terms = (f"{term}_term" for term in _TERMS)
+    return options.selectExpr("msg_id", "distance_m", "duration_sec", "facility_id = taken_to AS chose", *terms)
 
 
 def fit_weights(choices: DataFrame) -> WeightFit:
-    """The likeliest weights. Incidents whose patient went to a hospital out of range tell nothing."""
+    """The likeliest weights.
+
+    A duration of zero is a fault of the routing service, and its term would outweigh hundreds of true ones.
+    Such options are left out, which in this model does not change the odds among the others. Incidents whose
+    patient went to none of the remaining hospitals tell nothing.
+    """
+    choices = choices.where("duration_sec IS DISTINCT FROM 0")
     weights = np.zeros(len(_TERMS))
     fitness, slope, curvature = _log_posterior(choices, weights)
     step = np.linalg.solve(curvature, slope)

@@ -15,6 +15,8 @@ USUAL_SEVERITY = 2
 
 # Words are hashed into this many features, which fixes the model's size whatever the vocabulary.
 _WORD_FEATURES = 1 << 14
+# Most features stay empty, so a whole pseudo-count for each would drown the words of the rare grades.
+_SMOOTHING = 0.1
 
 
 @dataclass(frozen=True)
@@ -30,8 +32,9 @@ class SeverityGrader:
         grades = tuple(sorted(row.severity for row in graded.select("severity").distinct().collect()))
         if len(grades) < 2:
             return cls(grades or (USUAL_SEVERITY,), None)
-        examples = _with_features(graded).selectExpr("features", f"array_position(array{grades}, severity) - 1 AS label")
-        return cls(grades, NaiveBayes(probabilityCol="", rawPredictionCol="").fit(examples))
+        label = f"array_position(array{grades}, severity) - 1 AS label"
+        examples = _with_features(graded).selectExpr("features", label)
+        return cls(grades, NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="").fit(examples))
 
     def grade(self, incidents: DataFrame) -> DataFrame:
         """Add ``predicted``. A report without a description gets the commonest grade."""
@@ -42,7 +45,7 @@ class SeverityGrader:
 
 
 def _with_features(incidents: DataFrame) -> DataFrame:
-    words = r"regexp_extract_all(lower(upper(coalesce(description, ''))), r'\p{L}+', 0) AS words"
+    words = r"regexp_extract_all(upper(coalesce(description, '')), r'\p{L}+', 0) AS words"
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_FEATURES, binary=True)
     return hashing.transform(incidents.selectExpr("*", words))
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from geodispatch.functions import geo
 from geodispatch.functions.scalars import double, finite_positive
-from geodispatch.plans.dispatch.rule import ZONES_PER_DEGREE
+from geodispatch.plans.dispatch.rule import ZONE, ZONES_PER_DEGREE
 from geodispatch.sources.tables import read_table
-from geodispatch.workspace import stage
+from geodispatch.workspace import materialize
 
 HELD_OUT = "pmod(bigint(zone_lat) + zone_lon, 5) = 0"
 
@@ -31,12 +31,12 @@ def with_distance(travel_times: DataFrame, hospitals: DataFrame) -> DataFrame:
     sites = hospitals.where(geo.valid_position("y", "x")).selectExpr("facility_id", f"{geo.point('y', 'x')} AS site")
     centre = geo.point(geo.tile_centre("zone_lat", ZONES_PER_DEGREE), geo.tile_centre("zone_lon", ZONES_PER_DEGREE))
     reach = f"ln(sqrt({geo.squared_chord(centre, 'site')}) + {_ACCESS_M}) AS reach"
-    return travel_times.join(sites, "facility_id").selectExpr("facility_id", "zone_lat", "zone_lon", "duration_sec", reach)
+    return travel_times.join(sites, "facility_id").selectExpr("facility_id", *ZONE, "duration_sec", reach)
 
 
 def predict_durations(known: DataFrame, wanted: DataFrame) -> DataFrame:
     """Learn from the usable durations of ``known``, and add ``predicted_sec`` to ``wanted``."""
-    per_hospital = stage(
+    per_hospital = materialize(
         known.where(finite_positive("duration_sec"))
         .groupBy("facility_id")
         .agg(
@@ -45,8 +45,7 @@ def predict_durations(known: DataFrame, wanted: DataFrame) -> DataFrame:
             F.expr("avg(ln(duration_sec)) AS y"),
             F.expr("regr_sxx(ln(duration_sec), reach) AS xx"),
             F.expr("regr_sxy(ln(duration_sec), reach) AS xy"),
-        ),
-        "travel-time-model",
+        )
     )
     xx, xy, x, y = per_hospital.selectExpr("sum(xx)", "sum(xy)", "avg(x)", "avg(y)").first()
     slope = min(max(xy / xx, 0.0), 2.0) if xx else 1.0

@@ -72,8 +72,8 @@ def choose_sites(
 
     picks, remaining = [], unserved.selectExpr("sum(n)").first()[0]
     for pick_no in range(1, max_sites + 1):
-        gains = unserved.selectExpr("inline(sites)", "n").groupBy("cell_lat", "cell_lon").agg(F.expr("sum(n) AS n_gained"))
-        best = gains.orderBy(F.desc("n_gained"), "cell_lat", "cell_lon").first()
+        by_site = unserved.selectExpr("inline(sites)", "n").groupBy("cell_lat", "cell_lon")
+        best = by_site.agg(F.expr("sum(n) AS n_gained")).orderBy(F.desc("n_gained"), "cell_lat", "cell_lon").first()
         if best is None:
             break
         remaining -= best.n_gained

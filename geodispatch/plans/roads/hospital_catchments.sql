@@ -1,7 +1,8 @@
 -- Each road node's two fastest hospitals.
 WITH ranked AS (
     SELECT node_id, count(facility_id)::INT AS n_hospitals,
-           list(facility_id ORDER BY duration_sec, facility_id) AS ids, list(duration_sec ORDER BY duration_sec) AS times
+           list(facility_id ORDER BY duration_sec, facility_id) AS ids,
+           list(duration_sec ORDER BY duration_sec) AS times
     FROM road_nodes LEFT JOIN travel_matrix USING (node_id)
     GROUP BY node_id
 )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geodispatch.functions.geo import curve_position, geodesic_m
+from geodispatch.functions.geo import geodesic_m
 from geodispatch.functions.road_tags import open_directions, speed_kmh
 from geodispatch.operators.lookup import lookup
 from geodispatch.plans.roads.geometry import map_roads
@@ -51,11 +51,6 @@ def directed_edges(segments: DataFrame) -> DataFrame:
     )
 
 
-def with_places(edges: DataFrame) -> DataFrame:
-    """Add the places of both ends on the Z-order curve, by which graph jobs cut the map into regions."""
-    return edges.selectExpr("*", *(f"{curve_position(f'{e}_lat', f'{e}_lon')} AS {e}_place" for e in ("src", "dst")))
-
-
 def road_nodes(edges: DataFrame) -> DataFrame:
     """``node_id, lat, lon`` of every node at either end of an edge."""
     ends = ", ".join(f"struct({e} AS node_id, {e}_lat AS lat, {e}_lon AS lon)" for e in ("src", "dst"))

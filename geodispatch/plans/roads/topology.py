@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from geodispatch.operators.components import connected_components, strong_components
 from geodispatch.operators.lookup import lookup
-from geodispatch.plans.roads.network import map_edges, with_places
+from geodispatch.operators.regions import EDGE_ENDS
+from geodispatch.plans.roads.network import map_edges
 from geodispatch.workspace import materialize
 
 
 def _links(edges: DataFrame) -> DataFrame:
-    return materialize(with_places(edges).select("src", "dst", "src_place", "dst_place"))
+    return materialize(edges.select(*EDGE_ENDS))
 
 
 def find_islands(edges: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ FROM hospitals
 UNION ALL
 SELECT 'providers', [
     if(facility_id IS NULL, 'facility_id not_null', NULL),
-    if(facility_id IS NOT NULL AND facility_id NOT IN (SELECT facility_id FROM hospitals), 'facility_id reference', NULL)]
+    if(facility_id IS NOT NULL AND facility_id NOT IN (SELECT facility_id FROM hospitals),
+       'facility_id reference', NULL)]
 FROM providers
 UNION ALL
 SELECT 'icu_changes', [

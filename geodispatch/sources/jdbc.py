@@ -45,17 +45,19 @@ class DatabaseTable:
     def _swap_in(self, rows: DataFrame, key: str, make_room: str) -> None:
         """Executors fill a side table; the database then moves the rows over, matching columns by name.
 
-        The table is created if it is absent. A retried task may have sent its rows twice, so only
-        distinct rows are moved.
+        The table is created if it is absent.
         """
         options = {"url": self.url, "numPartitions": self.connections, **self.options}
-        if texts := [name for name, kind in rows.dtypes if kind == "string"]:
-            widths = (f"{name} VARCHAR({255 if name == key else 4000})" for name in texts)
-            options.setdefault("createTableColumnTypes", ", ".join(widths))
+        if dict(rows.dtypes)[key] == "string":
+            options.setdefault("createTableColumnTypes", f"{key} VARCHAR(255)")
         rows.limit(0).write.save(format="jdbc", mode="append", dbtable=self.name, **options)
         rows.write.save(format="jdbc", mode="overwrite", dbtable=f"{self.name}_incoming", **options)
         columns = ", ".join(f'"{name}"' for name in rows.columns)
-        move = f"INSERT INTO {self.name} ({columns}) SELECT DISTINCT {columns} FROM {self.name}_incoming"
+        # A task that was lost just after its commit has sent its rows twice.
+        surplus = f'(SELECT COUNT(*) - COUNT(DISTINCT "{key}") AS n FROM {self.name}_incoming) AS surplus'
+        [repeats] = rows.sparkSession.read.load(format="jdbc", dbtable=surplus, **options).first()
+        distinct = "DISTINCT" if repeats else "ALL"
+        move = f"INSERT INTO {self.name} ({columns}) SELECT {distinct} {columns} FROM {self.name}_incoming"
         self._transact(rows.sparkSession, make_room, move)
 
     def _transact(self, spark: SparkSession, *statements: str) -> None:

@@ -15,7 +15,7 @@ from geodispatch.session import parallelism
 from geodispatch.sources.files import arrow_location
 from geodispatch.sources.osm import MapExtract
 from geodispatch.sources.protobuf import Message, packed, packed_deltas, parse, scalar, signed
-from geodispatch.workspace import stage
+from geodispatch.workspace import materialize
 
 _SUPPORTED_FEATURES = {b"OsmSchema-V0.6", b"DenseNodes"}
 _MAX_HEADER_BYTES = 64 * 1024
@@ -57,7 +57,7 @@ def list_blocks(spark: SparkSession, path: str) -> DataFrame:
 def read_pbf(spark: SparkSession, path: str) -> MapExtract:
     """Read a file or folder, decoding each block once. A corrupt block fails the read."""
     blocks = list_blocks(spark, path).repartition(parallelism(spark), "path", "start")
-    elements = stage(blocks.mapInArrow(_decode_blocks, _ELEMENT_SCHEMA), "map-elements")
+    elements = materialize(blocks.mapInArrow(_decode_blocks, _ELEMENT_SCHEMA))
     return MapExtract(
         elements.where("kind = 'node'").selectExpr("id AS node_id", "lat", "lon", "tags"),
         elements.where("kind = 'way'").selectExpr("id AS way_id", "node_ids", "tags"),

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geodispatch.sources import files
 
+_SPLIT_BYTES = 128 << 20
+
 _TAGS = "tags map<string, string>"
 _BED_COUNTS = "struct<icu_beds: int, staffed_beds: int>"
 
@@ -47,9 +49,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a raw table with its declared schema. A missing table is an error."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None) -> DataFrame:
+    """Read a raw table with its declared schema, and :func:`spread` it if asked. A missing table is an error."""
+    path = table_path(data_dir, name)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spread(rows, path, spread_by) if spread_by else rows
+
+
+def spread(rows: DataFrame, path: str, *keys: str) -> DataFrame:
+    """Deal out rows that were read from a few small files, so that costly work on each uses all cores.
+
+    A table that Spark splits into enough tasks by itself is left alone.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    few_files = files.is_file(spark, path) if rows.isStreaming else len(rows.inputFiles()) < cores
+    return rows.repartition(cores, *keys) if few_files and files.size(spark, path) < cores * _SPLIT_BYTES else rows
 
 
 def stream_files(spark: SparkSession, path: str, schema: str, batch_files: int | None = None) -> DataFrame:

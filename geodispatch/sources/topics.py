@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from geodispatch.sources.files import exists
-from geodispatch.sources.tables import SCHEMAS, stream_files
+from geodispatch.sources.tables import SCHEMAS, spread, stream_files
 
 BROKER_BATCH_MESSAGES = 100
 
@@ -62,7 +62,7 @@ def stream_messages(spark: SparkSession, source: str, batch_limit: int | None =
     """
     if topic := BrokerTopic.parse(source):
         return from_broker_records(spark.readStream.load(format="kafka", **topic.stream_options(batch_limit)))
-    return stream_files(spark, source, SCHEMAS["incident_messages"], batch_limit)
+    return spread(stream_files(spark, source, SCHEMAS["incident_messages"], batch_limit), source, "msg_id")
 
 
 def stream_records(spark: SparkSession, source: str, table: str, batch_limit: int | None = None) -> DataFrame:

@@ -84,9 +84,8 @@ def start_trauma_alerts(spark: SparkSession, source: str, data_dir: str, sink: s
             f"if(travel_duration_seconds >= 0, {eta}, NULL) AS eta",
         )
     )
-    feed = AppendOnlyTable(sink, ALERT_SCHEMA)
-    feed.create(spark)
-    return run.for_each_update(first_occurrences(alerts, ["incident_id", "facility_id"], "msg_id"), feed.append)
+    firsts = first_occurrences(alerts, ["incident_id", "facility_id"], "msg_id")
+    return run.append_updates(firsts, AppendOnlyTable(sink, ALERT_SCHEMA))
 
 
 def inbound_load_table(output: str) -> KeyedTable:

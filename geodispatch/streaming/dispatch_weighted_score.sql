@@ -1,6 +1,7 @@
 -- For each message, the highest score among all hospitals in range.
 WITH needs AS (
-    SELECT msg_id, lower(trim(try(decode(payload)::JSON ->> '$.Needed_Specialty'), ' ')) AS specialty FROM incident_messages
+    SELECT msg_id, lower(trim(try(decode(payload)::JSON ->> '$.Needed_Specialty'), ' ')) AS specialty
+    FROM incident_messages
 ),
 scored AS (
     SELECT h.msg_id, h.facility_id, h.distance_m,

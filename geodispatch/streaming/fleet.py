@@ -18,6 +18,7 @@ from geodispatch.workspace import work_folder
 SILENCE_SEC = 600
 FIX_PARTITION_SEC = 6 * HOUR_SEC
 
+_LAST_HEARD_SCHEMA = "ambulance_id bigint, last timestamp"
 _SILENCE_SCHEMA = "ambulance_id bigint, silent_from timestamp, silent_until timestamp, silent_sec double"
 
 
@@ -64,7 +65,7 @@ def start_live_locations(spark: SparkSession, source: str, output: str, run: Str
 
 
 def _silence_tables(output: str) -> tuple[AppendOnlyTable, KeyedTable]:
-    last_heard = KeyedTable(f"{output}/last_heard", "ambulance_id bigint, last timestamp", ("ambulance_id",), "last DESC")
+    last_heard = KeyedTable(f"{output}/last_heard", _LAST_HEARD_SCHEMA, ("ambulance_id",), "last DESC")
     return AppendOnlyTable(f"{output}/ended", _SILENCE_SCHEMA), last_heard
 
 

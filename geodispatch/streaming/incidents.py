@@ -20,9 +20,8 @@ _STATUS_SCHEMA = (
 def start_incident_dedup(spark: SparkSession, source: str, sink: str, run: StreamRun) -> StreamingQuery:
     """Append each incident to the folder ``sink`` the first time that its id appears."""
     sightings = incident_stream(spark, source, run).where(HAS_ID).select(*SIGHTING_COLUMNS)
-    feed = AppendOnlyTable(sink, SIGHTING_SCHEMA)
-    feed.create(spark)
-    return run.for_each_update(first_occurrences(sightings, ["incident_id"], "msg_id"), feed.append)
+    firsts = first_occurrences(sightings, ["incident_id"], "msg_id")
+    return run.append_updates(firsts, AppendOnlyTable(sink, SIGHTING_SCHEMA))
 
 
 def _status_table(path: str) -> KeyedTable:

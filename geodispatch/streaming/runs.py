@@ -6,6 +6,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from geodispatch.sources.stores import AppendOnlyTable
+
 # Keeps the state of a query off the heap and saves only its changes, unless the session has chosen otherwise.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,8 +45,17 @@ class StreamRun:
         """Call ``handle(batch, batch_id)``, which must be safe to repeat, for each batch of a stateless stream."""
         return self.start(stream.writeStream.foreachBatch(handle))
 
-    def for_each_update(self, aggregate: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """The same for the rows that each batch touches in a streaming aggregate."""
+    def append_updates(self, aggregate: DataFrame, sink: AppendOnlyTable) -> StreamingQuery:
+        """Append the rows that each batch touches in a streaming aggregate to ``sink``, exactly once."""
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            if sink.holds(batch.sparkSession, batch_id):
+                # The sink needs nothing from a replayed batch, but the state only advances if it is computed.
+                batch.write.save(format="noop", mode="append")
+            else:
+                sink.append(batch, batch_id)
+
+        sink.create(aggregate.sparkSession)
         conf = aggregate.sparkSession.conf
         unset = [name for name in _STATE_STORE if conf.get(name, None) is None]
         try:

@@ -8,18 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geodispatch.sources.tables import replace_table
 
+_SHARED_FOLDER = "spark.checkpoint.dir"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
-    context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+    folder = spark.conf.get(_SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="geodispatch-")
-    if in_use is None:
-        context.setCheckpointDir(folder)
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError(f"Set {_SHARED_FOLDER} to a folder that every executor can reach.")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="geodispatch-"))
+        folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -29,15 +28,9 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage with a reliable checkpoint."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` as a table in the shared folder and read them back.
+    """Compute ``rows`` once, as a table in the shared folder, and read them back without their lineage.
 
-    Unlike a checkpoint, a table has a measured size and takes pushed-down filters. Spark broadcasts it
-    in a join only while it is under ``spark.sql.autoBroadcastJoinThreshold``, and shuffles it beyond.
+    Such a table is compressed, takes pushed-down filters and has a measured size. Spark broadcasts it in a
+    join only while that is under ``spark.sql.autoBroadcastJoinThreshold``, and shuffles it beyond.
     """
-    return replace_table(rows, work_folder(rows.sparkSession, purpose))
+    return replace_table(rows, work_folder(rows.sparkSession, "step"))

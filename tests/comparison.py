@@ -23,6 +23,22 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def plain_times(table: pa.Table) -> pa.Table:
+    """The table with its times as UTC without a zone, and every column nullable."""
+    plain = [(f.name, pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
+    return table.cast(pa.schema(plain))
+
+
+def rows_of(result: DataFrame) -> list[dict]:
+    """A result's rows, with times in UTC."""
+    return plain_times(result.toArrow()).to_pylist()
+
+
+def tuples_of(result: DataFrame) -> list[tuple]:
+    """A result's rows as tuples in ascending order, nulls first."""
+    return [tuple(row.values()) for row in rows_of(result.orderBy(*result.columns))]
+
+
 def stated_rows(data_dir: str, name: str) -> list[dict]:
     """The rows that the SQL statement of this name gives."""
     return run_sql(data_dir, SPECS.sql(name)).to_pylist()
@@ -52,6 +68,5 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def _in_order(table: pa.Table) -> pa.Table:
-    plain = [(f.name, pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
-    doubles_last = sorted(plain, key=lambda column: pa.types.is_floating(column[1]))
-    return table.cast(pa.schema(plain)).sort_by([(name, "ascending") for name, _ in doubles_last])
+    doubles_last = sorted(table.schema, key=lambda column: pa.types.is_floating(column.type))
+    return plain_times(table).sort_by([(column.name, "ascending") for column in doubles_last])
