@@ -46,6 +46,7 @@ from geodispatch.streaming.dispatch import (
 from geodispatch.streaming.fleet import start_live_locations, start_silence_watch, start_silver_gps
 from geodispatch.streaming.incidents import start_active_incidents, start_incident_dedup
 from geodispatch.streaming.landing import start_landing
+from geodispatch.workspace import scratch_scope
 
 _CONVERTERS = {str: str, int: int, float: float, datetime.date: datetime.date.fromisoformat}
 
@@ -158,6 +159,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("geodispatch").setLevel(logging.INFO)
     spark = build_session(f"geodispatch {options.command}")
-    result = _call(COMMANDS[options.command], vars(options) | {"spark": spark})
-    if isinstance(result, StreamingQuery):
-        result.awaitTermination()
+    with scratch_scope(spark):
+        result = _call(COMMANDS[options.command], vars(options) | {"spark": spark})
+        if isinstance(result, StreamingQuery):
+            try:
+                result.awaitTermination()
+            finally:
+                result.stop()

@@ -11,6 +11,8 @@ MEAN_RADIUS_M = 6371008.8
 # Within this many degrees, bending the straight chord over the mean radius is off by under a millimetre.
 _SHORT_RANGE_DEGREES = 0.25
 _VINCENTY_ITERATIONS = 16
+# Bits per coordinate, which tells positions apart down to about 200 m.
+_Z_ORDER_BITS = 18
 
 
 def valid_position(lat: str = "lat", lon: str = "lon") -> str:
@@ -134,6 +136,13 @@ def tile_centre(number: str, per_degree: int) -> str:
     return f"(({number} + 0.5D) / {per_degree})"
 
 
+def z_order(lat: str, lon: str) -> str:
+    """A valid position's place on a curve through the whole map, so that sorting by it keeps neighbours together."""
+    row, column = (f"bigint(({degrees} + 180) * {2**_Z_ORDER_BITS // 512})" for degrees in (lat, lon))
+    digit = f"2 * getbit({row}, bit) + getbit({column}, bit)"
+    return f"aggregate(sequence({_Z_ORDER_BITS - 1}, 0), 0L, (place, bit) -> 4 * place + {digit})"
+
+
 def point_text(lat: str = "lat", lon: str = "lon") -> str:
     """A valid position as extended well-known text, which spatial databases read; otherwise null."""
     text = f"concat('SRID=4326;POINT(', string({lon}), ' ', string({lat}), ')')"

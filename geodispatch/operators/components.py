@@ -2,16 +2,16 @@
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from types import SimpleNamespace
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from geodispatch.operators.lookup import lookup
-from geodispatch.operators.regions import EDGE_ENDS, Regions, regions_needed
-from geodispatch.workspace import materialize
+from geodispatch.operators.regions import EDGE_ENDS, Columns, Regions, apply_by, regions_needed
+from geodispatch.workspace import materialize_with
 
 _Labeller = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
+_LOCAL_LABELS = "node bigint, component bigint, lat double, lon double, open boolean"
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,38 +19,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named by its least node. ``edges`` is read several times, so pass a stored table.
     """
-    return _components(edges, _weak_labels)
+    return _components(edges, edges.count(), _weak_labels)
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
     """As :func:`connected_components`, but nodes share a component only if each reaches the other."""
-    return _components(edges, _strong_labels)
+    return _components(edges, edges.count(), _strong_labels)
 
 
-def _components(edges: DataFrame, labeller: _Labeller, regions_before: int | None = None) -> DataFrame:
+def _components(edges: DataFrame, n_edges: int, labeller: _Labeller, n_regions: int | None = None) -> DataFrame:
     """Contract each region's own components, then solve the much smaller graph of those left open."""
-    n_edges = edges.count()
-    count = None if regions_before is None else min(regions_needed(edges, n_edges), regions_before // 2)
-    regions = Regions.balanced(edges, n_edges, count)
-    local = regions.apply(
-        partial(_label_region, labeller),
-        "node bigint, component bigint, lat double, lon double, open boolean",
-        edges=regions.assign(edges.select(*EDGE_ENDS)),
-    )
+    regions = Regions.balanced(edges, n_edges, n_regions)
+    placed = regions.assign(edges.select(*EDGE_ENDS))
+    local = apply_by("region", regions.count, partial(_label_region, labeller), _LOCAL_LABELS, edges=placed)
     if regions.count == 1:
         return local.select("node", "component")
+    local, any_open = materialize_with(local, "max(open)")
+    if not any_open:
+        return local.select("node", "component")
 
-    local = materialize(local)
     remaining = edges.select("src", "dst")
     for end in ("src", "dst"):
         names = local.where("open").drop("open").toDF(end, "component", f"{end}_lat", f"{end}_lon")
         remaining = remaining.join(names, end).drop(end).withColumnRenamed("component", end)
-    wider = _components(materialize(remaining.where("src != dst").distinct()), labeller, regions.count)
+    remaining, n_edges = materialize_with(remaining.where("src != dst").distinct(), "count(*)")
+    wider = _components(remaining, n_edges, labeller, min(regions_needed(remaining, n_edges), regions.count // 2))
     merged = lookup(local, wider.selectExpr("component AS merged", "node AS component"), ["component"])
     return merged.selectExpr("node", "coalesce(merged, component) AS component")
 
 
-def _label_region(labeller: _Labeller, region: int, edges: SimpleNamespace) -> Iterator[dict]:
+def _label_region(labeller: _Labeller, region: int, edges: Columns) -> Iterator[dict]:
     """Label a region's nodes. A component is open if edges elsewhere could still enlarge it."""
     nodes, first, ends = np.unique(np.concatenate([edges.src, edges.dst]), return_index=True, return_inverse=True)
     own = np.concatenate([edges.src_region, edges.dst_region])[first] == region

@@ -3,6 +3,8 @@
 Cells are small enough that all points of one are neighbours. A crowded cell is therefore all core points
 without any comparing, and only the few points of sparse cells are ever paired with their neighbours. The
 clusters are the connected components of a graph of cells, not of points.
+
+A spot is a distinct position, with the number of points at it as its ``weight`` and its cell as ``home``.
 """
 
 import math
@@ -15,6 +17,7 @@ from geodispatch.operators.components import connected_components
 from geodispatch.operators.grid import Grid
 from geodispatch.operators.lookup import lookup
 from geodispatch.operators.regions import EDGE_ENDS
+from geodispatch.session import concurrently
 from geodispatch.workspace import materialize
 
 _POSITION = ["lat", "lon"]
@@ -28,90 +31,72 @@ def density_clusters(points: DataFrame, point_id: str, radius_m: float, min_poin
     """
     grid = Grid(radius_m / math.sqrt(2) * 0.99)
     points = materialize(points)
-    spots = points.groupBy(*_POSITION).agg(F.expr("count(*) AS weight"), F.expr(f"min({point_id}) AS least_id"))
-    spots = spots.selectExpr("*", f"{grid.cell()} AS home", f"{geo.point()} AS point")
-    crowded = points.groupBy(F.expr(f"{grid.cell()} AS home")).agg(F.expr(f"count(*) >= {min_points} AS crowded"))
-    spots = materialize(lookup(spots, crowded, ["home"], "inner"))
-
-    counted = (
-        _neighbours(spots.where("NOT crowded"), spots.selectExpr("home", "point", "weight AS nearby"), grid, radius_m)
-        .groupBy(*spots.columns)
-        .agg(F.expr("sum(nearby) AS nearby"))
+    placed = points.selectExpr("*", f"{grid.cell()} AS home")
+    spots = placed.groupBy("home", *_POSITION).agg(F.expr("count(*) AS weight"), F.expr(f"min({point_id}) AS least_id"))
+    cells = placed.groupBy("home").agg(F.expr(f"count(*) >= {min_points} AS crowded"))
+    spots = materialize(lookup(spots, cells, ["home"], "inner").selectExpr("*", f"{geo.point()} AS point"))
+    crowd = spots.where("crowded")
+
+    (cores, contacts), crowd_links = concurrently(
+        points.sparkSession,
+        lambda: _cores_and_contacts(spots, grid, radius_m, min_points),
+        lambda: _linked_cells(crowd, grid, radius_m),
     )
-    cores = spots.where("crowded").unionByName(counted.where(f"nearby >= {min_points}").drop("nearby"))
-    cores = materialize(cores)
-    cores = materialize(lookup(cores, _clusters_of_cells(cores, grid, radius_m), ["home"], "inner"))
-
-    fringe = _neighbours(spots.where("NOT crowded"), cores.select("home", "point", "cluster"), grid, radius_m)
+    contacts = contacts.union(crowd.selectExpr(*_POSITION, "true", "home", "home"))
+    links = crowd_links.union(contacts.where("is_core").select("home", "cell"))
     labels = (
-        cores.selectExpr(*_POSITION, "true AS is_core", "cluster")
-        .unionByName(fringe.selectExpr(*_POSITION, "false AS is_core", "cluster"))
-        .groupBy(*_POSITION)
-        .agg(F.expr("max(is_core) AS is_core"), F.expr("min(cluster) AS cluster"))
+        contacts.join(_clusters_of_cells(links, cores, grid), "cell")
+        .groupBy(*_POSITION, "is_core")
+        .agg(F.expr("min(cluster) AS cluster"))
     )
     return lookup(points, labels, _POSITION).fillna(False, ["is_core"])
 
 
-def _neighbours(spots: DataFrame, others: DataFrame, grid: Grid, radius_m: float) -> DataFrame:
-    others = others.withColumnsRenamed({"home": "cell", "point": "other"})
-    return grid.cover(spots, radius_m).join(others, "cell").where(geo.within("point", "other", radius_m))
+def _cores_and_contacts(spots: DataFrame, grid: Grid, radius_m: float, min_points: int) -> tuple[DataFrame, DataFrame]:
+    """All core spots; and the spots of sparse cells, each with every ``cell`` in which it has a core neighbour."""
 
+    def with_neighbours(some: DataFrame, others: DataFrame) -> DataFrame:
+        others = others.selectExpr("home AS cell", "point AS other", "weight AS other_weight")
+        return grid.cover(some, radius_m).join(others, "cell").where(geo.within("point", "other", radius_m))
 
-def _clusters_of_cells(cores: DataFrame, grid: Grid, radius_m: float) -> DataFrame:
-    """``home, cluster`` for each cell with core points."""
-    extremes = (F.expr(f"{end}(point.{axis}) AS {end}_{axis}") for axis in "xyz" for end in ("min", "max"))
-    cells = cores.groupBy("home").agg(
-        F.expr("min(least_id) AS least_id"), F.expr("struct(min(lat), min(lon)) AS corner"), *extremes
-    )
-    cells = materialize(cells)
-    links = _linked_cells(cores, cells, grid, radius_m)
-    loops = cells.selectExpr("home AS src", "home AS dst", "corner AS src_corner", "corner AS dst_corner")
-    edges = links.unionByName(loops).select("src", "src_corner.*", "dst", "dst_corner.*").toDF(*EDGE_ENDS)
-    components = connected_components(materialize(edges)).withColumnRenamed("node", "home")
-    members = materialize(components.join(cells.select("home", "least_id"), "home"))
-    names = members.groupBy("component").agg(F.expr("min(least_id) AS cluster"))
-    return lookup(members, names, ["component"], "inner").select("home", "cluster")
+    counted = with_neighbours(spots.where("NOT crowded"), spots).groupBy(*spots.columns)
+    sparse = materialize(counted.agg(F.expr(f"sum(other_weight) >= {min_points} AS is_core")))
+    cores = spots.where("crowded").union(sparse.where("is_core").drop("is_core"))
+    return cores, materialize(with_neighbours(sparse, cores).select(*_POSITION, "is_core", "home", "cell").distinct())
 
 
-def _linked_cells(cores: DataFrame, cells: DataFrame, grid: Grid, radius_m: float) -> DataFrame:
-    """The pairs of cells that hold two core points within reach of each other.
+def _linked_cells(spots: DataFrame, grid: Grid, radius_m: float) -> DataFrame:
+    """The pairs of cells, ``src, dst``, that hold two of ``spots`` within reach of each other.
 
-    Only points within reach of the other cell's bounding box can form such a pair. The foremost on each
-    side nearly always do; only where they fail are the other points compared, up to each one's first match.
+    Only spots within reach of the other cell's bounding box can form such a pair. The foremost on each
+    side nearly always do; only where they fail are the other spots compared, up to each one's first match.
     """
+    extremes = (F.expr(f"{end}(point.{axis}) AS {end}_{axis}") for axis in "xyz" for end in ("min", "max"))
+    boxes = spots.groupBy(F.expr("home AS cell")).agg(*extremes)
     gap = " + ".join(f"pow(greatest(min_{a} - point.{a}, point.{a} - max_{a}, 0), 2)" for a in "xyz")
-    facing = (
-        grid.cover(cores.select(*_POSITION, "home", "point"), radius_m)
+    pair = ("least(home, cell) AS src", "greatest(home, cell) AS dst", "home < cell AS in_src")
+    facing = materialize(
+        grid.cover(spots, radius_m)
         .where("cell != home")
-        .join(cells.withColumnRenamed("home", "cell"), "cell")
-        .selectExpr(
-            "least(home, cell) AS src",
-            "greatest(home, cell) AS dst",
-            "home < cell AS in_src",
-            "point",
-            "corner",
-            f"{gap} AS gap",
-        )
+        .join(boxes, "cell")
+        .selectExpr(*pair, "point", f"{gap} AS gap")
         .where(f"gap <= {geo.squared_chord_of(radius_m)}")
     )
-    facing = materialize(facing)
-    pairs = (
-        facing.groupBy("src", "dst")
-        .agg(
-            F.expr("min(struct(gap, point, corner)) FILTER (WHERE in_src) AS a"),
-            F.expr("min(struct(gap, point, corner)) FILTER (WHERE NOT in_src) AS b"),
-        )
-        .selectExpr(
-            "src",
-            "dst",
-            "b.corner AS src_corner",
-            "a.corner AS dst_corner",
-            f"{geo.within('a.point', 'b.point', radius_m)} AS linked",
-        )
+    foremost = facing.groupBy("src", "dst").agg(
+        F.expr("min(struct(gap, point)) FILTER (WHERE in_src) AS a"),
+        F.expr("min(struct(gap, point)) FILTER (WHERE NOT in_src) AS b"),
     )
+    pairs = materialize(foremost.selectExpr("src", "dst", f"{geo.within('a.point', 'b.point', radius_m)} AS linked"))
     ours = facing.where("in_src").join(pairs.where("NOT linked"), ["src", "dst"])
     theirs = facing.where("NOT in_src").selectExpr("src AS their_src", "dst AS their_dst", "point AS other")
     meet = f"src = their_src AND dst = their_dst AND {geo.within('point', 'other', radius_m)}"
-    columns = ("src", "dst", "src_corner", "dst_corner")
-    compared = ours.join(theirs, F.expr(meet), "left_semi").select(*columns).distinct()
-    return pairs.where("linked").select(*columns).unionByName(compared)
+    compared = ours.join(theirs, F.expr(meet), "left_semi")
+    return pairs.where("linked").select("src", "dst").union(compared.select("src", "dst"))
+
+
+def _clusters_of_cells(links: DataFrame, cores: DataFrame, grid: Grid) -> DataFrame:
+    """``cell, cluster`` for each cell with core spots, given the links between such cells and from each to itself."""
+    edges = links.distinct().selectExpr("src", *grid.centre("src"), "dst", *grid.centre("dst")).toDF(*EDGE_ENDS)
+    components = connected_components(materialize(edges)).toDF("home", "component")
+    names = cores.join(components, "home").groupBy("component").agg(F.expr("min(least_id) AS cluster"))
+    return materialize(lookup(components, names, ["component"], "inner").selectExpr("home AS cell", "cluster"))

@@ -1,6 +1,7 @@
 """A world-wide grid of nearly square cells, which turns searches by distance into equi-joins."""
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -11,62 +12,104 @@ from geodispatch.functions.scalars import double
 MIN_DEGREE_M = 110_500.0
 MAX_DEGREE_M = 111_700.0
 
+# A cell's number is its row times this, plus its place in the row. That allows cells as small as 5 cm.
+_ROW_STRIDE = "1000000007L"
+_SMALLEST_SIDE_M = 0.05
+# Refining cuts a cell into this many rows and as many columns.
+_REFINEMENT = 4
+
 
 @dataclass(frozen=True)
 class Grid:
-    """Cells at most ``side_m`` high and wide.
+    """Cells at most ``side_m`` high and wide, each cut into ``cuts`` by ``cuts`` smaller ones.
 
     The globe is cut into bands of latitude, and each band into as many cells as its length calls for.
     Cells therefore keep their size up to the poles, and bands close over the 180th meridian.
     """
 
     side_m: float
+    cuts: int = 1
+
+    def __post_init__(self) -> None:
+        if not self.side_m / self.cuts >= _SMALLEST_SIDE_M:
+            raise ValueError(f"A distance to search must be at least {_SMALLEST_SIDE_M} m, but is {self.side_m}.")
+
+    @property
+    def half_diagonal_m(self) -> float:
+        """No point of a cell is farther than this from its :meth:`centre`."""
+        return self.side_m / self.cuts / math.sqrt(2)
 
     def cell(self, lat: str = "lat", lon: str = "lon") -> str:
         """The number of the cell that holds a position; null if the position is invalid."""
-        band = self._band(lat)
-        cells = self._cells_in(band)
-        number = self._number(band, self._place(lon, cells), cells)
-        return f"if({valid_position(lat, lon)}, {number}, NULL)"
+        row = self._row(lat)
+        cells = self._cells_in(row)
+        return f"if({valid_position(lat, lon)}, {_number(row, _place(lon, cells), cells)}, NULL)"
+
+    def centre(self, cell: str = "cell") -> tuple[str, str]:
+        """The latitude and longitude in the middle of a cell."""
+        row, place = _row_and_place(cell)
+        return f"(({row} + 0.5D) * {self._row_degrees})", f"(({place} + 0.5D) / {self._cells_in(row)} * 360 - 180)"
 
     def cover(self, rows: DataFrame, radius_m: float, lat: str = "lat", lon: str = "lon") -> DataFrame:
         """Copy each row into every ``cell`` that may hold a point within ``radius_m`` of it.
 
-        A row with an invalid position stays once, with a null cell.
+        A row with an invalid position is left out.
         """
         return self.cover_box(rows, bounding_box(lat, lat, lon, lon, radius_m), valid_position(lat, lon))
 
     def cover_box(self, rows: DataFrame, box: tuple[str, str, str, str], valid: str = "true") -> DataFrame:
-        """Copy each row into every ``cell`` that a box touches. Longitudes may run past the meridian."""
+        """Copy each ``valid`` row into every ``cell`` that a box touches. Longitudes may run past the meridian."""
         south, north, west, east = box
-        first = self._place(west, "_cells")
-        bands = f"sequence({self._band(south)}, {self._band(north)})"
-        places = f"sequence({first}, least({self._place(east, '_cells')}, {first} + _cells - 1))"
+        bands = f"sequence({self._row(south)}, {self._row(north)})"
+        first = _place(west, "_cells")
+        places = f"sequence({first}, least({_place(east, '_cells')}, {first} + _cells - 1))"
         return (
-            rows.selectExpr("*", f"explode_outer(if({valid}, {bands}, NULL)) AS _band")
-            .selectExpr("*", f"{self._cells_in('_band')} AS _cells")
-            .selectExpr("*", f"explode_outer(if(_band IS NOT NULL, {places}, NULL)) AS _place")
-            .selectExpr("* EXCEPT (_band, _cells, _place)", f"{self._number('_band', '_place', '_cells')} AS cell")
+            rows.selectExpr("*", f"explode(if({valid}, {bands}, NULL)) AS _row")
+            .selectExpr("*", f"{self._cells_in('_row')} AS _cells")
+            .selectExpr("*", f"explode({places}) AS _place")
+            .selectExpr("* EXCEPT (_row, _cells, _place)", f"{_number('_row', '_place', '_cells')} AS cell")
         )
 
     @property
-    def _band_degrees(self) -> str:
-        return double(self.side_m / MAX_DEGREE_M)
+    def can_be_refined(self) -> bool:
+        """Whether there is a :attr:`finer` grid."""
+        return self.side_m / self.cuts / _REFINEMENT >= _SMALLEST_SIDE_M
+
+    @property
+    def finer(self) -> "Grid":
+        """The grid whose cells are the parts of this one's."""
+        return replace(self, cuts=self.cuts * _REFINEMENT)
+
+    def refine(self, rows: DataFrame) -> DataFrame:
+        """Copy each row from its ``cell`` into all the cells of the :attr:`finer` grid that make it up."""
+        offset = f"_part div {_REFINEMENT} * {_ROW_STRIDE} + _part % {_REFINEMENT}"
+        parts = rows.selectExpr("*", f"explode(sequence(0, {_REFINEMENT**2 - 1})) AS _part")
+        return parts.selectExpr("* EXCEPT (cell, _part)", f"cell * {_REFINEMENT} + {offset} AS cell")
+
+    @property
+    def _row_degrees(self) -> str:
+        return double(self.side_m / MAX_DEGREE_M / self.cuts)
+
+    def _row(self, lat: str) -> str:
+        return f"floor({lat} / {self._row_degrees})"
+
+    def _cells_in(self, row: str) -> str:
+        band, degrees = row if self.cuts == 1 else f"floor({row} / {self.cuts})", double(self.side_m / MAX_DEGREE_M)
+        widest_lat = f"(abs({band} + 0.5D) - 0.5D) * {degrees}"
+        return f"(greatest(ceil(360 * cos(radians({widest_lat})) / {degrees}), 1) * {self.cuts})"
+
+
+def _place(lon: str, cells: str) -> str:
+    return f"floor(({lon} + 180) / 360 * {cells})"
 
-    def _band(self, lat: str) -> str:
-        return f"floor({lat} / {self._band_degrees})"
 
-    def _cells_in(self, band: str) -> str:
-        widest_lat = f"(abs({band} + 0.5D) - 0.5D) * {self._band_degrees}"
-        return f"greatest(ceil(360 * cos(radians({widest_lat})) / {self._band_degrees}), 1)"
+def _number(row: str, place: str, cells: str) -> str:
+    return f"({row} * {_ROW_STRIDE} + pmod({place}, {cells}))"
 
-    @staticmethod
-    def _place(lon: str, cells: str) -> str:
-        return f"floor(({lon} + 180) / 360 * {cells})"
 
-    @staticmethod
-    def _number(band: str, place: str, cells: str) -> str:
-        return f"({band} * 1000000007L + pmod({place}, {cells}))"
+def _row_and_place(cell: str) -> tuple[str, str]:
+    place = f"pmod({cell}, {_ROW_STRIDE})"
+    return f"(({cell} - {place}) div {_ROW_STRIDE})", place
 
 
 def bounding_box(south: str, north: str, west: str, east: str, margin_m: float) -> tuple[str, str, str, str]:

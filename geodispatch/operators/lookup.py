@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geodispatch.session import MAX_GROUP_ROWS, setting
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join ``rows`` to ``table`` in a shape whose hot partitions adaptive execution can split.
@@ -16,3 +18,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     digest = F.expr(f"hash({', '.join(keys)})")
     joined = rows.withColumn("_digest", digest).join(table.withColumn("_digest", digest), [*keys, "_digest"], how)
     return joined.drop("_digest")
+
+
+def crowded_keys(rows: DataFrame, keys: Sequence[str], always_allowed: int = 0) -> DataFrame:
+    """The keys with too many rows for one array: over ``spark.geodispatch.maxGroupRows`` and ``always_allowed``."""
+    limit = max(setting(rows.sparkSession, MAX_GROUP_ROWS), always_allowed)
+    return rows.groupBy(*keys).count().where(f"count > {limit}").drop("count")

@@ -1,4 +1,4 @@
-"""Cutting a graph that lies on the map into compact regions of about equal size, one per task.
+"""Cutting a graph that lies on the map into compact regions of about equal size, each small enough for a task.
 
 Graph jobs do all that they can inside each region with array arithmetic, and let Spark shuffle only what
 crosses a border. They then need a pass per border crossed rather than per edge, as in the block-centric
@@ -7,10 +7,9 @@ model of Yan et al., "Blogel" (2014).
 A node is given by three columns: ``<name>``, ``<name>_lat`` and ``<name>_lon``. An edge has ``src`` and ``dst``.
 """
 
-import io
 import math
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from types import SimpleNamespace
 
@@ -20,14 +19,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geodispatch.functions.scalars import double
-from geodispatch.session import REGION_EDGES, setting
+from geodispatch.session import REGION_EDGES, cores, setting
 from geodispatch.workspace import materialize
 
 EDGE_ENDS = ("src", "src_lat", "src_lon", "dst", "dst_lat", "dst_lon")
 
+# The tree grows this many levels at a time, so that no process sees more than 256 regions' worth of samples.
+TIER_LEVELS = 8
+
 _SAMPLES_PER_REGION = 200
 # A border may shift by this many samples to run through open country, where few edges cross it.
-_BORDER_LEEWAY = 50
+_BORDER_LEEWAY = 150
+
+# A table as a task sees it: one NumPy array per column.
+Columns = SimpleNamespace
 
 
 def regions_needed(edges: DataFrame, n_edges: int) -> int:
@@ -36,78 +41,108 @@ def regions_needed(edges: DataFrame, n_edges: int) -> int:
 
 
 @dataclass(frozen=True)
-class Regions:
-    """The leaves of a k-d tree: a crowded city gets many small regions, open land a few large ones.
+class _Tier:
+    """Some levels of the tree. Two arrays give, level by level, each border's direction and its place.
 
-    ``borders`` lists the tree's inner nodes level by level, each as (divides by latitude, at degrees).
+    The top tier's arrays are literals. A lower tier has them in ``table``, for each region of the tier above.
     """
 
-    borders: tuple[tuple[bool, float], ...]
+    levels: int
+    by_lat: str = "_by_lat"
+    degrees: str = "_degrees"
+    table: DataFrame | None = None
+
+    def leaf(self, node: str) -> str:
+        position = f"if({self.by_lat}[n], {node}_lat, {_nudged_lon(node)})"
+        child = f"2 * n + if({position} < {self.degrees}[n], 1, 2)"
+        return f"(aggregate(sequence(1, {self.levels}), 0, (n, level) -> {child}) - {2**self.levels - 1})"
+
+
+@dataclass(frozen=True)
+class Regions:
+    """The leaves of a k-d tree: a crowded city gets many small regions, open land a few large ones."""
+
+    _tiers: tuple[_Tier, ...] = ()
 
     @classmethod
-    def balanced(cls, edges: DataFrame, n_edges: int, count: int | None = None) -> "Regions":
-        """Choose at least ``count`` regions from a sample; by default enough to fit in tasks and fill the cores."""
+    def balanced(
+        cls, edges: DataFrame, n_edges: int, count: int | None = None, tier_levels: int = TIER_LEVELS
+    ) -> "Regions":
+        """Choose at least ``count`` regions from samples; by default enough to fit in tasks and fill the cores."""
         if count is None:
-            count = max(regions_needed(edges, n_edges), edges.sparkSession.sparkContext.defaultParallelism)
-        depth = (min(count, n_edges or 1) - 1).bit_length()
-        if depth == 0:
-            return cls(())
-        sample = edges.sample(min(1.0, (_SAMPLES_PER_REGION << depth) / n_edges), seed=0)
-        parts, borders = [np.column_stack(sample.selectExpr("src_lat", _nudged_lon("src")).toArrow().columns)], []
-        while len(borders) < (1 << depth) - 1:
-            points = parts[len(borders)]
-            _, axis, degrees = max(_widest_gap_near_middle(points[:, axis], axis) for axis in (0, 1))
-            borders.append((axis == 0, degrees))
-            parts += [points[points[:, axis] < degrees], points[points[:, axis] >= degrees]]
-        return cls(tuple(borders))
+            count = max(regions_needed(edges, n_edges), cores(edges.sparkSession))
+        regions, depth = cls(), (min(count, n_edges or 1) - 1).bit_length()
+        for done in range(0, depth, tier_levels):
+            levels = min(tier_levels, depth - done)
+            sample = edges.sample(min(1.0, _SAMPLES_PER_REGION * 2 ** (done + levels) / n_edges), seed=done)
+            regions = replace(regions, _tiers=(*regions._tiers, regions._next_tier(sample, levels)))
+        return regions
 
     @property
     def count(self) -> int:
-        return len(self.borders) + 1
-
-    def number(self, node: str) -> str:
-        """The region that holds a node."""
-        if not self.borders:
-            return "0"
-        by_lat, degrees = zip(*self.borders)
-        position = f"if(array({', '.join(map(str, by_lat))})[n], {node}_lat, {_nudged_lon(node)})"
-        child = f"2 * n + if({position} < array({', '.join(map(double, degrees))})[n], 1, 2)"
-        depth = len(self.borders).bit_length()
-        return f"(aggregate(sequence(1, {depth}), 0, (n, level) -> {child}) - {len(self.borders)})"
+        """The number of regions, which is a power of two."""
+        return 2 ** sum(tier.levels for tier in self._tiers)
+
+    def locate(self, rows: DataFrame, node: str, column: str = "region") -> DataFrame:
+        """Add ``column``, the number of the region that holds a node."""
+        if not self._tiers:
+            return rows.selectExpr("*", f"0 AS {column}")
+        rows = rows.selectExpr("*", f"{self._tiers[0].leaf(node)} AS {column}")
+        for tier in self._tiers[1:]:
+            rows = rows.join(tier.table.withColumnRenamed("region", column), column, "left").selectExpr(
+                f"* EXCEPT ({column}, {tier.by_lat}, {tier.degrees})",
+                f"{column} * {2**tier.levels} + {tier.leaf(node)} AS {column}",
+            )
+        return rows
 
     def assign(self, edges: DataFrame) -> DataFrame:
         """Give edges a ``region``. One whose ``src_region`` and ``dst_region`` differ goes to both."""
-        ends = edges.selectExpr("*", f"{self.number('src')} AS src_region", f"{self.number('dst')} AS dst_region")
+        ends = self.locate(self.locate(edges, "src", "src_region"), "dst", "dst_region")
         both = "if(src_region = dst_region, array(src_region), array(src_region, dst_region))"
         return ends.selectExpr("*", f"explode({both}) AS region")
 
-    def pack(self, table: DataFrame) -> DataFrame:
-        """Store a table of numbers as one row per region, which is far cheaper to :meth:`apply` to many times."""
-        return materialize(self.apply(_pack, "region int, packed binary", rows=table))
+    def _next_tier(self, sample: DataFrame, levels: int) -> _Tier:
+        points = self.locate(sample, "src").selectExpr("region", "src_lat AS lat", f"{_nudged_lon('src')} AS lon")
+        if not self._tiers:
+            by_lat, degrees = _borders(_as_columns(points.toArrow()), levels)
+            return _Tier(levels, f"array({', '.join(map(str, by_lat))})", f"array({', '.join(map(double, degrees))})")
 
-    def apply(
-        self, work: Callable[..., Iterator[Mapping[str, np.ndarray]]], schema: str, **tables: DataFrame
-    ) -> DataFrame:
-        """Run ``work(region, **tables)`` once per region, on that region's rows of each table.
+        def divide(region: int, points: Columns) -> Iterator[dict]:
+            by_lat, degrees = _borders(points, levels)
+            yield {"region": np.array([region], np.int32), "_by_lat": [by_lat], "_degrees": [degrees]}
 
-        A table arrives as an object with one NumPy array per column. ``work`` yields its output in
-        pieces, each a mapping from the columns of ``schema`` to arrays.
-        """
-        layouts = {name: [c for c in table.columns if c != "region"] for name, table in tables.items()}
+        schema = "region int, _by_lat array<boolean>, _degrees array<double>"
+        return _Tier(levels, table=materialize(apply_by("region", self.count, divide, schema, points=points)))
 
-        def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = pa.Table.from_batches(batches)
-            origin = rows["_table"].to_numpy()
-            inputs = {
-                name: _arrays(rows.select(columns).filter(origin == number))
-                for number, (name, columns) in enumerate(layouts.items())
-            }
-            for piece in work(key[0].as_py(), **inputs):
-                yield pa.record_batch(dict(piece))
 
-        tagged = (table.withColumn("_table", F.lit(number)) for number, table in enumerate(tables.values()))
-        together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
-        return together.repartitionById(self.count, "region").groupBy("region").applyInArrow(run, schema)
+def apply_by(
+    key: str, n_keys: int, work: Callable[..., Iterator[Mapping[str, np.ndarray]]], schema: str, **tables: DataFrame
+) -> DataFrame:
+    """Run ``work(value, **tables)`` once for each value of the int column ``key``, on its rows of each table.
+
+    The caller must keep those rows few enough for one task. They arrive as :data:`Columns`, and ``work``
+    yields its output in pieces, each a mapping from the columns of ``schema`` to arrays.
+    """
+    layouts = {name: [column for column in table.columns if column != key] for name, table in tables.items()}
+
+    def run(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        origin = rows["_table"].to_numpy()
+        inputs = {
+            name: _as_columns(rows.select(columns).filter(origin == number))
+            for number, (name, columns) in enumerate(layouts.items())
+        }
+        for piece in work(group[0].as_py(), **inputs):
+            yield pa.record_batch(dict(piece))
+
+    tagged = (table.withColumn("_table", F.lit(number)) for number, table in enumerate(tables.values()))
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
+    # Keys are dealt out in turn. An odd number of partitions also parts those that differ by a power of two.
+    return together.repartitionById(n_keys | 1, key).groupBy(key).applyInArrow(run, schema)
+
+
+def _as_columns(rows: pa.Table) -> Columns:
+    return Columns(**{name: rows[name].to_numpy() for name in rows.column_names})
 
 
 def _nudged_lon(node: str) -> str:
@@ -115,22 +150,24 @@ def _nudged_lon(node: str) -> str:
     return f"({node}_lon + hash({node}) * 4e-18)"
 
 
+def _borders(sample: Columns, levels: int) -> tuple[list[bool], list[float]]:
+    """Halve the sample ``levels`` times over: for each border, whether it divides by latitude, and where."""
+    parts, by_lat, degrees = [np.column_stack([sample.lat, sample.lon])], [], []
+    for number in range(2**levels - 1):
+        points = parts[number]
+        _, axis, border = max(_widest_gap_near_middle(points[:, axis], axis) for axis in (0, 1))
+        by_lat.append(axis == 0)
+        degrees.append(border)
+        parts += [points[points[:, axis] < border], points[points[:, axis] >= border]]
+    return by_lat, degrees
+
+
 def _widest_gap_near_middle(values: np.ndarray, axis: int) -> tuple[float, int, float]:
-    leeway = min(_BORDER_LEEWAY, len(values) // 8) + 1
+    """The best border along one axis, after its merit. A gap counts for less the more unevenly it divides."""
+    leeway = min(_BORDER_LEEWAY, len(values) // 3) + 1
     middle = np.sort(values)[max(len(values) // 2 - leeway, 0) : len(values) // 2 + leeway]
     if len(middle) < 2:
         return 0.0, axis, 0.0
-    widest = np.diff(middle).argmax()
-    return middle[widest + 1] - middle[widest], axis, float(middle[widest : widest + 2].mean())
-
-
-def _pack(region: int, rows: SimpleNamespace) -> Iterator[dict]:
-    packed = io.BytesIO()
-    np.savez(packed, **vars(rows))
-    yield {"region": np.array([region], np.int32), "packed": [packed.getvalue()]}
-
-
-def _arrays(rows: pa.Table) -> SimpleNamespace:
-    if rows.column_names == ["packed"]:
-        return SimpleNamespace(**np.load(io.BytesIO(rows["packed"][0].as_py())))
-    return SimpleNamespace(**{name: rows[name].to_numpy() for name in rows.column_names})
+    merits = np.diff(middle) * np.bartlett(len(middle) + 1)[1:-1] ** 2
+    best = merits.argmax()
+    return merits[best], axis, float(middle[best : best + 2].mean())

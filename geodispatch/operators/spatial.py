@@ -1,20 +1,21 @@
 """Joins by geodesic distance."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geodispatch.functions import geo
 from geodispatch.operators.grid import Grid
-from geodispatch.operators.lookup import lookup
-from geodispatch.operators.ranking import first_per_key, top_per_key
+from geodispatch.operators.lookup import crowded_keys
+from geodispatch.operators.ranking import first_per_key
 from geodispatch.workspace import materialize
 
-# A site's rank is one bigint, which sorts fast: its distance in steps of nanometres, then its place in the cell.
-_PLACE_BITS = 22
-_STEPS_PER_RADIUS = 1 << 40
+# Each step of a widening search looks this many times as far as the one before.
+_WIDENING = 4
+_NARROWEST_SEARCH_M = 1.0
 
 
 def radius_join(
@@ -45,62 +46,54 @@ def radius_join(
     return pairs.drop("cell", "_point", "_site", *(f"_site_{key}" for key in keys))
 
 
-def nearest_site(points: DataFrame, keys: Sequence[str], sites: DataFrame, radius_m: float) -> DataFrame:
-    """Give each point, unique by ``keys``, the columns of its nearest site in range and ``distance_m``.
-
-    These are null if no site is in range. Ties go to the least value in the sites' first column. Here the
-    points are the side that is copied into cells, and pairs are reduced in the task that forms them, which
-    suits dense sites such as road nodes.
-    """
-    grid = Grid(radius_m)
-    probes = grid.cover(points.selectExpr("*", f"{geo.point()} AS _point"), radius_m)
-    placed = sites.selectExpr(
-        "*", f"{grid.cell('site_lat', 'site_lon')} AS _site_cell", f"{geo.point('site_lat', 'site_lon')} AS _site"
-    )
-    pairs = probes.join(placed, F.expr(f"cell = _site_cell AND {geo.within('_point', '_site', radius_m)}"), "left")
-    measured = pairs.selectExpr(
-        "* EXCEPT (cell, _point, _site_cell, _site)", f"{geo.distance_m('_point', '_site')} AS distance_m"
-    )
-    return first_per_key(measured, keys, f"distance_m NULLS LAST, {sites.columns[0]}")
-
-
 @dataclass(frozen=True)
-class NearestIndex:
-    """For each grid cell, the sites that can be among the ``k`` nearest of some point in it.
+class NearestSite:
+    """Finds the one nearest of sites that are too many to index, such as road nodes.
 
-    Looking points up is one left join and array functions. It needs no point id, regrouping or state,
-    so it serves batches and streams alike. It suits sparse sites such as hospitals.
+    The search starts with a radius that holds few sites even where they are densest, and widens only for
+    the points that have found none. Where sites are sparse it is a single join.
     """
 
-    cells: DataFrame
-    grid: Grid
-    k: int
-    radius_m: float
+    sites: DataFrame
+    radii_m: tuple[float, ...]
 
     @classmethod
-    def build(cls, sites: DataFrame, k: int, radius_m: float) -> "NearestIndex":
-        """Index sites that have ``lat, lon``. Their first column is a unique id, which breaks ties."""
-        grid = Grid(radius_m)
-        # Of the sites that share a position, only the first k can ever be chosen.
-        located = sites.where(geo.valid_position())
-        contenders = top_per_key(located, ["lat", "lon"], sites.columns[0], k, "_copy").selectExpr(
-            "lat", "lon", f"struct(struct({', '.join(sites.columns)}) AS site, {geo.point()} AS point) AS entry"
+    def among(cls, sites: DataFrame, radius_m: float) -> "NearestSite":
+        """Plan the search of a stored table with ``site_lat, site_lon``. Its first column breaks ties."""
+
+        def crowded(radius: float) -> bool:
+            cells = sites.selectExpr(f"{Grid(radius).cell('site_lat', 'site_lon')} AS cell").dropna()
+            return not crowded_keys(cells, ["cell"]).isEmpty()
+
+        radii_m = [radius_m]
+        while radii_m[-1] > _NARROWEST_SEARCH_M and crowded(radii_m[-1]):
+            radii_m.append(radii_m[-1] / _WIDENING)
+        return cls(sites, tuple(reversed(radii_m)))
+
+    def attach(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Give each point, unique by ``keys``, its nearest site's columns and ``distance_m``; nulls if it has none.
+
+        ``points`` is read twice, so pass a table that is cheap to scan.
+        """
+        settled = []
+        for radius_m in self.radii_m[:-1]:
+            tried = materialize(self._nearest_within(points, keys, radius_m))
+            settled.append(tried.where("distance_m IS NOT NULL"))
+            points = tried.where("distance_m IS NULL").select(*points.columns)
+        return reduce(DataFrame.unionByName, settled, self._nearest_within(points, keys, self.radii_m[-1]))
+
+    def _nearest_within(self, points: DataFrame, keys: Sequence[str], radius_m: float) -> DataFrame:
+        """Here the points are copied, into four cells each, and pairs are reduced in the task that forms them.
+
+        The join is an inner one so that a stream's few points can be broadcast, leaving the sites unshuffled.
+        """
+        grid, site = Grid(2 * radius_m), ("site_lat", "site_lon")
+        probes = grid.cover(points.selectExpr("*", f"{geo.point()} AS _point"), radius_m)
+        placed = self.sites.selectExpr("*", f"{grid.cell(*site)} AS cell", f"{geo.point(*site)} AS _site")
+        pairs = (
+            probes.join(placed, "cell")
+            .where(geo.within("_point", "_site", radius_m))
+            .selectExpr("* EXCEPT (cell, _point, _site)", f"{geo.distance_m('_point', '_site')} AS distance_m")
         )
-        cells = grid.cover(contenders, radius_m).groupBy("cell").agg(F.expr("sort_array(collect_list(entry)) AS by_id"))
-        return cls(cells.selectExpr("cell", "by_id.site AS _sites", "by_id.point AS _points"), grid, k, radius_m)
-
-    def staged(self) -> "NearestIndex":
-        """The same index as a written table, which a stream need not rebuild for every batch."""
-        return replace(self, cells=materialize(self.cells))
-
-    def attach(self, points: DataFrame, column: str) -> DataFrame:
-        """Add ``column``: up to ``k`` of ``struct<distance_m, site>``, nearest first and possibly empty."""
-        probes = points.selectExpr("*", f"{self.grid.cell()} AS cell", f"{geo.point()} AS _point")
-        radii = f"sqrt({geo.squared_chord('p', '_point')} / {geo.squared_chord_of(self.radius_m)})"
-        rank = f"shiftleft(ceil(least({radii}, 1.5D) * {_STEPS_PER_RADIUS}), {_PLACE_BITS}) + place"
-        best = f"slice(sort_array(transform(_points, (p, place) -> {rank})), 1, {self.k})"
-        in_range = f"coalesce(filter({best}, rank -> rank < {_STEPS_PER_RADIUS + 1 << _PLACE_BITS}), array())"
-        place = f"int(rank & {(1 << _PLACE_BITS) - 1})"
-        chord = f"pow(shiftright(rank, {_PLACE_BITS}) / {_STEPS_PER_RADIUS}, 2) * {geo.squared_chord_of(self.radius_m)}"
-        found = f"transform({in_range}, rank -> struct({geo.arc_m(chord)} AS distance_m, _sites[{place}] AS site))"
-        return lookup(probes, self.cells, ["cell"]).selectExpr(*points.columns, f"{found} AS {column}")
+        options = points.unionByName(pairs, allowMissingColumns=True)
+        return first_per_key(options, keys, f"distance_m NULLS LAST, {self.sites.columns[0]}")

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from geodispatch.functions.scalars import literal, one_of, range_number
 from geodispatch.operators.lookup import lookup
+from geodispatch.operators.ranking import first_per_key
 from geodispatch.session import MIN_SLICE_ROWS, parallelism, setting
-from geodispatch.workspace import materialize
+from geodispatch.workspace import materialize, materialize_with
 
 _SAMPLES_PER_TASK = 100
 _THROUGH_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -82,18 +83,38 @@ class Timeline:
         source of ``rows``. It is sampled in their place, which saves computing them ahead of time.
         """
         if like is None:
-            rows = like = materialize(rows)
-        types = dict(rows.dtypes)
-        place = [_key_hash(keys), *(f"unix_micros({c})" if types[c] == "timestamp" else c for c in order)]
-        cuts = _cuts_in_hot_keys(like.selectExpr(*place))
-        if not cuts:
-            return cls(rows, tuple(keys), tuple(order))
-        bounds = [_tuple([literal(part) for part in cut]) for cut in cuts]
-        sliced = materialize(rows.selectExpr("*", f"{range_number(_tuple(place), bounds)} AS _slice"))
-        return cls(sliced, tuple(keys), tuple(order), tuple(sorted({cut[0] for cut in cuts})))
+            rows, n_rows = materialize_with(rows, "count(*)")
+            return cls._sliced(rows, keys, order, _cuts_in_hot_keys(rows, n_rows, keys, order))
+        return cls._sliced(rows, keys, order, _cuts_in_hot_keys(like, like.count(), keys, order))
+
+    @classmethod
+    def of_instants(
+        cls, rows: DataFrame, keys: Sequence[str], time: str, first_by: str, values: Sequence[str], like: DataFrame
+    ) -> "Timeline":
+        """One row per key and ``time``, with the ``values`` of the first by the ORDER BY list ``first_by``.
+
+        Without a hot key, the sort that the scans need anyway also finds the repeats. With one, they are
+        reduced before the shuffle, since the copies of one instant cannot be cut into slices.
+        """
+        if cuts := _cuts_in_hot_keys(like, like.count(), keys, [time]):
+            firsts = first_per_key(rows, [*keys, time], first_by)
+        else:
+            before = f"lag({time}) OVER (PARTITION BY {', '.join(keys)} ORDER BY {time}, {first_by})"
+            firsts = rows.selectExpr("*", f"{before} AS _before").where(f"_before IS DISTINCT FROM {time}")
+        return cls._sliced(firsts.select(*keys, time, *values), keys, [time], cuts)
+
+    @classmethod
+    def _sliced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: list[tuple]) -> "Timeline":
+        hot_keys = tuple(sorted({cut[0] for cut in cuts}))
+        if hot_keys:
+            bounds = [_tuple([literal(part) for part in cut]) for cut in cuts]
+            number = range_number(_tuple(_place(rows, keys, order)), bounds)
+            rows = materialize(rows.selectExpr("*", f"if({one_of(_key_hash(keys), hot_keys)}, {number}, 0) AS _slice"))
+        return cls(rows, tuple(keys), tuple(order), hot_keys)
 
     @property
     def rows(self) -> DataFrame:
+        """The rows with all columns added so far."""
         return self._rows.drop("_slice")
 
     def where(self, condition: str) -> "Timeline":
@@ -141,13 +162,19 @@ def _tuple(parts: Sequence[str]) -> str:
     return "named_struct(" + ", ".join(f"'p{number}', {part}" for number, part in enumerate(parts)) + ")"
 
 
-def _cuts_in_hot_keys(places: DataFrame) -> list[tuple]:
-    """Ascending (key hash, order...) values that cut every hot key into halves of a task's share."""
-    spark = places.sparkSession
-    total, least_rows = places.count(), setting(spark, MIN_SLICE_ROWS)
-    if total <= least_rows:
+def _place(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[str]:
+    """A row's key and order as plain numbers, which survive the trip to Python and back unchanged."""
+    types = dict(rows.dtypes)
+    return [_key_hash(keys), *(f"unix_micros({name})" if types[name] == "timestamp" else name for name in order)]
+
+
+def _cuts_in_hot_keys(rows: DataFrame, n_rows: int, keys: Sequence[str], order: Sequence[str]) -> list[tuple]:
+    """Ascending places that cut every hot key into halves of a task's share, from 100 sampled rows per task."""
+    least_rows = setting(rows.sparkSession, MIN_SLICE_ROWS)
+    if n_rows <= least_rows:
         return []
-    task_rows = max(total / parallelism(spark), least_rows)
+    places = rows.selectExpr(*_place(rows, keys, order))
+    task_rows = max(n_rows / parallelism(rows.sparkSession), least_rows)
     fraction = min(1.0, _SAMPLES_PER_TASK / task_rows)
     sample = sorted(tuple(row) for row in places.sample(fraction, seed=0).dropna().collect())
     task_samples = task_rows * fraction

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geodispatch.functions.times import HOUR_SEC, MICROS, period_number, period_start
-from geodispatch.operators.ranking import first_per_key
 from geodispatch.operators.timeline import Timeline, as_of, following, previous
 from geodispatch.plans.capacity.current import NEWEST_CHANGE, resulting_states, without_deleted
 from geodispatch.plans.dispatch.rule import zone_dispatcher
@@ -17,10 +16,9 @@ from geodispatch.workspace import materialize
 
 def _unbroken_periods(states: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The longest periods in which a hospital's ``columns`` stay the same. Of one instant, the last change counts."""
-    instants = first_per_key(states, ["facility_id", "changed_at"], NEWEST_CHANGE)
     state = f"struct({', '.join(columns)})"
     return (
-        Timeline.of(instants, ["facility_id"], ["changed_at"], like=states)
+        Timeline.of_instants(states, ["facility_id"], "changed_at", NEWEST_CHANGE, columns, like=states)
         .scan(before=previous(state))
         .where(f"before IS DISTINCT FROM {state}")
         .scan(valid_to=following("changed_at"))

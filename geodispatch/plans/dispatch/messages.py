@@ -44,6 +44,7 @@ def _schema(*columns: str) -> str:
 DECISION_SCHEMA = _schema(*DECISION_COLUMNS)
 BRIEF_SCHEMA = _schema(*BRIEF_COLUMNS)
 LATEST_SCHEMA = _schema("incident_id", *_LATEST_COLUMNS, "n_decisions", "n_hospitals")
+TALLY_SCHEMA = f"{_schema('incident_id', 'facility_id')}, last struct<{_schema(*_LATEST_COLUMNS)}>, n bigint"
 
 
 def with_public_names(decided: DataFrame) -> DataFrame:
@@ -62,14 +63,24 @@ def with_message(decisions: DataFrame) -> DataFrame:
     return decisions.selectExpr("*", "incident_id AS message_key", f"{value} AS message_value")
 
 
-def latest_decisions(decisions: DataFrame) -> DataFrame:
-    """Each incident's last decision in the log, with how many it has had and to how many hospitals."""
-    last = f"struct({', '.join(_LATEST_COLUMNS)})"
+def tally_decisions(decisions: DataFrame) -> DataFrame:
+    """For each incident and target, the ``last`` decision in the log and the number ``n`` of decisions."""
+    by_target = decisions.where(HAS_ID).groupBy("incident_id", "facility_id")
+    return by_target.agg(F.expr(f"max(struct({', '.join(_LATEST_COLUMNS)})) AS last"), F.expr("count(*) AS n"))
+
+
+def latest_of_tallies(tallies: DataFrame) -> DataFrame:
+    """Each incident's last decision with its counts, from the :func:`tally_decisions` of any number of batches."""
     return (
-        decisions.where(HAS_ID)
-        .groupBy("incident_id", "facility_id")
-        .agg(F.expr(f"max({last}) AS last"), F.expr("count(*) AS n"))
+        tallies.groupBy("incident_id", "facility_id")
+        .agg(F.expr("max(last) AS last"), F.expr("sum(n) AS n"))
         .groupBy("incident_id")
         .agg(F.expr("max(last) AS last"), F.expr("sum(n) AS n_decisions"), F.expr("count(facility_id) AS n_hospitals"))
         .select("incident_id", "last.*", "n_decisions", "n_hospitals")
     )
+
+
+def latest_decisions(decisions: DataFrame) -> DataFrame:
+    """Each incident's last decision in the log, with how many it has had and to how many hospitals."""
+    last = f"struct({', '.join(_LATEST_COLUMNS)}) AS last"
+    return latest_of_tallies(decisions.where(HAS_ID).selectExpr("incident_id", "facility_id", last, "1 AS n"))

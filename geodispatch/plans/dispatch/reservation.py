@@ -8,7 +8,7 @@ candidates as these have beds, all later ones are known to find them full.
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from geodispatch.functions.times import utc_date
@@ -18,9 +18,11 @@ from geodispatch.operators.regions import EDGE_ENDS
 from geodispatch.operators.timeline import Timeline, running_sum
 from geodispatch.plans.dispatch.rule import REACHABLE_FIRST, Dispatcher, zone_dispatcher
 from geodispatch.plans.incidents.parsing import first_sightings, live_incidents
+from geodispatch.session import concurrently
 from geodispatch.workspace import materialize
 
 _REQUEST = ["incident_id", "msg_id", "service_date"]
+_ANSWER = pa.struct({"facility_id": pa.int64(), "beds_left": pa.int32(), "outcome": pa.string()})
 _SCHEMA = "incident_id string, msg_id bigint, service_date date, facility_id bigint, beds_left int, outcome string"
 
 
@@ -34,21 +36,26 @@ def reserve_beds(incidents: DataFrame, dispatcher: Dispatcher) -> DataFrame:
             "required_beds",
             "tried.facility_id AS choices",
             "tried.icu_beds AS capacities",
-            "sort_array(transform(tried, c -> struct(c.facility_id, c.lat, c.lon))) AS rivals",
+            "sort_array(transform(tried, c -> struct(c.facility_id, c.lat, c.lon))) AS hospitals",
         )
     )
     requests = materialize(requests)
-    queued = Timeline.of(requests, ["service_date", "rivals"], ["msg_id"], like=requests).scan(place=running_sum("1"))
-    hopeful = "place <= aggregate(capacities, 0L, (total, beds) -> total + beds)"
+    queues, districts = concurrently(
+        incidents.sparkSession,
+        lambda: Timeline.of(requests, ["service_date", "hospitals"], ["msg_id"], like=requests),
+        lambda: _districts(requests),
+    )
+    queued = queues.scan(place=running_sum("1")).rows.drop("hospitals")
+    may_get_bed = "place <= aggregate(capacities, 0L, (total, beds) -> total + beds)"
 
-    contenders = queued.rows.where(hopeful).selectExpr("* EXCEPT (rivals, place)", "get(choices, 0) AS node")
+    contenders = queued.where(may_get_bed).selectExpr("* EXCEPT (place)", "get(choices, 0) AS node")
     served = (
-        lookup(contenders, _districts(requests), ["node"], "inner")
+        lookup(contenders, districts, ["node"], "inner")
         .repartition("service_date", "component")
         .sortWithinPartitions("service_date", "component", "msg_id")
-        .mapInPandas(_serve_in_order, _SCHEMA)
+        .mapInArrow(_serve_in_order, _SCHEMA)
     )
-    unserved = queued.rows.where(f"NOT ({hopeful})").selectExpr(
+    unserved = queued.where(f"NOT ({may_get_bed})").selectExpr(
         *_REQUEST, "if(size(choices) = 0, 'none', 'full') AS outcome"
     )
     return served.unionByName(unserved, allowMissingColumns=True)
@@ -57,34 +64,34 @@ def reserve_beds(incidents: DataFrame, dispatcher: Dispatcher) -> DataFrame:
 def _districts(requests: DataFrame) -> DataFrame:
     """The component of each hospital, where hospitals are linked by being candidates of one incident."""
     links = (
-        requests.select("rivals")
+        requests.select("hospitals")
         .distinct()
-        .selectExpr("get(rivals, 0) AS a", "explode(rivals) AS b")
+        .selectExpr("get(hospitals, 0) AS a", "explode(hospitals) AS b")
         .select("a.*", "b.*")
         .toDF(*EDGE_ENDS)
     )
     return connected_components(materialize(links))
 
 
-def _serve_in_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _serve_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Walk through sorted requests, remembering only the bed counts of the district and day at hand."""
     queue, beds = None, {}
     for requests in batches:
-        results = []
-        for request in requests.itertuples():
-            if queue != (request.service_date, request.component):
-                queue, beds = (request.service_date, request.component), {}
-            offers = zip(request.choices.tolist(), request.capacities.tolist())
-            with_a_bed = [hospital for hospital, capacity in offers if beds.setdefault(hospital, capacity) > 0]
-            adequate = [hospital for hospital in with_a_bed if beds[hospital] >= request.required_beds]
+        answers = []
+        columns = ("service_date", "component", "required_beds", "choices", "capacities")
+        for day, district, required, choices, capacities in zip(*(requests[name].to_pylist() for name in columns)):
+            if queue != (day, district):
+                queue, beds = (day, district), {}
+            with_a_bed = [hospital for hospital, total in zip(choices, capacities) if beds.setdefault(hospital, total)]
+            adequate = [hospital for hospital in with_a_bed if beds[hospital] >= required]
             if with_a_bed:
                 hospital = (adequate or with_a_bed)[0]
                 beds[hospital] -= 1
-                results.append((hospital, beds[hospital], "qualified" if adequate else "fallback"))
+                answers.append((hospital, beds[hospital], "qualified" if adequate else "fallback"))
             else:
-                results.append((None, None, "full"))
-        answers = pd.DataFrame(results, requests.index, ["facility_id", "beds_left", "outcome"], object)
-        yield requests[_REQUEST].join(answers)
+                answers.append((None, None, "full"))
+        served = [*requests.select(_REQUEST).columns, *pa.array(answers, _ANSWER).flatten()]
+        yield pa.record_batch(served, names=[*_REQUEST, *_ANSWER.names])
 
 
 def dispatch_bed_reservation(spark: SparkSession, data_dir: str) -> DataFrame:

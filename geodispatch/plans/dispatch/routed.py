@@ -1,66 +1,90 @@
 """Dispatching on driving times worked out from the road map, with no routing service."""
 
-from dataclasses import dataclass, replace
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
+from geodispatch.functions.scalars import double
+from geodispatch.operators.ranking import first_per_key
 from geodispatch.plans.dispatch.messages import BRIEF_COLUMNS
-from geodispatch.plans.dispatch.rule import REACHABLE_FIRST, Dispatcher
+from geodispatch.plans.dispatch.rule import REACHABLE_FIRST, UNROUTED, Dispatcher
+from geodispatch.plans.dispatch.travel import METRICS
 from geodispatch.plans.hospitals.estimate import hospital_sites
 from geodispatch.plans.incidents.parsing import live_incidents
-from geodispatch.plans.roads.nearest import snap
+from geodispatch.plans.roads.nearest import RoadNodes
 from geodispatch.plans.roads.network import map_edges
-from geodispatch.plans.roads.routing import HospitalRoutes
+from geodispatch.plans.roads.routing import HospitalRoutes, stored_edges
 from geodispatch.plans.roads.traffic import current_edges
 from geodispatch.session import concurrently
+from geodispatch.sources.tables import read_table
 from geodispatch.workspace import materialize
 
 
-@dataclass(frozen=True)
-class RoadDispatcher:
-    """Ties each incident to a road node, and dispatches on the driving times from there."""
+def stored_calls(incidents: DataFrame, dispatcher: Dispatcher) -> DataFrame:
+    """Store what road dispatch needs of incident messages: position, beds required and candidate hospitals."""
+    candidates = "transform(candidates, c -> struct(c.facility_id, c.icu_beds, c.near_rank)) AS candidates"
+    calls = dispatcher.candidates(incidents)
+    return materialize(calls.selectExpr("msg_id", "incident_id", "lat", "lon", "required_beds", candidates))
 
-    dispatcher: Dispatcher
-    nodes: DataFrame
-    matrix: DataFrame
 
-    @classmethod
-    def of(cls, hospitals: DataFrame, routes: HospitalRoutes) -> "RoadDispatcher":
-        return cls(Dispatcher.of(hospitals, REACHABLE_FIRST), routes.nodes, routes.matrix())
+def decide_by_road(calls: DataFrame, nodes: RoadNodes, routes: HospitalRoutes) -> DataFrame:
+    """Tie :func:`stored_calls` to the road, and pick among their candidates by the driving times from there.
 
-    def staged(self) -> "RoadDispatcher":
-        """The same with its lookup tables written out, so that a stream only has to read them."""
-        dispatcher, matrix = concurrently(
-            self.nodes.sparkSession, self.dispatcher.staged, partial(materialize, self.matrix)
-        )
-        return replace(self, dispatcher=dispatcher, matrix=matrix)
+    Each decision keeps its road node as ``node_id, node_lat, node_lon``.
+    """
+    snapped = nodes.snap(calls.select("msg_id", "lat", "lon"), ["msg_id"])
+    options = materialize(
+        snapped.select("msg_id", "node_id", "node_lat", "node_lon")
+        .join(calls.drop("lat", "lon"), "msg_id")
+        .selectExpr("* EXCEPT (candidates)", "inline_outer(candidates)")
+    )
+    metrics = (f"nvl2(facility_id, coalesce({name}, {double(UNROUTED)}), NULL) AS {name}" for name in METRICS)
+    timed = routes.with_times(options).selectExpr("*", f"struct(icu_beds, near_rank, {', '.join(metrics)}) AS c")
+    return first_per_key(timed, ["msg_id"], REACHABLE_FIRST.preference).selectExpr(
+        "msg_id",
+        "incident_id",
+        "facility_id",
+        "icu_beds AS available_icu_beds",
+        "c.duration_sec AS travel_duration_seconds",
+        "c.distance_meters AS travel_distance_meters",
+        "node_id",
+        "node_lat",
+        "node_lon",
+    )
 
-    def decide(self, incidents: DataFrame) -> DataFrame:
-        """Decide a batch of incident messages. Each keeps its road node as ``node_id, node_lat, node_lon``."""
-        calls = incidents.select("msg_id", "incident_id", "severity", "lat", "lon")
-        snapped = materialize(snap(calls, ["msg_id"], self.nodes))
-        needed = self.matrix.join(snapped, "node_id", "left_semi")
-        return self.dispatcher.with_travel(needed, {"node_id": "node_id"}).decide(snapped)
+
+def _prepare(
+    spark: SparkSession, data_dir: str, edges: DataFrame, relations: DataFrame | None = None
+) -> tuple[DataFrame, RoadNodes, HospitalRoutes]:
+    """The arguments of :func:`decide_by_road` for all messages of a data folder."""
+    edges, hospitals = stored_edges(edges), hospital_sites(spark, data_dir)
+    calls, nodes, routes = concurrently(
+        spark,
+        lambda: stored_calls(live_incidents(spark, data_dir), Dispatcher.of(hospitals, REACHABLE_FIRST)),
+        lambda: RoadNodes.of(edges),
+        lambda: HospitalRoutes.search(edges, hospitals, relations),
+    )
+    return calls, nodes, routes
 
 
 def dispatch_with_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's decision over the fastest routes under the latest traffic readings."""
-    hospitals = hospital_sites(spark, data_dir)
-    routes = HospitalRoutes.search(current_edges(spark, data_dir), hospitals)
-    return RoadDispatcher.of(hospitals, routes).decide(live_incidents(spark, data_dir)).select(*BRIEF_COLUMNS)
+    return decide_by_road(*_prepare(spark, data_dir, current_edges(spark, data_dir))).select(*BRIEF_COLUMNS)
+
+
+def dispatch_with_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message's decision over the fastest routes that obey the map's turn restrictions."""
+    edges, relations = map_edges(spark, data_dir), read_table(spark, data_dir, "osm_relations")
+    return decide_by_road(*_prepare(spark, data_dir, edges, relations)).select(*BRIEF_COLUMNS)
 
 
 def route_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fastest route from each incident to its chosen hospital, as node ids and as a GeoJSON line."""
-    hospitals = hospital_sites(spark, data_dir)
-    routes = HospitalRoutes.search(map_edges(spark, data_dir), hospitals)
-    decided = RoadDispatcher.of(hospitals, routes).decide(live_incidents(spark, data_dir))
+    calls, nodes, routes = _prepare(spark, data_dir, map_edges(spark, data_dir))
+    decided = decide_by_road(calls, nodes, routes)
     trips = decided.where("travel_duration_seconds >= 0").selectExpr(
         "msg_id", "facility_id", "travel_duration_seconds AS duration_sec", "node_id", "node_lat", "node_lon"
     )
     line = "transform(if(size(route) = 1, concat(route, route), route), p -> array(p.lon, p.lat))"
-    return routes.trace(materialize(trips)).selectExpr(
+    return routes.trace(materialize(trips), nodes.table).selectExpr(
         "msg_id",
         "facility_id",
         "duration_sec",

@@ -5,33 +5,25 @@ followed by array functions. Every incident gives exactly one row, and none is e
 code decides a stream and an archive.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from geodispatch.functions.beds import BEDS_BY_SEVERITY, required_beds
-from geodispatch.functions.geo import tile, valid_position
-from geodispatch.functions.scalars import double, nan_as_null
-from geodispatch.operators.lookup import lookup
-from geodispatch.operators.spatial import NearestIndex
+from geodispatch.functions.scalars import double
+from geodispatch.operators.nearest_index import NearestIndex
+from geodispatch.plans.dispatch.travel import METRICS, ZoneTravel
 from geodispatch.plans.hospitals.estimate import hospital_sites
 from geodispatch.session import concurrently
 from geodispatch.sources.tables import read_table
-from geodispatch.workspace import materialize
 
 SEARCH_RADIUS_M = 10_000.0
 MAX_CANDIDATES = 5
 # What a duration or a distance shows when routing gave none.
 UNROUTED = -1.0
 
-ZONES_PER_DEGREE = 50
-# An incident's origin in the routing service's matrix.
-ZONE = {f"zone_{axis}": f"if({valid_position()}, {tile(axis, ZONES_PER_DEGREE)}, NULL)" for axis in ("lat", "lon")}
-
 _HOSPITAL_FIELDS = ("facility_id", "name", "lat", "lon", "icu_beds")
-_METRICS = ("duration_sec", "distance_meters")
 # A decision's names for the fields of the chosen candidate.
 TARGET_COLUMNS = (
     "facility_id",
@@ -64,7 +56,12 @@ class DispatchRule:
 
     def choice(self, candidates: str = "candidates") -> str:
         """The first candidate in travel order that has ``required_beds``, else the first; null if none."""
-        return f"array_min(transform({candidates}, c -> struct(c.icu_beds < required_beds, {self._travel_order}, c))).c"
+        return f"array_min(transform({candidates}, c -> struct({self.preference}, c))).c"
+
+    @property
+    def preference(self) -> str:
+        """The sort keys, over a candidate ``c``, by which the one to choose comes first."""
+        return f"c.icu_beds < required_beds, {self._travel_order}"
 
     @property
     def _travel_order(self) -> str:
@@ -83,37 +80,31 @@ class Dispatcher:
 
     rule: DispatchRule
     hospitals: NearestIndex
-    travel: DataFrame | None = None
-    origin: Mapping[str, str] = field(default_factory=dict)
+    travel: ZoneTravel | None
 
     @classmethod
-    def of(cls, hospitals: DataFrame, rule: DispatchRule = STANDARD) -> "Dispatcher":
-        """Dispatch to ``facility_id, name, lat, lon, icu_beds``, so far without any travel times."""
-        sites = hospitals.select(*_HOSPITAL_FIELDS)
-        return cls(rule, NearestIndex.build(sites, rule.max_candidates, rule.radius_m))
-
-    def with_travel(self, matrix: DataFrame, origin: Mapping[str, str] = ZONE) -> "Dispatcher":
-        """Use ``facility_id, duration_sec, distance_meters`` by origin.
-
-        ``origin`` maps the matrix's origin columns to the expressions that give them for an incident.
-        """
-        return replace(self, travel=_routes_by_origin(matrix, list(origin)), origin=origin)
+    def of(
+        cls, hospitals: DataFrame, rule: DispatchRule = STANDARD, travel_times: DataFrame | None = None
+    ) -> "Dispatcher":
+        """Dispatch to ``facility_id, name, lat, lon, icu_beds``. Without travel times, all count as unrouted."""
+        index, travel = concurrently(
+            hospitals.sparkSession,
+            lambda: NearestIndex.build(hospitals.select(*_HOSPITAL_FIELDS), rule.max_candidates, rule.radius_m),
+            lambda: None if travel_times is None else ZoneTravel.of(travel_times),
+        )
+        return cls(rule, index, travel)
 
-    def staged(self) -> "Dispatcher":
+    def staged(self, spark: SparkSession) -> "Dispatcher":
         """The same with its lookup tables written out: a snapshot for a stream, taken before it starts."""
-        hospitals, travel = concurrently(
-            self.hospitals.cells.sparkSession,
-            self.hospitals.staged,
-            lambda: None if self.travel is None else materialize(self.travel),
-        )
+        hospitals, travel = concurrently(spark, self.hospitals.staged, lambda: self.travel and self.travel.staged())
         return replace(self, hospitals=hospitals, travel=travel)
 
     def candidates(self, incidents: DataFrame) -> DataFrame:
         """Add ``required_beds`` and the array ``candidates``, nearest first, to ``severity, lat, lon``."""
         rows = self.hospitals.attach(incidents, "_nearest")
         if self.travel is not None:
-            origins = rows.withColumns({name: F.expr(value) for name, value in self.origin.items()})
-            rows = lookup(origins, self.travel, list(self.origin))
+            destinations = [f"get(_nearest, {place}).site.facility_id" for place in range(self.rule.max_candidates)]
+            rows = self.travel.attach(rows, destinations)
         return rows.selectExpr(
             *incidents.columns,
             f"{required_beds(table=self.rule.beds_by_severity)} AS required_beds",
@@ -130,19 +121,13 @@ class Dispatcher:
 
     def _candidate(self) -> str:
         def metric(name: str) -> str:
-            routed = "NULL" if self.travel is None else f"_routes[near.site.facility_id].{name}"
+            routed = "NULL" if self.travel is None else f"routes[near.site.facility_id].{name}"
             return f"coalesce({routed}, {double(UNROUTED)}) AS {name}"
 
         hospital = ", ".join(f"near.site.{name} AS {name}" for name in _HOSPITAL_FIELDS)
-        return f"struct({hospital}, {', '.join(map(metric, _METRICS))}, place + 1 AS near_rank)"
-
-
-def _routes_by_origin(matrix: DataFrame, origin: Sequence[str]) -> DataFrame:
-    metrics = ", ".join(f"{nan_as_null(name)} AS {name}" for name in _METRICS)
-    routes = f"map_from_entries(collect_set(struct(facility_id, struct({metrics}))))"
-    return matrix.groupBy(*origin).agg(F.expr(f"{routes} AS _routes"))
+        return f"struct({hospital}, {', '.join(map(metric, METRICS))}, place + 1 AS near_rank)"
 
 
 def zone_dispatcher(spark: SparkSession, data_dir: str, rule: DispatchRule = STANDARD) -> Dispatcher:
     """Dispatch to a data folder's hospitals, by its routing service's travel times."""
-    return Dispatcher.of(hospital_sites(spark, data_dir), rule).with_travel(read_table(spark, data_dir, "travel_times"))
+    return Dispatcher.of(hospital_sites(spark, data_dir), rule, read_table(spark, data_dir, "travel_times"))

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geodispatch.functions.beds import required_beds
-from geodispatch.operators.spatial import NearestIndex, radius_join
+from geodispatch.operators.nearest_index import NearestIndex
+from geodispatch.operators.spatial import radius_join
 from geodispatch.plans.dispatch.rule import REACHABLE_FIRST, STANDARD, Dispatcher, DispatchRule, zone_dispatcher
 from geodispatch.plans.dispatch.scoring import best_scored, current_profiles, score_terms
-from geodispatch.plans.hospitals.estimate import hospital_sites
+from geodispatch.plans.hospitals.estimate import best_at_each_position, hospital_sites
 from geodispatch.plans.incidents.parsing import live_incidents
 from geodispatch.plans.incidents.silver import archived_incidents
 from geodispatch.sources.tables import read_table
@@ -49,21 +50,31 @@ def sweep_settings(
 ) -> DataFrame:
     """Count the outcomes for every radius and candidate limit, searching only at the widest setting.
 
-    Three facts about an incident settle all settings: how far its nearest hospital is, how far its nearest
-    adequate one is, and that one's rank by distance.
+    Three facts about an incident settle all settings: the least radius that holds a hospital, the least that
+    holds an adequate one, and that one's rank by distance. Only the few incidents whose candidates are all
+    inadequate keep their position, to look for an adequate hospital beyond them.
     """
-    demands = incidents.groupBy("lat", "lon", F.expr(f"{required_beds()} AS need")).agg(F.expr("count(*) AS n"))
+
+    def least_radius(distance_m: str) -> str:
+        return f"CASE {' '.join(f'WHEN {distance_m} <= {radius} THEN {radius}' for radius in sorted(radii_m))} END"
+
     index = NearestIndex.build(hospitals.select("facility_id", "lat", "lon", "icu_beds"), max(limits), max(radii_m))
-    ranked = index.attach(demands, "nearest").selectExpr(
-        "* EXCEPT (nearest)",
-        "get(nearest, 0).distance_m AS nearest_m",
-        "array_position(transform(nearest, h -> h.site.icu_beds >= need), true) AS adequate_rank",
+    needs = incidents.selectExpr("lat", "lon", f"{required_beds()} AS need")
+    ranked = index.attach(needs, "nearest").selectExpr(
+        "*", "int(array_position(transform(nearest, h -> h.site.icu_beds >= need), true)) AS adequate_rank"
     )
-    sites = hospitals.groupBy(F.expr("lat AS site_lat"), F.expr("lon AS site_lon")).agg(F.expr("max(icu_beds) AS beds"))
+    looks_further = f"adequate_rank = 0 AND size(nearest) = {max(limits)}"
+    alike = ranked.groupBy(
+        "need",
+        "adequate_rank",
+        F.expr(f"{least_radius('get(nearest, 0).distance_m')} AS nearest_m"),
+        F.expr(f"{least_radius('get(nearest, adequate_rank - 1).distance_m')} AS listed_m"),
+        *(F.expr(f"if({looks_further}, {axis}, NULL) AS {axis}") for axis in ("lat", "lon")),
+    ).agg(F.expr("count(*) AS n"))
     facts = (
-        radius_join(ranked, sites, max(radii_m), condition="beds >= need", how="left")
-        .groupBy(*ranked.columns)
-        .agg(F.expr("min(distance_m) AS adequate_m"))
+        radius_join(alike, best_at_each_position(hospitals), max(radii_m), condition="beds >= need", how="left")
+        .groupBy(*alike.columns)
+        .agg(F.expr("coalesce(listed_m, min(distance_m)) AS adequate_m"))
     )
     settings = ", ".join(_outcome_counts(radius_m, limit) for radius_m in radii_m for limit in limits)
     return facts.selectExpr(f"array({settings}) AS settings").selectExpr("inline(settings)")
@@ -91,7 +102,7 @@ def closure_impact(
 
     One search for a candidate more than the rule allows answers this for all hospitals at once.
     """
-    wider = Dispatcher.of(hospitals, replace(rule, max_candidates=rule.max_candidates + 1)).with_travel(travel_times)
+    wider = Dispatcher.of(hospitals, replace(rule, max_candidates=rule.max_candidates + 1), travel_times)
     before = rule.choice(f"slice(candidates, 1, {rule.max_candidates})")
     after = rule.choice("filter(candidates, other -> other.facility_id != before.facility_id)")
     compared = "before.duration_sec >= 0 AND after.duration_sec >= 0"
@@ -121,7 +132,7 @@ def dispatch_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dispatch_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How search radius and candidate limit change the chance that a past accident finds an adequate hospital."""
-    accidents = archived_incidents(read_table(spark, data_dir, "accidents"))
+    accidents = archived_incidents(read_table(spark, data_dir, "accidents", spread_by=()))
     return sweep_settings(accidents, hospital_sites(spark, data_dir), SWEPT_RADII_M, SWEPT_LIMITS)
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from geodispatch.functions import geo
 from geodispatch.functions.times import seconds_between
-from geodispatch.operators.ranking import first_per_key
 from geodispatch.operators.timeline import Timeline, previous, running_sum
 
 FIX_SCHEMA = "ambulance_id bigint, ts timestamp, seq bigint, lat double, lon double, received_at timestamp"
@@ -38,14 +37,9 @@ def rejected_fixes(gps: DataFrame) -> DataFrame:
     return gps.where(f"NOT ({_USABLE})").selectExpr("*", f"CASE {reasons} END AS reason")
 
 
-def clean_fixes(gps: DataFrame) -> DataFrame:
-    """One usable fix per ambulance and instant."""
-    return first_per_key(usable_fixes(gps), FIX_KEY, FIRST_RECEIVED)
-
-
 def tracks(gps: DataFrame) -> Timeline:
-    """Each ambulance's clean ``ts, lat, lon`` in time order."""
-    return Timeline.of(clean_fixes(gps).drop("seq", "received_at"), ["ambulance_id"], ["ts"], like=gps)
+    """Each ambulance's usable ``ts, lat, lon`` in time order, one per instant."""
+    return Timeline.of_instants(usable_fixes(gps), ["ambulance_id"], "ts", FIRST_RECEIVED, ["lat", "lon"], like=gps)
 
 
 def with_steps(track: Timeline) -> Timeline:

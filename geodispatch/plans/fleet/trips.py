@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geodispatch.functions.times import seconds_between
+from geodispatch.operators.nearest_index import NearestIndex
 from geodispatch.operators.simplify import simplify_tracks
-from geodispatch.operators.spatial import NearestIndex
 from geodispatch.operators.timeline import Timeline, previous, ranked_values, running_max, running_sum
 from geodispatch.plans.fleet.fixes import (
+    FIRST_RECEIVED,
     FIX_KEY,
     STEP_M,
     STEP_SEC,
     TOP_SPEED_M_PER_SEC,
     TRIP_GAP_SEC,
-    clean_fixes,
     tracks,
+    usable_fixes,
     with_steps,
     with_trips,
 )
@@ -51,10 +52,10 @@ def summarize_trips(gps: DataFrame) -> DataFrame:
 def find_visits(gps: DataFrame, hospitals: DataFrame) -> DataFrame:
     """Each unbroken run of an ambulance's fixes at one hospital that lasts long enough for a handover."""
     index = NearestIndex.build(hospitals.selectExpr("facility_id", "y AS lat", "x AS lon"), 1, AT_HOSPITAL_M)
-    placed = index.attach(clean_fixes(gps), "near").selectExpr(*FIX_KEY, "get(near, 0).site.facility_id AS facility_id")
+    placed = index.attach(usable_fixes(gps), "near").selectExpr("*", "get(near, 0).site.facility_id AS facility_id")
     stays_on = f"last.facility_id = facility_id AND {STEP_SEC} <= {TRIP_GAP_SEC}"
     return (
-        Timeline.of(placed, ["ambulance_id"], ["ts"], like=gps)
+        Timeline.of_instants(placed, ["ambulance_id"], "ts", FIRST_RECEIVED, ["facility_id"], like=gps)
         .scan(last=previous("struct(ts, facility_id)"))
         .where("facility_id IS NOT NULL")
         .scan(arrived_at=running_max(f"if({stays_on}, NULL, ts)"))

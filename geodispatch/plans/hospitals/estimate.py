@@ -1,6 +1,7 @@
 """The ICU estimate. The raw registry gives only total beds, and dispatch needs ICU beds."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geodispatch.functions.beds import estimated_icu_beds, has_beds
 from geodispatch.sources.csv_files import HOSPITALS, HOSPITALS_WITH_ICU, read_csv, write_csv
@@ -35,3 +36,8 @@ def prepared_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
 def hospital_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared hospitals as dispatch sees them: ``facility_id, name, lat, lon, icu_beds``."""
     return prepared_hospitals(spark, data_dir).selectExpr("facility_id", "name", "y AS lat", "x AS lon", "icu_beds")
+
+
+def best_at_each_position(sites: DataFrame) -> DataFrame:
+    """``site_lat, site_lon`` of each position that has a hospital, and the most ICU ``beds`` of any there."""
+    return sites.groupBy(F.expr("lat AS site_lat"), F.expr("lon AS site_lon")).agg(F.expr("max(icu_beds) AS beds"))

@@ -1,8 +1,9 @@
-"""Linking provider records that lack a usable facility id to the registry, by similar name."""
+"""Matching by name: provider records that lack a usable facility id, and hospitals that are listed twice."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geodispatch.functions.geo import valid_position
 from geodispatch.operators.fuzzy import edit_distance_join
 from geodispatch.operators.lookup import lookup
 from geodispatch.sources.tables import read_table
@@ -39,6 +40,23 @@ def match_by_name(providers: DataFrame, hospitals: DataFrame, max_edits: int = M
     )
 
 
+def repeated_listings(hospitals: DataFrame) -> DataFrame:
+    """Each listing that has the position and, but for case and punctuation, the name of one with a lower id."""
+    same = ["bare_name", "x", "y"]
+    named = hospitals.where(valid_position("y", "x")).selectExpr("facility_id", f"{_bare('name')} bare_name", "x", "y")
+    listings = named.dropna()
+    groups = listings.groupBy(*same).agg(
+        F.expr("min(facility_id) AS first_facility_id"), F.expr("count(*) AS n_listings")
+    )
+    twins = lookup(listings, groups.where("n_listings > 1"), same, "inner")
+    return twins.where("facility_id > first_facility_id").drop(*same)
+
+
+def duplicate_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hospitals listed under several numbers, each of which takes up one of an incident's five candidates."""
+    return repeated_listings(read_table(spark, data_dir, "hospitals"))
+
+
 def provider_hospital_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest hospital for each provider record whose facility id is missing or unknown."""
     return match_by_name(read_table(spark, data_dir, "providers"), read_table(spark, data_dir, "hospitals"))

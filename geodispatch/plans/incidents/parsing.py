@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geodispatch.functions.scalars import one_of
 from geodispatch.functions.times import parse_utc
 from geodispatch.operators.ranking import first_per_key
 from geodispatch.sources.tables import read_table
@@ -15,13 +14,13 @@ SIGHTING_SCHEMA = (
 )
 SIGHTING_COLUMNS = ("incident_id", "msg_id", "broker_ts", "severity", "start_time", "lat", "lon")
 
-# Text fields are read as variants, because Spark would let any JSON value pass for a string.
 PAYLOAD_SCHEMA = (
-    "struct<ID: variant, Severity: int, Start_Time: string, Start_Lat: double, Start_Lng: double,"
-    " Description: variant, Needed_Specialty: variant>"
+    "struct<ID: string, Severity: int, Start_Time: string, Start_Lat: double, Start_Lng: double,"
+    " Description: string, Needed_Specialty: string>"
 )
-_HUGE_INTEGER_ID = r"regexp_substr(string(ID), r'\A-?\d{19,}\z')"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_INTEGER = r"r'\A-?\d+\z'"
+_START_OF_OTHER_JSON = r"r'\A([-\d\[{]|true|false)'"
 
 
 def decode_incidents(messages: DataFrame, kept: Sequence[str] = ("msg_id", "broker_ts")) -> DataFrame:
@@ -34,23 +33,25 @@ def decode_incidents(messages: DataFrame, kept: Sequence[str] = ("msg_id", "brok
     pair = "concat('[', try_validate_utf8(string(payload)), ',{}]')"
     objects = f"from_json({pair}, 'array<{PAYLOAD_SCHEMA}>', {_STRICT_JSON})"
     return (
-        messages.selectExpr(*kept, f"{objects} AS objects")
-        .selectExpr(*kept, "inline_outer(if(size(objects) = 2, slice(objects, 1, 1), NULL))")
+        messages.selectExpr("*", f"{objects} AS objects")
+        .selectExpr("*", "inline_outer(if(size(objects) = 2, slice(objects, 1, 1), NULL))")
         .selectExpr(
             *kept,
-            f"coalesce({_text('ID', 'STRING', 'BIGINT')}, {_HUGE_INTEGER_ID}) AS incident_id",
+            f"if(ID RLIKE {_INTEGER}, ID, {_text('ID')}) AS incident_id",
             "Severity AS severity",
             f"{parse_utc('Start_Time')} AS start_time",
             "Start_Lat AS lat",
             "Start_Lng AS lon",
-            f"{_text('Description', 'STRING')} AS description",
-            f"{_text('Needed_Specialty', 'STRING')} AS needed_specialty",
+            f"{_text('Description')} AS description",
+            f"{_text('Needed_Specialty')} AS needed_specialty",
         )
     )
 
 
-def _text(field: str, *json_types: str) -> str:
-    return f"if({one_of(f'schema_of_variant({field})', json_types)}, string({field}), NULL)"
+def _text(field: str) -> str:
+    """A field if it is JSON text. Spark lets any value pass for text, so the rare doubtful one is looked up."""
+    is_text = f"schema_of_variant(variant_get(try_parse_json(string(payload)), '$.{field}')) = 'STRING'"
+    return f"if({field} RLIKE {_START_OF_OTHER_JSON}, if(NOT {is_text}, NULL, {field}), {field})"
 
 
 def first_sightings(incidents: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def first_sightings(incidents: DataFrame) -> DataFrame:
 
 def live_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the incident topic, decoded."""
-    return decode_incidents(read_table(spark, data_dir, "incident_messages", spread_by="msg_id"))
+    return decode_incidents(read_table(spark, data_dir, "incident_messages", spread_by=["msg_id"]))
 
 
 def parse_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from geodispatch.functions.scalars import double
 from geodispatch.operators.ranking import first_per_key
 from geodispatch.plans.dispatch.scoring import Weights, current_profiles, score_terms
+from geodispatch.plans.incidents.closures import destinations
 from geodispatch.plans.incidents.parsing import HAS_ID, live_incidents
 from geodispatch.sources.tables import read_table
 from geodispatch.workspace import materialize
@@ -42,8 +43,7 @@ def observed_choices(
 ) -> DataFrame:
     """The score's terms for each hospital in range of an incident, and whether the crew's last report ``chose`` it."""
     calls = first_per_key(incidents.where(HAS_ID), ["incident_id"], "msg_id DESC")
-    taken = first_per_key(closures.where("facility_id IS NOT NULL"), ["incident_id"], "closed_at DESC, facility_id")
-    cases = calls.join(taken.selectExpr("incident_id", "facility_id AS taken_to"), "incident_id")
+    cases = calls.join(destinations(closures), "incident_id")
     options = score_terms(cases, profiles, travel_times).where("facility_id IS NOT NULL")
     terms = (f"{term}_term" for term in _TERMS)
     return options.selectExpr("msg_id", "distance_m", "duration_sec", "facility_id = taken_to AS chose", *terms)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from geodispatch.functions import geo
 from geodispatch.functions.scalars import double, finite_positive
-from geodispatch.plans.dispatch.rule import ZONE, ZONES_PER_DEGREE
+from geodispatch.plans.dispatch.travel import ZONE, ZONES_PER_DEGREE
 from geodispatch.sources.tables import read_table
 from geodispatch.workspace import materialize
 

@@ -8,9 +8,9 @@ from geodispatch.functions import geo
 from geodispatch.functions.beds import required_beds
 from geodispatch.operators.spatial import radius_join
 from geodispatch.plans.dispatch.rule import SEARCH_RADIUS_M
-from geodispatch.plans.hospitals.estimate import hospital_sites
+from geodispatch.plans.hospitals.estimate import best_at_each_position, hospital_sites
 from geodispatch.plans.incidents.silver import clean_incidents
-from geodispatch.workspace import materialize
+from geodispatch.workspace import materialize, materialize_with
 
 TILES_PER_DEGREE = 10
 MAX_NEW_SITES = 10
@@ -22,22 +22,27 @@ _PICKS = pa.schema(
 )
 
 
-def _best_at_each_position(hospitals: DataFrame) -> DataFrame:
-    return hospitals.groupBy(F.expr("lat AS site_lat"), F.expr("lon AS site_lon")).agg(F.expr("max(icu_beds) AS beds"))
-
-
 def find_gaps(incidents: DataFrame, hospitals: DataFrame, radius_m: float = SEARCH_RADIUS_M) -> DataFrame:
-    """The tiles with incidents that have no hospital in range, or none with the beds that they need."""
+    """The tiles with incidents that have no hospital in range, or none with the beds that they need.
+
+    Each position asks three questions of one anti-join, which stops at the first hospital that answers: for
+    any hospital, for an adequate one, and, with no position so that it is sure to be counted, for nothing.
+    """
     demands = incidents.groupBy("lat", "lon", F.expr(f"{required_beds()} AS need")).agg(F.expr("count(*) AS n"))
+    questions = demands.selectExpr("*", *_CELL).selectExpr(
+        "* EXCEPT (lat, lon, need)",
+        """stack(3, 'any', lat, lon, 0,
+                    'adequate', lat, lon, need,
+                    'nothing', NULL, NULL, NULL) AS (wanted, lat, lon, need)""",
+    )
+    sites = best_at_each_position(hospitals)
     return (
-        radius_join(demands, _best_at_each_position(hospitals), radius_m, how="left")
-        .groupBy(*demands.columns)
-        .agg(F.expr("max(beds) AS beds"))
-        .groupBy(*map(F.expr, _CELL))
+        radius_join(questions, sites, radius_m, condition="beds >= need", how="left_anti")
+        .groupBy("cell_lat", "cell_lon")
         .agg(
-            F.expr("sum(n) AS n_incidents"),
-            F.expr("sum(if(beds IS NULL, n, 0)) AS n_uncovered"),
-            F.expr("sum(if(beds < need, n, 0)) AS n_underserved"),
+            F.expr("sum(if(wanted = 'nothing', n, 0)) AS n_incidents"),
+            F.expr("sum(if(wanted = 'any', n, 0)) AS n_uncovered"),
+            F.expr("sum(if(wanted = 'adequate', n, 0)) - sum(if(wanted = 'any', n, 0)) AS n_underserved"),
         )
         .where("n_uncovered + n_underserved > 0")
         .selectExpr("*", "(n_uncovered + n_underserved) / n_incidents AS gap_share")
@@ -53,7 +58,7 @@ def choose_sites(
     pick only aggregates that small table.
     """
     positions = incidents.groupBy("lat", "lon").agg(F.expr("count(*) AS n"))
-    demand = materialize(radius_join(positions, _best_at_each_position(hospitals), radius_m, how="left_anti"))
+    demand = materialize(radius_join(positions, best_at_each_position(hospitals), radius_m, how="left_anti"))
     centres = [f"{geo.tile_centre(f'cell_{axis}', TILES_PER_DEGREE)} AS site_{axis}" for axis in ("lat", "lon")]
     sites = demand.selectExpr(*_CELL).distinct().selectExpr("struct(cell_lat, cell_lon) AS site", *centres)
     # The tiles that begin exactly at a pole or at the 180th meridian have their centres beyond it.
@@ -62,15 +67,16 @@ def choose_sites(
         "if(site_lat > 90, 180 - site_lat, site_lat) AS site_lat",
         f"{geo.lon_offset('if(site_lat > 90, 180, 0)', 'site_lon')} AS site_lon",
     )
-    unserved = materialize(
+    unserved, remaining = materialize_with(
         radius_join(demand, sites, radius_m, how="left")
         .groupBy("lat", "lon", "n")
         .agg(F.expr("sort_array(collect_list(site)) AS sites"))
         .groupBy("sites")
-        .agg(F.expr("sum(n) AS n"))
+        .agg(F.expr("sum(n) AS n")),
+        "sum(n)",
     )
 
-    picks, remaining = [], unserved.selectExpr("sum(n)").first()[0]
+    picks = []
     for pick_no in range(1, max_sites + 1):
         by_site = unserved.selectExpr("inline(sites)", "n").groupBy("cell_lat", "cell_lon")
         best = by_site.agg(F.expr("sum(n) AS n_gained")).orderBy(F.desc("n_gained"), "cell_lat", "cell_lon").first()

@@ -5,8 +5,6 @@ incidents it has, so its blocks fit in one task, where k-means runs until it set
 point costs an incident at most twice the block's diagonal, 160 m, against its truly nearest post.
 """
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +48,11 @@ def place_posts(incidents: DataFrame, n_posts: int = POSTS_PER_AREA) -> DataFram
     blocks = blocked.groupBy(*_AREA, *_BLOCK).agg(
         F.expr("count(*) AS n"), F.expr("avg(lat) AS lat"), F.expr("avg(lon) AS lon")
     )
-    posts = blocks.groupBy(*_AREA).applyInPandas(partial(_cluster_area, n_posts), _PLACED_SCHEMA)
+
+    def cluster(area: pd.DataFrame) -> pd.DataFrame:
+        return _cluster_area(n_posts, area)
+
+    posts = blocks.groupBy(*_AREA).applyInPandas(cluster, _PLACED_SCHEMA)
     return lookup(blocked, posts, [*_AREA, *_BLOCK]).select("incident_id", *_AREA, "post_no", "post_lat", "post_lon")
 
 

@@ -9,6 +9,7 @@ from geodispatch.functions.geo import geodesic_m, tile
 from geodispatch.functions.road_tags import EXPORTED_TAGS, is_oneway
 from geodispatch.plans.roads.geometry import map_roads
 from geodispatch.sources.geojson import collection_text, write_collections
+from geodispatch.sources.tables import replacing_writer
 from geodispatch.workspace import materialize, work_folder
 
 TILES_PER_DEGREE = 10
@@ -60,7 +61,7 @@ def export_tiles(
 ) -> DataFrame:
     """Write the roads as UTF-8 text with one tile's FeatureCollection per line."""
     collections = materialize(tile_collections(road_features(map_roads(spark, data_dir)), tiles_per_degree))
-    collections.select("geojson").write.mode("overwrite").text(output)
+    replacing_writer(collections.select("geojson"), output).text(output)
     return collections
 
 

@@ -52,7 +52,7 @@ def unresolved_ways(ways: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def map_roads(spark: SparkSession, data_dir: str, tags: Iterable[str] = EXPORTED_TAGS) -> DataFrame:
     """The complete drivable ways of a data folder's map."""
-    ways = drivable_ways(read_table(spark, data_dir, "osm_ways", spread_by="way_id"))
+    ways = drivable_ways(read_table(spark, data_dir, "osm_ways", spread_by=["way_id"]))
     return complete_ways(ways, read_table(spark, data_dir, "osm_nodes"), tags)
 
 

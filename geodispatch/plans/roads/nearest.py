@@ -1,29 +1,51 @@
 """Tying positions to the road network."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geodispatch.functions.scalars import double
 from geodispatch.operators.segments import segment_join
-from geodispatch.operators.spatial import nearest_site
+from geodispatch.operators.spatial import NearestSite
 from geodispatch.plans.hospitals.estimate import hospital_sites
 from geodispatch.plans.incidents.parsing import live_incidents
-from geodispatch.plans.roads.network import map_edges, road_nodes
+from geodispatch.plans.roads.network import edge_ends, map_edges, road_nodes
+from geodispatch.session import concurrently
+from geodispatch.workspace import materialize
 
 MAX_SNAP_M = 1000.0
 ON_ROAD_M = 50.0
 # Roads that meet at a junction are equally near to it, whatever the last digits say.
 _SAME_DISTANCE_M = 0.001
 
+_AS_SITES = ("node_id", "site_lat", "site_lon")
+_AS_SNAPPED = {"site_lat": "node_lat", "site_lon": "node_lon", "distance_m": "snap_m"}
 
-def snap(points: DataFrame, keys: Sequence[str], nodes: DataFrame, max_snap_m: float = MAX_SNAP_M) -> DataFrame:
-    """Add each point's nearest road node as ``node_id, node_lat, node_lon, snap_m``; null if none is in range."""
-    sites = nodes.selectExpr("node_id", "lat AS site_lat", "lon AS site_lon")
-    return nearest_site(points, keys, sites, max_snap_m).withColumnsRenamed(
-        {"site_lat": "node_lat", "site_lon": "node_lon", "distance_m": "snap_m"}
-    )
+
+@dataclass(frozen=True)
+class RoadNodes:
+    """The stored ``node_id, lat, lon`` of a road graph's nodes, and the search for the nearest of them."""
+
+    table: DataFrame
+    _nearest: NearestSite
+
+    @classmethod
+    def of(cls, edges: DataFrame, max_snap_m: float = MAX_SNAP_M) -> "RoadNodes":
+        """Store the nodes at either end of ``edges``."""
+        table = materialize(road_nodes(edges))
+        return cls(table, NearestSite.among(table.toDF(*_AS_SITES), max_snap_m))
+
+    def snap(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add each point's nearest node as ``node_id, node_lat, node_lon, snap_m``; null if none is in range."""
+        return self._nearest.attach(points, keys).withColumnsRenamed(_AS_SNAPPED)
+
+
+def snap_few(points: DataFrame, keys: Sequence[str], edges: DataFrame, max_snap_m: float = MAX_SNAP_M) -> DataFrame:
+    """As :meth:`RoadNodes.snap`, in one scan of the edges. That is quicker for points far sparser than nodes."""
+    search = NearestSite(edge_ends(edges).toDF(*_AS_SITES), (max_snap_m,))
+    return search.attach(points, keys).withColumnsRenamed(_AS_SNAPPED)
 
 
 def nearest_road(points: DataFrame, keys: Sequence[str], segments: DataFrame, radius_m: float = ON_ROAD_M) -> DataFrame:
@@ -41,6 +63,9 @@ def snap_to_road(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest road node within a kilometre of each incident message and each hospital."""
     incidents = live_incidents(spark, data_dir).selectExpr("'incident'", "msg_id", "lat", "lon")
     hospitals = hospital_sites(spark, data_dir).selectExpr("'hospital'", "facility_id", "lat", "lon")
-    points = incidents.union(hospitals).toDF("point_kind", "point_id", "lat", "lon")
-    snapped = snap(points, ["point_id", "point_kind"], road_nodes(map_edges(spark, data_dir)))
-    return snapped.select("point_kind", "point_id", "node_id", "snap_m")
+    points, nodes = concurrently(
+        spark,
+        lambda: materialize(incidents.union(hospitals).toDF("point_kind", "point_id", "lat", "lon")),
+        lambda: RoadNodes.of(map_edges(spark, data_dir)),
+    )
+    return nodes.snap(points, ["point_id", "point_kind"]).select("point_kind", "point_id", "node_id", "snap_m")

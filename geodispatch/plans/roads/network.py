@@ -51,10 +51,15 @@ def directed_edges(segments: DataFrame) -> DataFrame:
     )
 
 
-def road_nodes(edges: DataFrame) -> DataFrame:
-    """``node_id, lat, lon`` of every node at either end of an edge."""
+def edge_ends(edges: DataFrame) -> DataFrame:
+    """``node_id, lat, lon`` for both ends of each edge."""
     ends = ", ".join(f"struct({e} AS node_id, {e}_lat AS lat, {e}_lon AS lon)" for e in ("src", "dst"))
-    return edges.selectExpr(f"inline(array({ends}))").distinct()
+    return edges.selectExpr(f"inline(array({ends}))")
+
+
+def road_nodes(edges: DataFrame) -> DataFrame:
+    """``node_id, lat, lon`` of every node at either end of an edge, once."""
+    return edge_ends(edges).distinct()
 
 
 def junction_links(segments: DataFrame) -> DataFrame:

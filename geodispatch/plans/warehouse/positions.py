@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from geodispatch.functions.scalars import double
 from geodispatch.plans.incidents.parsing import decode_incidents
 from geodispatch.session import concurrently
-from geodispatch.sources.tables import read_table
+from geodispatch.sources.tables import read_table, replacing_writer
 from geodispatch.workspace import work_folder
 
 # Each source's latitude and longitude; for messages, after decoding.
@@ -42,7 +42,7 @@ def _split_source(spark: SparkSession, data_dir: str, name: str, output: str, bo
     raw = read_table(spark, data_dir, name)
     located = decode_incidents(raw, kept=raw.columns) if name == "incident_messages" else raw
     judged = located.selectExpr(*raw.columns, f"{bounds.verdict(*COORDINATES[name])} AS verdict")
-    judged.write.option("partitionOverwriteMode", "static").parquet(f"{output}/{name}", "overwrite", "verdict")
+    replacing_writer(judged, f"{output}/{name}").partitionBy("verdict").parquet(f"{output}/{name}")
     stored = spark.read.schema(judged.schema).parquet(f"{output}/{name}")
     return stored.selectExpr(f"'{name}' AS table_name", "verdict")
 

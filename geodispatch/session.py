@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -9,12 +10,14 @@ from pyspark.sql import SparkSession
 
 # A key with fewer rows than this is never split over several tasks.
 MIN_SLICE_ROWS = "spark.geodispatch.minSliceRows"
+# The most rows that a lookup table gathers under one key. A fuller key is cut finer or joined row by row.
+MAX_GROUP_ROWS = "spark.geodispatch.maxGroupRows"
 # The number of graph edges that one task is meant to hold.
 REGION_EDGES = "spark.geodispatch.regionEdges"
-# The number of hash partitions that a new keyed table gets.
+# The number of hash partitions that a new keyed table gets. Zero means one for every two cores.
 TABLE_BUCKETS = "spark.geodispatch.tableBuckets"
 
-_DEFAULTS = {MIN_SLICE_ROWS: 20_000, REGION_EDGES: 250_000, TABLE_BUCKETS: 4}
+_DEFAULTS = {MIN_SLICE_ROWS: 20_000, MAX_GROUP_ROWS: 512, REGION_EDGES: 250_000, TABLE_BUCKETS: 0}
 
 
 def build_session(app_name: str) -> SparkSession:
@@ -33,6 +36,11 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
+def cores(spark: SparkSession) -> int:
+    """The number of tasks that the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that a shuffled stage is expected to have."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -41,5 +49,5 @@ def parallelism(spark: SparkSession) -> int:
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

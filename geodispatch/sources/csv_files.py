@@ -7,6 +7,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from geodispatch.sources.tables import replacing_writer
+
 # Each file's headings, with the table column and the type that they stand for.
 Layout = Mapping[str, tuple[str, str]]
 
@@ -55,4 +57,4 @@ def read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
 def write_csv(rows: DataFrame, path: str, layout: Layout) -> None:
     """Write the layout's columns as a folder of CSV files, replacing an earlier output."""
     headed = rows.selectExpr(*(f"{name} AS `{heading}`" for heading, (name, _) in layout.items()))
-    headed.write.csv(path, mode="overwrite", emptyValue="", **_DIALECT)
+    replacing_writer(headed, path).csv(path, emptyValue="", **_DIALECT)

@@ -1,10 +1,22 @@
 """Folder listings and marker files, on any file system that Spark can reach."""
 
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import islice
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+# What Spark leaves in a table's folder: data files, markers, their checksums, staging and partition folders.
+_WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_)|\.spark-staging-|\w+=")
+_NAMES_CHECKED = 100
+
+_SMALL_FILE_BYTES = 16 << 20
+_SPARE_FILES = 32
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -29,6 +41,15 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def is_fragmented(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder has many more files than its size calls for."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return False
+    summary = system.getContentSummary(location)
+    return summary.getFileCount() > _SPARE_FILES + summary.getLength() / _SMALL_FILE_BYTES
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether a glob pattern names anything."""
     system, location = _locate(spark, pattern)
@@ -47,6 +68,28 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name in ``parent``, and remove that folder when the block ends."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse an output path that holds anything but an earlier output, since a mistyped one would be wiped."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return
+    names = (status.getPath().getName() for status in islice(system.listStatus(location), _NAMES_CHECKED))
+    if system.isFile(location) or not all(map(_WRITTEN_BY_SPARK.match, names)):
+        raise FileExistsError(f"{path} is not the output of an earlier run, so it will not be replaced.")
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     """The text of a small file, or None if it is absent."""
     system, location = _locate(spark, path)

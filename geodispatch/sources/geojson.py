@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geodispatch.sources.tables import replace_table
+from geodispatch.sources.tables import replace_table, replacing_writer
 
 FEATURES_PER_FILE = 5000
 
@@ -26,7 +26,7 @@ def write_collections(features: DataFrame, key: str, path: str, per_file: int =
     collections = features.groupBy(F.expr(f"pmod(xxhash64({key}), {n_files})")).agg(
         F.expr(f"{collection_text(f'sort_array(collect_list(struct({key}, feature))).feature')} AS value")
     )
-    collections.select("value").write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
+    replacing_writer(collections.select("value"), path).option("maxRecordsPerFile", 1).text(path)
     return count
 
 

@@ -1,5 +1,6 @@
 """Two ways of keeping a plain Parquet table up to date batch by batch, both safe to replay."""
 
+import math
 import random
 from dataclasses import dataclass
 
@@ -7,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geodispatch.functions.scalars import one_of
+from geodispatch.operators.lookup import lookup
 from geodispatch.operators.ranking import first_per_key
-from geodispatch.session import TABLE_BUCKETS, setting
+from geodispatch.session import TABLE_BUCKETS, cores, setting
 from geodispatch.sources import files
-from geodispatch.sources.tables import replace_table
+from geodispatch.workspace import materialize_with
 
 
 @dataclass(frozen=True)
@@ -22,6 +24,7 @@ class AppendOnlyTable:
     batch_column: str = "batch_id"
 
     def create(self, spark: SparkSession) -> None:
+        """Make the empty table unless it is there."""
         files.make_folder(spark, self.path)
 
     def holds(self, spark: SparkSession, batch: object) -> bool:
@@ -41,8 +44,13 @@ class AppendOnlyTable:
             writer.parquet(self._folder(batch))
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The rows of all batches."""
         return spark.read.schema(self.schema).parquet(self.path)
 
+    def read_batch(self, spark: SparkSession, batch: object) -> DataFrame:
+        """The rows of one stored batch, found without listing the others."""
+        return spark.read.schema(self.schema).option("basePath", self.path).parquet(self._folder(batch))
+
     def _folder(self, batch: object) -> str:
         return f"{self.path}/{self.batch_column}={batch}"
 
@@ -53,7 +61,7 @@ class KeyedTable:
 
     Of all rows ever offered for a key the table holds the first by ``precedence``, an ORDER BY list. So
     neither the order of batches nor their repetition matters. A merge touches only the partitions of
-    its keys: hash buckets, or the values of ``partition``, a bigint expression over the keys.
+    its keys: hash buckets of the first key column, or the values of ``partition``, a bigint expression over the keys.
     """
 
     path: str
@@ -65,7 +73,8 @@ class KeyedTable:
     def create(self, spark: SparkSession) -> None:
         """Make the empty table unless it is there, fixing its partitioning for good."""
         if not files.read_marker(spark, f"{self.path}/partitioning"):
-            buckets = f"pmod(xxhash64({', '.join(self.keys)}), {setting(spark, TABLE_BUCKETS)})"
+            n_buckets = setting(spark, TABLE_BUCKETS) or math.ceil(cores(spark) / 2)
+            buckets = f"pmod(xxhash64({self.keys[0]}), {n_buckets})"
             files.make_folder(spark, f"{self.path}/rows")
             files.write_marker(spark, f"{self.path}/partitioning", self.partition or buckets)
 
@@ -73,26 +82,36 @@ class KeyedTable:
         """The stored rows, of all partitions or of the given ones."""
         return self._read(spark, "rows", partitions).drop("part")
 
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows that agree with a row of ``wanted``, whose columns must settle their partition."""
+        stored = self.read(wanted.sparkSession, _partitions_of(self._with_partition(wanted)))
+        return lookup(stored, wanted.distinct(), wanted.columns, "left_semi").select(*stored.columns)
+
     def merge(self, batch: DataFrame, mostly_new_keys: bool = False) -> None:
         """Insert the batch's new keys, and update those for which it has a row that takes precedence.
 
-        With ``mostly_new_keys`` an extra join finds the partitions in which no stored row changes, and
-        their new rows are appended instead of the partition being written again.
+        With ``mostly_new_keys`` an extra join finds the partitions in which no stored row changes. Their
+        new rows are appended, until a partition has so many small files that it is worth writing again.
         """
         spark = batch.sparkSession
         self.create(spark)
         self._finish_rewrite(spark)
-        offered = batch.withColumn("part", F.expr(files.read_marker(spark, f"{self.path}/partitioning")))
+        offered = self._with_partition(batch)
         if not files.any_match(spark, f"{self.path}/rows/part=*"):
             self._write(self._winners(offered), "overwrite")
         elif mostly_new_keys:
-            self._append_or_rewrite(replace_table(self._winners(offered), f"{self.path}/offered"))
+            self._append_or_rewrite(*materialize_with(self._winners(offered), "collect_set(part)"))
         else:
             self._rewrite(offered, _partitions_of(offered))
 
-    def _append_or_rewrite(self, offered: DataFrame) -> None:
-        stored = self._read(offered.sparkSession, "rows", _partitions_of(offered))
-        rivals = stored.join(offered, list(self.keys), "left_semi").withColumn("stored", F.lit(True))
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("part", F.expr(files.read_marker(rows.sparkSession, f"{self.path}/partitioning")))
+
+    def _append_or_rewrite(self, offered: DataFrame, partitions: list[int]) -> None:
+        spark = offered.sparkSession
+        stored = self._read(spark, "rows", partitions)
+        same_key = [stored[key].eqNullSafe(offered[key]) for key in self.keys]
+        rivals = stored.join(offered, same_key, "left_semi").withColumn("stored", F.lit(True))
         by_key = f"PARTITION BY {', '.join(self.keys)}"
         ranked = rivals.unionByName(offered.withColumn("stored", F.lit(False))).selectExpr(
             "*",
@@ -100,8 +119,8 @@ class KeyedTable:
             f"max(stored) OVER ({by_key}) AS displaces",
         )
         changes = ranked.where("wins AND NOT stored").drop("wins", "stored")
-        changes = replace_table(changes, f"{self.path}/changes")
-        updated = _partitions_of(changes.where("displaces"))
+        changes, updated = materialize_with(changes, "collect_set(if(displaces, part, NULL))")
+        updated += [part for part in partitions if files.is_fragmented(spark, f"{self.path}/rows/part={part}")]
         changes, in_updated = changes.drop("displaces"), one_of("part", updated)
         self._write(changes.where(f"NOT {in_updated}"), "append")
         self._rewrite(changes.where(in_updated), updated)

@@ -1,7 +1,10 @@
 """The service's raw tables, each a Parquet file or folder ``<name>.parquet`` in one data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from geodispatch.session import cores
 from geodispatch.sources import files
 
 _SPLIT_BYTES = 128 << 20
@@ -49,22 +52,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[str] | None = None) -> DataFrame:
     """Read a raw table with its declared schema, and :func:`spread` it if asked. A missing table is an error."""
     path = table_path(data_dir, name)
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return spread(rows, path, spread_by) if spread_by else rows
+    return rows if spread_by is None else spread(rows, path, *spread_by)
 
 
 def spread(rows: DataFrame, path: str, *keys: str) -> DataFrame:
     """Deal out rows that were read from a few small files, so that costly work on each uses all cores.
 
-    A table that Spark splits into enough tasks by itself is left alone.
+    They go by ``keys``, or in turn without any. A table that Spark splits into enough tasks by itself is left alone.
     """
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    few_files = files.is_file(spark, path) if rows.isStreaming else len(rows.inputFiles()) < cores
-    return rows.repartition(cores, *keys) if few_files and files.size(spark, path) < cores * _SPLIT_BYTES else rows
+    tasks = cores(spark)
+    few_files = files.is_file(spark, path) if rows.isStreaming else len(rows.inputFiles()) < tasks
+    return rows.repartition(tasks, *keys) if few_files and files.size(spark, path) < tasks * _SPLIT_BYTES else rows
 
 
 def stream_files(spark: SparkSession, path: str, schema: str, batch_files: int | None = None) -> DataFrame:
@@ -84,7 +87,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_files: int
     return stream_files(spark, table_path(data_dir, name), SCHEMAS[name], batch_files)
 
 
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that will replace all of an earlier output at ``path``. Anything else there is an error."""
+    files.require_replaceable(rows.sparkSession, path)
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as the whole content of a Parquet table, and read the table back."""
-    rows.write.parquet(path, mode="overwrite")
+    replacing_writer(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from geodispatch.sources.change_events import decode_change_events
 from geodispatch.sources.files import exists
 from geodispatch.sources.tables import SCHEMAS, spread, stream_files
 
@@ -66,10 +67,12 @@ def stream_messages(spark: SparkSession, source: str, batch_limit: int | None =
 
 
 def stream_records(spark: SparkSession, source: str, table: str, batch_limit: int | None = None) -> DataFrame:
-    """Subscribe to the feed of a raw table. On a broker, each message is one of its rows as JSON."""
+    """Subscribe to the feed of a raw table. On a broker, each message is a row as JSON, or a change event."""
     if not BrokerTopic.parse(source):
         return stream_files(spark, source, SCHEMAS[table], batch_limit)
     messages = stream_messages(spark, source, batch_limit)
+    if table == "icu_changes":
+        return decode_change_events(messages)
     return messages if table == "incident_messages" else decode_records(messages, table)
 
 

@@ -5,8 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from geodispatch.functions.times import DAY_SEC, MICROS, period_number, period_start
-from geodispatch.operators.lookup import lookup
-from geodispatch.plans.dispatch.messages import DECISION_SCHEMA, LATEST_SCHEMA, latest_decisions
+from geodispatch.plans.dispatch.messages import (
+    DECISION_SCHEMA,
+    LATEST_SCHEMA,
+    TALLY_SCHEMA,
+    latest_of_tallies,
+    tally_decisions,
+)
 from geodispatch.plans.dispatch.rule import zone_dispatcher
 from geodispatch.plans.incidents.parsing import HAS_ID
 from geodispatch.sources.jdbc import DatabaseTable, is_database
@@ -41,17 +46,20 @@ def start_decision_history(
 ) -> StreamingQuery:
     """Append every decision to ``history``, and keep each incident's latest in ``operational``, a path or JDBC URL.
 
-    An incident's counts are taken from the history and not added up, so a replayed batch changes nothing.
+    Each batch's counts are filed by incident in ``<history>/_tallies``. The operational rows are summed from
+    those, so a replayed batch changes nothing and no batch has to read the whole history.
     """
     log = AppendOnlyTable(history, f"{DECISION_SCHEMA}, batch_id bigint")
+    keys = ("incident_id", "facility_id", "batch_id")
+    tallies = KeyedTable(f"{history}/_tallies", f"{TALLY_SCHEMA}, batch_id bigint", keys, "n DESC")
     if not is_database(operational):
         _operational_files(operational).create(spark)
 
     def record(batch: DataFrame, batch_id: int) -> None:
         log.append(batch, batch_id)
-        decisions = log.read(batch.sparkSession)
-        touched = decisions.where(f"batch_id = {batch_id}").select("incident_id").distinct()
-        latest = latest_decisions(lookup(decisions, touched, ["incident_id"], "left_semi"))
+        decisions = log.read_batch(batch.sparkSession, batch_id)
+        tallies.merge(tally_decisions(decisions).selectExpr("*", f"{batch_id}L AS batch_id"), mostly_new_keys=True)
+        latest = latest_of_tallies(tallies.read_matching(decisions.select("incident_id")))
         if is_database(operational):
             DatabaseTable(operational, OPERATIONAL_TABLE).upsert(latest, key="incident_id")
         else:
@@ -106,12 +114,12 @@ def start_inbound_load(spark: SparkSession, source: str, data_dir: str, output:
 
     def recount(batch: DataFrame, batch_id: int) -> None:
         log.append(batch.groupBy(*batch.columns).agg(F.expr("count(*) AS n")), batch_id)
-        arrivals = log.read(batch.sparkSession)
-        first, last = arrivals.where(f"batch_id = {batch_id}").selectExpr("min(slide)", "max(slide)").first()
+        first, last = log.read_batch(batch.sparkSession, batch_id).selectExpr("min(slide)", "max(slide)").first()
         if first is None:
             return
         windows = (
-            arrivals.where(f"slide >= {first - reach} AND slide <= {last + reach}")
+            log.read(batch.sparkSession)
+            .where(f"slide >= {first - reach} AND slide <= {last + reach}")
             .selectExpr("*", f"explode(sequence(slide - {reach}, slide)) AS window")
             .groupBy("facility_id", F.expr(f"{period_start('window', LOAD_SLIDE_SEC)} AS window_start"))
             .agg(

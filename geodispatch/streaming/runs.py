@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from geodispatch.sources.stores import AppendOnlyTable
+from geodispatch.workspace import scratch_scope
 
 # Keeps the state of a query off the heap and saves only its changes, unless the session has chosen otherwise.
 _STATE_STORE = {
@@ -38,12 +39,21 @@ class StreamRun:
         return replace(self, checkpoint=f"{self.checkpoint}/{topic}")
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a query, or resume it from its saved progress."""
         writer = writer.option("checkpointLocation", self.checkpoint)
         return (writer if self.follow else writer.trigger(availableNow=True)).start()
 
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Call ``handle(batch, batch_id)``, which must be safe to repeat, for each batch of a stateless stream."""
-        return self.start(stream.writeStream.foreachBatch(handle))
+        """Call ``handle(batch, batch_id)``, which must be safe to repeat, for each batch of a stateless stream.
+
+        A batch's intermediate results are removed after it, or an endless stream would fill the shared folder.
+        """
+
+        def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(batch.sparkSession):
+                handle(batch, batch_id)
+
+        return self.start(stream.writeStream.foreachBatch(handle_in_scope))
 
     def append_updates(self, aggregate: DataFrame, sink: AppendOnlyTable) -> StreamingQuery:
         """Append the rows that each batch touches in a streaming aggregate to ``sink``, exactly once."""

@@ -3,13 +3,20 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from geodispatch.sources.tables import replace_table
+from geodispatch.sources import files
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -22,9 +29,27 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def _work_root(spark: SparkSession) -> str:
+    return _scope_folder.get() or f"{shared_folder(spark)}/geodispatch"
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path of its own in the shared folder, for one run's outputs and saved progress."""
-    return f"{shared_folder(spark)}/geodispatch/{purpose}-{uuid.uuid4().hex}"
+    return f"{_work_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the intermediate results of a block in a new folder, which is removed when the block ends.
+
+    A DataFrame that was built in the block may depend on them, so write it out before leaving.
+    """
+    with files.temporary_folder(spark, _work_root(spark)) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -33,4 +58,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     Such a table is compressed, takes pushed-down filters and has a measured size. Spark broadcasts it in a
     join only while that is under ``spark.sql.autoBroadcastJoinThreshold``, and shuffles it beyond.
     """
-    return replace_table(rows, work_folder(rows.sparkSession, "step"))
+    path = work_folder(rows.sparkSession, "step")
+    # Ids and coordinates seldom repeat, and trying to build dictionaries of them doubles the time to write.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_with(rows: DataFrame, *aggregates: str) -> tuple[Any, ...]:
+    """:func:`materialize` the rows, and return them followed by ``aggregates`` over them from the same pass."""
+    observation = Observation()
+    measures = {f"measure_{number}": F.expr(aggregate) for number, aggregate in enumerate(aggregates)}
+    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    values = observation.get
+    return stored, *(values[name] for name in measures)

@@ -68,5 +68,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def _in_order(table: pa.Table) -> pa.Table:
+    for column in table.schema:
+        if pa.types.is_struct(column.type):
+            table = table.append_column(f"has_{column.name}", table[column.name].is_valid())
+    table = table.flatten()
     doubles_last = sorted(table.schema, key=lambda column: pa.types.is_floating(column.type))
     return plain_times(table).sort_by([(column.name, "ascending") for column in doubles_last])

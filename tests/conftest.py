@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import pytest
 from pyspark.sql import SparkSession
 
-from geodispatch.session import MIN_SLICE_ROWS, REGION_EDGES
+from geodispatch.session import MAX_GROUP_ROWS, MIN_SLICE_ROWS, REGION_EDGES
 from tests.awkward import write_awkward_tables
 from tests.comparison import plain_times, rows_of, run_sql, stated_rows
 
@@ -56,6 +56,7 @@ def strained_spark(spark):
     """A session that takes the paths meant for huge tables even on tiny ones, far from UTC."""
     session = spark.newSession()
     session.conf.set(MIN_SLICE_ROWS, "5")
+    session.conf.set(MAX_GROUP_ROWS, "12")
     session.conf.set(REGION_EDGES, "60")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")

@@ -49,10 +49,8 @@ def test_choice_of_hospital(spark, rule):
         for rank, (beds, seconds) in enumerate(candidates):
             hospitals.append((10 * town - rank, "ABCDEF"[rank], float(town), 0.01 * (rank + 1), beds))
             travel.append((10 * town - rank, 50 * town, 0, seconds, 1000.0))
-    dispatcher = Dispatcher.of(frame(spark, HOSPITAL_SCHEMA, hospitals), rule)
-    decided = dispatcher.with_travel(frame(spark, "travel_times", travel)).decide(
-        frame(spark, "label string, severity int, lat double, lon double", incidents)
-    )
+    dispatcher = Dispatcher.of(frame(spark, HOSPITAL_SCHEMA, hospitals), rule, frame(spark, "travel_times", travel))
+    decided = dispatcher.decide(frame(spark, "label string, severity int, lat double, lon double", incidents))
     expected = {case: targets[rule.reachable_first] for case, (_, _, *targets) in CHOICES.items()}
     assert dict(tuples_of(decided.select("label", "target_hospital_name"))) == expected
 

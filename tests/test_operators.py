@@ -4,15 +4,18 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from geodispatch.operators.components import connected_components, strong_components
 from geodispatch.operators.fuzzy import edit_distance_join
+from geodispatch.operators.nearest_index import NearestIndex
 from geodispatch.operators.regions import Regions
 from geodispatch.operators.segments import segment_join
-from geodispatch.operators.shortest_paths import Routes, UnfinishedSearch
-from geodispatch.operators.spatial import NearestIndex, nearest_site, radius_join
+from geodispatch.operators.shortest_paths import RouteGraph, UnfinishedSearch
+from geodispatch.operators.spatial import NearestSite, radius_join
 from geodispatch.operators.timeline import Timeline, following, previous, ranked_values, running_max, running_sum
 from geodispatch.operators.viterbi import cheapest_sequences
+from geodispatch.session import MAX_GROUP_ROWS
 from geodispatch.workspace import materialize
 from tests.awkward import BAD_POSITIONS
 from tests.brute_force import best_routes, geodesic, moved, mutual_reach
@@ -41,12 +44,35 @@ def test_spatial_joins_equal_all_pairs(spark, radius_m):
 
     pairs = radius_join(point_rows, site_rows, radius_m).select("point", "site")
     assert tuples_of(pairs) == [(point, site) for point, found in enumerate(near) for site in sorted(found)]
-    nearest = nearest_site(point_rows, ["point"], site_rows, radius_m).select("point", "site")
+    nearest = NearestSite.among(site_rows, radius_m).attach(point_rows, ["point"]).select("point", "site")
     assert tuples_of(nearest) == [(point, found[0] if found else None) for point, found in enumerate(near)]
     attached = NearestIndex.build(site_rows.toDF("id", "lat", "lon"), 3, radius_m).attach(point_rows, "near")
     assert tuples_of(attached.select("point", "near.site.id")) == [(n, found[:3]) for n, found in enumerate(near)]
 
 
+@pytest.mark.parametrize("centre", [(41, -74), (-30, 179.9999), (89.9999, 20)], ids=["inland", "meridian", "pole"])
+def test_crowded_sites_are_searched_exactly_through_short_lists(spark, centre):
+    def around(count, metres):
+        return [moved(*centre, chance.gauss(0, metres), chance.gauss(0, metres)) for _ in range(count)]
+
+    chance, session = random.Random(11), spark.newSession()
+    session.conf.set(MAX_GROUP_ROWS, "60")
+    sites = around(300, 400) + around(20, 6000) + around(1, 2000) * 80
+    points = around(60, 500) + around(60, 7000)
+    near = [sorted((geodesic(*point, *site), number) for number, site in enumerate(sites)) for point in points]
+    near = [[site for metres, site in ranked[:3] if metres <= 10_000] for ranked in near]
+    point_rows = frame(session, "point int, lat double, lon double", numbered(points))
+    site_rows = frame(session, "site int, site_lat double, site_lon double", numbered(sites))
+
+    index = NearestIndex.build(site_rows.toDF("id", "lat", "lon"), 3, 10_000)
+    assert tuples_of(index.attach(point_rows, "near").select("point", "near.site.id")) == list(enumerate(near))
+    assert all(cells.where("size(list.sites) > 60").isEmpty() for _, cells in index.levels)
+    search = NearestSite.among(site_rows, 10_000)
+    nearest = search.attach(point_rows, ["point"]).select("point", "site")
+    assert tuples_of(nearest) == [(point, found[0] if found else None) for point, found in enumerate(near)]
+    assert len(index.levels) > 1 and len(search.radii_m) > 1
+
+
 def test_a_long_segment_is_found_along_its_whole_length(spark):
     segments = frame(spark, "a_lat double, a_lon double, b_lat double, b_lon double", [(-1.0, 179.0, 1.0, -179.0)])
     beside = [(n / 50 - 1 + shift, (n / 50 + 359) % 360 - 180) for shift in (0.0005, 0.0008) for n in range(100)]
@@ -125,11 +151,12 @@ def test_components_equal_reachability(strained_spark, n_edges):
     assert tuples_of(connected_components(edges)) == sorted(mutual_reach(pairs + [p[::-1] for p in pairs]).items())
 
 
-def test_regions_split_a_crowd_even_on_one_spot(spark):
+@pytest.mark.parametrize("tier_levels", [8, 2])
+def test_regions_split_a_crowd_even_on_one_spot(spark, tier_levels):
     crowd = "if(id % 3 = 0, 0, rand(1))"
     edges = materialize(spark.range(40_000).selectExpr("id AS src", f"{crowd} AS src_lat", f"{crowd} * 9 AS src_lon"))
-    regions = Regions.balanced(edges, 40_000, 16)
-    sizes = [size for _, size in edges.selectExpr(f"{regions.number('src')} AS r").groupBy("r").count().collect()]
+    regions = Regions.balanced(edges, 40_000, 16, tier_levels)
+    sizes = [size for _, size in regions.locate(edges, "src").groupBy("region").count().collect()]
     assert len(sizes) == 16
     assert max(sizes) < 1.8 * 40_000 / 16
 
@@ -140,28 +167,46 @@ def tied_graph(strained_spark):
     chance = random.Random(5)
     graph = [(*edge, float(chance.randrange(3)), float(chance.randrange(2))) for edge in random_graph(5, 96, 300)]
     arcs = frame(strained_spark, f"{EDGE_SCHEMA}, cost double, length double", graph)
-    roots = frame(strained_spark, "node bigint, node_lat double, node_lon double", list({e[3:6] for e in graph[:6]}))
-    return graph, arcs.selectExpr("*", "0 src_state", "0 dst_state"), roots.selectExpr("*", "node root", "0 state")
+    roots = frame(strained_spark, "node bigint, node_lat double, node_lon double", list({e[3:6] for e in graph[:12]}))
+    stored = RouteGraph.of(arcs.selectExpr("*", "0 src_state", "0 dst_state"), Regions.balanced(arcs, len(graph)))
+    return graph, stored, roots.selectExpr("*", "node root", "6 + node % 2 max_cost", "0 state")
 
 
-def test_routes_and_their_paths_equal_dijkstra(strained_spark, tied_graph):
-    graph, arcs, roots = tied_graph
+@pytest.mark.parametrize("nodes_per_task", [1, 100])
+def test_routes_and_their_paths_equal_dijkstra(strained_spark, tied_graph, nodes_per_task):
+    graph, stored, roots = tied_graph
     weighted, places = [(e[0], e[3], *e[6:]) for e in graph], {e[n]: e[n + 1 : n + 3] for e in graph for n in (0, 3)}
-    best = {(e[3], node): route for e in graph[:6] for node, route in best_routes(weighted, e[3], 6).items()}
-    routes = Routes.search(arcs, roots, 6)
+    trees = {e[3]: best_routes(weighted, e[3], 6 + e[3] % 2) for e in graph[:12]}
+    best = {(root, node): route for root, tree in trees.items() for node, route in tree.items()}
+    routes = stored.search(roots, nodes_per_task)
     assert tuples_of(routes.costs().drop("state")) == sorted((*ends, *route[:2]) for ends, route in best.items())
 
     starts = numbered([(root, node, *places[node], 0) for root, node in best])
     schema = "route bigint, root bigint, node bigint, node_lat double, node_lon double, state int"
     steps = routes.paths(frame(strained_spark, schema, starts)).select("route", "hops", "node")
+    some_costs = routes.costs_of(frame(strained_spark, schema, starts[::3])).drop("state")
+    assert tuples_of(some_costs) == sorted((*start[1:3], *best[start[1:3]][:2]) for start in starts[::3])
     paths = [path for _, _, path in best.values()]
     assert tuples_of(steps) == [(route, *step) for route, path in enumerate(paths) for step in enumerate(path[::-1])]
 
 
+def test_more_roots_than_fit_in_memory_at_once_are_searched_group_by_group(spark):
+    def ring_node(number, name):
+        node = f"pmod({number}, 3000)"
+        return f"{node} AS {name}", f"sin({node} / 500) AS {name}_lat", f"cos({node} / 500) AS {name}_lon"
+
+    arcs = spark.range(3000).selectExpr(*ring_node("id", "src"), *ring_node("id + 1", "dst"), "1D cost", "2D length")
+    graph = RouteGraph.of(arcs.selectExpr("*", "0 src_state", "0 dst_state"), Regions.balanced(arcs, 3000, 2))
+    roots = spark.range(3000).selectExpr("id root", "9 max_cost", *ring_node("id", "node"), "0 state")
+    costs = graph.search(roots, nodes_per_task=3000).costs()
+    by_distance = costs.groupBy(F.expr("pmod(root - node, 3000) AS arcs"), "cost", "length").count()
+    assert tuples_of(by_distance) == [(n, n, 2 * n, 3000) for n in range(10)]
+
+
 def test_a_search_fails_rather_than_stop_early(tied_graph):
-    _, arcs, roots = tied_graph
+    _, stored, roots = tied_graph
     with pytest.raises(UnfinishedSearch):
-        Routes.search(arcs, roots, 6, max_passes=1)
+        stored.search(roots, max_passes=1)
 
 
 def test_viterbi_accepts_a_dearer_state_for_a_cheaper_sequence_and_restarts_when_stuck(spark):

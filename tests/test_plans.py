@@ -8,7 +8,9 @@ import pytest
 from geodispatch.plans.dispatch.rule import zone_dispatcher
 from geodispatch.plans.dispatch.steps import dispatch_reachable_first
 from geodispatch.plans.fleet.trips import ambulance_trips
-from geodispatch.workspace import materialize, shared_folder
+from geodispatch.session import concurrently
+from geodispatch.sources import files
+from geodispatch.workspace import materialize, scratch_scope, shared_folder
 
 
 def final_plan(rows):
@@ -45,7 +47,7 @@ def test_both_joins_of_dispatch_split_a_hot_spot(shuffling_spark, awkward):
 
 def test_a_track_is_sorted_once_and_reads_only_usable_rows(spark, awkward):
     plan = final_plan(ambulance_trips(spark, awkward))
-    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Exchange hashpartitioning") == plan.count(" Sort [") == 1
     assert "PushedFilters: [IsNotNull(" in plan
 
 
@@ -54,6 +56,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark):
+    def folder_of(rows):
+        return rows.inputFiles()[0].rpartition("/")[0]
+
+    outside = folder_of(materialize(spark.range(3)))
+    with scratch_scope(spark):
+        inside = concurrently(spark, lambda: folder_of(materialize(spark.range(3))))[0]
+        assert files.exists(spark, inside)
+    assert (files.exists(spark, outside), files.exists(spark, inside)) == (True, False)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)

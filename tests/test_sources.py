@@ -7,6 +7,7 @@ import zlib
 import pytest
 
 from geodispatch.plans.hospitals.estimate import estimate_csv
+from geodispatch.sources.change_events import decode_change_events
 from geodispatch.sources.csv_files import ACCIDENTS, HOSPITALS, read_csv, write_csv
 from geodispatch.sources.geojson import read_hospital_points, read_road_points, write_collections
 from geodispatch.sources.osm_pbf import import_pbf, list_blocks, read_pbf
@@ -173,3 +174,20 @@ def test_broker_records_get_unique_rising_ids_and_decode_as_table_rows(spark):
         (None, None, None, None, None, at(4)),
         (7, None, at(1.5), 1.0, None, at(2)),
     ]
+
+
+def test_change_events_are_read_with_or_without_a_schema_and_other_messages_are_passed_over(spark):
+    # These messages are made up for the test.
+    source, row = {"lsn": 5, "ts_ms": 1741039200000}, {"facility_id": 7, "icu_beds": 2, "staffed_beds": None}
+    events = [
+        {"op": "r", "before": None, "after": row, "source": source},
+        {"schema": {}, "payload": {"op": "d", "before": row, "source": source | {"lsn": 6, "ts_us": 1741039200000001}}},
+        {"op": "t", "source": source},
+        {"op": "u", "after": row},
+        {"ts_ms": 1},
+    ]
+    payloads = [None, b"?", *(json.dumps(event).encode() for event in events)]
+    changes = decode_change_events(frame(spark, "payload binary", [(payload,) for payload in payloads]))
+    beds = {"icu_beds": 2, "staffed_beds": None}
+    assert changes.dtypes == frame(spark, "icu_changes", []).dtypes
+    assert tuples_of(changes) == [(5, "c", 7, at(0), None, beds), (6, "d", 7, at(0.000001), beds, None)]

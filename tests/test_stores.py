@@ -6,6 +6,7 @@ import pytest
 
 from geodispatch.session import TABLE_BUCKETS
 from geodispatch.sources.stores import AppendOnlyTable, KeyedTable
+from geodispatch.sources.tables import replace_table
 from tests.building import frame
 from tests.comparison import tuples_of
 
@@ -39,6 +40,23 @@ def test_a_merge_leaves_other_partitions_alone_and_can_append(spark, tmp_path):
     assert tuples_of(spark.read.parquet(f"{tmp_path}/rows").drop("part")) == [(1, 1), (11, 1), (12, 1), (21, 2)]
 
 
+def test_a_null_key_is_a_key_like_any_other(spark, tmp_path):
+    table = KeyedTable(str(tmp_path), SCHEMA, ("key",), "version DESC")
+    for version in (1, 1, 2):
+        table.merge(frame(spark, SCHEMA, [(None, version)]), mostly_new_keys=True)
+        assert tuples_of(table.read(spark)) == [(None, version)]
+
+
+def test_a_partition_of_many_small_files_is_written_again(spark, tmp_path):
+    table = KeyedTable(str(tmp_path), SCHEMA, ("key",), "version DESC", partition="0L")
+    frame(spark, SCHEMA, [(key, 1) for key in range(40)]).write.option("maxRecordsPerFile", 1).parquet(
+        f"{tmp_path}/rows/part=0"
+    )
+    table.merge(frame(spark, SCHEMA, [(40, 1)]), mostly_new_keys=True)
+    assert len(data_files(tmp_path)) == 1
+    assert tuples_of(table.read(spark)) == [(key, 1) for key in range(41)]
+
+
 def test_a_partition_lost_in_a_crash_is_restored_by_the_retry(spark, tmp_path, monkeypatch):
     def crash_after_clearing_the_partition(*_):
         for file in data_files(tmp_path):
@@ -71,3 +89,12 @@ def test_a_stored_batch_is_never_written_again_but_an_unfinished_one_is(spark, t
     for batch in (0, 1):
         table.append(frame(spark, SCHEMA, [(batch, 2)]), batch)
     assert tuples_of(table.read(spark).drop("batch_id")) == [(0, 1), (1, 2)]
+
+
+def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            replace_table(spark.range(2), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+    assert [replace_table(spark.range(n), f"{tmp_path}/table").count() for n in (2, 1)] == [2, 1]
