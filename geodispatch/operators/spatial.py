@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from geodispatch.functions import geo
 from geodispatch.operators.grid import Grid
-from geodispatch.operators.lookup import crowded_keys
 from geodispatch.operators.ranking import first_per_key
 from geodispatch.workspace import materialize
 
 # Each step of a widening search looks this many times as far as the one before.
 _WIDENING = 4
 _NARROWEST_SEARCH_M = 1.0
+# The first step is meant to meet about this many sites per square of its radius, where they are densest.
+_FEW_SITES = 32
 
 
 def radius_join(
@@ -60,14 +61,12 @@ class NearestSite:
     @classmethod
     def among(cls, sites: DataFrame, radius_m: float) -> "NearestSite":
         """Plan the search of a stored table with ``site_lat, site_lon``. Its first column breaks ties."""
-
-        def crowded(radius: float) -> bool:
-            cells = sites.selectExpr(f"{Grid(radius).cell('site_lat', 'site_lon')} AS cell").dropna()
-            return not crowded_keys(cells, ["cell"]).isEmpty()
-
+        cells = sites.selectExpr(f"{Grid(radius_m).cell('site_lat', 'site_lon')} AS cell").dropna()
+        [in_range] = cells.groupBy("cell").count().selectExpr("coalesce(max(count), 0)").first()
         radii_m = [radius_m]
-        while radii_m[-1] > _NARROWEST_SEARCH_M and crowded(radii_m[-1]):
+        while in_range > _FEW_SITES and radii_m[-1] > _NARROWEST_SEARCH_M:
             radii_m.append(radii_m[-1] / _WIDENING)
+            in_range /= _WIDENING**2
         return cls(sites, tuple(reversed(radii_m)))
 
     def attach(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:

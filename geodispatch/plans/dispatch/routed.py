@@ -1,8 +1,8 @@
 """Dispatching on driving times worked out from the road map, with no routing service."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from geodispatch.functions.scalars import double
 from geodispatch.operators.ranking import first_per_key
 from geodispatch.plans.dispatch.messages import BRIEF_COLUMNS
 from geodispatch.plans.dispatch.rule import REACHABLE_FIRST, UNROUTED, Dispatcher
@@ -17,6 +17,8 @@ from geodispatch.session import concurrently
 from geodispatch.sources.tables import read_table
 from geodispatch.workspace import materialize
 
+_START = ("node_id", "node_lat", "node_lon")
+
 
 def stored_calls(incidents: DataFrame, dispatcher: Dispatcher) -> DataFrame:
     """Store what road dispatch needs of incident messages: position, beds required and candidate hospitals."""
@@ -28,26 +30,23 @@ def stored_calls(incidents: DataFrame, dispatcher: Dispatcher) -> DataFrame:
 def decide_by_road(calls: DataFrame, nodes: RoadNodes, routes: HospitalRoutes) -> DataFrame:
     """Tie :func:`stored_calls` to the road, and pick among their candidates by the driving times from there.
 
-    Each decision keeps its road node as ``node_id, node_lat, node_lon``.
+    Each decision keeps the two ends of its trip, as ``node_id, node_lat, node_lon`` and ``root``.
     """
-    snapped = nodes.snap(calls.select("msg_id", "lat", "lon"), ["msg_id"])
-    options = materialize(
-        snapped.select("msg_id", "node_id", "node_lat", "node_lon")
-        .join(calls.drop("lat", "lon"), "msg_id")
-        .selectExpr("* EXCEPT (candidates)", "inline_outer(candidates)")
-    )
-    metrics = (f"nvl2(facility_id, coalesce({name}, {double(UNROUTED)}), NULL) AS {name}" for name in METRICS)
-    timed = routes.with_times(options).selectExpr("*", f"struct(icu_beds, near_rank, {', '.join(metrics)}) AS c")
-    return first_per_key(timed, ["msg_id"], REACHABLE_FIRST.preference).selectExpr(
+    snapped = nodes.snap(calls.select("msg_id", "lat", "lon"), ["msg_id"]).select("msg_id", *_START)
+    trips = snapped.join(calls.drop("lat", "lon"), "msg_id")
+    options = materialize(routes.aim(trips.selectExpr("* EXCEPT (candidates)", "inline_outer(candidates)")))
+    # Every option also competes as if it had no route. That copy ranks behind the routed one, if there is one.
+    offers = routes.timed(options).unionByName(options.withColumns(dict.fromkeys(METRICS, F.lit(UNROUTED))))
+    ranked = offers.selectExpr("*", f"struct(icu_beds, near_rank, {', '.join(METRICS)}) AS c")
+    return first_per_key(ranked, ["msg_id"], REACHABLE_FIRST.preference).selectExpr(
         "msg_id",
         "incident_id",
         "facility_id",
         "icu_beds AS available_icu_beds",
-        "c.duration_sec AS travel_duration_seconds",
-        "c.distance_meters AS travel_distance_meters",
-        "node_id",
-        "node_lat",
-        "node_lon",
+        "nvl2(facility_id, duration_sec, NULL) AS travel_duration_seconds",
+        "nvl2(facility_id, distance_meters, NULL) AS travel_distance_meters",
+        *_START,
+        "root",
     )
 
 
@@ -81,7 +80,7 @@ def route_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     calls, nodes, routes = _prepare(spark, data_dir, map_edges(spark, data_dir))
     decided = decide_by_road(calls, nodes, routes)
     trips = decided.where("travel_duration_seconds >= 0").selectExpr(
-        "msg_id", "facility_id", "travel_duration_seconds AS duration_sec", "node_id", "node_lat", "node_lon"
+        "msg_id", "facility_id", "travel_duration_seconds AS duration_sec", *_START, "root"
     )
     line = "transform(if(size(route) = 1, concat(route, route), route), p -> array(p.lon, p.lat))"
     return routes.trace(materialize(trips), nodes.table).selectExpr(

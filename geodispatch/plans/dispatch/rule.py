@@ -121,7 +121,7 @@ class Dispatcher:
 
     def _candidate(self) -> str:
         def metric(name: str) -> str:
-            routed = "NULL" if self.travel is None else f"routes[near.site.facility_id].{name}"
+            routed = "NULL" if self.travel is None else f"routes.{name}[place]"
             return f"coalesce({routed}, {double(UNROUTED)}) AS {name}"
 
         hospital = ", ".join(f"near.site.{name} AS {name}" for name in _HOSPITAL_FIELDS)

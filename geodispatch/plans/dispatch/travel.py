@@ -24,7 +24,7 @@ def with_zone(incidents: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ZoneTravel:
-    """The matrix as one map of routes per zone, so that a single join serves all of an incident's candidates.
+    """The matrix as one row of parallel arrays per zone, so that a single join serves all of an incident's candidates.
 
     If some zone has too many routes for one row, the matrix stays flat and each candidate gets a join of its own.
     """
@@ -36,23 +36,29 @@ class ZoneTravel:
     def of(cls, travel_times: DataFrame) -> "ZoneTravel":
         """Arrange ``facility_id, zone_lat, zone_lon`` and the :data:`METRICS`, in which NaN counts as unknown."""
         metrics = ", ".join(f"{nan_as_null(name)} AS {name}" for name in METRICS)
-        routes = travel_times.selectExpr(*ZONE, "facility_id AS _to", f"struct(facility_id, struct({metrics})) _route")
         if not crowded_keys(travel_times, list(ZONE)).isEmpty():
-            return cls(routes, nested=False)
-        return cls(routes.groupBy(*ZONE).agg(F.expr("map_from_entries(collect_set(_route)) AS routes")), nested=True)
+            return cls(travel_times.selectExpr(*ZONE, "facility_id AS _to", f"struct({metrics}) AS _route"), False)
+        # Nothing can be combined ahead of this shuffle, and plain rows cross it much faster than partial lists.
+        zones = travel_times.repartition(*ZONE).groupBy(*ZONE)
+        listed = zones.agg(F.expr(f"collect_list(struct(facility_id, {metrics})) AS listed"))
+        arrays = ("listed.facility_id AS _to", *(f"listed.{name} AS _{name}" for name in METRICS))
+        return cls(listed.selectExpr(*ZONE, *arrays), nested=True)
 
     def staged(self) -> "ZoneTravel":
         """The same as a written table."""
         return replace(self, table=materialize(self.table))
 
     def attach(self, incidents: DataFrame, destinations: Sequence[str]) -> DataFrame:
-        """Add ``routes``: a map from facility id to the metrics, which holds any route to the ``destinations``."""
-        rows = with_zone(incidents)
+        """Add ``routes``: for each metric, an array of its value to each of the ``destinations``; null if unknown."""
+        rows, numbers = with_zone(incidents), range(len(destinations))
         if self.nested:
-            return lookup(rows, self.table, list(ZONE)).select(*incidents.columns, "routes")
-        found = [f"_route_{number}" for number in range(len(destinations))]
-        for destination, name in zip(destinations, found):
-            wanted = rows.withColumn("_to", F.expr(destination))
-            rows = wanted.join(self.table.withColumnRenamed("_route", name), [*ZONE, "_to"], "left")
-        routes = f"map_from_entries(array_distinct(array_compact(array({', '.join(found)}))))"
-        return rows.selectExpr(*incidents.columns, f"{routes} AS routes")
+            places = (f"int(array_position(_to, {destinations[n]})) - 1 AS _place_{n}" for n in numbers)
+            rows = lookup(rows, self.table, list(ZONE)).selectExpr("*", *places)
+            values = {name: [f"get(_{name}, _place_{n})" for n in numbers] for name in METRICS}
+        else:
+            for n in numbers:
+                wanted = rows.withColumn("_to", F.expr(destinations[n]))
+                rows = wanted.join(self.table.withColumnRenamed("_route", f"_route_{n}"), [*ZONE, "_to"], "left")
+            values = {name: [f"_route_{n}.{name}" for n in numbers] for name in METRICS}
+        arrays = ", ".join(f"array({', '.join(values[name])}) AS {name}" for name in METRICS)
+        return rows.selectExpr(*incidents.columns, f"struct({arrays}) AS routes")

@@ -22,7 +22,7 @@ from geodispatch.plans.fleet.fixes import (
 from geodispatch.plans.roads.nearest import nearest_road
 from geodispatch.plans.roads.network import map_segments
 from geodispatch.sources.tables import read_table
-from geodispatch.workspace import materialize
+from geodispatch.workspace import materialize, materialize_all
 
 AT_HOSPITAL_M = 200
 MIN_VISIT_SEC = 120
@@ -84,6 +84,7 @@ def measure_speeds(gps: DataFrame, segments: DataFrame) -> DataFrame:
         .selectExpr(*FIX_KEY, "lat", "lon", f"{STEP_M} / {STEP_SEC} AS speed")
         .where(f"speed >= {MIN_SPEED_M_PER_SEC} AND speed <= {TOP_SPEED_M_PER_SEC}")
     )
+    steps, segments = materialize_all(steps, segments.select("way_id", "a_lat", "a_lon", "b_lat", "b_lon"))
     on_road = nearest_road(steps, FIX_KEY, segments).selectExpr("way_id", "ambulance_id", "speed * 3.6D AS kmh")
     on_road = materialize(on_road)
     medians = (

@@ -6,11 +6,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from geodispatch.session import concurrently
 from geodispatch.sources import files
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
@@ -64,6 +66,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` independent tables side by side."""
+    return concurrently(tables[0].sparkSession, *(partial(materialize, table) for table in tables))
+
+
 def materialize_with(rows: DataFrame, *aggregates: str) -> tuple[Any, ...]:
     """:func:`materialize` the rows, and return them followed by ``aggregates`` over them from the same pass."""
     observation = Observation()
