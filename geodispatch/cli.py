@@ -30,7 +30,7 @@ from geodispatch.plans.warehouse.positions import validate_positions
 from geodispatch.plans.warehouse.quality import check_raw_tables
 from geodispatch.plans.warehouse.refresh import refresh, reprocess
 from geodispatch.session import build_session
-from geodispatch.sources.geojson import import_hospitals
+from geodispatch.sources.geojson import import_hospitals, import_road_points
 from geodispatch.sources.osm_pbf import import_pbf
 from geodispatch.sources.osm_xml import import_xml
 from geodispatch.sources.tables import replace_table
@@ -49,6 +49,52 @@ from geodispatch.streaming.landing import start_landing
 from geodispatch.workspace import scratch_scope
 
 _CONVERTERS = {str: str, int: int, float: float, datetime.date: datetime.date.fromisoformat}
+_REPORT_EVERY_SEC = 30
+
+# A parameter's name means the same in every job.
+_OPTION_HELP = {
+    "data_dir": "folder of raw tables, each a Parquet file or folder <name>.parquet",
+    "source": "input: a file or folder, or for a stream also kafka://host:port/topic",
+    "messages": "topic or folder of incident messages",
+    "closures": "topic or folder of crew reports",
+    "gps": "topic or folder of GPS fixes",
+    "topic": "the feed to land: incident_messages, ambulance_gps or icu_changes",
+    "single_lines": "every record is one line, so that many tasks can read one large file",
+    "sink": "where to append the results",
+    "output": "folder for the results",
+    "location": "path or JDBC URL of the hospital table",
+    "store": "folder of the raw provider store",
+    "root": "folder of the warehouse's three layers",
+    "history": "folder of the append-only decision history",
+    "operational": "path or JDBC URL of the table of latest decisions",
+    "hospital_table": "path or JDBC URL written by load-hospitals, to use in place of the raw hospitals",
+    "registry": "folder written by build-registry, to use in place of the raw hospitals and providers",
+    "capacity": "folder kept by live-capacity, to use in place of the raw ICU changes",
+    "name": "a query that the command 'queries' lists",
+    "day": "day of the delivery, as YYYY-MM-DD",
+    "checkpoint": "durable folder for the stream's progress",
+    "batch_limit": "most messages (broker, 100 if unset) or files (folder) in a batch",
+    "follow": "keep running after catching up",
+    "radius_m": "how far to look for hospitals, in metres",
+    "max_candidates": "how many of the nearest hospitals to consider",
+    "reachable_first": "try hospitals without a travel time last instead of first",
+    "without_travel_times": "dispatch by distance alone, as when routing is down",
+    "with_traffic": "stretch driving times by the latest traffic readings",
+    "obey_turns": "obey the map's turn restrictions",
+    "max_drive_sec": "longest route to look for, in seconds",
+    "travel": "weight of one over the travel seconds",
+    "beds": "weight of each free ICU bed",
+    "specialty": "weight of offering the needed specialty",
+    "wait": "weight of one over the minutes of emergency-room wait",
+    "used_nodes_only": "keep only the nodes that drivable roads use",
+    "tiles_per_degree": "tiles per degree; a tile is one line, so a dense map needs more",
+    "min_lat": "southern edge of the valid area",
+    "max_lat": "northern edge of the valid area",
+    "min_lon": "western edge of the valid area",
+    "max_lon": "eastern edge of the valid area",
+}
+
+_log = logging.getLogger(__name__)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -64,16 +110,21 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def store_query(spark: SparkSession, name: str, data_dir: str, output: str) -> DataFrame:
     """Run one of the queries that the command ``queries`` lists, and store its result as a Parquet table."""
+    return replace_table(_query_named(name)(spark, data_dir), output)
+
+
+def _query_named(name: str) -> Callable[[SparkSession, str], DataFrame]:
     queries = named_queries()
     if name not in queries:
         raise ValueError(f"There is no query named {name!r}.")
-    return replace_table(queries[name](spark, data_dir), output)
+    return queries[name]
 
 
 COMMANDS = {
     "import-pbf": import_pbf,
     "import-xml": import_xml,
     "import-hospitals": import_hospitals,
+    "import-road-points": import_road_points,
     "estimate-icu": estimate_csv,
     "load-hospitals": load_hospital_csv,
     "load-providers": load_delivery,
@@ -114,7 +165,8 @@ COMMANDS = {
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("geodispatch", description="Emergency dispatch analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    commands.add_parser("queries", help="List the queries that the command 'query' can run.")
+    listing = commands.add_parser("queries", help="List the queries that the command 'query' can run.")
+    listing.add_argument("names", nargs="*", help="describe these queries in full")
     for name, job in COMMANDS.items():
         _add_options(commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job)), job)
     return parser
@@ -133,11 +185,12 @@ def _add_options(parser: argparse.ArgumentParser, target: Callable) -> None:
         if dataclasses.is_dataclass(kind):
             _add_options(parser, kind)
         elif kind is bool:
-            parser.add_argument(option, action="store_true")
+            parser.add_argument(option, action="store_true", help=_OPTION_HELP[name])
         elif kind in _CONVERTERS and parameter.default is parameter.empty:
-            parser.add_argument(option, type=_CONVERTERS[kind], required=True)
+            parser.add_argument(option, type=_CONVERTERS[kind], required=True, help=_OPTION_HELP[name])
         elif kind in _CONVERTERS:
-            parser.add_argument(option, type=_CONVERTERS[kind], default=parameter.default, help="default: %(default)s")
+            text = _OPTION_HELP[name] + ("" if parameter.default is None else " (default: %(default)s)")
+            parser.add_argument(option, type=_CONVERTERS[kind], default=parameter.default, help=text)
 
 
 def _call(target: Callable, given: dict[str, object]) -> object:
@@ -150,11 +203,30 @@ def _call(target: Callable, given: dict[str, object]) -> object:
     return target(**arguments)
 
 
+def _describe(names: Sequence[str]) -> str:
+    """These queries in full, or all in one line each."""
+    if names:
+        return "\n\n".join(f"{name}: {inspect.getdoc(_query_named(name))}" for name in names)
+    return "\n".join(f"{name}: {_summary(query)}" for name, query in named_queries().items())
+
+
+def _watch(stream: StreamingQuery) -> None:
+    """Wait for a stream to end, logging its latest batch now and then so that a stalled one shows."""
+    try:
+        ended = False
+        while not ended:
+            ended = stream.awaitTermination(_REPORT_EVERY_SEC)
+            if batch := stream.lastProgress:
+                _log.info("Batch %d: %d rows in %d ms", batch.batchId, batch.numInputRows, batch.batchDuration)
+    finally:
+        stream.stop()
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command to its end. A stream ends once it has caught up, unless it is told to ``--follow``."""
     options = build_parser().parse_args(argv)
     if options.command == "queries":
-        print("\n".join(f"{name}: {_summary(query)}" for name, query in named_queries().items()))
+        print(_describe(options.names))
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("geodispatch").setLevel(logging.INFO)
@@ -162,7 +234,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     with scratch_scope(spark):
         result = _call(COMMANDS[options.command], vars(options) | {"spark": spark})
         if isinstance(result, StreamingQuery):
-            try:
-                result.awaitTermination()
-            finally:
-                result.stop()
+            _watch(result)

@@ -21,6 +21,8 @@ from geodispatch.session import MIN_SLICE_ROWS, parallelism, setting
 from geodispatch.workspace import materialize, materialize_with
 
 _SAMPLES_PER_TASK = 100
+# Shares are planned for at most this many tasks, which bounds the sample however large the cluster is.
+_MAX_TASKS = 4096
 _THROUGH_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -133,7 +135,7 @@ class Timeline:
         if not self._hot_keys:
             return local
 
-        # One row per slice of a hot key: a small multiple of the task count, whatever the table's size.
+        # One row per slice of a hot key: about three times _MAX_TASKS at most, whatever the table's size.
         carried = F.broadcast(self._carried_over_cuts(scans))
         same_slice = " AND ".join(f"{column} <=> _carried_{column}" for column in group)
         whole = {name: F.expr(s.combined.format(local=name, carried=f"_carried_{name}")) for name, s in scans.items()}
@@ -174,7 +176,7 @@ def _cuts_in_hot_keys(rows: DataFrame, n_rows: int, keys: Sequence[str], order:
     if n_rows <= least_rows:
         return []
     places = rows.selectExpr(*_place(rows, keys, order))
-    task_rows = max(n_rows / parallelism(rows.sparkSession), least_rows)
+    task_rows = max(n_rows / min(parallelism(rows.sparkSession), _MAX_TASKS), least_rows)
     fraction = min(1.0, _SAMPLES_PER_TASK / task_rows)
     sample = sorted(tuple(row) for row in places.sample(fraction, seed=0).dropna().collect())
     task_samples = task_rows * fraction

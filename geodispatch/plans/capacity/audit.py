@@ -29,5 +29,9 @@ def audit_changes(changes: DataFrame) -> DataFrame:
 
 
 def capacity_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signs of lost, redelivered and misordered events in each hospital's ICU changes."""
+    """Signs of lost, redelivered and misordered events in each hospital's ICU changes.
+
+    One row per hospital. Events beyond its distinct changes were redelivered, each break means a lost event, and
+    ``n_backwards`` counts commit times that run against the log. Check it before trusting the live bed counts.
+    """
     return audit_changes(read_table(spark, data_dir, "icu_changes"))

@@ -51,6 +51,10 @@ def heatmap(capacity: DataFrame, hospitals: DataFrame, per_degree: int = HEATMAP
 
 
 def capacity_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current free ICU beds by tenth-of-a-degree tile."""
+    """Current free ICU beds by tenth-of-a-degree tile.
+
+    One row per tile with a located hospital that reports. Null and negative counts add no beds and are counted as
+    unknown, so that the map can tell a full area from a silent one.
+    """
     capacity = current_capacity(read_table(spark, data_dir, "icu_changes"))
     return heatmap(capacity, read_table(spark, data_dir, "hospitals"))

@@ -74,16 +74,28 @@ def full_episodes(changes: DataFrame, decisions: DataFrame) -> DataFrame:
 
 
 def capacity_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ICU change feed as a history of periods with constant bed counts."""
+    """The ICU change feed as a history of periods with constant bed counts.
+
+    One row per hospital and period, for asking what was free at any past moment. A change to the same values
+    continues a period, a delete ends it, and ``valid_to`` is exclusive.
+    """
     return bed_periods(read_table(spark, data_dir, "icu_changes"))
 
 
 def icu_hourly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hospital's time-weighted free ICU beds, hour by hour."""
+    """Each hospital's time-weighted free ICU beds, hour by hour.
+
+    One row per hospital and UTC hour with a known, non-negative count, also where nothing changed. ``known_sec``
+    tells how much of the hour the figures cover. The last count holds until the feed's latest change.
+    """
     return hourly_availability(read_table(spark, data_dir, "icu_changes"))
 
 
 def icu_full_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each ICU was full, and how many patients the standard rule sent there meanwhile."""
+    """When each ICU was full, and how many patients the standard rule sent there meanwhile.
+
+    One row per unbroken time with exactly zero free beds. The standard rule sees only the static estimate, so
+    ``n_sent`` measures what dispatching on live counts would gain.
+    """
     decisions = zone_dispatcher(spark, data_dir).decide(live_incidents(spark, data_dir))
     return full_episodes(read_table(spark, data_dir, "icu_changes"), decisions)

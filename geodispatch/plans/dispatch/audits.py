@@ -47,11 +47,18 @@ def adherence(latest: DataFrame, closures: DataFrame) -> DataFrame:
 
 
 def routing_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hospitals that lack travel times, and the patients that each receives only because of that."""
+    """The hospitals that lack travel times, and the patients that each receives only because of that.
+
+    One row per hospital that was ever a candidate. It tells which holes in the routing service's matrix to fix first.
+    """
     return routing_gaps(zone_dispatcher(spark, data_dir).candidates(live_incidents(spark, data_dir)))
 
 
 def recommendation_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often crews took their patient to the recommended hospital, for each hospital."""
+    """How often crews took their patient to the recommended hospital, for each hospital.
+
+    An incident's latest decision is compared with its last crew report that names a hospital. A low share points to
+    something that crews know and the rule does not.
+    """
     decisions = as_decisions(zone_dispatcher(spark, data_dir).decide(live_incidents(spark, data_dir)))
     return adherence(latest_decisions(decisions), read_table(spark, data_dir, "incident_closures"))

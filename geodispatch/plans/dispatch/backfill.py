@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from geodispatch.plans.dispatch.messages import with_public_names
-from geodispatch.plans.dispatch.rule import SEARCH_RADIUS_M, TARGET_COLUMNS, Dispatcher, DispatchRule, zone_dispatcher
+from geodispatch.plans.dispatch.rule import STANDARD, TARGET_COLUMNS, Dispatcher, DispatchRule, zone_dispatcher
 from geodispatch.plans.incidents.silver import archived_incidents
+from geodispatch.session import concurrently
 from geodispatch.sources.csv_files import ACCIDENTS, read_csv
 from geodispatch.sources.tables import replace_table, spread
 
@@ -16,9 +17,20 @@ def decide_archive(accidents: DataFrame, dispatcher: Dispatcher) -> DataFrame:
 
 
 def backfill_csv(
-    spark: SparkSession, source: str, data_dir: str, output: str, radius_m: float = SEARCH_RADIUS_M
+    spark: SparkSession,
+    source: str,
+    data_dir: str,
+    output: str,
+    rule: DispatchRule = STANDARD,
+    single_lines: bool = False,
 ) -> DataFrame:
-    """Decide every incident of a CSV archive, and replace the table ``output`` with the decisions."""
-    dispatcher = zone_dispatcher(spark, data_dir, DispatchRule(radius_m))
-    accidents = spread(read_csv(spark, source, ACCIDENTS), source)
+    """Decide every incident of a CSV archive, and replace the table ``output`` with the decisions.
+
+    ``single_lines`` promises that no description holds a line break, which lets many tasks read one large file.
+    """
+    accidents, dispatcher = concurrently(
+        spark,
+        lambda: spread(read_csv(spark, source, ACCIDENTS, single_lines), source, splittable=single_lines),
+        lambda: zone_dispatcher(spark, data_dir, rule),
+    )
     return replace_table(decide_archive(accidents, dispatcher), output)

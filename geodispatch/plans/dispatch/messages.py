@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from geodispatch.plans.dispatch.rule import TARGET_COLUMNS
 from geodispatch.plans.incidents.parsing import HAS_ID
+from geodispatch.sources.topics import header
 
 # The fields of a decision message, in order.
 MESSAGE_FIELDS = {
@@ -24,6 +25,8 @@ MESSAGE_FIELDS = {
 }
 # A stored decision: the message's fields, with the ids of the incident's message and of the target.
 DECISION_COLUMNS = ("msg_id", *(name for name in MESSAGE_FIELDS if name not in TARGET_COLUMNS), *TARGET_COLUMNS)
+# What a stored decision has beyond its message. On a broker these travel as headers.
+DECISION_IDS = ("msg_id", "facility_id")
 # The gist of a decision.
 BRIEF_COLUMNS = ("msg_id", "incident_id", *(name for name in TARGET_COLUMNS if not name.startswith("target_")))
 
@@ -63,6 +66,13 @@ def with_message(decisions: DataFrame) -> DataFrame:
     return decisions.selectExpr("*", "incident_id AS message_key", f"{value} AS message_value")
 
 
+def decode_decisions(records: DataFrame) -> DataFrame:
+    """The broker records of the decision topic as :data:`DECISION_COLUMNS`, with times cut to milliseconds."""
+    ids = (f"try_cast({header(name)} AS bigint) AS {name}" for name in DECISION_IDS)
+    decoded = records.selectExpr(*ids, f"from_json(string(value), '{_schema(*MESSAGE_FIELDS)}') AS message")
+    return decoded.select(*DECISION_IDS, "message.*").select(*DECISION_COLUMNS)
+
+
 def tally_decisions(decisions: DataFrame) -> DataFrame:
     """For each incident and target, the ``last`` decision in the log and the number ``n`` of decisions."""
     by_target = decisions.where(HAS_ID).groupBy("incident_id", "facility_id")

@@ -95,6 +95,11 @@ def _serve_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def dispatch_bed_reservation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each incident's hospital when every patient takes an ICU bed for the rest of the day."""
+    """Each incident's hospital when every patient takes an ICU bed for the rest of the day.
+
+    One row per incident, served in log order from beds that are refilled each UTC day. The outcome is ``qualified``
+    if the hospital still had the beds required, ``fallback`` if it had any, ``full`` if all candidates were used up
+    and ``none`` without candidates.
+    """
     incidents = first_sightings(live_incidents(spark, data_dir))
     return reserve_beds(incidents, zone_dispatcher(spark, data_dir, REACHABLE_FIRST))

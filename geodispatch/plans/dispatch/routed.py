@@ -65,18 +65,29 @@ def _prepare(
 
 
 def dispatch_with_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message's decision over the fastest routes under the latest traffic readings."""
+    """Each message's decision over the fastest routes under the latest traffic readings.
+
+    As ``dispatch_routed``, but routes and the twenty-minute limit follow the slowed driving times. The same readings
+    serve all messages, whatever their time.
+    """
     return decide_by_road(*_prepare(spark, data_dir, current_edges(spark, data_dir))).select(*BRIEF_COLUMNS)
 
 
 def dispatch_with_turns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message's decision over the fastest routes that obey the map's turn restrictions."""
+    """Each message's decision over the fastest routes that obey the map's turn restrictions.
+
+    As ``dispatch_routed``, but a hospital behind a banned turn counts as far as it really is.
+    """
     edges, relations = map_edges(spark, data_dir), read_table(spark, data_dir, "osm_relations")
     return decide_by_road(*_prepare(spark, data_dir, edges, relations)).select(*BRIEF_COLUMNS)
 
 
 def route_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fastest route from each incident to its chosen hospital, as node ids and as a GeoJSON line."""
+    """The fastest route from each incident to its chosen hospital, as node ids and as a GeoJSON line.
+
+    One row per message whose target has a route, for drawing it on the crew's map. Ties go to the shorter route, then
+    to fewer nodes, then to lower node ids.
+    """
     calls, nodes, routes = _prepare(spark, data_dir, map_edges(spark, data_dir))
     decided = decide_by_road(calls, nodes, routes)
     trips = decided.where("travel_duration_seconds >= 0").selectExpr(

@@ -10,14 +10,22 @@ from geodispatch.plans.incidents.parsing import live_incidents
 
 
 def hospitals_in_radius(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair of an incident message and a hospital at most 10 km apart."""
+    """Every pair of an incident message and a hospital at most 10 km apart.
+
+    Distances are measured on the WGS84 ellipsoid, also across the poles and the 180th meridian. Invalid positions and
+    hospitals without a bed count match nothing.
+    """
     hospitals = hospital_sites(spark, data_dir).selectExpr("facility_id", "lat AS site_lat", "lon AS site_lon")
     pairs = radius_join(live_incidents(spark, data_dir), hospitals, SEARCH_RADIUS_M)
     return pairs.select("msg_id", "facility_id", "distance_m")
 
 
 def nearest_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message's five nearest hospitals within 10 km, or one row of rank 0 if it has none."""
+    """Each message's five nearest hospitals within 10 km, or one row of rank 0 if it has none.
+
+    These are the candidates of the dispatch rule. Beds and status play no part in the cut, and equal distances go to
+    the lower id.
+    """
     index = Dispatcher.of(hospital_sites(spark, data_dir)).hospitals
     return (
         index.attach(live_incidents(spark, data_dir), "nearest")
@@ -27,7 +35,11 @@ def nearest_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candidate_travel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each candidate hospital's driving time and distance, ranked as the standard rule tries them."""
+    """Each candidate hospital's driving time and distance, ranked as the standard rule tries them.
+
+    A metric that the routing service lacks shows as -1. The standard order is by ascending duration, so -1 comes
+    first, but zero is distrusted and comes last.
+    """
     return (
         zone_dispatcher(spark, data_dir)
         .candidates(live_incidents(spark, data_dir))
@@ -39,19 +51,29 @@ def candidate_travel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dispatch_routing_outage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The decisions made with no travel times at all: the nearest adequate candidate, else the nearest."""
+    """The decisions made with no travel times at all: the nearest adequate candidate, else the nearest.
+
+    One row per message. This is what dispatch falls back to while the routing service is down.
+    """
     decided = Dispatcher.of(hospital_sites(spark, data_dir)).decide(live_incidents(spark, data_dir))
     return decided.select(*BRIEF_COLUMNS, "required_beds", "outcome")
 
 
 def dispatch_reachable_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The decisions made when a hospital without a route never outranks one that has a route."""
+    """The decisions made when a hospital without a route never outranks one that has a route.
+
+    One row per message. The outcome is ``qualified`` if the target has the ICU beds that the severity calls for,
+    ``fallback`` if no candidate has, and ``none`` without candidates.
+    """
     decided = zone_dispatcher(spark, data_dir, REACHABLE_FIRST).decide(live_incidents(spark, data_dir))
     return decided.select(*BRIEF_COLUMNS, "required_beds", "outcome")
 
 
 def decision_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each standard decision as the keyed JSON message that other services read, with the fields it holds."""
+    """Each standard decision as the keyed JSON message that other services read, with the fields it holds.
+
+    The key is the incident id. Null fields are left out, and times are ISO 8601 in UTC, cut to milliseconds.
+    """
     decisions = as_decisions(zone_dispatcher(spark, data_dir).decide(live_incidents(spark, data_dir)))
     present = ", ".join(f"nvl2({name}, '{name}', NULL)" for name in MESSAGE_FIELDS)
     return with_message(decisions).selectExpr(

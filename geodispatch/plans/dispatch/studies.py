@@ -124,19 +124,31 @@ def closure_impact(
 
 
 def dispatch_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the standard, reachable-first and weighted policies do against taking the closest hospital."""
+    """How the standard, reachable-first and weighted policies do against taking the closest hospital.
+
+    One row per policy: how many messages get a target, an adequate one, and another than the nearest, and the mean of
+    the known travel times.
+    """
     incidents = live_incidents(spark, data_dir)
     terms = score_terms(incidents, current_profiles(spark, data_dir), read_table(spark, data_dir, "travel_times"))
     return compare_policies(zone_dispatcher(spark, data_dir).candidates(incidents), best_scored(terms))
 
 
 def dispatch_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How search radius and candidate limit change the chance that a past accident finds an adequate hospital."""
+    """How search radius and candidate limit change the chance that a past accident finds an adequate hospital.
+
+    One row for each of three radii and four limits. ``n_cut_off`` counts the accidents that had an adequate hospital
+    in range but beyond the limit, which is the price of a short candidate list.
+    """
     accidents = archived_incidents(read_table(spark, data_dir, "accidents", spread_by=()))
     return sweep_settings(accidents, hospital_sites(spark, data_dir), SWEPT_RADII_M, SWEPT_LIMITS)
 
 
 def hospital_closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each hospital, the patients who would be stranded, downgraded or delayed if it closed."""
+    """For each hospital, the patients who would be stranded, downgraded or delayed if it closed.
+
+    Its messages are decided again, reachable first, as if it alone were gone. The two means cover those that have a
+    route both before and after.
+    """
     travel_times = read_table(spark, data_dir, "travel_times")
     return closure_impact(live_incidents(spark, data_dir), hospital_sites(spark, data_dir), travel_times)

@@ -35,14 +35,14 @@ class ZoneTravel:
     @classmethod
     def of(cls, travel_times: DataFrame) -> "ZoneTravel":
         """Arrange ``facility_id, zone_lat, zone_lon`` and the :data:`METRICS`, in which NaN counts as unknown."""
-        metrics = ", ".join(f"{nan_as_null(name)} AS {name}" for name in METRICS)
         if not crowded_keys(travel_times, list(ZONE)).isEmpty():
-            return cls(travel_times.selectExpr(*ZONE, "facility_id AS _to", f"struct({metrics}) AS _route"), False)
+            route = f"struct({', '.join(METRICS)}) AS _route"
+            return cls(travel_times.selectExpr(*ZONE, "facility_id AS _to", route), nested=False)
+        # A list skips nulls, so NaN takes their place to keep the lists of one aggregation in step.
+        lists = (F.expr(f"collect_list(coalesce({name}, double('NaN'))) AS _{name}") for name in METRICS)
         # Nothing can be combined ahead of this shuffle, and plain rows cross it much faster than partial lists.
-        zones = travel_times.repartition(*ZONE).groupBy(*ZONE)
-        listed = zones.agg(F.expr(f"collect_list(struct(facility_id, {metrics})) AS listed"))
-        arrays = ("listed.facility_id AS _to", *(f"listed.{name} AS _{name}" for name in METRICS))
-        return cls(listed.selectExpr(*ZONE, *arrays), nested=True)
+        zones = travel_times.where("facility_id IS NOT NULL").repartition(*ZONE).groupBy(*ZONE)
+        return cls(zones.agg(F.expr("collect_list(facility_id) AS _to"), *lists), nested=True)
 
     def staged(self) -> "ZoneTravel":
         """The same as a written table."""
@@ -60,5 +60,5 @@ class ZoneTravel:
                 wanted = rows.withColumn("_to", F.expr(destinations[n]))
                 rows = wanted.join(self.table.withColumnRenamed("_route", f"_route_{n}"), [*ZONE, "_to"], "left")
             values = {name: [f"_route_{n}.{name}" for n in numbers] for name in METRICS}
-        arrays = ", ".join(f"array({', '.join(values[name])}) AS {name}" for name in METRICS)
+        arrays = ", ".join(f"array({', '.join(map(nan_as_null, values[name]))}) AS {name}" for name in METRICS)
         return rows.selectExpr(*incidents.columns, f"struct({arrays}) AS routes")

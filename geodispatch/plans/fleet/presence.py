@@ -32,5 +32,8 @@ def estimate_presence(gps: DataFrame) -> DataFrame:
 
 
 def fleet_presence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of the different ambulances in each area, by hour, by day and overall."""
+    """An estimate of the different ambulances in each area, by hour, by day and overall.
+
+    An area is a one-degree tile. Fixes are counted exactly and ambulances to within about one percent.
+    """
     return estimate_presence(read_table(spark, data_dir, "ambulance_gps"))

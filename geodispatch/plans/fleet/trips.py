@@ -82,10 +82,10 @@ def measure_speeds(gps: DataFrame, segments: DataFrame) -> DataFrame:
         with_steps(tracks(gps))
         .rows.where(f"{STEP_SEC} <= {MAX_SPEED_STEP_SEC}")
         .selectExpr(*FIX_KEY, "lat", "lon", f"{STEP_M} / {STEP_SEC} AS speed")
-        .where(f"speed >= {MIN_SPEED_M_PER_SEC} AND speed <= {TOP_SPEED_M_PER_SEC}")
     )
     steps, segments = materialize_all(steps, segments.select("way_id", "a_lat", "a_lon", "b_lat", "b_lon"))
-    on_road = nearest_road(steps, FIX_KEY, segments).selectExpr("way_id", "ambulance_id", "speed * 3.6D AS kmh")
+    driven = steps.where(f"speed >= {MIN_SPEED_M_PER_SEC} AND speed <= {TOP_SPEED_M_PER_SEC}")
+    on_road = nearest_road(driven, FIX_KEY, segments).selectExpr("way_id", "ambulance_id", "speed * 3.6D AS kmh")
     on_road = materialize(on_road)
     medians = (
         ranked_values(on_road, ["way_id"], "kmh")
@@ -102,20 +102,34 @@ def measure_speeds(gps: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def ambulance_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ambulance's trips, cut at gaps of over five minutes, with the distance driven."""
+    """Each ambulance's trips, cut at gaps of over five minutes, with the distance driven.
+
+    A step faster than 60 m/s is a fault of the tracker: it is counted as a jump and adds no distance.
+    """
     return summarize_trips(read_table(spark, data_dir, "ambulance_gps"))
 
 
 def hospital_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When ambulances stood within 200 m of a hospital for two minutes or more."""
+    """When ambulances stood within 200 m of a hospital for two minutes or more.
+
+    One row per stay, whose length is the handover time. A fix elsewhere or a gap of over five minutes ends a stay.
+    """
     return find_visits(read_table(spark, data_dir, "ambulance_gps"), read_table(spark, data_dir, "hospitals"))
 
 
 def track_simplification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ambulance tracks thinned for storage and replay, keeping every position to within 25 m."""
+    """Ambulance tracks thinned for storage and replay, keeping every position to within 25 m.
+
+    One row per kept fix. Each trip keeps its ends, and a dropped fix is recovered by interpolating in time between
+    its kept neighbours.
+    """
     return thin_tracks(read_table(spark, data_dir, "ambulance_gps"))
 
 
 def road_speeds_from_gps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast ambulances really drive on each road."""
+    """How fast ambulances really drive on each road.
+
+    One row per road, from the moving steps of at most 30 seconds that end within 50 m of it. Use it to check the
+    speeds that routing assumes.
+    """
     return measure_speeds(read_table(spark, data_dir, "ambulance_gps"), map_segments(spark, data_dir))

@@ -33,6 +33,9 @@ def daily_workload(incidents: DataFrame, closures: DataFrame) -> DataFrame:
 
 
 def ambulance_workload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ambulance's jobs and busy time per day, and how often it was booked twice."""
+    """Each ambulance's jobs and busy time per day, and how often it was booked twice.
+
+    A job runs from the incident's start to the crew's last closing report. Overlapping time counts once.
+    """
     incidents = first_sightings(live_incidents(spark, data_dir))
     return daily_workload(incidents, read_table(spark, data_dir, "incident_closures"))

@@ -31,5 +31,9 @@ def build_cell_index(spark: SparkSession, data_dir: str, output: str, radius_m:
 
 
 def hospital_cell_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table of the hospitals that may be within 10 km of each twentieth-of-a-degree tile."""
+    """The stored table of the hospitals that may be within 10 km of each twentieth-of-a-degree tile.
+
+    No hospital within reach of any point of a tile is missing, but a few listed ones lie just beyond, so a reader
+    still checks the distance.
+    """
     return build_cell_index(spark, data_dir, work_folder(spark, "hospital-cell-index"))

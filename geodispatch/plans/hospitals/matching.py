@@ -53,10 +53,18 @@ def repeated_listings(hospitals: DataFrame) -> DataFrame:
 
 
 def duplicate_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hospitals listed under several numbers, each of which takes up one of an incident's five candidates."""
+    """Hospitals listed under several numbers, each of which takes up one of an incident's five candidates.
+
+    One row per surplus listing, with the lowest id that has the same position and, but for case and punctuation, the
+    same name.
+    """
     return repeated_listings(read_table(spark, data_dir, "hospitals"))
 
 
 def provider_hospital_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likeliest hospital for each provider record whose facility id is missing or unknown."""
+    """The likeliest hospital for each provider record whose facility id is missing or unknown.
+
+    Names are compared within a state, ignoring case, spaces and punctuation, and may differ by four edits.
+    ``n_candidates`` above one marks a match that a person should look at.
+    """
     return match_by_name(read_table(spark, data_dir, "providers"), read_table(spark, data_dir, "hospitals"))

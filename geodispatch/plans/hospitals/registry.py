@@ -42,18 +42,29 @@ def write_registry(described: DataFrame, output: str) -> DataFrame:
         "array_join(specialties, ',') AS specialties",
         "size(specialties) AS n_specialties",
         "er_wait_min",
+        "specialties AS specialty_list",
     )
-    registry = replace_table(flat, f"{output}/hospital_registry")
+    registry = replace_table(flat, f"{output}/hospital_registry").drop("specialty_list")
     points = registry.where("lat IS NOT NULL").selectExpr("facility_id", "lat", "lon", f"{point_text()} AS geom")
     replace_table(points, f"{output}/hospital_points")
     return registry
 
 
+def read_registry(spark: SparkSession, output: str) -> DataFrame:
+    """The registry that :func:`write_registry` stored, with ``specialties`` as an array again."""
+    stored = spark.read.parquet(f"{output}/hospital_registry")
+    return stored.drop("specialties", "n_specialties").withColumnRenamed("specialty_list", "specialties")
+
+
 def build_registry(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Rebuild the hospital registry and its table of points from the raw tables."""
     return write_registry(described_hospitals(spark, data_dir), output)
 
 
 def hospital_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored registry of hospitals with position, ICU estimate, specialties and emergency-room wait."""
+    """The stored registry of hospitals with position, ICU estimate, specialties and emergency-room wait.
+
+    One row per hospital with a bed count: the table that weighted dispatch scores on. Its position is null unless
+    valid, and its wait is the most recently reported one.
+    """
     return build_registry(spark, data_dir, work_folder(spark, "registry"))

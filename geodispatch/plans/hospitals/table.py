@@ -60,5 +60,8 @@ def as_sites(table: DataFrame) -> DataFrame:
 
 
 def hospital_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hospital table after loading the prepared hospitals, each with its point."""
+    """The hospital table after loading the prepared hospitals, each with its point.
+
+    This is the snapshot that dispatch reads. Hospitals without a valid position stay, marked as not located.
+    """
     return load_hospitals(prepared_hospitals(spark, data_dir), work_folder(spark, "hospital-table"))

@@ -77,5 +77,8 @@ def find_forerunners(
 
 
 def duplicate_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incidents that began within ten minutes and 200 m of an earlier one, with the first such one."""
+    """Incidents that began within ten minutes and 200 m of an earlier one, with the first such one.
+
+    Several callers often report one crash. One row per incident with a forerunner; chains are not followed.
+    """
     return find_forerunners(first_sightings(live_incidents(spark, data_dir)))

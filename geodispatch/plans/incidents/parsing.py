@@ -65,5 +65,8 @@ def live_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every incident message as six typed fields beside its place and stamp in the log."""
+    """Every incident message as six typed fields beside its place and stamp in the log.
+
+    Nothing is dropped: an absent or mistyped field is null, and a payload that is no JSON object gives six nulls.
+    """
     return live_incidents(spark, data_dir).drop("needed_specialty")

@@ -62,18 +62,28 @@ def road_rates(incidents: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def accident_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incident counts by year, weekday and hour with all subtotals, to show when demand peaks."""
+    """Incident counts by year, weekday and hour with all subtotals, to show when demand peaks.
+
+    Times are UTC, Monday is 1, and -1 marks a dimension that is summed over.
+    """
     return demand_cube(clean_incidents(spark, data_dir))
 
 
 def accident_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each incident's black spot, if any: a chain of places with ten incidents within 150 m."""
+    """Each incident's black spot, if any: a chain of places with ten incidents within 150 m.
+
+    This is DBSCAN, so a black spot can follow a road. It is named by its least core incident. An incident that is not
+    core joins a neighbouring black spot but never links two.
+    """
     incidents = clean_incidents(spark, data_dir).select("incident_id", "lat", "lon")
     clusters = density_clusters(incidents, "incident_id", HOTSPOT_RADIUS_M, HOTSPOT_MIN_INCIDENTS)
     return clusters.selectExpr("incident_id", "is_core", "cluster AS hotspot_id")
 
 
 def accident_rate_by_road(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incidents per kilometre for every road, each incident counted on its nearest road within 50 m."""
+    """Incidents per kilometre for every road, each incident counted on its nearest road within 50 m.
+
+    Roads without incidents are included, so that rates can be compared across the whole map.
+    """
     segments = map_segments(spark, data_dir).select("way_id", "a_lat", "a_lon", "b_lat", "b_lon", "length_m")
     return road_rates(clean_incidents(spark, data_dir), materialize(segments))

@@ -26,7 +26,10 @@ def publish_archive(spark: SparkSession, data_dir: str, sink: str) -> None:
 
 
 def incident_bulk_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive as published: each message's payload beside the fields read back from it."""
+    """The archive as published: each message's payload beside the fields read back from it.
+
+    One message per archive row, unpaced and unvalidated, for replaying history through the stream jobs.
+    """
     topic = work_folder(spark, "incident-topic")
     publish_archive(spark, data_dir, topic)
     schema = ", ".join(f"{heading} {kind}" for heading, (_, kind) in ACCIDENTS.items())

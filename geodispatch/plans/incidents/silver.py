@@ -89,5 +89,9 @@ def build_incident_table(spark: SparkSession, data_dir: str, output: str) -> Dat
 
 
 def silver_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table of live and archived incidents, validated, with one row per incident."""
+    """The stored table of live and archived incidents, validated, with one row per incident.
+
+    An incident's newest message wins over its archived rows. Records without an id, a time or a valid position are
+    stored apart with the reason. The planning jobs and the models start from this table.
+    """
     return build_incident_table(spark, data_dir, work_folder(spark, "silver-incidents"))

@@ -60,5 +60,8 @@ def _shape_of_next_year(totals: dict[int, int]) -> np.ndarray:
 
 
 def incident_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly incidents per area for 2024, forecast from the years before, beside what really happened."""
+    """Monthly incidents per area for 2024, forecast from the years before, beside what really happened.
+
+    One row per one-degree tile and month. No incident of the forecast year influences a forecast.
+    """
     return forecast_year(clean_incidents(spark, data_dir), HOLDOUT_YEAR)

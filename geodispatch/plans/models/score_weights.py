@@ -119,7 +119,11 @@ def report_fit(fit: WeightFit, choices: DataFrame) -> DataFrame:
 
 
 def scoring_weights_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four score weights fitted to the crews' choices, tested on a fifth of the incidents held out."""
+    """The four score weights fitted to the crews' choices, tested on a fifth of the incidents held out.
+
+    One row per weight, with its standard error and with how often the default and the fitted score name the hospital
+    that the crew chose.
+    """
     closures, travel_times = (read_table(spark, data_dir, name) for name in ("incident_closures", "travel_times"))
     incidents, profiles = live_incidents(spark, data_dir), current_profiles(spark, data_dir)
     choices = materialize(observed_choices(incidents, closures, profiles, travel_times))

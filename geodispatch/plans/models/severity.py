@@ -51,7 +51,11 @@ def _with_features(incidents: DataFrame) -> DataFrame:
 
 
 def severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The own and the predicted severity of incidents from July 2024 on, by a model of the earlier ones."""
+    """The own and the predicted severity of incidents from July 2024 on, by a model of the earlier ones.
+
+    A call without a usable grade would be dispatched as mild. The prediction is never null and uses only the
+    description.
+    """
     incidents = materialize(clean_incidents(spark, data_dir, descriptions=True))
     held_out = f"start_time >= TIMESTAMP'{HOLDOUT_FROM} 00:00:00Z'"
     grader = SeverityGrader.fit(incidents.where(f"NOT {held_out}"))

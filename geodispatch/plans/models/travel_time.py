@@ -61,7 +61,10 @@ def predict_durations(known: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def travel_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted driving times for the pairs that lack one, and for a fifth of the zones held out as a test."""
+    """Predicted driving times for the pairs that lack one, and for a fifth of the zones held out as a test.
+
+    A missing time puts a hospital first in the standard order, so filling it in makes for better decisions.
+    """
     trips = with_distance(read_table(spark, data_dir, "travel_times"), read_table(spark, data_dir, "hospitals"))
     wanted = trips.where(f"{HELD_OUT} OR duration_sec IS NULL")
     return predict_durations(trips.where(f"NOT {HELD_OUT}"), wanted).drop("reach")

@@ -90,10 +90,17 @@ def choose_sites(
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The areas where incidents happen with no hospital, or no adequate one, within 10 km."""
+    """The areas where incidents happen with no hospital, or no adequate one, within 10 km.
+
+    One row per tenth-of-a-degree tile with such an incident. All hospitals in range count, not only the nearest five.
+    """
     return find_gaps(clean_incidents(spark, data_dir), hospital_sites(spark, data_dir))
 
 
 def new_site_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to ten sites for new facilities, chosen greedily to bring the most unserved incidents into range."""
+    """Up to ten sites for new facilities, chosen greedily to bring the most unserved incidents into range.
+
+    A site is the centre of a tenth-of-a-degree tile that holds incidents with no hospital within 10 km. One row per
+    pick, with what it gains and what is left.
+    """
     return choose_sites(clean_incidents(spark, data_dir), hospital_sites(spark, data_dir))

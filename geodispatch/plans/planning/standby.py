@@ -102,5 +102,8 @@ def _distances(points: np.ndarray, posts: np.ndarray) -> np.ndarray:
 
 
 def standby_post_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight standby posts in each one-degree area, and the post that is nearest to each incident."""
+    """Eight standby posts in each one-degree area, and the post that is nearest to each incident.
+
+    One row per incident. Each post lies at the mean position of its incidents.
+    """
     return place_posts(clean_incidents(spark, data_dir))

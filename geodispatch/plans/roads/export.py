@@ -81,7 +81,11 @@ def summarize_classes(roads: DataFrame) -> DataFrame:
 
 
 def road_geojson_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each exported road with its properties, its points in ten-millionths of a degree, and its Feature."""
+    """Each exported road with its properties, its points in ten-millionths of a degree, and its Feature.
+
+    The features are written as FeatureCollection files. A road with any node that has no position is left out whole,
+    since part of a line would mislead.
+    """
     whole_units = "transform(points, p -> concat(bigint(rint(p.lon * 1e7)), ' ', bigint(rint(p.lat * 1e7))))"
     return export_roads(spark, data_dir, work_folder(spark, "road-geojson")).selectExpr(
         "way_id",
@@ -94,10 +98,16 @@ def road_geojson_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def road_tile_collections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported roads as one FeatureCollection per tenth-of-a-degree tile."""
+    """The exported roads as one FeatureCollection per tenth-of-a-degree tile.
+
+    A road belongs, uncut, to the tile of its first point, so that a map can load only the tiles in view.
+    """
     return export_tiles(spark, data_dir, work_folder(spark, "road-tiles"))
 
 
 def road_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and lengths of the exported roads by class, to check a map refresh."""
+    """Counts and lengths of the exported roads by class, to check a map refresh.
+
+    One row per class and one for ``all``. A road's length counts once, whatever its directions.
+    """
     return summarize_classes(map_roads(spark, data_dir, ("highway", "maxspeed", "oneway")))

@@ -43,11 +43,17 @@ def extract_roads(spark: SparkSession, data_dir: str, output: str, used_nodes_on
 
 
 def road_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An inventory of the stored road extract: each element with the number of its parts and tags."""
+    """An inventory of the stored road extract: each element with the number of its parts and tags.
+
+    The extract keeps drivable roads, turn restrictions and all nodes, unchanged. Paths, buildings and rivers go.
+    """
     return extract_roads(spark, data_dir, work_folder(spark, "road-extract")).inventory()
 
 
 def road_nodes_used(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The map nodes that drivable roads use, with how many roads use each and how often."""
+    """The map nodes that drivable roads use, with how many roads use each and how often.
+
+    Most of a map's nodes belong to no road, so this is what a pruned extract keeps.
+    """
     usage = node_usage(drivable_ways(read_table(spark, data_dir, "osm_ways")))
     return read_table(spark, data_dir, "osm_nodes").drop("tags").join(usage, "node_id")

@@ -57,6 +57,9 @@ def map_roads(spark: SparkSession, data_dir: str, tags: Iterable[str] = EXPORTED
 
 
 def incomplete_ways(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The drivable roads that are lost to export and routing because a node has no position."""
+    """The drivable roads that are lost to export and routing because a node has no position.
+
+    Each comes with the first node that it lacks, which shows where an extract was cut too tightly.
+    """
     ways = drivable_ways(read_table(spark, data_dir, "osm_ways"))
     return unresolved_ways(ways, read_table(spark, data_dir, "osm_nodes"))

@@ -60,7 +60,10 @@ def nearest_road(points: DataFrame, keys: Sequence[str], segments: DataFrame, ra
 
 
 def snap_to_road(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nearest road node within a kilometre of each incident message and each hospital."""
+    """The nearest road node within a kilometre of each incident message and each hospital.
+
+    Routes start and end at these nodes. A point without one keeps its row, with nulls.
+    """
     incidents = live_incidents(spark, data_dir).selectExpr("'incident'", "msg_id", "lat", "lon")
     hospitals = hospital_sites(spark, data_dir).selectExpr("'hospital'", "facility_id", "lat", "lon")
     points, nodes = concurrently(

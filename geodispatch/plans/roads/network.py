@@ -114,11 +114,19 @@ def build_network(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
 
 
 def road_network_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored road graph: directed edges with length and free-flow driving time."""
+    """The stored road graph: directed edges with length and free-flow driving time.
+
+    One row per pair of consecutive nodes and open direction. The speed is the tagged limit, or else the usual one for
+    the road's class.
+    """
     return build_network(spark, data_dir, work_folder(spark, "road-network"))
 
 
 def road_junction_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The road graph condensed into links that run from junction to junction."""
+    """The road graph condensed into links that run from junction to junction.
+
+    One row per link and open direction, with the summed length and time of its edges. Nodes that only shape a bend
+    disappear, which leaves a much smaller graph.
+    """
     segments = map_segments(spark, data_dir).drop("highway", "a_lat", "a_lon", "b_lat", "b_lon")
     return junction_links(materialize(segments))

@@ -47,10 +47,17 @@ def find_traps(edges: DataFrame) -> DataFrame:
 
 
 def road_islands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The separate pieces of the road network, to spot roads cut off from the rest."""
+    """The separate pieces of the road network, to spot roads cut off from the rest.
+
+    One row per road node. Direction is ignored, and an island is named by its least node.
+    """
     return find_islands(map_edges(spark, data_dir))
 
 
 def road_strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parts of the road network that a vehicle can enter but not leave, or leave but not enter."""
+    """The parts of the road network that a vehicle can enter but not leave, or leave but not enter.
+
+    One row per road node, with the part whose nodes all reach each other. A part with an entry and no exit, or the
+    reverse, usually means a wrong one-way tag.
+    """
     return find_traps(map_edges(spark, data_dir))

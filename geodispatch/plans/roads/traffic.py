@@ -22,5 +22,8 @@ def current_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every edge of the road graph with its current traffic factor and driving time."""
+    """Every edge of the road graph with its current traffic factor and driving time.
+
+    A road's latest finite, positive reading applies to both directions. Without one the factor is 1.
+    """
     return current_edges(spark, data_dir).select(*EDGE_KEY, "src", "dst", "factor", "observed_at", "duration_sec")

@@ -34,7 +34,11 @@ def hourly_lags(rows: DataFrame, topic: str, sent: str, received: str) -> DataFr
 
 
 def feed_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly percentiles of how late incident messages and GPS fixes arrive."""
+    """Hourly percentiles of how late incident messages and GPS fixes arrive.
+
+    One row per topic and UTC hour of receipt. Counts and maxima are exact, and a percentile's rank is off by at most
+    a thousandth.
+    """
     incidents = hourly_lags(live_incidents(spark, data_dir), "incident_messages", "start_time", "broker_ts")
     fixes = hourly_lags(read_table(spark, data_dir, "ambulance_gps"), "ambulance_gps", "ts", "received_at")
     return incidents.union(fixes)

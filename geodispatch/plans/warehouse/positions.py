@@ -57,5 +57,8 @@ def validate_positions(spark: SparkSession, data_dir: str, output: str, bounds:
 
 
 def position_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows of each located source have a valid position, and why the others do not."""
+    """How many rows of each located source have a valid position, and why the others do not.
+
+    The rows themselves are stored by verdict: missing, bad_latitude, bad_longitude or valid.
+    """
     return validate_positions(spark, data_dir, work_folder(spark, "positions"))

@@ -1,6 +1,6 @@
 """The hospital registry and the incident archive as headed CSV (RFC 4180).
 
-Quoted values may hold line breaks, so a file is read by one task: deliver a large table as many files.
+A file whose quoted values may hold line breaks cannot be split, so deliver a large table of that kind as many files.
 """
 
 from collections.abc import Mapping
@@ -37,15 +37,16 @@ _STAND_INS = {"FACILITY_ID": "xxhash64(NAME, X, Y, STATE, STATUS, BEDS)"}
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, layout: Layout, single_lines: bool = False) -> DataFrame:
     """Read a file or folder, finding columns by their heading and never by their place.
 
     Empty and unreadable values become null, further columns are ignored and a missing one is an error.
+    ``single_lines`` promises that no value holds a line break, which lets many tasks read one large file.
     """
-    headings = spark.read.csv(path, multiLine=True, **_DIALECT).columns or list(layout)
+    headings = spark.read.csv(path, multiLine=not single_lines, **_DIALECT).columns or list(layout)
     types = {heading.lower(): kind for heading, (_, kind) in layout.items()}
     schema = ", ".join(f"`{heading}` {types.get(heading.lower(), 'string')}" for heading in headings)
-    rows = spark.read.csv(path, schema, multiLine=True, enforceSchema=False, **_DIALECT)
+    rows = spark.read.csv(path, schema, multiLine=not single_lines, enforceSchema=False, **_DIALECT)
 
     present = {heading.lower() for heading in headings}
     values = _STAND_INS | {heading: f"`{heading}`" for heading in layout if heading.lower() in present}

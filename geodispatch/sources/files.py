@@ -36,9 +36,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files under a folder."""
+    """The bytes in the files that a path or glob pattern names, and in all files under such folders."""
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    return sum(system.getContentSummary(status.getPath()).getLength() for status in system.globStatus(location))
 
 
 def is_fragmented(spark: SparkSession, folder: str) -> bool:

@@ -30,21 +30,26 @@ def write_collections(features: DataFrame, key: str, path: str, per_file: int =
     return count
 
 
-def read_features(spark: SparkSession, path: str, coordinates: str, properties: str) -> DataFrame:
+def read_features(
+    spark: SparkSession, path: str, coordinates: str, properties: str, single_lines: bool = False
+) -> DataFrame:
     """One row of ``coordinates`` and ``properties`` per feature, given the SQL types of both.
 
-    Each file is one FeatureCollection, indented or not, and is read by one task. A malformed file
-    fails the read rather than losing its features.
+    Each file is one FeatureCollection, indented or not, and is read by one task. With ``single_lines``, each line
+    is a Feature or a FeatureCollection instead, and many tasks share a large file. Malformed text fails the read
+    rather than losing its features.
     """
-    feature = f"struct<geometry: struct<coordinates: {coordinates}>, properties: struct<{properties}>>"
-    collections = spark.read.json(path, f"features array<{feature}>", multiLine=True, mode="FAILFAST")
-    return collections.selectExpr("inline(features)").select("geometry.coordinates", "properties")
+    feature = f"geometry struct<coordinates: {coordinates}>, properties struct<{properties}>"
+    schema = f"type string, features array<struct<{feature}>>, {feature}"
+    objects = spark.read.json(path, schema, multiLine=not single_lines, mode="FAILFAST")
+    features = objects.selectExpr("inline(if(type = 'Feature', array(struct(geometry, properties)), features))")
+    return features.select("geometry.coordinates", "properties")
 
 
-def read_road_points(spark: SparkSession, path: str) -> DataFrame:
+def read_road_points(spark: SparkSession, path: str, single_lines: bool = False) -> DataFrame:
     """Read LineString roads as one row per point, numbered from 0 in line order."""
     properties = "`@id`: string, highway: string, name: string, oneway: string"
-    roads = read_features(spark, path, "array<array<double>>", properties)
+    roads = read_features(spark, path, "array<array<double>>", properties, single_lines)
     return roads.selectExpr("properties.*", "posexplode(coordinates) AS (point_no, point)").selectExpr(
         "try_cast(substring_index(`@id`, 'way/', -1) AS bigint) AS way_id",
         "point_no",
@@ -56,10 +61,10 @@ def read_road_points(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_hospital_points(spark: SparkSession, path: str) -> DataFrame:
+def read_hospital_points(spark: SparkSession, path: str, single_lines: bool = False) -> DataFrame:
     """Read Point facilities in the shape of the raw hospital registry."""
     properties = "facility_id: bigint, name: string, state: string, status: string, beds: double"
-    return read_features(spark, path, "array<double>", properties).selectExpr(
+    return read_features(spark, path, "array<double>", properties, single_lines).selectExpr(
         "properties.facility_id",
         "properties.name",
         "get(coordinates, 0) AS x",
@@ -70,6 +75,11 @@ def read_hospital_points(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def import_hospitals(spark: SparkSession, source: str, output: str) -> DataFrame:
+def import_hospitals(spark: SparkSession, source: str, output: str, single_lines: bool = False) -> DataFrame:
     """Store facilities delivered as GeoJSON points as a raw hospital table."""
-    return replace_table(read_hospital_points(spark, source), output)
+    return replace_table(read_hospital_points(spark, source, single_lines), output)
+
+
+def import_road_points(spark: SparkSession, source: str, output: str, single_lines: bool = False) -> DataFrame:
+    """Store roads delivered as GeoJSON lines as a table of ordered points."""
+    return replace_table(read_road_points(spark, source, single_lines), output)

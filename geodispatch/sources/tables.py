@@ -59,24 +59,32 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: Sequenc
     return rows if spread_by is None else spread(rows, path, *spread_by)
 
 
-def spread(rows: DataFrame, path: str, *keys: str) -> DataFrame:
-    """Deal out rows that were read from a few small files, so that costly work on each uses all cores.
+def spread(rows: DataFrame, path: str, *keys: str, splittable: bool = True) -> DataFrame:
+    """Deal out rows that were read by too few tasks, so that costly work on each uses all cores.
 
-    They go by ``keys``, or in turn without any. A table that Spark splits into enough tasks by itself is left alone.
+    They go by ``keys``, or in turn without any. A table that Spark splits into enough tasks by itself is left alone:
+    one of many files, or a large one in a ``splittable`` format.
     """
     spark = rows.sparkSession
     tasks = cores(spark)
-    few_files = files.is_file(spark, path) if rows.isStreaming else len(rows.inputFiles()) < tasks
-    return rows.repartition(tasks, *keys) if few_files and files.size(spark, path) < tasks * _SPLIT_BYTES else rows
+    if not (files.is_file(spark, path) if rows.isStreaming else len(rows.inputFiles()) < tasks):
+        return rows
+    splits = files.size(spark, path) // _SPLIT_BYTES
+    return rows if splittable and splits >= tasks else rows.repartition(max(tasks, splits), *keys)
 
 
 def stream_files(spark: SparkSession, path: str, schema: str, batch_files: int | None = None) -> DataFrame:
-    """Read a Parquet file, or the files that arrive in a folder, as a stream."""
+    """Read a Parquet file, or the files that arrive in a folder, as a stream.
+
+    Of a folder that another stream writes, only the files that it has committed are read.
+    """
     if not files.exists(spark, path):
         raise FileNotFoundError(path)
     reader = spark.readStream.schema(schema)
     if batch_files:
         reader = reader.option("maxFilesPerTrigger", batch_files)
+    if not files.is_file(spark, path):
+        return reader.parquet(path)
     # The file source refuses the path of a single file, but takes a pattern that names it.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")

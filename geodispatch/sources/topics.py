@@ -3,6 +3,7 @@
 Broker locations need Spark's Kafka connector on the class path.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,10 @@ class BrokerTopic:
         limit = str(batch_limit or BROKER_BATCH_MESSAGES)
         return self.read_options() | {"startingOffsets": "latest", "maxOffsetsPerTrigger": limit}
 
+    def stream(self, spark: SparkSession, batch_limit: int | None) -> DataFrame:
+        """Subscribe to the topic's records, with their headers."""
+        return spark.readStream.load(format="kafka", includeHeaders=True, **self.stream_options(batch_limit))
+
     def write_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
 
@@ -62,7 +67,7 @@ def stream_messages(spark: SparkSession, source: str, batch_limit: int | None =
     ``batch_limit`` bounds a micro-batch: in messages on a broker (100 by default), in files for a folder.
     """
     if topic := BrokerTopic.parse(source):
-        return from_broker_records(spark.readStream.load(format="kafka", **topic.stream_options(batch_limit)))
+        return from_broker_records(topic.stream(spark, batch_limit))
     return spread(stream_files(spark, source, SCHEMAS["incident_messages"], batch_limit), source, "msg_id")
 
 
@@ -85,15 +90,25 @@ def decode_records(messages: DataFrame, table: str) -> DataFrame:
     )
 
 
-def message_writer(messages: DataFrame, sink: str) -> DataStreamWriter:
+def to_broker_records(messages: DataFrame, headers: Sequence[str]) -> DataFrame:
+    """Shape ``message_key, message_value`` as broker records, with the columns ``headers`` as text headers."""
+    entries = ", ".join(f"struct('{name}' AS key, binary(string({name})) AS value)" for name in headers)
+    return messages.selectExpr("message_key AS key", "message_value AS value", f"array({entries}) AS headers")
+
+
+def header(name: str) -> str:
+    """The text of a broker record's header; null if it has none of that name."""
+    return f"string(get(filter(headers, entry -> entry.key = '{name}'), 0).value)"
+
+
+def message_writer(messages: DataFrame, sink: str, headers: Sequence[str]) -> DataStreamWriter:
     """Append a stream of ``message_key, message_value`` to a topic.
 
-    A folder keeps any further columns beside the message, and holds each row exactly once. A broker
-    takes the message alone, at least once.
+    A folder keeps all further columns beside the message, and holds each row exactly once. A broker
+    takes the message with the columns ``headers``, at least once.
     """
     if topic := BrokerTopic.parse(sink):
-        records = messages.selectExpr("message_key AS key", "message_value AS value")
-        return records.writeStream.format("kafka").options(**topic.write_options())
+        return to_broker_records(messages, headers).writeStream.format("kafka").options(**topic.write_options())
     return messages.writeStream.format("parquet").option("path", sink)
 
 

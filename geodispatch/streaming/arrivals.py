@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from geodispatch.functions.times import period_number
-from geodispatch.operators.lookup import lookup
+from geodispatch.functions.scalars import one_of
+from geodispatch.functions.times import period_number, period_start
 from geodispatch.plans.fleet.fixes import usable_fixes
 from geodispatch.plans.fleet.response import MAX_RESPONSE_SEC, first_arrivals
 from geodispatch.plans.incidents.parsing import HAS_ID, SIGHTING_COLUMNS, SIGHTING_SCHEMA
@@ -48,14 +48,14 @@ def start_response_times(spark: SparkSession, messages: str, gps: str, output: s
         session = batch.sparkSession
         calls, fixes = (batch.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in ("call", "fix"))
         calls = materialize(calls)
-        concurrently(
+        *_, fix_periods = concurrently(
             session,
             partial(incident_table.merge, calls, mostly_new_keys=True),
             partial(fix_table(output).merge, fixes, mostly_new_keys=True),
+            partial(_periods, fixes, MAX_RESPONSE_SEC, "ts"),
         )
-        due = materialize(_affected(incident_table.read(session), calls, fixes))
-        ends = ", ".join(period_number(time, FIX_PARTITION_SEC) for time in ("start_time", f"start_time + {_WINDOW}"))
-        partitions = [row[0] for row in due.selectExpr(f"explode(array({ends}))").dropna().distinct().collect()]
+        due = materialize(_affected(incident_table, calls, fix_periods))
+        partitions = _periods(due, FIX_PARTITION_SEC, "start_time", f"start_time + {_WINDOW}")
         found = first_arrivals(due, fix_table(output).read(session, partitions))
         # The bare id withdraws the match of an incident whose earlier message turns out to have no time or place.
         revised = found.unionByName(due.select("incident_id"), allowMissingColumns=True)
@@ -66,18 +66,35 @@ def start_response_times(spark: SparkSession, messages: str, gps: str, output: s
     return run.for_each_batch(calls.unionByName(fixes, allowMissingColumns=True), match)
 
 
-def _affected(incidents: DataFrame, calls: DataFrame, fixes: DataFrame) -> DataFrame:
-    """The incidents that were just called in, or that began shortly before one of the new fixes."""
-    period = period_number("ts", MAX_RESPONSE_SEC)
-    periods = fixes.selectExpr(f"explode(array({period} - 1, {period})) AS period", "true AS new_fixes").distinct()
-    called = calls.selectExpr("incident_id", "true AS new_call").distinct()
-    timed = incidents.selectExpr("*", f"{period_number('start_time', MAX_RESPONSE_SEC)} AS period")
-    flagged = lookup(timed, periods, ["period"]).join(called, "incident_id", "left")
-    return flagged.where("new_fixes OR new_call").select(*incidents.columns)
+def _affected(incidents: KeyedTable, calls: DataFrame, fix_periods: list[int]) -> DataFrame:
+    """The incidents that were just called in, or that began shortly before one of the new fixes.
+
+    The first are found by their keys' partitions and the others by a pushed-down range of time, so that a batch
+    does not read the incidents of all times.
+    """
+    periods = sorted({*fix_periods, *(period - 1 for period in fix_periods)})
+    first, last = min(periods, default=0), max(periods, default=0)
+    recent = (
+        f"start_time >= {period_start(f'{first}L', MAX_RESPONSE_SEC)}"
+        f" AND start_time < {period_start(f'{last + 1}L', MAX_RESPONSE_SEC)}"
+        f" AND {one_of(period_number('start_time', MAX_RESPONSE_SEC), periods)}"
+    )
+    called = incidents.read_matching(calls.select("incident_id")).where(f"({recent}) IS NOT TRUE")
+    return incidents.read(calls.sparkSession).where(recent).unionByName(called)
+
+
+def _periods(rows: DataFrame, seconds: int, *times: str) -> list[int]:
+    """The numbers of the periods of ``seconds`` into which any of these times of the rows fall."""
+    numbers = ", ".join(period_number(time, seconds) for time in times)
+    return [number for [number] in rows.selectExpr(f"explode(array({numbers}))").dropna().distinct().collect()]
 
 
 def gps_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time from each incident's start until GPS first shows an ambulance within 150 m of it."""
+    """The time from each incident's start until GPS first shows an ambulance within 150 m of it.
+
+    One row per incident with a time and a place, null if no ambulance shows up within the hour. It is a check on the
+    arrival times that crews log by hand.
+    """
     sources = (table_path(data_dir, name) for name in ("incident_messages", "ambulance_gps"))
     folder = work_folder(spark, "response-times")
     start_response_times(spark, *sources, folder, StreamRun(f"{folder}/progress")).awaitTermination()

@@ -29,7 +29,11 @@ def start_live_capacity(spark: SparkSession, source: str, output: str, run: Stre
 
 
 def live_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hospital's ICU beds after the whole stream of change events."""
+    """Each hospital's ICU beds after the whole stream of change events.
+
+    Only the change with the highest log position counts, so a late or repeated event neither overwrites a newer one
+    nor revives a deleted row.
+    """
     source, folder = table_path(data_dir, "icu_changes"), work_folder(spark, "live-capacity")
     start_live_capacity(spark, source, f"{folder}/capacity", StreamRun(f"{folder}/progress")).awaitTermination()
     return stored_capacity(spark, f"{folder}/capacity")

@@ -1,4 +1,8 @@
-"""What is made of the stream of standard decisions: history, trauma alerts and each hospital's inbound load."""
+"""The consumers of the decision stream: history, trauma alerts and each hospital's inbound load.
+
+Each takes any stream of decisions. Its ``start_*`` function subscribes it to those that dispatch has published,
+so that all of them agree with what the crews were told.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +22,7 @@ from geodispatch.sources.jdbc import DatabaseTable, is_database
 from geodispatch.sources.stores import AppendOnlyTable, KeyedTable
 from geodispatch.sources.tables import table_path
 from geodispatch.streaming.dedup import first_occurrences
-from geodispatch.streaming.dispatch import decision_stream
+from geodispatch.streaming.dispatch import decision_stream, subscribe_to_decisions
 from geodispatch.streaming.runs import StreamRun
 from geodispatch.workspace import work_folder
 
@@ -41,9 +45,7 @@ def _operational_files(path: str) -> KeyedTable:
     return KeyedTable(path, LATEST_SCHEMA, ("incident_id",), "n_decisions DESC")
 
 
-def start_decision_history(
-    spark: SparkSession, source: str, data_dir: str, history: str, operational: str, run: StreamRun
-) -> StreamingQuery:
+def record_decisions(stream: DataFrame, history: str, operational: str, run: StreamRun) -> StreamingQuery:
     """Append every decision to ``history``, and keep each incident's latest in ``operational``, a path or JDBC URL.
 
     Each batch's counts are filed by incident in ``<history>/_tallies``. The operational rows are summed from
@@ -53,7 +55,7 @@ def start_decision_history(
     keys = ("incident_id", "facility_id", "batch_id")
     tallies = KeyedTable(f"{history}/_tallies", f"{TALLY_SCHEMA}, batch_id bigint", keys, "n DESC")
     if not is_database(operational):
-        _operational_files(operational).create(spark)
+        _operational_files(operational).create(stream.sparkSession)
 
     def record(batch: DataFrame, batch_id: int) -> None:
         log.append(batch, batch_id)
@@ -65,7 +67,14 @@ def start_decision_history(
         else:
             _operational_files(operational).merge(latest)
 
-    return run.for_each_batch(decision_stream(spark, source, zone_dispatcher(spark, data_dir), run), record)
+    return run.for_each_batch(stream, record)
+
+
+def start_decision_history(
+    spark: SparkSession, source: str, history: str, operational: str, run: StreamRun
+) -> StreamingQuery:
+    """Keep the history of the decisions published on ``source``, and each incident's latest in ``operational``."""
+    return record_decisions(subscribe_to_decisions(spark, source, run), history, operational, run)
 
 
 def operational_decisions(spark: SparkSession, location: str) -> DataFrame:
@@ -75,41 +84,42 @@ def operational_decisions(spark: SparkSession, location: str) -> DataFrame:
     return _operational_files(location).read(spark)
 
 
-def start_trauma_alerts(spark: SparkSession, source: str, data_dir: str, sink: str, run: StreamRun) -> StreamingQuery:
+def alert_trauma_teams(stream: DataFrame, sink: str, run: StreamRun) -> StreamingQuery:
     """Append an alert to the folder ``sink`` the first time that an incident is sent to each hospital."""
     drive = f"try_multiply(ceil(travel_duration_seconds), {MICROS})"
     eta = f"timestamp_micros(try_add(unix_micros(kafka_timestamp), {drive}))"
-    alerts = (
-        decision_stream(spark, source, zone_dispatcher(spark, data_dir), run)
-        .where(f"facility_id IS NOT NULL AND {HAS_ID}")
-        .selectExpr(
-            "incident_id",
-            "facility_id",
-            "msg_id",
-            "severity",
-            "incident_description",
-            "kafka_timestamp AS alerted_at",
-            f"if(travel_duration_seconds >= 0, {eta}, NULL) AS eta",
-        )
+    alerts = stream.where(f"facility_id IS NOT NULL AND {HAS_ID}").selectExpr(
+        "incident_id",
+        "facility_id",
+        "msg_id",
+        "severity",
+        "incident_description",
+        "kafka_timestamp AS alerted_at",
+        f"if(travel_duration_seconds >= 0, {eta}, NULL) AS eta",
     )
     firsts = first_occurrences(alerts, ["incident_id", "facility_id"], "msg_id")
     return run.append_updates(firsts, AppendOnlyTable(sink, ALERT_SCHEMA))
 
 
+def start_trauma_alerts(spark: SparkSession, source: str, sink: str, run: StreamRun) -> StreamingQuery:
+    """Append to ``sink`` an alert for each patient that the decisions published on ``source`` send somewhere new."""
+    return alert_trauma_teams(subscribe_to_decisions(spark, source, run), sink, run)
+
+
 def inbound_load_table(output: str) -> KeyedTable:
     """Each hospital's inbound patients per sliding window."""
     keys, by_day = ("facility_id", "window_start"), period_number("window_start", DAY_SEC)
     return KeyedTable(f"{output}/windows", _LOAD_SCHEMA, keys, "n_decisions DESC", by_day)
 
 
-def start_inbound_load(spark: SparkSession, source: str, data_dir: str, output: str, run: StreamRun) -> StreamingQuery:
+def watch_inbound_load(stream: DataFrame, output: str, run: StreamRun) -> StreamingQuery:
     """Keep the patients sent to each hospital per hour, sliding by quarter hours, and flag overload.
 
     Distinct incidents cannot be added up from batch to batch. So arrivals are logged by quarter hour, and the
     windows that a batch touches, however old, are counted again from that log.
     """
     log, table = AppendOnlyTable(f"{output}/arrivals", _ARRIVAL_SCHEMA), inbound_load_table(output)
-    table.create(spark)
+    table.create(stream.sparkSession)
     reach = LOAD_WINDOW_SEC // LOAD_SLIDE_SEC - 1
 
     def recount(batch: DataFrame, batch_id: int) -> None:
@@ -131,29 +141,50 @@ def start_inbound_load(spark: SparkSession, source: str, data_dir: str, output:
         )
         table.merge(windows.where("touched").selectExpr("* EXCEPT (touched)", "n_incidents > icu_beds AS overloaded"))
 
-    sent = decision_stream(spark, source, zone_dispatcher(spark, data_dir), run).where("facility_id IS NOT NULL")
+    sent = stream.where("facility_id IS NOT NULL")
     slide = f"{period_number('kafka_timestamp', LOAD_SLIDE_SEC)} AS slide"
     columns = ("facility_id", "available_icu_beds AS icu_beds", slide, "nullif(incident_id, '') AS incident_id")
     return run.for_each_batch(sent.selectExpr(*columns), recount)
 
 
-def decision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The operational table after all messages: each incident's latest decision and how often it changed."""
-    source, folder = table_path(data_dir, "incident_messages"), work_folder(spark, "decision-history")
+def start_inbound_load(spark: SparkSession, source: str, output: str, run: StreamRun) -> StreamingQuery:
+    """Keep each hospital's inbound patients per sliding hour, from the decisions published on ``source``."""
+    return watch_inbound_load(subscribe_to_decisions(spark, source, run), output, run)
+
+
+def _deciding_all_messages(spark: SparkSession, data_dir: str, purpose: str) -> tuple[DataFrame, str, StreamRun]:
+    """The standard decisions for a data folder as an unpublished stream, with a folder and a run for its consumer."""
+    source, folder = table_path(data_dir, "incident_messages"), work_folder(spark, purpose)
     run = StreamRun(f"{folder}/progress")
-    start_decision_history(spark, source, data_dir, f"{folder}/history", f"{folder}/latest", run).awaitTermination()
+    return decision_stream(spark, source, zone_dispatcher(spark, data_dir), run), folder, run
+
+
+def decision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The operational table after all messages: each incident's latest decision and how often it changed.
+
+    Every decision is also kept in an append-only history, to answer later why a patient was sent where.
+    """
+    decisions, folder, run = _deciding_all_messages(spark, data_dir, "decision-history")
+    record_decisions(decisions, f"{folder}/history", f"{folder}/latest", run).awaitTermination()
     return operational_decisions(spark, f"{folder}/latest")
 
 
 def trauma_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts that tell trauma teams of inbound patients, with condition and expected arrival."""
-    source, folder = table_path(data_dir, "incident_messages"), work_folder(spark, "trauma-alerts")
-    start_trauma_alerts(spark, source, data_dir, f"{folder}/alerts", StreamRun(f"{folder}/progress")).awaitTermination()
+    """The alerts that tell trauma teams of inbound patients, with condition and expected arrival.
+
+    One alert per incident and hospital: a repeated call alerts nobody twice, but a new target gets its own.
+    """
+    decisions, folder, run = _deciding_all_messages(spark, data_dir, "trauma-alerts")
+    alert_trauma_teams(decisions, f"{folder}/alerts", run).awaitTermination()
     return AppendOnlyTable(f"{folder}/alerts", ALERT_SCHEMA).read(spark).drop("batch_id")
 
 
 def hospital_inbound_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The patients sent to each hospital in every sliding hour, against its ICU beds."""
-    source, folder = table_path(data_dir, "incident_messages"), work_folder(spark, "inbound-load")
-    start_inbound_load(spark, source, data_dir, folder, StreamRun(f"{folder}/progress")).awaitTermination()
+    """The patients sent to each hospital in every sliding hour, against its ICU beds.
+
+    Windows start every quarter hour. A hospital is overloaded if it was sent more distinct incidents than it has ICU
+    beds, which the rule cannot see because it never counts beds down.
+    """
+    decisions, folder, run = _deciding_all_messages(spark, data_dir, "inbound-load")
+    watch_inbound_load(decisions, folder, run).awaitTermination()
     return inbound_load_table(folder).read(spark)

@@ -107,21 +107,31 @@ def known_silences(spark: SparkSession, output: str) -> DataFrame:
 
 
 def silver_gps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of validated, duplicate-free fixes after the whole GPS stream."""
+    """The table of validated, duplicate-free fixes after the whole GPS stream.
+
+    One row per ambulance and instant, as first received. No fix is dropped for being late, and unusable rows are
+    stored apart with the reason.
+    """
     source, folder = table_path(data_dir, "ambulance_gps"), work_folder(spark, "silver-gps")
     start_silver_gps(spark, source, folder, StreamRun(f"{folder}/progress")).awaitTermination()
     return fix_table(folder).read(spark)
 
 
 def ambulance_live_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest position of every ambulance after the whole GPS stream."""
+    """The latest position of every ambulance after the whole GPS stream.
+
+    The tracker's time decides, not the order of arrival, so a late upload never moves an ambulance back on the map.
+    """
     source, folder = table_path(data_dir, "ambulance_gps"), work_folder(spark, "live-locations")
     start_live_locations(spark, source, f"{folder}/locations", StreamRun(f"{folder}/progress")).awaitTermination()
     return location_table(f"{folder}/locations").read(spark)
 
 
 def tracker_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every time that an ambulance went unheard for over ten minutes, including those that still are."""
+    """Every time that an ambulance went unheard for over ten minutes, including those that still are.
+
+    Any row counts as a sign of life. The live map uses the open silences to mark positions as stale.
+    """
     source, folder = table_path(data_dir, "ambulance_gps"), work_folder(spark, "silences")
     start_silence_watch(spark, source, folder, StreamRun(f"{folder}/progress")).awaitTermination()
     return known_silences(spark, folder)

@@ -50,14 +50,20 @@ def start_active_incidents(
 
 
 def incident_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each incident once, as its first message on the stream gave it."""
+    """Each incident once, as its first message on the stream gave it.
+
+    Seen ids are remembered for good and across restarts. Messages without an id are dropped.
+    """
     source, folder = table_path(data_dir, "incident_messages"), work_folder(spark, "incident-dedup")
     start_incident_dedup(spark, source, f"{folder}/incidents", StreamRun(f"{folder}/progress")).awaitTermination()
     return AppendOnlyTable(f"{folder}/incidents", SIGHTING_SCHEMA).read(spark).drop("batch_id")
 
 
 def active_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The incidents still open after all calls and closures."""
+    """The incidents still open after all calls and closures.
+
+    Each has the values of its latest message. A closure is final, even if it arrives before the call.
+    """
     sources = (table_path(data_dir, name) for name in ("incident_messages", "incident_closures"))
     folder = work_folder(spark, "active-incidents")
     start_active_incidents(spark, *sources, f"{folder}/incidents", StreamRun(f"{folder}/progress")).awaitTermination()

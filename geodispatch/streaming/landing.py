@@ -39,7 +39,10 @@ def _daily_counts(spark: SparkSession, output: str, topic: str) -> DataFrame:
 
 
 def bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows landed per topic and day, after copying the three live topics side by side."""
+    """The rows landed per topic and day, after copying the three live topics side by side.
+
+    Nothing is cleaned, dropped or merged, so every later table can be rebuilt from these copies.
+    """
     folder = work_folder(spark, "bronze")
     output, run = f"{folder}/topics", StreamRun(f"{folder}/progress")
     for query in [start_landing(spark, topic, table_path(data_dir, topic), output, run) for topic in TOPIC_TIMES]:

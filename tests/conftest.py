@@ -10,6 +10,9 @@ from geodispatch.session import MAX_GROUP_ROWS, MIN_SLICE_ROWS, REGION_EDGES
 from tests.awkward import write_awkward_tables
 from tests.comparison import plain_times, rows_of, run_sql, stated_rows
 
+# On tiny tables the optimizing compiler costs more time than it saves.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -41,6 +44,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.default.parallelism", "4")
         .config("spark.sql.session.timeZone", "UTC")

@@ -37,5 +37,7 @@ def test_dispatch_takes_its_settings_from_options(spark, run, tmp_path):
 def test_a_listed_query_can_be_stored(spark, run, awkward, tmp_path, capsys):
     run("queries")
     assert "capacity_heatmap: Current free ICU beds" in capsys.readouterr().out
+    run("queries capacity_heatmap")
+    assert "One row per tile" in capsys.readouterr().out
     run(f"query --name capacity_heatmap --data-dir {awkward} --output {tmp_path}")
     assert_as_stated(spark.read.parquet(str(tmp_path)), awkward, "capacity_heatmap")

@@ -6,13 +6,14 @@ import zlib
 
 import pytest
 
+from geodispatch.plans.dispatch.messages import DECISION_IDS, DECISION_SCHEMA, decode_decisions, with_message
 from geodispatch.plans.hospitals.estimate import estimate_csv
 from geodispatch.sources.change_events import decode_change_events
 from geodispatch.sources.csv_files import ACCIDENTS, HOSPITALS, read_csv, write_csv
 from geodispatch.sources.geojson import read_hospital_points, read_road_points, write_collections
 from geodispatch.sources.osm_pbf import import_pbf, list_blocks, read_pbf
 from geodispatch.sources.osm_xml import import_xml
-from geodispatch.sources.topics import BrokerTopic, decode_records, from_broker_records
+from geodispatch.sources.topics import BrokerTopic, decode_records, from_broker_records, to_broker_records
 from tests.building import at, frame
 from tests.comparison import tuples_of
 
@@ -40,6 +41,34 @@ def test_a_registry_without_ids_is_read_by_heading(spark, tmp_path, line_end):
     ]
 
 
+@pytest.fixture
+def splitting_spark(spark):
+    """A session that gives each task two kilobytes of a file."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    return session
+
+
+def test_one_csv_file_of_single_lines_is_shared_by_many_tasks(splitting_spark, tmp_path):
+    rows = [(f"A-{n}", n, "now", 1.0, 2.0, "a, b") for n in range(500)]
+    lines = [",".join(ACCIDENTS), *(f'A-{n},{n},now,1,2,"a, b"' for n in range(500))]
+    (tmp_path / "accidents.csv").write_text("\n".join(lines))
+    accidents = read_csv(splitting_spark, str(tmp_path), ACCIDENTS, single_lines=True)
+    assert tuples_of(accidents) == sorted(rows)
+    assert accidents.selectExpr("spark_partition_id()").distinct().count() > 4
+
+
+def test_geojson_lines_are_shared_by_many_tasks(splitting_spark, tmp_path):
+    def feature(n):
+        return {"type": "Feature", "geometry": {"type": "Point", "coordinates": [n, 1]}, "properties": {"beds": n}}
+
+    objects = [*map(feature, range(98)), {"type": "FeatureCollection", "features": [feature(98), feature(99)]}]
+    (tmp_path / "hospitals.geojsonl").write_text("\n".join(map(json.dumps, objects)))
+    hospitals = read_hospital_points(splitting_spark, str(tmp_path), single_lines=True)
+    assert tuples_of(hospitals.select("x", "beds")) == [(n, n) for n in range(100)]
+    assert hospitals.selectExpr("spark_partition_id()").distinct().count() > 4
+
+
 def test_a_missing_csv_column_is_an_error(spark, tmp_path):
     (tmp_path / "hospitals.csv").write_text("NAME,X,Y\nA,1,2\n")
     with pytest.raises(ValueError, match="STATE, STATUS, BEDS"):
@@ -176,6 +205,14 @@ def test_broker_records_get_unique_rising_ids_and_decode_as_table_rows(spark):
     ]
 
 
+def test_decisions_survive_the_trip_through_broker_records(spark):
+    decided = (2**40, "A-é", 3, at(0.25), 1.5, -2.5, "", at(9), 7, 'St "Ann"', 1.0, -2.0, 4, -1.0, 1e7)
+    unreadable = (-1, *[None] * 6, at(10), *[None] * 7)
+    records = to_broker_records(with_message(frame(spark, DECISION_SCHEMA, [decided, unreadable])), DECISION_IDS)
+    assert dict(records.dtypes)["headers"] == "array<struct<key:string,value:binary>>"
+    assert tuples_of(decode_decisions(records)) == [unreadable, decided]
+
+
 def test_change_events_are_read_with_or_without_a_schema_and_other_messages_are_passed_over(spark):
     # These messages are made up for the test.
     source, row = {"lsn": 5, "ts_ms": 1741039200000}, {"facility_id": 7, "icu_beds": 2, "staffed_beds": None}

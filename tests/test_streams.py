@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from pathlib import Path
@@ -12,18 +13,24 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from geodispatch.plans.dispatch.rule import zone_dispatcher
 from geodispatch.plans.fleet.fixes import usable_fixes
+from geodispatch.plans.hospitals.registry import build_registry
 from geodispatch.sources.tables import read_table, table_path
 from geodispatch.streaming.arrivals import response_times, start_response_times
 from geodispatch.streaming.capacity import start_live_capacity, stored_capacity
 from geodispatch.streaming.decisions import (
+    alert_trauma_teams,
     inbound_load_table,
     operational_decisions,
+    record_decisions,
     start_decision_history,
     start_inbound_load,
     start_trauma_alerts,
+    watch_inbound_load,
 )
 from geodispatch.streaming.dispatch import (
+    decision_stream,
     published_decisions,
     start_dispatch,
     start_live_dispatch,
@@ -105,20 +112,29 @@ def dispatch_live_capacity(drill):
     return drill.appended()
 
 
+def deciding_for(consumer, data_dir):
+    """A job that decides incident messages and hands the decisions straight to ``consumer``."""
+
+    def start(spark, source, run, **settings):
+        return consumer(decision_stream(spark, source, zone_dispatcher(spark, data_dir), run), run=run, **settings)
+
+    return start
+
+
 def decision_history(drill):
     history = f"{drill.folder}/history"
-    drill.run(start_decision_history, MESSAGES, data_dir=drill.data_dir, history=history, operational=drill.output)
+    drill.run(deciding_for(record_decisions, drill.data_dir), MESSAGES, history=history, operational=drill.output)
     assert_as_stated(drill.spark.read.parquet(history).drop("batch_id"), drill.data_dir, "dispatch_stream")
     return operational_decisions(drill.spark, drill.output)
 
 
 def trauma_alerts(drill):
-    drill.run(start_trauma_alerts, MESSAGES, "msg_id", data_dir=drill.data_dir, sink=drill.output)
+    drill.run(deciding_for(alert_trauma_teams, drill.data_dir), MESSAGES, "msg_id", sink=drill.output)
     return drill.appended()
 
 
 def hospital_inbound_load(drill):
-    drill.run(start_inbound_load, MESSAGES, data_dir=drill.data_dir, output=drill.output)
+    drill.run(deciding_for(watch_inbound_load, drill.data_dir), MESSAGES, output=drill.output)
     return inbound_load_table(drill.output).read(drill.spark)
 
 
@@ -202,10 +218,45 @@ def test_landing_copies_every_row_exactly_once(spark, awkward, tmp_path, topic):
 
 def test_latest_decisions_are_written_back_to_a_database(spark, awkward, tmp_path):
     url, drill = "jdbc:derby:memory:operations;create=true", Drill(spark, awkward, tmp_path)
-    drill.run(start_decision_history, MESSAGES, data_dir=awkward, history=drill.output, operational=url)
+    drill.run(deciding_for(record_decisions, awkward), MESSAGES, history=drill.output, operational=url)
     assert_as_stated(operational_decisions(spark, url), awkward, "decision_history")
 
 
+def test_consumers_follow_the_decisions_that_dispatch_committed(spark, awkward, tmp_path):
+    def run(start, *locations):
+        start(spark, *locations, StreamRun(f"{tmp_path}/progress/{start.__name__}")).awaitTermination()
+
+    topic = tmp_path / "decisions"
+    run(start_dispatch, table_path(awkward, "incident_messages"), str(topic), awkward)
+    # A lost executor leaves such a file behind: written, but never committed.
+    shutil.copy(next(topic.glob("part-*")), topic / "part-uncommitted.parquet")
+    run(start_decision_history, str(topic), f"{tmp_path}/history", f"{tmp_path}/latest")
+    run(start_trauma_alerts, str(topic), f"{tmp_path}/alerts")
+    run(start_inbound_load, str(topic), f"{tmp_path}/load")
+    assert_as_stated(operational_decisions(spark, f"{tmp_path}/latest"), awkward, "decision_history")
+    assert_as_stated(spark.read.parquet(f"{tmp_path}/alerts").drop("batch_id"), awkward, "trauma_alerts")
+    assert_as_stated(inbound_load_table(f"{tmp_path}/load").read(spark), awkward, "hospital_inbound_load")
+
+
+def test_a_live_table_can_be_rebuilt_from_bronze(spark, awkward, tmp_path):
+    source, run = table_path(awkward, "ambulance_gps"), StreamRun(f"{tmp_path}/progress")
+    start_landing(spark, "ambulance_gps", source, f"{tmp_path}/bronze", run).awaitTermination()
+    landed = f"{tmp_path}/bronze/ambulance_gps"
+    start_silver_gps(spark, landed, f"{tmp_path}/silver", run.for_topic("rebuild")).awaitTermination()
+    assert_as_stated(fix_table(f"{tmp_path}/silver").read(spark), awkward, "silver_gps")
+
+
+def test_weighted_dispatch_scores_on_the_stored_registry_and_capacity(spark, awkward, tmp_path):
+    stored, run = {name: f"{tmp_path}/{name}" for name in ("registry", "capacity")}, StreamRun(f"{tmp_path}/progress")
+    build_registry(spark, awkward, stored["registry"])
+    changes, messages = table_path(awkward, "icu_changes"), table_path(awkward, "incident_messages")
+    start_live_capacity(spark, changes, stored["capacity"], run.for_topic("changes")).awaitTermination()
+    shutil.copy(table_path(awkward, "travel_times"), tmp_path)
+    sink, run = f"{tmp_path}/sink", run.for_topic("messages")
+    start_weighted_dispatch(spark, messages, sink, str(tmp_path), run, **stored).awaitTermination()
+    assert_as_stated(spark.read.parquet(sink).drop("batch_id"), awkward, "dispatch_weighted_score")
+
+
 def test_a_restart_reads_only_what_is_new(spark, awkward, tmp_path):
     def messages_read():
         source, run = table_path(awkward, "incident_messages"), StreamRun(f"{tmp_path}/progress")
