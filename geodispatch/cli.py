@@ -3,17 +3,15 @@
 import argparse
 import dataclasses
 import datetime
-import importlib
 import inspect
 import logging
-import pkgutil
 import typing
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from geodispatch import plans, streaming
+from geodispatch.catalog import AREAS, query_named
 from geodispatch.plans.dispatch.backfill import backfill_csv
 from geodispatch.plans.hospitals.cell_index import build_cell_index
 from geodispatch.plans.hospitals.estimate import estimate_csv
@@ -97,27 +95,9 @@ _OPTION_HELP = {
 _log = logging.getLogger(__name__)
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of the job packages that makes a table from a data folder alone."""
-    found = {}
-    for package in (plans, streaming):
-        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                if function.__annotations__ == {"spark": SparkSession, "data_dir": str, "return": DataFrame}:
-                    found[name] = function
-    return {name: found[name] for name in sorted(found) if not name.startswith("_")}
-
-
 def store_query(spark: SparkSession, name: str, data_dir: str, output: str) -> DataFrame:
     """Run one of the queries that the command ``queries`` lists, and store its result as a Parquet table."""
-    return replace_table(_query_named(name)(spark, data_dir), output)
-
-
-def _query_named(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    queries = named_queries()
-    if name not in queries:
-        raise ValueError(f"There is no query named {name!r}.")
-    return queries[name]
+    return replace_table(query_named(name)(spark, data_dir), output)
 
 
 COMMANDS = {
@@ -206,8 +186,9 @@ def _call(target: Callable, given: dict[str, object]) -> object:
 def _describe(names: Sequence[str]) -> str:
     """These queries in full, or all in one line each."""
     if names:
-        return "\n\n".join(f"{name}: {inspect.getdoc(_query_named(name))}" for name in names)
-    return "\n".join(f"{name}: {_summary(query)}" for name, query in named_queries().items())
+        return "\n\n".join(f"{name}: {inspect.getdoc(query_named(name))}" for name in names)
+    lines = ([area, *(f"  {q.__name__}: {_summary(q)}" for q in queries)] for area, queries in AREAS.items())
+    return "\n\n".join(map("\n".join, lines))
 
 
 def _watch(stream: StreamingQuery) -> None:

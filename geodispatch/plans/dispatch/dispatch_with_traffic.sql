@@ -1,23 +1,10 @@
--- The fastest adequate candidate over edges slowed by traffic, relaxing one edge at a time.
-WITH RECURSIVE edges AS MATERIALIZED (
-    SELECT t.*, length_m FROM traffic_edges t JOIN road_network_build USING (way_id, segment_no, along)
-),
-best(node_id, facility_id, label) USING KEY (node_id, facility_id) AS (
-    SELECT node_id, point_id, [0e0, 0e0] FROM snap_to_road WHERE point_kind = 'hospital' AND node_id IS NOT NULL
-    UNION ALL
-    SELECT e.src, b.facility_id, min([b.label[1] + e.duration_sec, b.label[2] + e.length_m]) AS offer
-    FROM best b
-    JOIN edges e ON e.dst = b.node_id AND b.label[1] + e.duration_sec <= 1200
-    LEFT JOIN recurring.best known ON known.node_id = e.src AND known.facility_id = b.facility_id
-    GROUP BY e.src, b.facility_id, known.label
-    HAVING known.label IS NULL OR offer < known.label
-)
+-- The fastest adequate candidate over edges slowed by traffic.
 SELECT i.msg_id, incident_id, h.facility_id, icu_beds AS available_icu_beds,
        if(near_rank > 0, coalesce(label[1], -1), NULL) AS travel_duration_seconds,
        if(near_rank > 0, coalesce(label[2], -1), NULL) AS travel_distance_meters
 FROM parse_incidents i
 JOIN nearest_hospitals h ON h.msg_id = i.msg_id
 JOIN snap_to_road s ON s.point_kind = 'incident' AND s.point_id = i.msg_id
-LEFT JOIN best b ON b.node_id = s.node_id AND b.facility_id = h.facility_id
+LEFT JOIN routes_in_traffic b ON b.node_id = s.node_id AND b.facility_id = h.facility_id
 QUALIFY row_number() OVER (
     PARTITION BY i.msg_id ORDER BY icu_beds < beds_needed(severity), label[1] NULLS LAST, near_rank) = 1

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 
 from geodispatch.functions import geo
 from geodispatch.functions.times import seconds_between
+from geodispatch.operators.ranking import first_per_key
 from geodispatch.operators.timeline import Timeline, previous, running_sum
 
 FIX_SCHEMA = "ambulance_id bigint, ts timestamp, seq bigint, lat double, lon double, received_at timestamp"
 FIX_KEY = ("ambulance_id", "ts")
 # Of several readings for one instant, the one that counts.
 FIRST_RECEIVED = "received_at, seq NULLS LAST, lat, lon"
+LATEST_FIX = f"ts DESC, {FIRST_RECEIVED}"
 
 TRIP_GAP_SEC = 300
 # A step faster than this is a fault of the tracker.
@@ -37,6 +39,11 @@ def rejected_fixes(gps: DataFrame) -> DataFrame:
     return gps.where(f"NOT ({_USABLE})").selectExpr("*", f"CASE {reasons} END AS reason")
 
 
+def latest_fixes(gps: DataFrame) -> DataFrame:
+    """Each ambulance's last usable fix."""
+    return first_per_key(usable_fixes(gps), ["ambulance_id"], LATEST_FIX)
+
+
 def tracks(gps: DataFrame) -> Timeline:
     """Each ambulance's usable ``ts, lat, lon`` in time order, one per instant."""
     return Timeline.of_instants(usable_fixes(gps), ["ambulance_id"], "ts", FIRST_RECEIVED, ["lat", "lon"], like=gps)

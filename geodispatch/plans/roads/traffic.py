@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geodispatch.functions.scalars import finite_positive
+from geodispatch.functions.times import utc_hour
 from geodispatch.operators.ranking import first_per_key
+from geodispatch.plans.roads.extract import drivable_ways
 from geodispatch.plans.roads.network import EDGE_KEY, map_edges
 from geodispatch.sources.tables import read_table
 
@@ -16,6 +18,24 @@ def apply_traffic(edges: DataFrame, readings: DataFrame) -> DataFrame:
     return slowed.withColumn("duration_sec", F.expr("duration_sec * factor"))
 
 
+def daily_profiles(readings: DataFrame, roads: DataFrame) -> DataFrame:
+    """The usable factors by road class and hour of the day. Each road weighs the same, however often it was read."""
+    instants = readings.where(finite_positive("factor")).groupBy("way_id", "observed_at")
+    return (
+        instants.agg(F.expr("max(factor) AS factor"))
+        .groupBy("way_id", F.expr(f"{utc_hour('observed_at')} AS hour_of_day"))
+        .agg(F.expr("count(*) AS n"), F.expr("avg(factor) AS mean"), F.expr("max(factor) AS worst"))
+        .join(roads.selectExpr("way_id", "tags['highway'] AS highway"), "way_id")
+        .groupBy("highway", "hour_of_day")
+        .agg(
+            F.expr("count(*) AS n_roads"),
+            F.expr("sum(n) AS n_readings"),
+            F.expr("avg(mean) AS mean_factor"),
+            F.expr("max(worst) AS worst_factor"),
+        )
+    )
+
+
 def current_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges of a data folder's map under its latest traffic readings."""
     return apply_traffic(map_edges(spark, data_dir), read_table(spark, data_dir, "traffic_readings"))
@@ -27,3 +47,12 @@ def traffic_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     A road's latest finite, positive reading applies to both directions. Without one the factor is 1.
     """
     return current_edges(spark, data_dir).select(*EDGE_KEY, "src", "dst", "factor", "observed_at", "duration_sec")
+
+
+def traffic_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much traffic usually slows each class of road in each UTC hour of the day.
+
+    Most roads never get a reading and count as free-flowing. These means tell how far off that is, and when.
+    """
+    roads = drivable_ways(read_table(spark, data_dir, "osm_ways"))
+    return daily_profiles(read_table(spark, data_dir, "traffic_readings"), roads)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from geodispatch.functions.times import HOUR_SEC, period_number, seconds_between
-from geodispatch.plans.fleet.fixes import FIRST_RECEIVED, FIX_KEY, FIX_SCHEMA, rejected_fixes, usable_fixes
+from geodispatch.plans.fleet.fixes import FIRST_RECEIVED, FIX_KEY, FIX_SCHEMA, LATEST_FIX, rejected_fixes, usable_fixes
 from geodispatch.session import concurrently
 from geodispatch.sources.stores import AppendOnlyTable, KeyedTable
 from geodispatch.sources.tables import SCHEMAS, table_path
@@ -54,7 +54,7 @@ def start_silver_gps(spark: SparkSession, source: str, output: str, run: StreamR
 
 def location_table(path: str) -> KeyedTable:
     """Each ambulance's latest fix."""
-    return KeyedTable(path, FIX_SCHEMA, ("ambulance_id",), f"ts DESC, {FIRST_RECEIVED}")
+    return KeyedTable(path, FIX_SCHEMA, ("ambulance_id",), LATEST_FIX)
 
 
 def start_live_locations(spark: SparkSession, source: str, output: str, run: StreamRun) -> StreamingQuery:
