@@ -139,8 +139,8 @@ def tile_centre(number: str, per_degree: int) -> str:
 def z_order(lat: str, lon: str) -> str:
     """A valid position's place on a curve through the whole map, so that sorting by it keeps neighbours together."""
     row, column = (f"bigint(({degrees} + 180) * {2**_Z_ORDER_BITS // 512})" for degrees in (lat, lon))
-    digit = f"2 * getbit({row}, bit) + getbit({column}, bit)"
-    return f"aggregate(sequence({_Z_ORDER_BITS - 1}, 0), 0L, (place, bit) -> 4 * place + {digit})"
+    # Reading binary digits in base 4 spaces them out, so that the two numbers interleave.
+    return f"(2 * bigint(conv(bin({row}), 4, 10)) + bigint(conv(bin({column}), 4, 10)))"
 
 
 def point_text(lat: str = "lat", lon: str = "lon") -> str:

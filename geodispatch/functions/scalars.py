@@ -42,6 +42,14 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def computed_once(value: str) -> str:
+    """``value`` as a column whose expression Spark does not copy into the filters that later use it.
+
+    Such copies repeat the work, and can make a generated method too long for the JVM to compile.
+    """
+    return f"explode(array({value}))"
+
+
 def range_number(column: str, cuts: Sequence[str]) -> str:
     """How many of the ascending literals ``cuts`` are at or below ``column``, by binary search."""
     if not cuts:

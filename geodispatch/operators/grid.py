@@ -61,13 +61,15 @@ class Grid:
         """Copy each ``valid`` row into every ``cell`` that a box touches. Longitudes may run past the meridian."""
         south, north, west, east = box
         bands = f"sequence({self._row(south)}, {self._row(north)})"
-        first = _place(west, "_cells")
-        places = f"sequence({first}, least({_place(east, '_cells')}, {first} + _cells - 1))"
+        first = _place("_box_west", "_cells")
+        places = f"sequence({first}, least({_place('_box_east', '_cells')}, {first} + _cells - 1))"
+        cell = _number("_row", "_place", "_cells")
         return (
-            rows.selectExpr("*", f"explode(if({valid}, {bands}, NULL)) AS _row")
+            rows.selectExpr("*", f"{west} AS _box_west", f"{east} AS _box_east")
+            .selectExpr("*", f"explode(if({valid}, {bands}, NULL)) AS _row")
             .selectExpr("*", f"{self._cells_in('_row')} AS _cells")
             .selectExpr("*", f"explode({places}) AS _place")
-            .selectExpr("* EXCEPT (_row, _cells, _place)", f"{_number('_row', '_place', '_cells')} AS cell")
+            .selectExpr("* EXCEPT (_box_west, _box_east, _row, _cells, _place)", f"{cell} AS cell")
         )
 
     @property

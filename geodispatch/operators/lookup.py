@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from geodispatch.session import MAX_GROUP_ROWS, setting
 
@@ -15,9 +14,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     that was just grouped by ``keys`` would not be shuffled again, which would leave the hot key in one
     task. Joining on the keys' hash as well gives it that shuffle, and changes no result.
     """
-    digest = F.expr(f"hash({', '.join(keys)})")
-    joined = rows.withColumn("_digest", digest).join(table.withColumn("_digest", digest), [*keys, "_digest"], how)
-    return joined.drop("_digest")
+    # Equal numbers of different types have different hashes.
+    types = dict(rows.dtypes)
+    alike = ", ".join(f"try_cast({key} AS {types[key]})" for key in keys)
+    probes = rows.selectExpr("*", f"hash({', '.join(keys)}) AS _digest")
+    return probes.join(table.selectExpr("*", f"hash({alike}) AS _digest"), [*keys, "_digest"], how).drop("_digest")
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str], always_allowed: int = 0) -> DataFrame:

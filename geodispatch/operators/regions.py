@@ -52,10 +52,17 @@ class _Tier:
     degrees: str = "_degrees"
     table: DataFrame | None = None
 
-    def leaf(self, node: str) -> str:
-        position = f"if({self.by_lat}[n], {node}_lat, {_nudged_lon(node)})"
-        child = f"2 * n + if({position} < {self.degrees}[n], 1, 2)"
-        return f"(aggregate(sequence(1, {self.levels}), 0, (n, level) -> {child}) - {2**self.levels - 1})"
+    def descend(self, rows: DataFrame, node: str, column: str) -> DataFrame:
+        """Turn ``column`` from a node's region in the tier above into its region in this one."""
+        if self.table is not None:
+            rows = rows.join(self.table.withColumnRenamed("region", column), column, "left")
+        position = f"if({self.by_lat}[_branch], {node}_lat, {_nudged_lon(node)})"
+        child = f"2 * _branch + if({position} < {self.degrees}[_branch], 1, 2) AS _branch"
+        rows = rows.selectExpr("*", "0 AS _branch")
+        for _ in range(self.levels):
+            rows = rows.selectExpr("* EXCEPT (_branch)", child)
+        leaf = f"{column} * {2**self.levels} + _branch - {2**self.levels - 1} AS {column}"
+        return rows.selectExpr(f"* EXCEPT ({column})", leaf).drop("_branch", "_by_lat", "_degrees")
 
 
 @dataclass(frozen=True)
@@ -85,14 +92,9 @@ class Regions:
 
     def locate(self, rows: DataFrame, node: str, column: str = "region") -> DataFrame:
         """Add ``column``, the number of the region that holds a node."""
-        if not self._tiers:
-            return rows.selectExpr("*", f"nvl2({node}, 0, NULL) AS {column}")
-        rows = rows.selectExpr("*", f"{self._tiers[0].leaf(node)} AS {column}")
-        for tier in self._tiers[1:]:
-            rows = rows.join(tier.table.withColumnRenamed("region", column), column, "left").selectExpr(
-                f"* EXCEPT ({column}, {tier.by_lat}, {tier.degrees})",
-                f"{column} * {2**tier.levels} + {tier.leaf(node)} AS {column}",
-            )
+        rows = rows.selectExpr("*", f"nvl2({node}, 0, NULL) AS {column}")
+        for tier in self._tiers:
+            rows = tier.descend(rows, node, column)
         return rows
 
     def assign(self, edges: DataFrame) -> DataFrame:

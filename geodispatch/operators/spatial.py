@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from geodispatch.functions import geo
 from geodispatch.operators.grid import Grid
 from geodispatch.operators.ranking import first_per_key
+from geodispatch.session import MAX_GROUP_ROWS, setting
 from geodispatch.workspace import materialize
 
 # Each step of a widening search looks this many times as far as the one before.
 _WIDENING = 4
 _NARROWEST_SEARCH_M = 1.0
-# The first step is meant to meet about this many sites per square of its radius, where they are densest.
-_FEW_SITES = 32
 
 
 def radius_join(
@@ -62,9 +61,9 @@ class NearestSite:
     def among(cls, sites: DataFrame, radius_m: float) -> "NearestSite":
         """Plan the search of a stored table with ``site_lat, site_lon``. Its first column breaks ties."""
         cells = sites.selectExpr(f"{Grid(radius_m).cell('site_lat', 'site_lon')} AS cell").dropna()
-        [in_range] = cells.groupBy("cell").count().selectExpr("coalesce(max(count), 0)").first()
-        radii_m = [radius_m]
-        while in_range > _FEW_SITES and radii_m[-1] > _NARROWEST_SEARCH_M:
+        densest = cells.groupBy("cell").count().orderBy(F.desc("count")).first()
+        radii_m, in_range = [radius_m], densest["count"] if densest else 0
+        while in_range > setting(sites.sparkSession, MAX_GROUP_ROWS) and radii_m[-1] > _NARROWEST_SEARCH_M:
             radii_m.append(radii_m[-1] / _WIDENING)
             in_range /= _WIDENING**2
         return cls(sites, tuple(reversed(radii_m)))

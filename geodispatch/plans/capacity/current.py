@@ -33,6 +33,11 @@ def current_capacity(changes: DataFrame) -> DataFrame:
     return without_deleted(first_per_key(resulting_states(changes), ["facility_id"], NEWEST_CHANGE))
 
 
+def reported_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bed counts after all of a data folder's ICU changes."""
+    return current_capacity(read_table(spark, data_dir, "icu_changes"))
+
+
 def heatmap(capacity: DataFrame, hospitals: DataFrame, per_degree: int = HEATMAP_TILES_PER_DEGREE) -> DataFrame:
     """Free beds by map tile, with the number of hospitals that are full or report no usable count."""
     tiles = hospitals.where(valid_position("y", "x")).selectExpr(
@@ -56,5 +61,4 @@ def capacity_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per tile with a located hospital that reports. Null and negative counts add no beds and are counted as
     unknown, so that the map can tell a full area from a silent one.
     """
-    capacity = current_capacity(read_table(spark, data_dir, "icu_changes"))
-    return heatmap(capacity, read_table(spark, data_dir, "hospitals"))
+    return heatmap(reported_capacity(spark, data_dir), read_table(spark, data_dir, "hospitals"))

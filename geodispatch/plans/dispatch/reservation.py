@@ -40,12 +40,13 @@ def reserve_beds(incidents: DataFrame, dispatcher: Dispatcher) -> DataFrame:
         )
     )
     requests = materialize(requests)
+    pooled = requests.selectExpr("* EXCEPT (hospitals)", "sort_array(choices) AS pool")
     queues, districts = concurrently(
         incidents.sparkSession,
-        lambda: Timeline.of(requests, ["service_date", "hospitals"], ["msg_id"], like=requests),
+        lambda: Timeline.of(pooled, ["service_date", "pool"], ["msg_id"], like=pooled),
         lambda: _districts(requests),
     )
-    queued = queues.scan(place=running_sum("1")).rows.drop("hospitals")
+    queued = queues.scan(place=running_sum("1")).rows.drop("pool")
     may_get_bed = "place <= aggregate(capacities, 0L, (total, beds) -> total + beds)"
 
     contenders = queued.where(may_get_bed).selectExpr("* EXCEPT (place)", "get(choices, 0) AS node")

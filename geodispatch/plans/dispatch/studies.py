@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geodispatch.functions.beds import required_beds
+from geodispatch.functions.scalars import computed_once
 from geodispatch.operators.nearest_index import NearestIndex
 from geodispatch.operators.spatial import radius_join
 from geodispatch.plans.dispatch.rule import REACHABLE_FIRST, STANDARD, Dispatcher, DispatchRule, zone_dispatcher
@@ -108,7 +109,7 @@ def closure_impact(
     compared = "before.duration_sec >= 0 AND after.duration_sec >= 0"
     return (
         wider.candidates(incidents)
-        .selectExpr("*", f"explode(array({before})) AS before")
+        .selectExpr("*", f"{computed_once(before)} AS before")
         .where("before IS NOT NULL")
         .selectExpr("required_beds", "before", f"{after} AS after")
         .groupBy("before.facility_id")

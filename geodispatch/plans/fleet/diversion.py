@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geodispatch.operators.lookup import lookup
 from geodispatch.operators.ranking import first_per_key
-from geodispatch.plans.capacity.current import current_capacity
+from geodispatch.plans.capacity.current import reported_capacity
 from geodispatch.plans.fleet.fixes import latest_fixes
 from geodispatch.plans.hospitals.estimate import hospital_sites
 from geodispatch.plans.roads.nearest import snap_few
@@ -46,9 +46,8 @@ def ambulance_diversion_targets(spark: SparkSession, data_dir: str) -> DataFrame
     A crew whose target fills up on the way needs this answer at once. Driving times follow the latest traffic, and
     the hospital's columns are null if none is within twenty minutes.
     """
-    capacity = current_capacity(read_table(spark, data_dir, "icu_changes"))
     return fastest_hospitals(
         latest_fixes(read_table(spark, data_dir, "ambulance_gps")),
-        with_free_beds(hospital_sites(spark, data_dir), capacity),
+        with_free_beds(hospital_sites(spark, data_dir), reported_capacity(spark, data_dir)),
         current_edges(spark, data_dir),
     )

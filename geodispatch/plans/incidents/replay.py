@@ -1,8 +1,9 @@
 """Publishing the incident archive as messages, to replay it through the stream jobs."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from geodispatch.functions.scalars import nan_as_null
 from geodispatch.sources.csv_files import ACCIDENTS
 from geodispatch.sources.tables import read_table
 from geodispatch.sources.topics import publish, read_messages
@@ -11,13 +12,22 @@ from geodispatch.workspace import work_folder
 
 def encode_incidents(accidents: DataFrame) -> DataFrame:
     """One JSON ``payload`` per archive row, with all six fields. A missing value is sent as empty text."""
+    numbers = [column for column, kind in ACCIDENTS.values() if kind != "string"]
+
+    def payload(number: Callable[[str], str]) -> str:
+        values = {name: number(c) if c in numbers else f"coalesce({c}, '')" for name, (c, _) in ACCIDENTS.items()}
+        return f"to_json(struct({', '.join(f'{value} AS {name}' for name, value in values.items())}))"
+
+    def number_or_blank(column: str) -> str:
+        return f"if({_is_known(column)}, CAST({column} AS variant), CAST('' AS variant))"
+
+    # Only a variant can be a number or text, but it is slow, so complete rows do without.
+    complete = " AND ".join(map(_is_known, numbers))
+    return accidents.selectExpr(f"if({complete}, {payload(str)}, {payload(number_or_blank)}) AS payload")
 
-    def field(column: str, kind: str) -> str:
-        value = nan_as_null(column) if kind == "double" else column
-        return f"coalesce(CAST({value} AS variant), CAST('' AS variant))"
 
-    fields = ", ".join(f"'{heading}', {field(*column)}" for heading, column in ACCIDENTS.items())
-    return accidents.selectExpr(f"to_json(named_struct({fields})) AS payload")
+def _is_known(number: str) -> str:
+    return f"({number} IS NOT NULL AND NOT isnan({number}))"
 
 
 def publish_archive(spark: SparkSession, data_dir: str, sink: str) -> None:

@@ -35,10 +35,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in the files that a path or glob pattern names, and in all files under such folders."""
+def sizes(spark: SparkSession, path: str) -> Iterator[int]:
+    """The bytes in each data file at or under a path or glob pattern. Folders are listed only as far as is asked."""
     system, location = _locate(spark, path)
-    return sum(system.getContentSummary(status.getPath()).getLength() for status in system.globStatus(location))
+    for match in system.globStatus(location):
+        listing = system.listFiles(match.getPath(), True)
+        while listing.hasNext():
+            file = listing.next()
+            if not file.getPath().getName().startswith(("_", ".")):
+                yield file.getLen()
 
 
 def is_fragmented(spark: SparkSession, folder: str) -> bool:

@@ -1,6 +1,7 @@
 """The service's raw tables, each a Parquet file or folder ``<name>.parquet`` in one data folder."""
 
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -67,10 +68,11 @@ def spread(rows: DataFrame, path: str, *keys: str, splittable: bool = True) -> D
     """
     spark = rows.sparkSession
     tasks = cores(spark)
-    if not (files.is_file(spark, path) if rows.isStreaming else len(rows.inputFiles()) < tasks):
+    sizes = list(islice(files.sizes(spark, path), tasks))
+    splits = sum(sizes) // _SPLIT_BYTES
+    if len(sizes) == tasks or (splittable and splits >= tasks):
         return rows
-    splits = files.size(spark, path) // _SPLIT_BYTES
-    return rows if splittable and splits >= tasks else rows.repartition(max(tasks, splits), *keys)
+    return rows.repartition(max(tasks, splits), *keys)
 
 
 def stream_files(spark: SparkSession, path: str, schema: str, batch_files: int | None = None) -> DataFrame:
@@ -90,11 +92,6 @@ def stream_files(spark: SparkSession, path: str, schema: str, batch_files: int |
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batch_files: int | None = None) -> DataFrame:
-    """Read a raw table as a stream with its declared schema."""
-    return stream_files(spark, table_path(data_dir, name), SCHEMAS[name], batch_files)
-
-
 def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that will replace all of an earlier output at ``path``. Anything else there is an error."""
     files.require_replaceable(rows.sparkSession, path)

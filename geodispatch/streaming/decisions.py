@@ -24,7 +24,7 @@ from geodispatch.sources.tables import table_path
 from geodispatch.streaming.dedup import first_occurrences
 from geodispatch.streaming.dispatch import decision_stream, subscribe_to_decisions
 from geodispatch.streaming.runs import StreamRun
-from geodispatch.workspace import work_folder
+from geodispatch.workspace import materialize_with, work_folder
 
 OPERATIONAL_TABLE = "incident_decisions"
 ALERT_SCHEMA = (
@@ -39,6 +39,8 @@ _LOAD_SCHEMA = (
     " overloaded boolean"
 )
 _ARRIVAL_SCHEMA = "facility_id bigint, icu_beds int, slide bigint, incident_id string, n bigint, batch_id bigint"
+_ARRIVAL_KEYS = ("facility_id", "slide", "incident_id", "batch_id")
+_SLIDES_PER_DAY = DAY_SEC // LOAD_SLIDE_SEC
 
 
 def _operational_files(path: str) -> KeyedTable:
@@ -116,20 +118,24 @@ def watch_inbound_load(stream: DataFrame, output: str, run: StreamRun) -> Stream
     """Keep the patients sent to each hospital per hour, sliding by quarter hours, and flag overload.
 
     Distinct incidents cannot be added up from batch to batch. So arrivals are logged by quarter hour, and the
-    windows that a batch touches, however old, are counted again from that log.
+    windows that a batch touches, however old, are counted again from their days of that log.
     """
-    log, table = AppendOnlyTable(f"{output}/arrivals", _ARRIVAL_SCHEMA), inbound_load_table(output)
+    day_of_slide = f"floor(slide / {_SLIDES_PER_DAY})"
+    log = KeyedTable(f"{output}/arrivals", _ARRIVAL_SCHEMA, _ARRIVAL_KEYS, "n DESC", day_of_slide)
+    table = inbound_load_table(output)
     table.create(stream.sparkSession)
     reach = LOAD_WINDOW_SEC // LOAD_SLIDE_SEC - 1
 
     def recount(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch.groupBy(*batch.columns).agg(F.expr("count(*) AS n")), batch_id)
-        first, last = log.read_batch(batch.sparkSession, batch_id).selectExpr("min(slide)", "max(slide)").first()
-        if first is None:
+        counted = batch.groupBy(*batch.columns).agg(F.expr("count(*) AS n"), F.expr(f"{batch_id}L AS batch_id"))
+        arrivals, slides = materialize_with(counted, "collect_set(slide)")
+        if not slides:
             return
+        log.merge(arrivals, mostly_new_keys=True)
+        days = sorted({(slide + offset) // _SLIDES_PER_DAY for slide in slides for offset in (-reach, reach)})
         windows = (
-            log.read(batch.sparkSession)
-            .where(f"slide >= {first - reach} AND slide <= {last + reach}")
+            log.read(batch.sparkSession, days)
+            .where(f"slide >= {min(slides) - reach} AND slide <= {max(slides) + reach}")
             .selectExpr("*", f"explode(sequence(slide - {reach}, slide)) AS window")
             .groupBy("facility_id", F.expr(f"{period_start('window', LOAD_SLIDE_SEC)} AS window_start"))
             .agg(

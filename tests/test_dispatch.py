@@ -21,7 +21,6 @@ from tests.brute_force import best_routes, geodesic, grouped
 from tests.building import at, frame
 from tests.comparison import tuples_of
 
-SCENE = (41.2, -74.0)
 HOSPITAL_SCHEMA = "facility_id bigint, name string, lat double, lon double, icu_beds int"
 
 # Severity; candidates A, B, ... from near to far as (ICU beds, seconds); the standard and the reachable-first target.

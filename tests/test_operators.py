@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from geodispatch.operators.components import connected_components, strong_components
 from geodispatch.operators.fuzzy import edit_distance_join
+from geodispatch.operators.lookup import lookup
 from geodispatch.operators.nearest_index import NearestIndex
 from geodispatch.operators.regions import Regions
 from geodispatch.operators.segments import segment_join
@@ -81,6 +82,12 @@ def test_a_long_segment_is_found_along_its_whole_length(spark):
     assert offsets == pytest.approx(dict.fromkeys(range(100), 0.0005 * 111320 / math.sqrt(2)), rel=1e-3)
 
 
+def test_lookup_matches_equal_keys_of_different_types(spark):
+    rows = frame(spark, "key int, place double", [(1, 0.0), (2, 0.0), (None, 0.0)])
+    table = frame(spark, "key bigint, place double, found string", [(1, -0.0, "one"), (2**32 + 2, 0.0, "too large")])
+    assert tuples_of(lookup(rows, table, ["key", "place"])) == [(None, 0, None), (1, 0, "one"), (2, 0, None)]
+
+
 def test_edit_distance_join_equals_all_pairs(spark):
     chance = random.Random(3)
     words = sorted({"".join(chance.choices("abé", k=chance.randint(1, 14))) for _ in range(150)})
