@@ -9,38 +9,63 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from geodispatch.functions.scalars import computed_once
+from geodispatch.operators.lookup import salted
+from geodispatch.session import parallelism
+
 
 def edit_distance_join(
     left: DataFrame, left_text: str, right: DataFrame, right_text: str, max_edits: int, on: Sequence[str] = ()
 ) -> DataFrame:
     """The distinct pairs of rows that agree in ``on`` and are within ``max_edits``, with ``edit_distance``."""
-    pieces = max_edits + 1
-    start = f"(_piece * _length div {pieces})"
-    width = f"((_piece + 1) * _length div {pieces} - {start})"
-    each_piece = f"explode(sequence(0, {max_edits})) AS _piece"
-
-    filed = right.selectExpr("*", f"length({right_text}) AS _length", each_piece).selectExpr(
-        "*", f"substring({right_text}, {start} + 1, {width}) AS _part"
+    # A text is small but costly to match, so the number of tasks is not left to follow from bytes.
+    tasks = parallelism(left.sparkSession)
+    probes, filed, keys = salted(
+        _probes(left.repartition(tasks), left_text, max_edits),
+        _filed(right.repartition(tasks), right_text, max_edits),
+        [*on, "_length", "_piece", "_part"],
     )
-    # For some intact piece i, at most i edits lie before it and at most max_edits - i after it.
-    plausible = (
-        f"abs(length({left_text}) - _length - _shift) <= {max_edits} - _piece"
-        f" AND {start} + _shift >= 0 AND {start} + _shift + {width} <= length({left_text})"
+    distance = computed_once(f"levenshtein({left_text}, {right_text}, {max_edits})")
+    return (
+        probes.join(filed, keys)
+        # Texts that share a run of pieces, such as a common word, are compared only at the first of them.
+        .where("(_probed_before = _filed_before) IS NOT TRUE")
+        .selectExpr(*dict.fromkeys([*left.columns, *right.columns]), f"{distance} AS edit_distance")
+        .where("edit_distance >= 0")
+        .distinct()
     )
-    lengths = f"sequence(greatest(length({left_text}) - {max_edits}, 0), length({left_text}) + {max_edits})"
-    probes = (
-        left.selectExpr("*", f"explode({lengths}) AS _length")
-        .selectExpr("*", each_piece)
-        .selectExpr("*", "explode(sequence(-_piece, _piece)) AS _shift")
-        .where(plausible)
-        .selectExpr("* EXCEPT (_shift)", f"substring({left_text}, {start} + _shift + 1, {width}) AS _part")
+
+
+def _with_pieces(rows: DataFrame, max_edits: int) -> DataFrame:
+    """Each ``_piece`` of a text of ``_length``, from ``_start`` to ``_end``. The one before starts at ``_back``."""
+    cuts = {"_back": "_piece - 1", "_start": "_piece", "_end": "_piece + 1"}
+    bounds = (f"int(({piece}) * _length div {max_edits + 1}) AS {name}" for name, piece in cuts.items())
+    return rows.selectExpr("*", f"explode(sequence(0, {max_edits})) AS _piece").selectExpr("*", *bounds)
+
+
+def _filed(rows: DataFrame, text: str, max_edits: int) -> DataFrame:
+    """Each text under each of its pieces, with the piece before that."""
+    return _with_pieces(rows.selectExpr("*", f"length({text}) AS _length"), max_edits).selectExpr(
+        "* EXCEPT (_back, _start, _end)",
+        f"substring({text}, _start + 1, _end - _start) AS _part",
+        f"substring({text}, _back + 1, _start - _back) AS _filed_before",
     )
+
+
+def _probes(rows: DataFrame, text: str, max_edits: int) -> DataFrame:
+    """Each substring that could be a piece of a similar text, with the one before if that is probed as well."""
+    sized = rows.selectExpr("*", f"explode(sequence(-{max_edits}, {max_edits})) AS _excess")
+    sized = sized.selectExpr("*", f"length({text}) - _excess AS _length").where("_length >= 0")
+    # For some intact piece i, at most i edits lie before it and at most max_edits - i after it.
+    plausible = f"abs(_excess - _shift) <= {max_edits} - _piece"
+    before = f"substring({text}, _back + _shift + 1, _start - _back)"
     return (
-        probes.join(filed, [*on, "_length", "_piece", "_part"])
+        _with_pieces(sized, max_edits)
+        .selectExpr("*", "explode(sequence(-_piece, _piece)) AS _shift")
+        .where(f"{plausible} AND _start + _shift >= 0 AND _end + _shift <= _length + _excess")
         .selectExpr(
-            "* EXCEPT (_length, _piece, _part)",
-            f"levenshtein({left_text}, {right_text}, {max_edits}) AS edit_distance",
+            "*",
+            f"substring({text}, _start + _shift + 1, _end - _start) AS _part",
+            f"if(abs(_shift) < _piece AND _back + _shift >= 0, {before}, NULL) AS _probed_before",
         )
-        .where("edit_distance >= 0")
-        .distinct()
     )

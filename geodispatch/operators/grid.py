@@ -42,8 +42,8 @@ class Grid:
     def cell(self, lat: str = "lat", lon: str = "lon") -> str:
         """The number of the cell that holds a position; null if the position is invalid."""
         row = self._row(lat)
-        cells = self._cells_in(row)
-        return f"if({valid_position(lat, lon)}, {_number(row, _place(lon, cells), cells)}, NULL)"
+        place = f"floor(({lon} + 180) % 360 / 360 * {self._cells_in(row)})"
+        return f"if({valid_position(lat, lon)}, {row} * {_ROW_STRIDE} + {place}, NULL)"
 
     def centre(self, cell: str = "cell") -> tuple[str, str]:
         """The latitude and longitude in the middle of a cell."""
@@ -61,9 +61,9 @@ class Grid:
         """Copy each ``valid`` row into every ``cell`` that a box touches. Longitudes may run past the meridian."""
         south, north, west, east = box
         bands = f"sequence({self._row(south)}, {self._row(north)})"
-        first = _place("_box_west", "_cells")
-        places = f"sequence({first}, least({_place('_box_east', '_cells')}, {first} + _cells - 1))"
-        cell = _number("_row", "_place", "_cells")
+        first, last = (f"floor((_box_{side} + 180) / 360 * _cells)" for side in ("west", "east"))
+        places = f"sequence({first}, least({last}, {first} + _cells - 1))"
+        cell = f"_row * {_ROW_STRIDE} + pmod(_place, _cells)"
         return (
             rows.selectExpr("*", f"{west} AS _box_west", f"{east} AS _box_east")
             .selectExpr("*", f"explode(if({valid}, {bands}, NULL)) AS _row")
@@ -101,14 +101,6 @@ class Grid:
         return f"(greatest(ceil(360 * cos(radians({widest_lat})) / {degrees}), 1) * {self.cuts})"
 
 
-def _place(lon: str, cells: str) -> str:
-    return f"floor(({lon} + 180) / 360 * {cells})"
-
-
-def _number(row: str, place: str, cells: str) -> str:
-    return f"({row} * {_ROW_STRIDE} + pmod({place}, {cells}))"
-
-
 def _row_and_place(cell: str) -> tuple[str, str]:
     place = f"pmod({cell}, {_ROW_STRIDE})"
     return f"(({cell} - {place}) div {_ROW_STRIDE})", place

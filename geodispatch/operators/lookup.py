@@ -1,10 +1,11 @@
-"""Joining many rows to few when one key may hold a large share of the many."""
+"""Equi-joins in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from geodispatch.session import MAX_GROUP_ROWS, setting
+from geodispatch.session import MAX_GROUP_ROWS, parallelism, setting
+from geodispatch.workspace import materialize
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -21,7 +22,27 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return probes.join(table.selectExpr("*", f"hash({alike}) AS _digest"), [*keys, "_digest"], how).drop("_digest")
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str], always_allowed: int = 0) -> DataFrame:
-    """The keys with too many rows for one array: over ``spark.geodispatch.maxGroupRows`` and ``always_allowed``."""
-    limit = max(setting(rows.sparkSession, MAX_GROUP_ROWS), always_allowed)
-    return rows.groupBy(*keys).count().where(f"count > {limit}").drop("count")
+def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
+    """The keys with more rows than ``limit``, by default ``spark.geodispatch.maxGroupRows``, and their ``count``."""
+    return rows.groupBy(*keys).count().where(f"count > {limit or setting(rows.sparkSession, MAX_GROUP_ROWS)}")
+
+
+def salted(probes: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a many-to-many join and its keys, changed so that the pairs of a crowded key fall to many tasks.
+
+    Adaptive execution weighs partitions in bytes, and so overlooks a key whose few thousand rows on each side make
+    millions of pairs. The probes of such a key are dealt into shares, and each share gets a copy of the others. Both
+    sides are counted first, so pass tables that are cheap to scan. Without a crowd of ``others`` nothing changes.
+    """
+    crowds = crowded_keys(others, keys)
+    if crowds.isEmpty():
+        return probes, others, list(keys)
+    tasks, share_rows = parallelism(probes.sparkSession), setting(probes.sparkSession, MAX_GROUP_ROWS)
+    hot = crowded_keys(probes, keys).join(crowds, list(keys), "left_semi")
+    shares = materialize(hot.selectExpr(*keys, f"least(ceil(count / {share_rows}), {tasks}) AS _shares"))
+
+    def with_salt(rows: DataFrame, salt: str) -> DataFrame:
+        return rows.join(shares, list(keys), "left").selectExpr(*rows.columns, f"{salt} AS _salt")
+
+    dealt = with_salt(probes, "pmod(xxhash64(*), coalesce(_shares, 1))").repartition(tasks, *keys, "_salt")
+    return dealt, with_salt(others, "explode(sequence(0, coalesce(_shares, 1) - 1))"), [*keys, "_salt"]

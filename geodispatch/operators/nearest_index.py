@@ -16,12 +16,14 @@ from geodispatch.functions.scalars import double
 from geodispatch.operators.grid import Grid
 from geodispatch.operators.lookup import crowded_keys, lookup
 from geodispatch.operators.ranking import top_per_key
-from geodispatch.session import parallelism
+from geodispatch.session import MAX_GROUP_ROWS, parallelism, setting
 from geodispatch.workspace import materialize
 
 # A site's rank is one bigint, which sorts fast: its distance in steps of nanometres, then its place in the list.
 _PLACE_BITS = 22
 _STEPS_PER_RADIUS = 1 << 40
+# Every point ranks its cell's whole list, so a list may hold only this many sites for each one asked for.
+_LISTED_PER_WANTED = 64
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,8 @@ class NearestIndex:
         grid, levels = Grid(radius_m), []
         located = sites.where(geo.valid_position())
         entries = grid.cover(located.selectExpr("lat", "lon", "struct(*) AS site", f"{geo.point()} AS point"), radius_m)
-        while grid.can_be_refined and not (crowded := crowded_keys(entries, ["cell"], 2 * k)).isEmpty():
+        longest = max(min(setting(sites.sparkSession, MAX_GROUP_ROWS), _LISTED_PER_WANTED * k), 2 * k)
+        while grid.can_be_refined and not (crowded := crowded_keys(entries, ["cell"], longest)).isEmpty():
             crowded = materialize(crowded)
             levels.append((grid, _listed(entries.join(crowded, "cell", "left_anti"))))
             # Of the sites that share a position, only the first k can ever be chosen.
@@ -86,11 +89,11 @@ def _listed(entries: DataFrame) -> DataFrame:
 def _in_finer_cells(entries: DataFrame, crowded: DataFrame, grid: Grid, radius_m: float) -> DataFrame:
     """A crowded cell's entries in each of its parts in range, with ``remoteness``: squared metres from the centre."""
     parts = grid.refine(crowded.selectExpr("cell AS whole", "cell"))
-    parts = parts.selectExpr("*", f"{geo.point(*grid.finer.centre())} AS centre")
+    centres = parts.selectExpr("whole", "cell", *grid.finer.centre()).toDF("whole", "cell", "lat", "lon")
     return (
         entries.selectExpr("cell AS whole", "site", "point")
         .repartition(parallelism(entries.sparkSession), "point")
-        .join(parts, "whole")
+        .join(centres.selectExpr("whole", "cell", f"{geo.point()} AS centre"), "whole")
         .selectExpr("cell", "site", "point", f"{geo.squared_chord('point', 'centre')} AS remoteness")
         .where(f"remoteness <= {geo.squared_chord_of(radius_m + grid.finer.half_diagonal_m)}")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from geodispatch.functions import geo
 from geodispatch.operators.grid import Grid
+from geodispatch.operators.lookup import salted
 from geodispatch.operators.ranking import first_per_key
 from geodispatch.session import MAX_GROUP_ROWS, setting
 from geodispatch.workspace import materialize
@@ -26,24 +27,29 @@ def radius_join(
     on: Sequence[str] = (),
     condition: str = "true",
     how: str = "inner",
+    salt: bool = False,
 ) -> DataFrame:
     """Pair points (``lat, lon``) with the sites (``site_lat, site_lon``) at most ``radius_m`` away.
 
     Each site is copied into the nine or so grid cells within its reach and each point looks into its own
     cell, so a pair is met exactly once. Both sides must also agree in the columns ``on`` and satisfy
-    ``condition``. Invalid positions match nothing. Inner and left joins add ``distance_m``.
+    ``condition``. Invalid positions match nothing. Inner and left joins add ``distance_m``. Ask for a
+    :func:`salted` join where both sides may crowd into one place.
     """
     grid = Grid(radius_m)
     keys = ["cell", *on]
     probes = points.selectExpr("*", f"{grid.cell()} AS cell", f"{geo.point()} AS _point")
     reach = grid.cover(
         sites.selectExpr("*", f"{geo.point('site_lat', 'site_lon')} AS _site"), radius_m, "site_lat", "site_lon"
-    ).withColumnsRenamed({key: f"_site_{key}" for key in keys})
+    )
+    if salt:
+        probes, reach, keys = salted(probes, reach, keys)
+    reach = reach.withColumnsRenamed({key: f"_site_{key}" for key in keys})
     terms = [*(f"{key} = _site_{key}" for key in keys), f"({condition})", geo.within("_point", "_site", radius_m)]
     pairs = probes.join(reach, F.expr(" AND ".join(terms)), how)
     if how in ("inner", "left"):
         pairs = pairs.selectExpr("*", f"{geo.distance_m('_point', '_site')} AS distance_m")
-    return pairs.drop("cell", "_point", "_site", *(f"_site_{key}" for key in keys))
+    return pairs.drop("cell", "_salt", "_point", "_site", *(f"_site_{key}" for key in keys))
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,7 @@ from geodispatch.operators.regions import EDGE_ENDS
 from geodispatch.operators.timeline import Timeline, running_sum
 from geodispatch.plans.dispatch.rule import REACHABLE_FIRST, Dispatcher, zone_dispatcher
 from geodispatch.plans.incidents.parsing import first_sightings, live_incidents
-from geodispatch.session import concurrently
+from geodispatch.session import concurrently, parallelism
 from geodispatch.workspace import materialize
 
 _REQUEST = ["incident_id", "msg_id", "service_date"]
@@ -102,5 +102,5 @@ def dispatch_bed_reservation(spark: SparkSession, data_dir: str) -> DataFrame:
     if the hospital still had the beds required, ``fallback`` if it had any, ``full`` if all candidates were used up
     and ``none`` without candidates.
     """
-    incidents = first_sightings(live_incidents(spark, data_dir))
+    incidents = first_sightings(live_incidents(spark, data_dir)).repartition(parallelism(spark), "msg_id")
     return reserve_beds(incidents, zone_dispatcher(spark, data_dir, REACHABLE_FIRST))

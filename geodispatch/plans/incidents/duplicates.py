@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geodispatch.functions.geo import valid_position
+from geodispatch.functions.geo import short_distance_m, valid_position
 from geodispatch.functions.times import MICROS, period_number
+from geodispatch.operators.lookup import crowded_keys
 from geodispatch.operators.spatial import radius_join
 from geodispatch.operators.timeline import Timeline, running_max, running_sum
 from geodispatch.plans.incidents.parsing import first_sightings, live_incidents
@@ -13,7 +14,9 @@ from geodispatch.workspace import materialize
 SAME_CRASH_RADIUS_M = 200
 SAME_CRASH_WINDOW_SEC = 600
 
+# A spot is all calls at one position within one period of the window's length.
 _SPOT = ["site_lat", "site_lon", "site_period"]
+_REACHED_PERIODS = "explode(array(site_period, site_period + 1)) AS period"
 
 
 def find_forerunners(
@@ -21,61 +24,76 @@ def find_forerunners(
 ) -> DataFrame:
     """Count, for each incident, the nearby ones that began just before it, and name the first of them.
 
-    Incidents are never paired with each other, since many may share one position. They are paired with
-    spots: all calls at one position within one period of the window's length. A call's forerunners are
-    the head of each nearby spot of its own period and the tail of each of the period before, and a running
-    count along the spot tells how long that head or tail is.
+    Calls are numbered by their ``turn`` in time, so a call's neighbours reduce to a count and a least number in the
+    task that meets them, and no pair is ever shuffled. Calls that pile up on one spot are not even met one by one.
     """
-    calls = incidents.where(f"start_time IS NOT NULL AND {valid_position()}").selectExpr(
-        "struct(unix_micros(start_time) AS began, msg_id, incident_id) AS call",
+    timed = incidents.where(f"start_time IS NOT NULL AND {valid_position()}").orderBy("start_time", "msg_id")
+    calls = timed.selectExpr(
+        "monotonically_increasing_id() AS turn",
+        "incident_id",
         "lat",
         "lon",
+        "unix_micros(start_time) AS began",
         f"{period_number('start_time', window_sec)} AS period",
     )
     calls = materialize(calls)
-    members = calls.toDF("member", *_SPOT)
-    spots = members.groupBy(*_SPOT).agg(F.expr("count(*) AS n_calls"), F.expr("min(member) AS opener"))
-    reach = spots.selectExpr("*", "explode(array(site_period, site_period + 1)) AS period")
-    nearby = radius_join(calls, reach, radius_m, on=["period"], condition="opener < call")
-
-    # A spot is read from its last call backwards, with a probe where each call's range ends or begins.
-    probes = nearby.selectExpr(
-        "* EXCEPT (lat, lon)",
-        f"if(period = site_period, 0, {window_sec * MICROS}L) - call.began AS rewind",
-        "if(period = site_period, 0, 1) AS after_ties",
-        "~call.msg_id AS tiebreak",
-        "1 AS is_probe",
-    )
-    marks = members.selectExpr(
-        "*", "-member.began AS rewind", "0 AS after_ties", "~member.msg_id AS tiebreak", "0 AS is_probe"
-    )
-    merged = marks.unionByName(probes, allowMissingColumns=True)
-    last_passed = running_max("nvl2(member, struct(rewind, tiebreak, member), NULL)")
-    shares = (
-        Timeline.of(merged, _SPOT, ["rewind", "after_ties", "tiebreak", "is_probe"])
-        .scan(n_tail=running_sum("1 - is_probe"), tail=last_passed)
-        .rows.where("is_probe = 1")
-        .selectExpr(
-            "call",
-            "if(period = site_period, n_calls - n_tail, n_tail) AS n_forerunners",
-            "if(period = site_period, opener, tail.member) AS forerunner",
-            "distance_m",
-        )
-    )
+    earlier = calls.toDF(*(f"site_{name}" for name in calls.columns))
+
+    if (piles := crowded_keys(earlier, _SPOT)).isEmpty():
+        shares = _one_by_one(calls, earlier, radius_m, window_sec)
+    else:
+        piles = materialize(piles)
+        scattered, piled = (earlier.join(piles, _SPOT, how) for how in ("left_anti", "left_semi"))
+        shares = _one_by_one(calls, scattered, radius_m, window_sec).union(_by_spot(calls, piled, radius_m, window_sec))
     return (
-        shares.where("n_forerunners > 0")
-        .groupBy("call")
-        .agg(F.expr("sum(n_forerunners) AS n_forerunners"), F.expr("min(struct(forerunner, distance_m)) AS first"))
+        shares.groupBy("turn")
+        .agg(F.expr("sum(n) AS n_forerunners"), F.expr("min(first_turn) AS site_turn"))
+        .join(calls, "turn")
+        .join(earlier, "site_turn")
         .selectExpr(
-            "call.incident_id",
+            "incident_id",
             "n_forerunners",
-            "first.forerunner.incident_id AS first_incident_id",
-            f"(call.began - first.forerunner.began) / {MICROS}D AS gap_sec",
-            "first.distance_m",
+            "site_incident_id AS first_incident_id",
+            f"(began - site_began) / {MICROS}D AS gap_sec",
+            f"{short_distance_m('lat', 'lon', 'site_lat', 'site_lon')} AS distance_m",
         )
     )
 
 
+def _one_by_one(calls: DataFrame, earlier: DataFrame, radius_m: float, window_sec: int) -> DataFrame:
+    """``turn, n, first_turn`` for each call and each of its forerunners among ``earlier``."""
+    just_before = f"site_turn < turn AND site_began >= began - {window_sec * MICROS}L"
+    reach = earlier.selectExpr("*", _REACHED_PERIODS)
+    pairs = radius_join(calls, reach, radius_m, on=["period"], condition=just_before, salt=True)
+    return pairs.selectExpr("turn", "1L AS n", "site_turn AS first_turn")
+
+
+def _by_spot(calls: DataFrame, earlier: DataFrame, radius_m: float, window_sec: int) -> DataFrame:
+    """The same for each call and each spot that holds forerunners of it.
+
+    They are the head of a spot of the call's own period, or the tail of one of the period before. A spot is read
+    from its last call backwards, with a probe where a head ends or a tail begins, and a running count tells its length.
+    """
+    spots = earlier.groupBy(*_SPOT).agg(F.expr("count(*) AS n_calls"), F.expr("min(site_turn) AS opener"))
+    reach = spots.selectExpr("*", _REACHED_PERIODS)
+    probes = radius_join(calls, reach, radius_m, on=["period"], condition="opener < turn").selectExpr(
+        *spots.columns,
+        "turn",
+        "period = site_period AS is_head",
+        f"if(period = site_period, 0, {window_sec * MICROS}L) - began AS rewind",
+        "if(period = site_period, -turn, 1) AS tiebreak",
+        "1 AS is_probe",
+    )
+    marks = earlier.selectExpr(*_SPOT, "-site_began AS rewind", "-site_turn AS tiebreak", "0 AS is_probe")
+    return (
+        Timeline.of(marks.unionByName(probes, allowMissingColumns=True), _SPOT, ["rewind", "tiebreak", "is_probe"])
+        .scan(n_tail=running_sum("1 - is_probe"), passed=running_max("if(is_probe = 0, tiebreak, NULL)"))
+        .rows.where("is_probe = 1")
+        .selectExpr("turn", "if(is_head, n_calls - n_tail, n_tail) AS n", "if(is_head, opener, -passed) AS first_turn")
+        .where("n > 0")
+    )
+
+
 def duplicate_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents that began within ten minutes and 200 m of an earlier one, with the first such one.
 
