@@ -1,5 +1,6 @@
 """The Spark session that the command line uses, and the settings that size the library's tasks."""
 
+import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -8,13 +9,15 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # A key with fewer rows than this is never split over several tasks.
 MIN_SLICE_ROWS = "spark.geodispatch.minSliceRows"
-# The most rows that a lookup table gathers under one key. A fuller key is cut finer or joined row by row.
+# The most rows that a lookup table gathers under one key. A fuller key is cut finer, salted or joined flat.
 MAX_GROUP_ROWS = "spark.geodispatch.maxGroupRows"
 # The number of graph edges that one task is meant to hold.
 REGION_EDGES = "spark.geodispatch.regionEdges"
-# The number of hash partitions that a new keyed table gets. Zero means one for every two cores.
+# The number of hash partitions that a new keyed table gets. Zero means one for every two shuffle partitions.
 TABLE_BUCKETS = "spark.geodispatch.tableBuckets"
 
 _DEFAULTS = {MIN_SLICE_ROWS: 20_000, MAX_GROUP_ROWS: 512, REGION_EDGES: 250_000, TABLE_BUCKETS: 0}
@@ -22,13 +25,15 @@ _DEFAULTS = {MIN_SLICE_ROWS: 20_000, MAX_GROUP_ROWS: 512, REGION_EDGES: 250_000,
 
 def build_session(app_name: str) -> SparkSession:
     """Return a session for one job. Master, memory and the shared folder come from spark-submit."""
-    return (
+    spark = (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .getOrCreate()
     )
+    spark.conf.set(SHUFFLE_PARTITIONS, parallelism(spark))
+    return spark
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -36,14 +41,21 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process, with no cluster."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def cores(spark: SparkSession) -> int:
     """The number of tasks that the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The number of tasks that a shuffled stage is expected to have."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks that a shuffled stage should have. On one machine, it defaults to one per core."""
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and is_local(spark):
+        return cores(spark)
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

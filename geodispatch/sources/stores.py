@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from geodispatch.functions.scalars import one_of
 from geodispatch.operators.lookup import lookup
 from geodispatch.operators.ranking import first_per_key
-from geodispatch.session import TABLE_BUCKETS, cores, setting
+from geodispatch.session import TABLE_BUCKETS, parallelism, setting
 from geodispatch.sources import files
 from geodispatch.workspace import materialize_with
 
@@ -73,7 +73,7 @@ class KeyedTable:
     def create(self, spark: SparkSession) -> None:
         """Make the empty table unless it is there, fixing its partitioning for good."""
         if not files.read_marker(spark, f"{self.path}/partitioning"):
-            n_buckets = setting(spark, TABLE_BUCKETS) or math.ceil(cores(spark) / 2)
+            n_buckets = setting(spark, TABLE_BUCKETS) or math.ceil(parallelism(spark) / 2)
             buckets = f"pmod(xxhash64({self.keys[0]}), {n_buckets})"
             files.make_folder(spark, f"{self.path}/rows")
             files.write_marker(spark, f"{self.path}/partitioning", self.partition or buckets)

@@ -1,11 +1,13 @@
 """Starting streaming queries."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from geodispatch.session import SHUFFLE_PARTITIONS, parallelism
 from geodispatch.sources.stores import AppendOnlyTable
 from geodispatch.workspace import scratch_scope
 
@@ -65,13 +67,20 @@ class StreamRun:
             else:
                 sink.append(batch, batch_id)
 
-        sink.create(aggregate.sparkSession)
-        conf = aggregate.sparkSession.conf
-        unset = [name for name in _STATE_STORE if conf.get(name, None) is None]
-        try:
-            for name in unset:
-                conf.set(name, _STATE_STORE[name])
+        spark = aggregate.sparkSession
+        sink.create(spark)
+        with _defaults(spark, _STATE_STORE | {SHUFFLE_PARTITIONS: str(parallelism(spark))}):
             return self.start(aggregate.writeStream.outputMode("update").foreachBatch(handle))
-        finally:
-            for name in unset:
-                conf.unset(name)
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in unset settings for the length of a block. A query that starts in it keeps a copy of them."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -1,6 +1,5 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -12,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from geodispatch.session import concurrently
+from geodispatch.session import concurrently, is_local
 from geodispatch.sources import files
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
@@ -24,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
     folder = spark.conf.get(_SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        if not is_local(spark):
             raise RuntimeError(f"Set {_SHARED_FOLDER} to a folder that every executor can reach.")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="geodispatch-"))
         folder = spark.sparkContext.getCheckpointDir()

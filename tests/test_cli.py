@@ -1,8 +1,11 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from geodispatch import cli
+from geodispatch.catalog import QUERIES
 from tests.building import at, payload, write_tables
 from tests.comparison import assert_as_stated
 
@@ -20,6 +23,12 @@ def test_every_command_explains_itself(capsys, command):
     assert "--" in capsys.readouterr().out.partition("--help")[2]
 
 
+def test_every_query_is_documented_with_a_link_to_its_module():
+    guide = (Path(__file__).parent.parent / "docs/queries.md").read_text(encoding="utf-8")
+    links = (f"[{name}](../{query.__module__.replace('.', '/')}.py)" for name, query in QUERIES.items())
+    assert [link for link in links if link not in guide] == []
+
+
 def test_dispatch_takes_its_settings_from_options(spark, run, tmp_path):
     data_dir = write_tables(tmp_path, incident_messages=[(1, at(0), payload("A-1", 4, at(0), 0.0, 0.0))])
     (tmp_path / "raw.csv").write_text("NAME,X,Y,STATE,STATUS,BEDS\nSmall,0.01,0,NY,OPEN,20\nFar,0.15,0,NY,OPEN,600\n")
