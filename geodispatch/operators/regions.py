@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geodispatch.functions.scalars import double
-from geodispatch.session import REGION_EDGES, setting
+from geodispatch.session import REGION_EDGES, cores, setting
 from geodispatch.workspace import materialize
 
 EDGE_ENDS = ("src", "src_lat", "src_lon", "dst", "dst_lat", "dst_lon")
@@ -75,9 +75,9 @@ class Regions:
     def balanced(
         cls, edges: DataFrame, n_edges: int, count: int | None = None, tier_levels: int = TIER_LEVELS
     ) -> "Regions":
-        """Choose at least ``count`` regions from samples; by default just enough, since every border costs passes."""
+        """Choose at least ``count`` regions from samples; by default enough to fit in tasks and fill the cores."""
         if count is None:
-            count = regions_needed(edges, n_edges)
+            count = max(regions_needed(edges, n_edges), cores(edges.sparkSession))
         regions, depth = cls(), (min(count, n_edges or 1) - 1).bit_length()
         for done in range(0, depth, tier_levels):
             levels = min(tier_levels, depth - done)
@@ -92,7 +92,7 @@ class Regions:
 
     def locate(self, rows: DataFrame, node: str, column: str = "region") -> DataFrame:
         """Add ``column``, the number of the region that holds a node."""
-        rows = rows.selectExpr("*", f"nvl2({node}, 0, NULL) AS {column}")
+        rows = rows.selectExpr("*", f"0 AS {column}")
         for tier in self._tiers:
             rows = tier.descend(rows, node, column)
         return rows

@@ -18,6 +18,8 @@ from geodispatch.operators.runs import run_starts, whole_runs
 
 # A longer track is thinned in stretches, each of which keeps its two ends.
 MAX_STRETCH_POINTS = 4096
+# The more stretches are thinned together, the fewer NumPy calls each one costs.
+_POINTS_IN_LOCKSTEP = 40_000
 
 # The circle of allowed error is replaced by the regular polygon inside it that has sides across these axes.
 _AXES = np.arange(8) * np.pi / 8
@@ -36,7 +38,7 @@ def simplify_tracks(points: DataFrame, track: Sequence[str], number: str, tolera
 def _thin(
     keys: Sequence[str], number: str, tolerance_m: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for rows in whole_runs(batches, keys):
+    for rows in whole_runs(batches, keys, _POINTS_IN_LOCKSTEP):
         starts = run_starts(rows, keys)
         starts[1:] |= np.diff(rows[number].to_numpy()) != 1
         shadows = _shadows(rows["lat"].to_numpy(), rows["lon"].to_numpy(), starts)

@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -230,3 +231,19 @@ def test_viterbi_accepts_a_dearer_state_for_a_cheaper_sequence_and_restarts_when
     chosen = cheapest_sequences(frame(spark, schema, moves), ["track"], "step")
     expected = [(1, 1, 11, True), (1, 2, 20, False), (1, 3, 31, True), (2, 1, 10, True)]
     assert tuples_of(chosen.select("track", "step", "state", "restart")) == expected
+
+
+def test_viterbi_equals_trying_every_sequence(spark):
+    chance, moves, expected = random.Random(13), [], []
+    for track in range(60):
+        steps = [chance.sample(range(-3, 4), chance.randint(1, 3)) for _ in range(chance.randint(1, 6))]
+        fit = {(step, state): chance.random() for step, states in enumerate(steps) for state in states}
+        cost = {(a, b): chance.random() for a in fit for b in fit if b[0] == a[0] + 1}
+        moves += [(track, *node, None, fit[node], None) for node in fit if node[0] == 0]
+        moves += [(track, *b, a[1], fit[b], cost[a, b]) for a, b in cost]
+        paths = (list(enumerate(states)) for states in product(*steps))
+        best = min(paths, key=lambda path: sum(map(fit.get, path)) + sum(map(cost.get, pairwise(path))))
+        expected += [(track, *node) for node in best]
+    schema = "track int, step int, state bigint, before bigint, state_cost double, move_cost double"
+    chosen = cheapest_sequences(frame(spark, schema, moves), ["track"], "step")
+    assert tuples_of(chosen.select("track", "step", "state")) == expected
