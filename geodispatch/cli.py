@@ -18,7 +18,7 @@ from geodispatch.plans.hospitals.estimate import estimate_csv
 from geodispatch.plans.hospitals.providers import load_delivery, merge_delivery
 from geodispatch.plans.hospitals.registry import build_registry
 from geodispatch.plans.hospitals.table import load_hospital_csv
-from geodispatch.plans.incidents.replay import publish_archive
+from geodispatch.plans.incidents.replay import publish_archive, publish_csv
 from geodispatch.plans.incidents.silver import build_incident_table
 from geodispatch.plans.roads.export import export_roads, export_tiles
 from geodispatch.plans.roads.extract import extract_roads
@@ -119,6 +119,7 @@ COMMANDS = {
     "build-travel-matrix": build_travel_matrix,
     "backfill": backfill_csv,
     "publish-archive": publish_archive,
+    "publish-csv": publish_csv,
     "validate-positions": validate_positions,
     "check-quality": check_raw_tables,
     "refresh": refresh,

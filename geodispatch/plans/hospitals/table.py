@@ -47,10 +47,17 @@ def load_hospital_csv(spark: SparkSession, source: str, location: str) -> DataFr
 
 
 def read_hospitals(spark: SparkSession, location: str) -> DataFrame:
-    """The whole hospital table in one read. An unreachable table is an error, never an empty result."""
-    if is_database(location):
-        return DatabaseTable(location, TABLE_NAME).read(spark, split_by="facility_id")
-    return spark.read.schema(SCHEMA).parquet(location)
+    """The whole hospital table in one read. An unreachable table is an error, never an empty result.
+
+    A database table that was loaded by other means and has no ``facility_id`` gets one from name and position.
+    """
+    if not is_database(location):
+        return spark.read.schema(SCHEMA).parquet(location)
+    table = DatabaseTable(location, TABLE_NAME)
+    whole = table.read(spark)
+    if key := next((name for name in whole.columns if name.lower() == "facility_id"), None):
+        return table.read(spark, split_by=key)
+    return whole.selectExpr("xxhash64(name, latitude, longitude) AS facility_id", "*")
 
 
 def as_sites(table: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geodispatch.sources.csv_files import ACCIDENTS
-from geodispatch.sources.tables import read_table
+from geodispatch.sources.csv_files import ACCIDENTS, read_csv
+from geodispatch.sources.tables import read_table, spread
 from geodispatch.sources.topics import publish, read_messages
 from geodispatch.workspace import work_folder
 
@@ -35,6 +35,12 @@ def publish_archive(spark: SparkSession, data_dir: str, sink: str) -> None:
     publish(encode_incidents(read_table(spark, data_dir, "accidents")), sink)
 
 
+def publish_csv(spark: SparkSession, source: str, sink: str, single_lines: bool = False) -> None:
+    """Append the incidents of a CSV archive to a topic or folder, unpaced and unvalidated."""
+    accidents = read_csv(spark, source, ACCIDENTS, single_lines)
+    publish(encode_incidents(spread(accidents, source, splittable=single_lines)), sink)
+
+
 def incident_bulk_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive as published: each message's payload beside the fields read back from it.
 

@@ -6,7 +6,8 @@ import pytest
 
 from geodispatch import cli
 from geodispatch.catalog import QUERIES
-from tests.building import at, payload, write_tables
+from geodispatch.sources.csv_files import ACCIDENTS
+from tests.building import at, frame, payload, write_tables
 from tests.comparison import assert_as_stated
 
 
@@ -43,6 +44,20 @@ def test_dispatch_takes_its_settings_from_options(spark, run, tmp_path):
         assert spark.read.parquet(f"{tmp_path}/{radius_m}").first().target_hospital_name == expected
 
 
+def test_a_csv_archive_is_dispatched_against_an_existing_database_table_without_ids(spark, run, tmp_path):
+    url, schema = "jdbc:derby:memory:existing;create=true", "NAME string, LATITUDE double, LONGITUDE double"
+    hospitals = [("Unknown beds", 0.0, 0.01, None), ("Almost", 0.0, 0.02, 2.9), ("Enough", 0.0, 0.03, 3.0)]
+    frame(spark, f"{schema}, ICU_BEDS double", hospitals).write.jdbc(url, "hospitals")
+    (tmp_path / "archive.csv").write_text(f"{','.join(ACCIDENTS)}\nA-1,2,2016-02-08 05:46:00.000000000,0,0,\n")
+    run(f"publish-csv --source {tmp_path}/archive.csv --sink {tmp_path}/topic")
+    run(
+        f"dispatch --source {tmp_path}/topic --sink {tmp_path}/decisions --checkpoint {tmp_path}/progress"
+        f" --data-dir {tmp_path} --hospital-table {url} --without-travel-times"
+    )
+    [decision] = spark.read.parquet(f"{tmp_path}/decisions").collect()
+    assert (decision.message_key, decision.target_hospital_name, decision.available_icu_beds) == ("A-1", "Enough", 3)
+
+
 def test_a_listed_query_can_be_stored(spark, run, awkward, tmp_path, capsys):
     run("queries")
     assert "capacity_heatmap: Current free ICU beds" in capsys.readouterr().out
