@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named by its least node. ``edges`` is read several times, so pass a stored table.
     """
-    return _components(edges, edges.count(), _weak_labels)
+    return _components(edges, edges.count(), weak_labels)
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def _label_region(labeller: _Labeller, region: int, edges: Columns) -> Iterator[
     }
 
 
-def _weak_labels(n_nodes: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+def weak_labels(n_nodes: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
     """Each node's least connected node, by hooking roots onto lesser ones and halving paths."""
     labels = np.arange(n_nodes)
     while src.size:

@@ -53,7 +53,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, as a table in the shared folder, and read them back without their lineage.
 
     Such a table is compressed, takes pushed-down filters and has a measured size. Spark broadcasts it in a
@@ -61,7 +61,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = work_folder(rows.sparkSession, "step")
     # Ids and coordinates seldom repeat, and trying to build dictionaries of them doubles the time to write.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
