@@ -95,28 +95,42 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} is not the output of an earlier run, so it will not be replaced.")
 
 
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    """The text of a small file, or None if it is absent."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = _locate(spark, path)
-    if not system.exists(location):
-        return None
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Set the text of a small file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Set the content of a small file."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if it is absent."""
+    return read_bytes(spark, path).decode() if exists(spark, path) else None
+
+
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Set the text of a small file."""
+    write_bytes(spark, path, text.encode())
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and authority, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def arrow_location(uri: str) -> tuple[FileSystem, str]:
     """How a task's Python code reaches a fully qualified path as Spark prints it."""
     return FileSystem.from_uri(quote(uri, safe="/:@").replace("s3a://", "s3://", 1))

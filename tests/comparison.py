@@ -7,7 +7,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from geodispatch.sources.tables import SCHEMAS, table_path
 from geodispatch.specs import Specs
 
 SPECS = Specs.load()
@@ -16,10 +15,8 @@ SPECS = Specs.load()
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a query over the tables that a data folder holds."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 
