@@ -27,6 +27,7 @@ DECLARED_LENGTH = f"floor(log2(1 + greatest(coalesce(n_chars, length({TEXT})), 0
 _N_STATISTICS = 10
 _BINS = 12
 _BIN_VALUE = 0.5
+_STATISTIC_SCALE = 3
 _FEATURES = pa.struct([("indices", pa.list_(pa.int32())), ("values", pa.list_(pa.float32()))])
 
 
@@ -132,7 +133,7 @@ def fit_quality_model(
 
     order = F.xxhash64("doc_id", "text", "tags").alias("order")
     table = sample.select(order, "label", features("text", "tags").alias("features")).toArrow()
-    n_features = training.hash_buckets + _N_STATISTICS * _BINS
+    n_features = training.hash_buckets + _N_STATISTICS * (1 + _BINS)
     model = FactorisationMachine(np.zeros((n_features, 1 + training.rank)), training.hash_buckets, tuple(metadata))
     if table.num_rows:
         _descend(model, table, training)
@@ -140,20 +141,23 @@ def fit_quality_model(
 
 
 def features_of(texts: pa.Array, tags: pa.Array, hash_buckets: int) -> Features:
-    """Hashed words by the root of their frequency, hashed metadata, and one bin of each structure statistic."""
+    """Hashed words by the root of their frequency, hashed metadata, and each structure statistic and its bin."""
     words, word_bounds = words_of(texts)
     words = words.dictionary_encode()
     text, word, counts = _counts_by_text(words, word_bounds)
     shares = counts / np.diff(word_bounds)[text]
-    statistics = _structure(texts, words.dictionary, text, word, counts)
-    bins = np.clip(statistics * _BINS, 0, _BINS - 1).astype(int) + hash_buckets + _BINS * np.arange(_N_STATISTICS)
+    statistics = np.minimum(_structure(texts, words.dictionary, text, word, counts), 1).ravel()
+    slots = np.tile(hash_buckets + (1 + _BINS) * np.arange(_N_STATISTICS), len(texts))
+    bins = slots + 1 + np.minimum(statistics * _BINS, _BINS - 1).astype(int)
     tag_hashes = tags.flatten().to_numpy().view(np.uint64)
     hashed = np.concatenate([hashes_of(words.dictionary)[word], tag_hashes]) % np.uint64(hash_buckets)
 
     rows = np.arange(len(texts))
-    owner = np.concatenate([text, np.repeat(rows, tags.value_lengths()), np.repeat(rows, _N_STATISTICS)])
-    indices = np.concatenate([hashed.astype(np.int32), bins.ravel().astype(np.int32)])
-    values = np.concatenate([np.sqrt(shares), np.full(len(owner) - len(shares), _BIN_VALUE)]).astype(np.float32)
+    tagged, measured = np.repeat(rows, tags.value_lengths()), np.repeat(rows, _N_STATISTICS)
+    owner = np.concatenate([text, tagged, measured, measured])
+    indices = np.concatenate([hashed.astype(int), bins, slots]).astype(np.int32)
+    present = np.full(len(tagged) + len(bins), _BIN_VALUE)
+    values = np.concatenate([np.sqrt(shares), present, _STATISTIC_SCALE * statistics]).astype(np.float32)
     order = np.argsort(owner, kind="stable")
     return Features(indices[order], values[order], bounds_of(np.bincount(owner)))
 
