@@ -33,8 +33,8 @@ _WORD_SPLITTERS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-# Those steps part such a word after its last letter.
-_LETTERS_THEN_MARKS = "^[A-Za-zÀ-ÖØ-öø-ɏ]+[[:punct:]]*$"
+# Those steps part such a word after its last letter. The dotted capital I is left out: its lower case ends in a mark.
+_LETTERS_THEN_MARKS = "^[A-Za-zÀ-ÖØ-öø-įı-ɏ]+[[:punct:]]*$"
 _CACHED_WORDS = 300_000
 _ENCODED_AT_ONCE = 5000
 

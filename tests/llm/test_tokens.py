@@ -40,6 +40,11 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(encoder, plain_ids, te
         assert ends == sorted(set(ends)) and all(0 < end < n_tokens - 1 for end in ends)
 
 
+def test_every_latin_letter_is_parted_from_final_marks_as_the_tokenizer_parts_it(encoder, plain_ids):
+    texts = [f"A{chr(code)} a{chr(code)}< {chr(code)}'." for code in range(0x21, 0x400)]
+    assert list(map(ids_of, encoder.encode(pa.array(texts)).ids.to_pylist())) == list(map(plain_ids, texts))
+
+
 def test_sentences_end_at_final_marks_and_line_breaks(encoder):
     assert encoder.vocabulary.by_word
     assert encoder.encode(pa.array(["a b. c, d\ne f! g.", ""])).sentence_ends.to_pylist() == [[3, 6, 9], []]
