@@ -39,7 +39,7 @@ def assert_same_scores(scored, expected):
     assert list(map(tuple, found)) == [pytest.approx(row) for row in expected]
 
 
-@pytest.mark.parametrize(("rows", "order"), [(ODD_ROWS, 3), (ODD_ROWS, 5), (UNRULY_ROWS, 1), (ODD_ROWS[:3], 3), ([], 2)])
+@pytest.mark.parametrize("rows, order", [(ODD_ROWS, 3), (ODD_ROWS, 5), (UNRULY_ROWS, 1), (ODD_ROWS[:3], 3), ([], 2)])
 def test_each_row_is_scored_by_the_counts_of_all_others(many_tasks, rows, order):
     assert_same_scores(score_documents(table(many_tasks, rows), order=order).collect(), plain_scores(rows, order))
 

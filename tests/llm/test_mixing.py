@@ -7,7 +7,14 @@ from itertools import product
 import pyarrow.parquet as pq
 import pytest
 
-from geodispatch.llm.mixing import capped_targets, mix_sources, mixed_documents, route_capacity, source_mix, standard_mix
+from geodispatch.llm.mixing import (
+    capped_targets,
+    mix_sources,
+    mixed_documents,
+    route_capacity,
+    source_mix,
+    standard_mix,
+)
 from geodispatch.llm.prefix_sums import with_prefix_sums
 from tests.llm.corpora import ODD_ROWS, UNRULY_ROWS, table, words
 

@@ -41,7 +41,8 @@ def test_order_does_not_matter_but_repeats_do(spark):
 
 def test_paragraphs_are_inserted_and_deleted_without_the_rest(spark):
     edits = [("one\ntwo\nthree", "two", "four\none"), ("one", "one", None)]
-    assert evaluate(spark, insert(delete("a", "b"), "c"), *edits) == [plain_fingerprint("one\none\nthree\nfour"), "0" * 640]
+    edited = evaluate(spark, insert(delete("a", "b"), "c"), *edits)
+    assert edited == [plain_fingerprint("one\none\nthree\nfour"), "0" * 640]
     assert evaluate(spark, insert("a", "string(NULL)"), ("one",)) == [None]
 
 
