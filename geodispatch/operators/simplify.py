@@ -1,9 +1,11 @@
-"""Thinning timed tracks to the fewest points from which all others can be interpolated.
+"""Thinning timed tracks to nearly the fewest points from which all others can be interpolated.
 
 A shortcut from one point to a later one is allowed if every point in between stays near the position
 interpolated for its time. The fewest points are a shortest path over the allowed shortcuts (Imai and Iri,
 1988). Each skipped point narrows the velocities that a shortcut may have, so tracking that range per start
 tests a shortcut in constant time, and tells when a start can be forgotten.
+
+A track is dealt out to tasks only at points that every thinning must keep, so the result does not depend on how.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,79 +15,98 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from geodispatch.operators.grid import MAX_DEGREE_M
+from geodispatch.functions.geo import lon_offset
+from geodispatch.functions.scalars import double
+from geodispatch.functions.times import seconds_between
+from geodispatch.operators.grid import MAX_DEGREE_M, MIN_DEGREE_M
 from geodispatch.operators.runs import run_starts, whole_runs
 
-# A longer track is thinned in stretches, each of which keeps its two ends.
-MAX_STRETCH_POINTS = 4096
-# The more stretches are thinned together, the fewer NumPy calls each one costs.
+# The more spans are thinned together, the fewer NumPy calls each one costs.
 _POINTS_IN_LOCKSTEP = 40_000
+_SHORTCUTS_AT_ONCE = 50_000
+# Of the points that equally many shortcuts lead to, the farthest almost always lead farthest on. The search goes on
+# from so many of those, and from ever sparser ones behind them.
+_LEADING_STARTS = 16
 
 # The circle of allowed error is replaced by the regular polygon inside it that has sides across these axes.
 _AXES = np.arange(8) * np.pi / 8
 _INRADIUS = np.cos(np.pi / 16)
 
 
-def simplify_tracks(points: DataFrame, track: Sequence[str], number: str, tolerance_m: float) -> DataFrame:
-    """The rows to keep of ``ts, lat, lon``, given each track's keys and its points' consecutive ``number``.
+def sticks_out(tolerance_m: float) -> str:
+    """Whether no straight course can pass near a point ``ts, lat, lon`` and its neighbours ``last`` and ``next``."""
+    share = f"{seconds_between('last.ts', 'ts')} / {seconds_between('last.ts', 'next.ts')}"
+    north = f"lat - last.lat - {share} * (next.lat - last.lat)"
+    east = f"{lon_offset('last.lon', 'lon')} - {share} * {lon_offset('last.lon', 'next.lon')}"
+    narrowest = "cos(radians(least(greatest(abs(last.lat), abs(lat), abs(next.lat)) + 0.01D, 90)))"
+    return f"hypot({north}, ({east}) * {narrowest}) > {double(2 * tolerance_m / MIN_DEGREE_M)}"
+
 
-    This adds no shuffle. Where a track's points lie in several partitions, each part keeps its ends.
+def simplify_tracks(points: DataFrame, track: Sequence[str], tolerance_m: float) -> DataFrame:
+    """The rows to keep of ``ts, lat, lon``, given each track's keys.
+
+    ``fixed`` marks the points that must stay: a track's ends and those that :func:`sticks_out` holds for.
+    ``span`` is their running count. The points from one of them to the next are thinned together.
     """
-    ordered = points.sortWithinPartitions(*track, number).selectExpr("*", f"{number} div {MAX_STRETCH_POINTS} AS _part")
-    return ordered.mapInArrow(partial(_thin, [*track, "_part"], number, tolerance_m), ordered.schema).drop("_part")
+    ends_shared = points.selectExpr("*", "explode(if(fixed, array(span, span - 1), array(span))) AS _part")
+    keys = [*track, "_part"]
+    ordered = ends_shared.repartition(*keys).sortWithinPartitions(*keys, "ts")
+    return ordered.mapInArrow(partial(_thin, keys, tolerance_m), ordered.schema).where("span = _part").drop("_part")
 
 
-def _thin(
-    keys: Sequence[str], number: str, tolerance_m: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _thin(keys: Sequence[str], tolerance_m: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in whole_runs(batches, keys, _POINTS_IN_LOCKSTEP):
         starts = run_starts(rows, keys)
-        starts[1:] |= np.diff(rows[number].to_numpy()) != 1
         shadows = _shadows(rows["lat"].to_numpy(), rows["lon"].to_numpy(), starts)
         times = rows["ts"].cast(pa.int64()).to_numpy()
         yield rows.filter(_fewest_points(times, shadows, starts, tolerance_m * _INRADIUS))
 
 
 def _shadows(lat: np.ndarray, lon: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Each point's metres along the polygon's axes, at a scale that is nowhere in its stretch too small."""
-    widest = np.maximum.reduceat(np.cos(np.radians(np.maximum(np.abs(lat) - 0.001, 0))), np.flatnonzero(starts))
-    east = np.unwrap(lon, period=360) * widest[np.cumsum(starts) - 1]
+    """Each point's metres along the polygon's axes, at a scale that is nowhere in its span too small."""
+    firsts, span = np.flatnonzero(starts), np.cumsum(starts) - 1
+    widest = np.maximum.reduceat(np.cos(np.radians(np.maximum(np.abs(lat) - 0.001, 0))), firsts)
+    turns = np.cumsum(np.rint(np.diff(lon, prepend=0) / 360))
+    east = (lon - 360 * (turns - turns[firsts][span])) * widest[span]
     return MAX_DEGREE_M * (np.outer(east, np.cos(_AXES)) + np.outer(lat, np.sin(_AXES)))
 
 
 def _fewest_points(times: np.ndarray, shadows: np.ndarray, starts: np.ndarray, slack: float) -> np.ndarray:
-    """Whether to keep each point. All spans between points that must stay are solved in lockstep."""
-    keep = starts | np.append(starts[1:], True)
-    inner = np.flatnonzero(~keep)
-    share = ((times[inner] - times[inner - 1]) / (times[inner + 1] - times[inner - 1]))[:, None]
-    bend = shadows[inner] - (1 - share) * shadows[inner - 1] - share * shadows[inner + 1]
-    # No straight course passes near a point and both its neighbours if it sticks out by twice the slack.
-    keep[inner] = np.abs(bend).max(axis=1) > 2 * slack
-
-    # A point's label is the number of shortcuts that lead to it, times n, plus the start of the last one.
-    n = len(times)
-    labels = np.full(n, n * n)
-    origin = np.flatnonzero(keep[:-1] & ~keep[1:])
-    target = origin + 1
-    lowest, highest = np.full((len(origin), len(_AXES)), -np.inf), np.full((len(origin), len(_AXES)), np.inf)
-    while origin.size:
-        elapsed = (times[target] - times[origin])[:, None]
-        velocity = (shadows[target] - shadows[origin]) / elapsed
-        allowed = ((velocity >= lowest) & (velocity <= highest)).all(axis=1)
-        steps = np.where(keep[origin], 0, labels[origin] // n) + 1
-        np.minimum.at(labels, target[allowed], (steps * n + origin)[allowed])
-        lowest = np.maximum(lowest, velocity - slack / elapsed)
-        highest = np.minimum(highest, velocity + slack / elapsed)
-
-        alive = (lowest <= highest).all(axis=1) & ~keep[target]
-        fresh = target[(target == origin + 1) & ~keep[target]]
-        unbounded = np.full((len(fresh), len(_AXES)), np.inf)
-        origin, target = np.append(origin[alive], fresh), np.append(target[alive], fresh) + 1
-        lowest, highest = np.vstack([lowest[alive], -unbounded]), np.vstack([highest[alive], unbounded])
-
-    trail = np.flatnonzero(keep[1:] & ~keep[:-1]) + 1
-    while trail.size:
-        trail = labels[trail] % n
-        trail = trail[~keep[trail]]
+    """Whether to keep each point, by a breadth-first search of all spans in lockstep."""
+    layer = np.flatnonzero(starts)
+    lasts = np.append(layer[1:], len(times)) - 1
+    last, reached, came_from = lasts[np.cumsum(starts) - 1], starts.copy(), np.zeros(len(times), np.int64)
+    while (layer := layer[~reached[last[layer]]]).size:
+        found = []
+        for origins, targets in _shortcuts(times, shadows, layer, last, slack):
+            new = ~reached[targets]
+            np.maximum.at(came_from, targets[new], origins[new])
+            found.append(np.unique(targets[new]))
+        layer = np.unique(np.concatenate(found))
+        reached[layer] = True
+        behind = np.searchsorted(layer, last[layer], "right") - 1 - np.arange(len(layer))
+        layer = layer[(behind < _LEADING_STARTS) | (np.bitwise_count(behind) == 1)]
+
+    keep, trail = starts.copy(), lasts
+    while (trail := trail[~keep[trail]]).size:
         keep[trail] = True
+        trail = came_from[trail]
     return keep
+
+
+def _shortcuts(
+    times: np.ndarray, shadows: np.ndarray, origin: np.ndarray, last: np.ndarray, slack: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Both ends of every allowed shortcut from these points, looking ever farther ahead while any can be left."""
+    lowest, highest, looked, width = -np.inf, np.inf, 0, 2
+    while origin.size:
+        width = min(2 * width, _SHORTCUTS_AT_ONCE // origin.size + 1)
+        target = np.minimum(origin[:, None] + looked + 1 + np.arange(width), last[origin, None])
+        elapsed = (times[target] - times[origin, None])[..., None]
+        velocity = (shadows[target] - shadows[origin, None]) / elapsed
+        lowest = np.maximum(np.maximum.accumulate(velocity - slack / elapsed, axis=1), lowest)
+        highest = np.minimum(np.minimum.accumulate(velocity + slack / elapsed, axis=1), highest)
+        rows, places = np.nonzero(((lowest <= velocity) & (velocity <= highest)).all(axis=2))
+        yield origin[rows], target[rows, places]
+        alive = (lowest[:, -1] <= highest[:, -1]).all(axis=1) & (target[:, -1] < last[origin])
+        origin, lowest, highest, looked = origin[alive], lowest[alive, -1:], highest[alive, -1:], looked + width

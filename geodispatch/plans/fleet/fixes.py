@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from geodispatch.functions import geo
 from geodispatch.functions.times import seconds_between
 from geodispatch.operators.ranking import first_per_key
-from geodispatch.operators.timeline import Timeline, previous, running_sum
+from geodispatch.operators.timeline import Timeline, following, previous, running_sum
 
 FIX_SCHEMA = "ambulance_id bigint, ts timestamp, seq bigint, lat double, lon double, received_at timestamp"
 FIX_KEY = ("ambulance_id", "ts")
@@ -54,6 +54,11 @@ def with_steps(track: Timeline) -> Timeline:
     return track.scan(last=previous("struct(ts, lat, lon)"))
 
 
+def with_neighbours(track: Timeline) -> Timeline:
+    """Add ``last`` and ``next``, the fixes before and after."""
+    return track.scan(last=previous("struct(ts, lat, lon)"), next=following("struct(ts, lat, lon)"))
+
+
 def with_trips(track: Timeline) -> Timeline:
     """Add the steps and ``trip_no``, which counts from 1 and rises after every long gap."""
     return with_steps(track).scan(trip_no=running_sum(f"if({STEP_SEC} <= {TRIP_GAP_SEC}, 0, 1)"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from geodispatch.functions.times import seconds_between
 from geodispatch.operators.nearest_index import NearestIndex
-from geodispatch.operators.simplify import simplify_tracks
+from geodispatch.operators.simplify import simplify_tracks, sticks_out
 from geodispatch.operators.timeline import Timeline, previous, ranked_values, running_max, running_sum
 from geodispatch.plans.fleet.fixes import (
     FIRST_RECEIVED,
@@ -16,6 +16,7 @@ from geodispatch.plans.fleet.fixes import (
     TRIP_GAP_SEC,
     tracks,
     usable_fixes,
+    with_neighbours,
     with_steps,
     with_trips,
 )
@@ -71,8 +72,13 @@ def find_visits(gps: DataFrame, hospitals: DataFrame) -> DataFrame:
 
 def thin_tracks(gps: DataFrame, tolerance_m: float = TRACK_TOLERANCE_M) -> DataFrame:
     """The fixes from which each trip can be replayed to within ``tolerance_m``."""
-    numbered = with_trips(tracks(gps)).scan(fix_no=running_sum("1")).rows.drop("last")
-    kept = simplify_tracks(numbered, ["ambulance_id", "trip_no"], "fix_no", tolerance_m)
+    opens, closes = (f"({step} <= {TRIP_GAP_SEC}) IS NOT TRUE" for step in (STEP_SEC, seconds_between("ts", "next.ts")))
+    spans = (
+        with_neighbours(tracks(gps))
+        .derive(opens=opens, fixed=f"{opens} OR {closes} OR {sticks_out(tolerance_m)}")
+        .scan(trip_no=running_sum("int(opens)"), span=running_sum("int(fixed)"))
+    )
+    kept = simplify_tracks(spans.rows.drop("last", "next", "opens"), ["ambulance_id", "trip_no"], tolerance_m)
     return kept.selectExpr(*FIX_KEY, "int(trip_no) AS trip_no", "lat", "lon")
 
 

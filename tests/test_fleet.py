@@ -70,6 +70,18 @@ def test_thinning_sees_through_a_zigzag_but_keeps_a_stop(spark):
     assert tuples_of(kept) == [(0, at(0)), (0, at(390)), (1, at(0)), (1, at(100)), (1, at(200)), (1, at(290))]
 
 
+def test_a_day_of_standing_keeps_a_few_fixes_however_it_is_dealt_out(spark):
+    kept = []
+    for partitions in (4, 32):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        times, noise = "timestamp_seconds(2 * id)", "hash(id, {}) / 2e13"
+        gps = session.range(43_200).selectExpr("1L", "0L", times, f"41 + {noise.format(1)}", noise.format(2), times)
+        kept.append(tuples_of(thin_tracks(gps.toDF("ambulance_id", "seq", "ts", "lat", "lon", "received_at"))))
+    assert kept[0] == kept[1] and 2 <= len(kept[0]) <= 4
+
+
 def test_presence_counts_fixes_exactly_and_ambulances_closely(tables):
     seen = {}
     for fix in tables.raw("ambulance_gps"):
@@ -132,3 +144,31 @@ def test_map_matching_recovers_known_drives_from_sparse_noisy_fixes(spark, tmp_p
     assert len(matched & truth) >= 0.95 * len(matched | truth)
     assert len(grouped(driven, "ambulance_id", "leg_started_at")) == 12
     assert sum(edge["n_fixes"] == 0 for edge in driven) > 40
+
+
+def test_long_sparse_and_roundabout_drives_are_each_one_leg_with_all_their_fixes(spark, tmp_path):
+    def east(metres, north_m=0):
+        return north_m / 110_574, metres / 111_319.5
+
+    chance, road = random.Random(4), {"highway": "primary"}
+    hairpin = {1000: east(0, 9000), 1001: east(2000, 9000), 1002: east(2000, 9200), 1003: east(0, 9200)}
+    hairpin |= {999: east(-100, 9000), 1004: east(-100, 9200)}
+    drives = {
+        1: [(2 * n, east(50 + 5 * n)) for n in range(5000)],
+        2: [(120 * n, east(50 + 2500 * n)) for n in range(10)],
+        3: [(0, east(-70, 9000)), (200, east(-70, 9200))],
+        4: [(0, east(50)), *((10 + n, east(200 + chance.gauss(0, 8))) for n in range(60)), (90, east(350))],
+    }
+    data_dir = write_tables(
+        tmp_path,
+        osm_nodes=[(node, *place, {}) for node, place in ({n: east(100 * n) for n in range(260)} | hairpin).items()],
+        osm_ways=[(1, list(range(260)), road), (2, sorted(hairpin), road)],
+        osm_relations=[],
+        ambulance_gps=[(car, 0, at(time), *place, at(0)) for car, fixes in drives.items() for time, place in fixes],
+    )
+    legs = grouped(rows_of(gps_map_matching(spark, data_dir).orderBy("edge_no")), "ambulance_id", "leg_started_at")
+    driven = {1: range(252), 2: range(227), 3: range(999, 1005), 4: range(5)}
+    assert legs.keys() == {(car, at(0)) for car in drives}
+    for (car, _), leg in legs.items():
+        assert [(edge["src"], edge["dst"]) for edge in leg] == list(pairwise(driven[car]))
+        assert sum(edge["n_fixes"] for edge in leg) == len(drives[car])
