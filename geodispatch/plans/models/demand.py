@@ -1,7 +1,7 @@
 """Forecasting monthly incidents per area.
 
 A single area has too few incidents to show its trend and seasons, so these are fitted to the monthly totals
-of all areas, and each area gets its past share of the total's forecast.
+of all areas, and each area gets its past share of the total's forecast. All earlier months count, the recent ones more.
 """
 
 import numpy as np
@@ -15,24 +15,25 @@ from geodispatch.plans.incidents.silver import clean_incidents
 from geodispatch.workspace import materialize
 
 HOLDOUT_YEAR = 2024
-HISTORY_MONTHS = 36
+HALF_LIFE_MONTHS = 36
 
 # With a shorter history, a season cannot be told from a trend and the forecast is flat.
 _MIN_SEASONAL_MONTHS = 24
 
 
-def forecast_year(incidents: DataFrame, year: int, history_months: int = HISTORY_MONTHS) -> DataFrame:
+def forecast_year(incidents: DataFrame, year: int, half_life_months: float = HALF_LIFE_MONTHS) -> DataFrame:
     """Each month of ``year`` for every one-degree tile with earlier incidents: the forecast and the true count."""
     day = utc_date("start_time")
     cells = [F.expr(f"{tile(axis, 1)} AS cell_{axis}") for axis in ("lat", "lon")]
     month = F.expr(f"(year({day}) - {year}) * 12 + month({day}) - 1 AS month")
     counts = materialize(incidents.groupBy(*cells, month).agg(F.expr("count(*) AS n")))
 
-    recent = f"month < 0 AND month >= {-history_months}"
-    shape = _shape_of_next_year(dict(counts.where(recent).groupBy("month").agg(F.expr("sum(n)")).collect()))
+    totals = dict(counts.where("month < 0").groupBy("month").agg(F.expr("sum(n)")).collect())
+    shape = _shape_of_next_year(totals, half_life_months)
+    weighted_past = f"sum(if(month < 0, n * pow(2, month / {double(half_life_months)}), 0))"
     months = ", ".join(
         f"struct(make_date({year}, {number + 1}, 1) AS month_start, sum(if(month = {number}, n, 0)) AS n_actual,"
-        f" sum(if({recent}, n, 0)) * {double(factor)} AS forecast)"
+        f" round({weighted_past} * {double(factor)}, 9) AS forecast)"
         for number, factor in enumerate(shape)
     )
     return (
@@ -43,20 +44,26 @@ def forecast_year(incidents: DataFrame, year: int, history_months: int = HISTORY
     )
 
 
-def _shape_of_next_year(totals: dict[int, int]) -> np.ndarray:
-    """Months 0 to 11 as multiples of the sum of ``totals``, which is keyed by months -1, -2 and so on."""
-    past = np.arange(min(totals, default=-1), 0)
+def _shape_of_next_year(totals: dict[int, int], half_life_months: float) -> np.ndarray:
+    """Months 0 to 11 as multiples of the decayed sum of ``totals``, which is keyed by months -1, -2 and so on.
+
+    A month without any incident anywhere was not recorded, and one with very few was recorded only in part.
+    """
+    past, history = np.array(sorted(totals.items()), float).reshape(-1, 2).T
+    decay = 2 ** (past / half_life_months)
+    if not decay @ history > 1e-100:
+        return np.zeros(12)
     if len(past) < _MIN_SEASONAL_MONTHS:
-        return np.full(12, 1 / len(past))
+        return np.full(12, history.mean() / (decay @ history))
 
     def terms(months: np.ndarray) -> np.ndarray:
         angle = months * np.pi / 6
         yearly = [np.ones(len(months)), np.cos(angle), np.sin(angle)]
         return np.column_stack([*yearly, *(months * wave for wave in yearly), np.cos(2 * angle), np.sin(2 * angle)])
 
-    history = np.array([totals.get(month, 0) for month in past], float)
-    coefficients = np.linalg.lstsq(terms(past), history)[0]
-    return np.maximum(terms(np.arange(12)) @ coefficients, 0) / history.sum()
+    trust = np.sqrt(decay * np.minimum(2 * history / np.median(history), 1))
+    coefficients = np.linalg.lstsq(terms(past) * trust[:, None], history * trust)[0]
+    return np.maximum(terms(np.arange(12)) @ coefficients, 0) / (decay @ history)
 
 
 def incident_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

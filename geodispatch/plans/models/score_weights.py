@@ -3,9 +3,13 @@
 A crew is taken to pick each hospital in range with a probability proportional to the exponential of its score
 (McFadden's conditional logit). Newton's method maximizes the likelihood; each of its steps is one Spark
 aggregation that returns 21 numbers.
+
+A duration of zero is a fault of the routing service, and its travel term would outweigh hundreds of true ones. Such
+an option stays in the choice, with a fifth fitted number in place of that term.
 """
 
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, astuple, dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -21,8 +25,10 @@ from geodispatch.sources.tables import read_table
 from geodispatch.workspace import materialize
 
 _TERMS = list(asdict(Weights()))
-_PAIRS = list(combinations_with_replacement(range(len(_TERMS)), 2))
-_DEFAULTS = np.array(list(asdict(Weights()).values()))
+_IS_ZERO = "(duration_sec <=> 0)"
+_FEATURES = [f"if({_IS_ZERO}, 0, travel_term)", *(f"{term}_term" for term in _TERMS[1:]), f"double({_IS_ZERO})"]
+_PAIRS = list(combinations_with_replacement(range(len(_FEATURES)), 2))
+_DEFAULTS = np.array([*asdict(Weights()).values(), 1.0])
 # A weak prior around the default weights keeps the fit finite when the evidence is thin or one-sided.
 _PRIOR_PRECISION = np.diag((10 * _DEFAULTS) ** -2.0)
 _MAX_STEPS = 60
@@ -32,10 +38,11 @@ _HELD_OUT = "pmod(xxhash64(msg_id), 5) = 0"
 
 @dataclass(frozen=True)
 class WeightFit:
-    """Fitted weights with their standard errors."""
+    """Fitted weights with their standard errors, and what a duration of zero is worth."""
 
     weights: Weights
     errors: Weights
+    zero_duration_score: float
 
 
 def observed_choices(
@@ -50,20 +57,15 @@ def observed_choices(
 
 
 def fit_weights(choices: DataFrame) -> WeightFit:
-    """The likeliest weights.
-
-    A duration of zero is a fault of the routing service, and its term would outweigh hundreds of true ones.
-    Such options are left out, which in this model does not change the odds among the others. Incidents whose
-    patient went to none of the remaining hospitals tell nothing.
-    """
-    choices = choices.where("duration_sec IS DISTINCT FROM 0")
-    weights = np.zeros(len(_TERMS))
+    """The likeliest weights. Incidents whose patient went to no hospital in range tell nothing."""
+    weights = np.zeros(len(_FEATURES))
     fitness, slope, curvature = _log_posterior(choices, weights)
     step = np.linalg.solve(curvature, slope)
     for _ in range(_MAX_STEPS):
         if slope @ step < _SETTLED_GAIN:
             errors = np.sqrt(np.diag(np.linalg.inv(curvature)))
-            return WeightFit(Weights(*(weights + step).tolist()), Weights(*errors.tolist()))
+            *fitted, zero_duration_score = (weights + step).tolist()
+            return WeightFit(Weights(*fitted), Weights(*errors[:-1].tolist()), zero_duration_score)
         trial = _log_posterior(choices, weights + step)
         if trial[0] > fitness:
             weights, (fitness, slope, curvature) = weights + step, trial
@@ -73,21 +75,31 @@ def fit_weights(choices: DataFrame) -> WeightFit:
     raise RuntimeError(f"The weights did not settle in {_MAX_STEPS} steps.")
 
 
+def _with_odds(choices: DataFrame, weights: Sequence[float], name: str) -> DataFrame:
+    """Add each option's log odds against the best of its incident. They are never positive, so cannot overflow."""
+    score = " + ".join(f"{double(weight)} * {feature}" for weight, feature in zip(weights, _FEATURES))
+    return choices.selectExpr("*", f"{score} - max({score}) OVER (PARTITION BY msg_id) AS {name}")
+
+
+def _log_likelihood(odds: str) -> str:
+    return f"max(if(chose, {odds}, NULL)) - ln(sum(exp({odds})))"
+
+
 def _log_posterior(choices: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """Its value, its gradient and its negated Hessian at ``weights``."""
-    x = [f"{term}_term" for term in _TERMS]
+    x = _FEATURES
     per_incident = (
-        choices.selectExpr("*", f"{Weights(*weights).score()} AS score")
+        _with_odds(choices, weights, "odds")
         .groupBy("msg_id")
         .agg(
-            F.expr("max(if(chose, score, NULL)) - ln(sum(exp(score))) AS fitness"),
+            F.expr(f"{_log_likelihood('odds')} AS fitness"),
             *(F.expr(f"max(if(chose, {term}, NULL)) AS seen_{i}") for i, term in enumerate(x)),
-            *(F.expr(f"try_divide(sum(exp(score) * {term}), sum(exp(score))) AS mean_{i}") for i, term in enumerate(x)),
-            *(F.expr(f"try_divide(sum(exp(score) * {x[i]} * {x[j]}), sum(exp(score))) AS m_{i}{j}") for i, j in _PAIRS),
+            *(F.expr(f"sum(exp(odds) * {term}) / sum(exp(odds)) AS mean_{i}") for i, term in enumerate(x)),
+            *(F.expr(f"sum(exp(odds) * {x[i]} * {x[j]}) / sum(exp(odds)) AS m_{i}{j}") for i, j in _PAIRS),
         )
     )
     sums = per_incident.where("seen_0 IS NOT NULL").selectExpr(
-        "sum(coalesce(fitness, double('-inf')))",
+        "sum(fitness)",
         *(f"sum(seen_{i} - mean_{i})" for i in range(len(x))),
         *(f"sum(m_{i}{j} - mean_{i} * mean_{j})" for i, j in _PAIRS),
     )
@@ -100,12 +112,22 @@ def _log_posterior(choices: DataFrame, weights: np.ndarray) -> tuple[float, np.n
 
 
 def report_fit(fit: WeightFit, choices: DataFrame) -> DataFrame:
-    """One row per weight, with how often the best score names the crew's choice among ``choices``."""
-    rankings = {"default": Weights().score(), "fitted": fit.weights.score()}
+    """One row per weight, with how well the default and the fitted weights predict the crews' ``choices``.
+
+    Both are judged by the model that was fitted, on all options and with the same score for a duration of zero.
+    """
+    rankings = {"default": Weights(), "fitted": fit.weights}
+    for name, weights in rankings.items():
+        choices = _with_odds(choices, [*astuple(weights), fit.zero_duration_score], f"{name}_odds")
     hits = choices.groupBy("msg_id").agg(
         F.expr("any(chose) AS in_range"),
-        *(F.expr(f"max(struct({score}, -distance_m, chose)).chose AS {name}_hit") for name, score in rankings.items()),
+        *(F.expr(f"max(struct({name}_odds, -distance_m, chose)).chose AS {name}_hit") for name in rankings),
+        *(F.expr(f"{_log_likelihood(f'{name}_odds')} AS {name}_fitness") for name in rankings),
     )
+    measures = [
+        *(f"avg(int({name}_hit)) AS {name}_hit_rate" for name in rankings),
+        *(f"avg({name}_fitness) AS {name}_log_likelihood" for name in rankings),
+    ]
     weights = ", ".join(
         f"struct('{term}' AS term, {double(default)} AS default_weight,"
         f" {double(getattr(fit.weights, term))} AS fitted_weight, {double(getattr(fit.errors, term))} AS std_error)"
@@ -113,7 +135,7 @@ def report_fit(fit: WeightFit, choices: DataFrame) -> DataFrame:
     )
     return (
         hits.where("in_range")
-        .selectExpr("count(*) AS n_held_out", *(f"avg(int({name}_hit)) AS {name}_hit_rate" for name in rankings))
+        .selectExpr("count(*) AS n_held_out", *measures)
         .selectExpr(f"inline(array({weights}))", "*")
     )
 
@@ -121,8 +143,8 @@ def report_fit(fit: WeightFit, choices: DataFrame) -> DataFrame:
 def scoring_weights_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four score weights fitted to the crews' choices, tested on a fifth of the incidents held out.
 
-    One row per weight, with its standard error and with how often the default and the fitted score name the hospital
-    that the crew chose.
+    One row per weight, with its standard error, and for the default and the fitted weights how often they name the
+    hospital that the crew chose and the mean log-likelihood of that choice.
     """
     closures, travel_times = (read_table(spark, data_dir, name) for name in ("incident_closures", "travel_times"))
     incidents, profiles = live_incidents(spark, data_dir), current_profiles(spark, data_dir)

@@ -94,6 +94,13 @@ def test_the_forecast_year_itself_has_no_influence_and_a_short_history_gives_a_f
     assert [row[3:] for row in forecast] == [(50 * (month == 3), 2.0) for month in range(1, 13)]
 
 
+def test_incidents_of_five_years_before_still_move_the_forecast(spark):
+    rows = [(at(-86400 * 30 * months_ago), 1.5 if months_ago > 50 else 2.5, 1.5) for months_ago in range(3, 63)]
+    incidents = frame(spark, "start_time timestamp, lat double, lon double", rows * 20)
+    yearly = dict(forecast_year(incidents, 2025).groupBy("cell_lat").sum("forecast").collect())
+    assert 10 < yearly[1] < yearly[2]
+
+
 def test_fitting_recovers_the_weights_that_made_the_choices(spark):
     chance, true_weights, rows = random.Random(8), Weights(300, 0.1, 2, -4), []
     for msg_id in range(1500):
@@ -118,3 +125,9 @@ def test_fitted_weights_name_the_crews_choice_more_often_than_the_defaults(spark
     assert [row["term"] for row in report] == ["travel", "beds", "specialty", "wait"]
     assert report[0]["n_held_out"] > 1000
     assert report[0]["fitted_hit_rate"] > report[0]["default_hit_rate"]
+    assert report[0]["fitted_log_likelihood"] > report[0]["default_log_likelihood"]
+
+
+def test_fitted_weights_are_likelier_than_the_defaults_also_on_little_data(spark, data_root):
+    report = scoring_weights_fit(spark, f"{data_root}/sf0.01").first()
+    assert 0 > report.fitted_log_likelihood > report.default_log_likelihood
