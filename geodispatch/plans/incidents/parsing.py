@@ -9,6 +9,10 @@ from geodispatch.operators.ranking import first_per_key
 from geodispatch.sources.tables import read_table
 
 HAS_ID = "incident_id != ''"
+INCIDENT_SCHEMA = (
+    "msg_id bigint, broker_ts timestamp, incident_id string, severity int, start_time timestamp, lat double,"
+    " lon double, description string"
+)
 SIGHTING_SCHEMA = (
     "incident_id string, msg_id bigint, broker_ts timestamp, severity int, start_time timestamp, lat double, lon double"
 )
@@ -29,12 +33,14 @@ def decode_incidents(messages: DataFrame, kept: Sequence[str] = ("msg_id", "brok
     A field that is absent or of the wrong type is null while the others survive, and a payload that is not
     one JSON object gives nulls throughout. Nothing is dropped and no range is checked.
     """
-    # The parser overlooks whatever trails an object, unless the object is one of two in an array.
-    pair = "concat('[', try_validate_utf8(string(payload)), ',{}]')"
+    # The parser overlooks whatever trails a value. So the payload is put in an array, ahead of an object that it
+    # cannot imitate, and counts only if that one is found in the second place.
+    pair = """concat('[', try_validate_utf8(string(payload)), ',{"ID":"', md5(payload), '"}]')"""
+    is_one_object = "size(objects) = 2 AND get(objects, 1).ID = md5(payload)"
     objects = f"from_json({pair}, 'array<{PAYLOAD_SCHEMA}>', {_STRICT_JSON})"
     return (
         messages.selectExpr("*", f"{objects} AS objects")
-        .selectExpr("*", "inline_outer(if(size(objects) = 2, slice(objects, 1, 1), NULL))")
+        .selectExpr("*", f"inline_outer(if({is_one_object}, slice(objects, 1, 1), NULL))")
         .selectExpr(
             *kept,
             f"if(ID RLIKE {_INTEGER}, ID, {_text('ID')}) AS incident_id",
@@ -50,8 +56,8 @@ def decode_incidents(messages: DataFrame, kept: Sequence[str] = ("msg_id", "brok
 
 def _text(field: str) -> str:
     """A field if it is JSON text. Spark lets any value pass for text, so the rare doubtful one is looked up."""
-    is_text = f"schema_of_variant(variant_get(try_parse_json(string(payload)), '$.{field}')) = 'STRING'"
-    return f"if({field} RLIKE {_START_OF_OTHER_JSON}, if(NOT {is_text}, NULL, {field}), {field})"
+    is_text = f"schema_of_variant(from_json(string(payload), '{field} variant').{field}) = 'STRING'"
+    return f"if({field} RLIKE {_START_OF_OTHER_JSON}, if({is_text}, {field}, NULL), {field})"
 
 
 def first_sightings(incidents: DataFrame) -> DataFrame:

@@ -73,6 +73,10 @@ def test_an_unfit_field_is_null_and_an_unfit_payload_is_all_nulls(spark):
         b'{"ID": {"a": 1}, "Severity": [3], "Start_Lat": "NaN", "Description": "d"}': (None, None, None, "d"),
         b'{"id": "a", "SEVERITY": 2, "x": [1]}': nothing,
         b'{"ID": "a", "Severity": 2, "Sta': nothing,
+        b'{"ID":"a","Severity":2},{}] junk': nothing,
+        b'{"ID":"a","Severity":2},{"ID":""}] junk': nothing,
+        b'{"ID":1.5,"x":1,"x":2,"Description":[1]}': nothing,
+        b'{"ID":"1.5","x":1,"x":2,"Description":{"y":1,"y":2}}': ("1.5", None, None, None),
         b'{"ID": "a"}, {"ID": "b"}': nothing,
         b'{"ID": "a"} and more': nothing,
         b'{"ID": "a"}] and more': nothing,
