@@ -5,13 +5,19 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from geodispatch.operators.lookup import lookup
 from geodispatch.operators.regions import EDGE_ENDS, Columns, Regions, apply_by, regions_needed
-from geodispatch.workspace import materialize_with
+from geodispatch.workspace import materialize, materialize_with
 
 _Labeller = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
 _LOCAL_LABELS = "node bigint, component bigint, lat double, lon double, open boolean"
+_COLOURS = "region int, node bigint, from_above bigint, from_below bigint, own boolean, changed boolean"
+# Contraction has stalled if it leaves more than this share of the edges.
+_STALLED_SHARE = 0.75
+# Multiplying by this odd number shuffles node ids, so that the order in which roads were mapped does not matter.
+_SHUFFLE = 0x2545F4914F6CDD1D
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -42,12 +48,56 @@ def _components(edges: DataFrame, n_edges: int, labeller: _Labeller, n_regions:
     for end in ("src", "dst"):
         names = local.where("open").drop("open").toDF(end, "component", f"{end}_lat", f"{end}_lon")
         remaining = remaining.join(names, end).drop(end).withColumnRenamed("component", end)
-    remaining, n_edges = materialize_with(remaining.where("src != dst").distinct(), "count(*)")
-    wider = _components(remaining, n_edges, labeller, min(regions_needed(remaining, n_edges), regions.count // 2))
+    remaining, n_left = materialize_with(remaining.where("src != dst").distinct(), "count(*)")
+    needed = regions_needed(remaining, n_left)
+    if needed <= regions.count // 2 or n_left <= _STALLED_SHARE * n_edges:
+        wider = _components(remaining, n_left, labeller, needed)
+    else:
+        wider = _by_colouring(remaining, Regions.balanced(remaining, n_left, needed), labeller)
     merged = lookup(local, wider.selectExpr("component AS merged", "node AS component"), ["component"])
     return merged.selectExpr("node", "coalesce(merged, component) AS component")
 
 
+def _by_colouring(edges: DataFrame, regions: Regions, labeller: _Labeller) -> DataFrame:
+    """The components of a graph that does not contract, such as a long one-way ring, in regions of the usual size.
+
+    Every node learns the least colour that reaches it and the least that it reaches. Where these agree, it is in the
+    component of that colour's node. No component spans nodes that differ in either, which splits up the rest.
+    """
+    placed = materialize(regions.assign(edges).select("region", "src", "dst", "src_region", "dst_region"))
+    colours, changed = edges.sparkSession.createDataFrame([], _COLOURS), True
+    while changed:
+        spread = partial(_spread_colours, labeller is weak_labels)
+        step = apply_by("region", regions.count, spread, _COLOURS, edges=placed, known=colours)
+        colours, changed = materialize_with(step, "any(changed)")
+    settled = colours.where("own AND from_above = from_below")
+    names = settled.groupBy("from_above").agg(F.expr("min(node) AS component"))
+    found = lookup(settled, names, ["from_above"]).select("node", "component")
+
+    rest, shades = colours.where("own AND from_above != from_below"), ["from_above", "from_below"]
+    alike = edges.join(rest.selectExpr("node AS src", *shades), "src")
+    alike = alike.join(rest.selectExpr("node AS dst", *shades), ["dst", *shades])
+    alike, n_edges = materialize_with(alike.select(*EDGE_ENDS), "count(*)")
+    later = rest.join(_components(alike, n_edges, labeller, regions_needed(alike, n_edges)), "node", "left")
+    return found.union(later.selectExpr("node", "coalesce(component, node)"))
+
+
+def _spread_colours(both_ways: bool, region: int, edges: Columns, known: Columns) -> Iterator[dict]:
+    """Pass the least colours along a region's edges and against them, and send each node's to its home region."""
+    nodes, first, ends = np.unique(np.concatenate([edges.src, edges.dst]), return_index=True, return_inverse=True)
+    home = np.concatenate([edges.src_region, edges.dst_region])[first]
+    src, dst = (ends, np.roll(ends, len(edges.src))) if both_ways else np.split(ends, 2)
+    places, was_own = np.searchsorted(nodes, known.node), known.own.astype(bool)
+    spread, unchanged = {}, np.isin(nodes, known.node[was_own])
+    for name, arcs in (("from_above", (src, dst)), ("from_below", (dst, src))):
+        colours = spread[name] = nodes * _SHUFFLE
+        np.minimum.at(colours, places, getattr(known, name))
+        for tree in _search_trees(len(nodes), *arcs, np.argsort(colours).tolist()):
+            colours[tree] = colours[tree[-1]]
+        unchanged[places[was_own]] &= colours[places[was_own]] == getattr(known, name)[was_own]
+    yield {"region": home, "node": nodes, **spread, "own": home == region, "changed": (home == region) & ~unchanged}
+
+
 def _label_region(labeller: _Labeller, region: int, edges: Columns) -> Iterator[dict]:
     """Label a region's nodes. A component is open if edges elsewhere could still enlarge it."""
     nodes, first, ends = np.unique(np.concatenate([edges.src, edges.dst]), return_index=True, return_inverse=True)

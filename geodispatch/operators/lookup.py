@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from geodispatch.session import MAX_GROUP_ROWS, parallelism, setting
 from geodispatch.workspace import materialize
 
+_MAX_LISTED_KEYS = 1000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join ``rows`` to ``table`` in a shape whose hot partitions adaptive execution can split.
@@ -22,19 +24,35 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return probes.join(table.selectExpr("*", f"hash({alike}) AS _digest"), [*keys, "_digest"], how).drop("_digest")
 
 
+def restricted_to(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose key is in the one column of ``wanted``, a table that is cheap to scan.
+
+    The few keys of a stream's batch become a filter, with which Parquet skips the other rows. More are joined.
+    """
+    [key], keys = wanted.columns, wanted.dropna().distinct()
+    listed = [value for [value] in keys.limit(_MAX_LISTED_KEYS + 1).collect()]
+    if len(listed) > _MAX_LISTED_KEYS:
+        return lookup(table, keys, [key], "left_semi").select(*table.columns)
+    return table.where(table[key].isin(listed))
+
+
 def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
     """The keys with more rows than ``limit``, by default ``spark.geodispatch.maxGroupRows``, and their ``count``."""
-    return rows.groupBy(*keys).count().where(f"count > {limit or setting(rows.sparkSession, MAX_GROUP_ROWS)}")
+    limit = setting(rows.sparkSession, MAX_GROUP_ROWS) if limit is None else limit
+    return rows.groupBy(*keys).count().where(f"count > {limit}")
 
 
-def salted(probes: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+def salted(
+    probes: DataFrame, others: DataFrame, keys: Sequence[str], crowd: int | None = None
+) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides of a many-to-many join and its keys, changed so that the pairs of a crowded key fall to many tasks.
 
     Adaptive execution weighs partitions in bytes, and so overlooks a key whose few thousand rows on each side make
     millions of pairs. The probes of such a key are dealt into shares, and each share gets a copy of the others. Both
-    sides are counted first, so pass tables that are cheap to scan. Without a crowd of ``others`` nothing changes.
+    sides are counted first, so pass tables that are cheap to scan. Nothing changes for a key unless it has more
+    ``others`` than ``crowd``, by default ``spark.geodispatch.maxGroupRows``.
     """
-    crowds = crowded_keys(others, keys)
+    crowds = crowded_keys(others, keys, crowd)
     if crowds.isEmpty():
         return probes, others, list(keys)
     tasks, share_rows = parallelism(probes.sparkSession), setting(probes.sparkSession, MAX_GROUP_ROWS)
@@ -42,7 +60,9 @@ def salted(probes: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[D
     shares = materialize(hot.selectExpr(*keys, f"least(ceil(count / {share_rows}), {tasks}) AS _shares"))
 
     def with_salt(rows: DataFrame, salt: str) -> DataFrame:
-        return rows.join(shares, list(keys), "left").selectExpr(*rows.columns, f"{salt} AS _salt")
+        # Both sides are dealt out, since Spark may broadcast either.
+        shared_out = rows.join(shares, list(keys), "left").selectExpr(*rows.columns, f"{salt} AS _salt")
+        return shared_out.repartition(tasks, *keys, "_salt")
 
-    dealt = with_salt(probes, "pmod(xxhash64(*), coalesce(_shares, 1))").repartition(tasks, *keys, "_salt")
+    dealt = with_salt(probes, "pmod(xxhash64(*), coalesce(_shares, 1))")
     return dealt, with_salt(others, "explode(sequence(0, coalesce(_shares, 1) - 1))"), [*keys, "_salt"]

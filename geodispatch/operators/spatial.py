@@ -28,13 +28,14 @@ def radius_join(
     condition: str = "true",
     how: str = "inner",
     salt: bool = False,
+    crowd: int | None = None,
 ) -> DataFrame:
     """Pair points (``lat, lon``) with the sites (``site_lat, site_lon``) at most ``radius_m`` away.
 
     Each site is copied into the nine or so grid cells within its reach and each point looks into its own
     cell, so a pair is met exactly once. Both sides must also agree in the columns ``on`` and satisfy
     ``condition``. Invalid positions match nothing. Inner and left joins add ``distance_m``. Ask for a
-    :func:`salted` join where both sides may crowd into one place.
+    :func:`salted` join where many points and more than a ``crowd`` of sites may share one place.
     """
     grid = Grid(radius_m)
     keys = ["cell", *on]
@@ -43,7 +44,7 @@ def radius_join(
         sites.selectExpr("*", f"{geo.point('site_lat', 'site_lon')} AS _site"), radius_m, "site_lat", "site_lon"
     )
     if salt:
-        probes, reach, keys = salted(probes, reach, keys)
+        probes, reach, keys = salted(probes, reach, keys, crowd)
     reach = reach.withColumnsRenamed({key: f"_site_{key}" for key in keys})
     terms = [*(f"{key} = _site_{key}" for key in keys), f"({condition})", geo.within("_point", "_site", radius_m)]
     pairs = probes.join(reach, F.expr(" AND ".join(terms)), how)

@@ -1,15 +1,18 @@
 """First come, first served: each incident takes a bed, so that no hospital is overbooked.
 
 One assignment changes the next, but only among hospitals that compete for the same incidents on the same
-day. Those districts are found as connected components and served side by side. A district's queue is no
-longer than its beds allow, however many incidents it has: once as many incidents have had one set of
-candidates as these have beds, all later ones are known to find them full.
+day. A hospital that would still have enough beds if all earlier incidents that may go there did is certain to
+qualify. That rules out the incident's later candidates, and usually leaves it one. Only the hospitals between which
+some incident's choice is still open form a district. Districts are found as connected components and served side by
+side. A district's queue is no longer than its beds allow, however many incidents it has: once as many incidents
+have had one set of candidates as these have beds, all later ones are known to find them full.
 """
 
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geodispatch.functions.times import utc_date
 from geodispatch.operators.components import connected_components
@@ -22,56 +25,63 @@ from geodispatch.session import concurrently, parallelism
 from geodispatch.workspace import materialize
 
 _REQUEST = ["incident_id", "msg_id", "service_date"]
+# Ruling candidates out lowers the demand on them, which rules out more.
+_PRUNING_PASSES = 2
 _ANSWER = pa.struct({"facility_id": pa.int64(), "beds_left": pa.int32(), "outcome": pa.string()})
 _SCHEMA = "incident_id string, msg_id bigint, service_date date, facility_id bigint, beds_left int, outcome string"
 
 
 def reserve_beds(incidents: DataFrame, dispatcher: Dispatcher) -> DataFrame:
     """Serve each day's incidents in log order, from hospitals that start the day with all their ICU beds."""
-    requests = (
-        dispatcher.candidates(incidents)
-        .selectExpr("*", f"{dispatcher.rule.in_travel_order()} AS tried", f"{utc_date('broker_ts')} AS service_date")
-        .selectExpr(
-            *_REQUEST,
-            "required_beds",
-            "tried.facility_id AS choices",
-            "tried.icu_beds AS capacities",
-            "sort_array(transform(tried, c -> struct(c.facility_id, c.lat, c.lon))) AS hospitals",
-        )
+    contenders, unserved = district_queues(incidents, dispatcher)
+    queues = contenders.repartition("district").sortWithinPartitions("district", "service_date", "msg_id")
+    return queues.mapInArrow(_serve_in_order, _SCHEMA).unionByName(unserved, allowMissingColumns=True)
+
+
+def district_queues(incidents: DataFrame, dispatcher: Dispatcher) -> tuple[DataFrame, DataFrame]:
+    """The incidents that may get a bed, each with its open ``choices`` and ``district``, and the others' outcome."""
+    dated = dispatcher.candidates(incidents).selectExpr("*", f"{utc_date('broker_ts')} AS service_date")
+    ranked = dated.selectExpr("*", f"posexplode_outer({dispatcher.rule.in_travel_order()}) AS (rank, c)")
+    all_options = materialize(
+        ranked.select(*_REQUEST, "required_beds", "rank", "c.facility_id", "c.icu_beds", "c.lat", "c.lon")
+    )
+    options = all_options.where("facility_id IS NOT NULL")
+    for _ in range(_PRUNING_PASSES):
+        options = materialize(_still_possible(options))
+
+    node = "struct(xxhash64(service_date, facility_id) AS id, lat, lon) AS node"
+    hospital = f"struct(rank, facility_id, icu_beds, {node})"
+    requests = materialize(
+        options.groupBy(*_REQUEST, "required_beds").agg(F.expr(f"sort_array(collect_list({hospital})) AS tried"))
     )
-    requests = materialize(requests)
-    pooled = requests.selectExpr("* EXCEPT (hospitals)", "sort_array(choices) AS pool")
+    pooled = requests.selectExpr(
+        "* EXCEPT (tried)",
+        "tried.facility_id AS choices",
+        "tried.icu_beds AS capacities",
+        "sort_array(tried.facility_id) AS pool",
+        "tried[0].node.id AS node",
+    )
+    links = requests.selectExpr("tried[0].node AS a", "explode(tried.node) AS b").where("a.id != b.id").distinct()
     queues, districts = concurrently(
         incidents.sparkSession,
         lambda: Timeline.of(pooled, ["service_date", "pool"], ["msg_id"], like=pooled),
-        lambda: _districts(requests),
+        lambda: connected_components(materialize(links.select("a.*", "b.*").toDF(*EDGE_ENDS))),
     )
     queued = queues.scan(place=running_sum("1")).rows.drop("pool")
     may_get_bed = "place <= aggregate(capacities, 0L, (total, beds) -> total + beds)"
-
-    contenders = queued.where(may_get_bed).selectExpr("* EXCEPT (place)", "get(choices, 0) AS node")
-    served = (
-        lookup(contenders, districts, ["node"], "inner")
-        .repartition("service_date", "component")
-        .sortWithinPartitions("service_date", "component", "msg_id")
-        .mapInArrow(_serve_in_order, _SCHEMA)
+    contenders = lookup(queued.where(may_get_bed), districts, ["node"]).selectExpr(
+        "* EXCEPT (place, node, component)", "coalesce(component, node) AS district"
     )
-    unserved = queued.where(f"NOT ({may_get_bed})").selectExpr(
-        *_REQUEST, "if(size(choices) = 0, 'none', 'full') AS outcome"
-    )
-    return served.unionByName(unserved, allowMissingColumns=True)
+    full = queued.where(f"NOT ({may_get_bed})").selectExpr(*_REQUEST, "'full' AS outcome")
+    return contenders, full.union(all_options.where("facility_id IS NULL").selectExpr(*_REQUEST, "'none'"))
 
 
-def _districts(requests: DataFrame) -> DataFrame:
-    """The component of each hospital, where hospitals are linked by being candidates of one incident."""
-    links = (
-        requests.select("hospitals")
-        .distinct()
-        .selectExpr("get(hospitals, 0) AS a", "explode(hospitals) AS b")
-        .select("a.*", "b.*")
-        .toDF(*EDGE_ENDS)
-    )
-    return connected_components(materialize(links))
+def _still_possible(options: DataFrame) -> DataFrame:
+    """Drop the candidates behind one that is certain to qualify, and those ahead of it that never can."""
+    demand = Timeline.of(options, ["service_date", "facility_id"], ["msg_id"], like=options)
+    certain = "min(if(icu_beds - place + 1 >= required_beds, rank, NULL)) OVER (PARTITION BY msg_id) AS certain"
+    possible = "certain IS NULL OR rank <= certain AND icu_beds >= required_beds"
+    return demand.scan(place=running_sum("1")).rows.selectExpr("*", certain).where(possible).select(*options.columns)
 
 
 def _serve_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +89,7 @@ def _serve_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     queue, beds = None, {}
     for requests in batches:
         answers = []
-        columns = ("service_date", "component", "required_beds", "choices", "capacities")
+        columns = ("service_date", "district", "required_beds", "choices", "capacities")
         for day, district, required, choices, capacities in zip(*(requests[name].to_pylist() for name in columns)):
             if queue != (day, district):
                 queue, beds = (day, district), {}

@@ -76,7 +76,8 @@ def _by_spot(calls: DataFrame, earlier: DataFrame, radius_m: float, window_sec:
     """
     spots = earlier.groupBy(*_SPOT).agg(F.expr("count(*) AS n_calls"), F.expr("min(site_turn) AS opener"))
     reach = spots.selectExpr("*", _REACHED_PERIODS)
-    probes = radius_join(calls, reach, radius_m, on=["period"], condition="opener < turn").selectExpr(
+    pairs = radius_join(calls, reach, radius_m, on=["period"], condition="opener < turn", salt=True, crowd=0)
+    probes = pairs.selectExpr(
         *spots.columns,
         "turn",
         "period = site_period AS is_head",

@@ -6,7 +6,14 @@ import random
 import pytest
 
 from geodispatch.catalog import QUERIES
+from geodispatch.operators.components import strong_components
+from geodispatch.operators.regions import EDGE_ENDS, Regions
 from geodispatch.operators.spatial import radius_join
+from geodispatch.plans.dispatch.reservation import district_queues
+from geodispatch.plans.dispatch.rule import REACHABLE_FIRST, Dispatcher
+from geodispatch.plans.fleet.response import ambulances_in_range, stored_scenes
+from geodispatch.session import REGION_EDGES
+from geodispatch.workspace import materialize
 from tests.brute_force import moved
 from tests.building import at, payload, write_tables
 from tests.comparison import assert_as_stated
@@ -40,16 +47,51 @@ def crowd(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "name", ["duplicate_calls", "gps_response_times", "hospital_visits", "provider_hospital_match"]
+    "name", ["duplicate_calls", "gps_response_times", "nearest_ambulance", "hospital_visits", "provider_hospital_match"]
 )
 def test_a_crowd_gives_the_stated_rows(strained_spark, crowd, name):
     assert_as_stated(QUERIES[name](strained_spark, crowd), crowd, name)
 
 
-def test_the_pairs_of_one_crowded_cell_fall_to_many_tasks(spark):
+@pytest.mark.parametrize(("n_sites", "crowd_size"), [(600, None), (3, 0)])
+def test_the_pairs_of_one_crowded_cell_fall_to_many_tasks(spark, n_sites, crowd_size):
     points = spark.range(8000, numPartitions=1).selectExpr("id", "41.2D AS lat", "id / 1e10 AS lon")
-    sites = spark.range(600).selectExpr("41.2D AS site_lat", "0D AS site_lon")
-    pairs = radius_join(points, sites, 100, salt=True).selectExpr("spark_partition_id() AS task")
+    sites = spark.range(n_sites).selectExpr("41.2D AS site_lat", "0D AS site_lon")
+    pairs = radius_join(points, sites, 100, salt=True, crowd=crowd_size).selectExpr("spark_partition_id() AS task")
     loads = [load for _, load in pairs.groupBy("task").count().collect()]
-    assert sum(loads) == 8000 * 600
+    assert sum(loads) == 8000 * n_sites
     assert max(loads) < sum(loads) / 2
+
+
+def test_a_crowd_of_calls_meets_a_crowd_of_ambulances_in_many_tasks(spark):
+    time, place = "timestamp_seconds(0)", ("41.2D AS lat", "id / 1e8 AS lon")
+    calls = spark.range(600).selectExpr("string(id) AS incident_id", f"{time} AS start_time", *place)
+    gps = spark.range(4000).selectExpr("id AS ambulance_id", "0L AS seq", f"{time} AS ts", *place, "ts AS received_at")
+    pairs = ambulances_in_range(stored_scenes(calls), gps, 10_000).selectExpr("spark_partition_id() AS task")
+    loads = [load for _, load in pairs.groupBy("task").count().collect()]
+    assert sum(loads) == 600 * 4000 and max(loads) < sum(loads) / 2
+
+
+def test_a_chain_of_hospitals_with_beds_to_spare_is_not_one_district(spark):
+    sites = ("id AS facility_id", "'H' AS name", "0D AS lat", "id / 50 AS lon", "if(id % 50 = 7, 3, 40) AS icu_beds")
+    calls = ("string(id) AS incident_id", "id AS msg_id", "timestamp_seconds(0) AS broker_ts", "1 AS severity")
+    incidents = spark.range(2000).selectExpr(*calls, "0D AS lat", "id % 200 / 50 AS lon")
+    queued, _ = district_queues(incidents, Dispatcher.of(spark.range(200).selectExpr(*sites), REACHABLE_FIRST))
+    lengths = [length for _, length in queued.groupBy("district").count().collect()]
+    assert sum(lengths) == 2000 and max(lengths) <= 40
+
+
+def test_a_one_way_ring_is_never_gathered_in_one_region(spark, monkeypatch):
+    session, loads = spark.newSession(), []
+    session.conf.set(REGION_EDGES, 500)
+
+    def balanced(edges, n_edges, count, plain=Regions.balanced):
+        regions = plain(edges, n_edges, count)
+        loads.append(n_edges / regions.count)
+        return regions
+
+    monkeypatch.setattr(Regions, "balanced", balanced)
+    src, dst = ([n, f"sin({n} * pi() / 1000)", f"cos({n} * pi() / 1000)"] for n in ("id", "(id + 1) % 2000"))
+    ring = materialize(session.range(2000).selectExpr(*src, *dst).toDF(*EDGE_ENDS))
+    assert strong_components(ring).groupBy("component").count().collect() == [(0, 2000)]
+    assert max(loads) <= 500
