@@ -4,7 +4,6 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import islice
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
@@ -12,7 +11,6 @@ from pyspark.sql import SparkSession
 
 # What Spark leaves in a table's folder: data files, markers, their checksums, staging and partition folders.
 _WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_)|\.spark-staging-|\w+=")
-_NAMES_CHECKED = 100
 
 _SMALL_FILE_BYTES = 16 << 20
 _SPARE_FILES = 32
@@ -73,6 +71,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+@contextmanager
+def appearing_whole(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden folder to write in, which takes the new name ``path`` once the block has succeeded."""
+    unfinished = f"{path.rpartition('/')[0]}/_unfinished-{uuid.uuid4().hex}"
+    yield unfinished
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.rename(_locate(spark, unfinished)[1], location):
+        raise OSError(f"Could not move {unfinished} to {path}.")
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a folder with a new name in ``parent``, and remove that folder when the block ends."""
@@ -90,7 +98,7 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     if not system.exists(location):
         return
-    names = (status.getPath().getName() for status in islice(system.listStatus(location), _NAMES_CHECKED))
+    names = (status.getPath().getName() for status in system.listStatus(location))
     if system.isFile(location) or not all(map(_WRITTEN_BY_SPARK.match, names)):
         raise FileExistsError(f"{path} is not the output of an earlier run, so it will not be replaced.")
 

@@ -5,6 +5,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Databases compare only text of a bounded length, so a text key is matched by this further column and stored whole.
+_KEY_DIGEST = "key_sha256"
+_ATTEMPTS = 3
+
 
 def is_database(location: str) -> bool:
     """Whether a location is a JDBC URL rather than a path."""
@@ -23,7 +27,7 @@ class DatabaseTable:
     def read(self, spark: SparkSession, split_by: str | None = None) -> DataFrame:
         """Read the table, over several connections if ``split_by`` names an integer column."""
         options = {"url": self.url, "dbtable": self.name, "fetchsize": "10000", **self.options}
-        whole = spark.read.load(format="jdbc", **options)
+        whole = spark.read.load(format="jdbc", **options).drop(_KEY_DIGEST)
         if split_by is None:
             return whole
         span = f'(SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {self.name}) AS span'
@@ -31,14 +35,15 @@ class DatabaseTable:
         if low is None:
             return whole
         ranges = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high}
-        return spark.read.load(format="jdbc", numPartitions=self.connections, **options, **ranges)
+        return spark.read.load(format="jdbc", numPartitions=self.connections, **options, **ranges).drop(_KEY_DIGEST)
 
     def replace(self, rows: DataFrame, key: str) -> None:
         """Make ``rows`` the table's whole content, in one transaction."""
-        self._swap_in(rows, key, f"DELETE FROM {self.name}")
+        self._swap_in(*_with_bounded_key(rows, key), f"DELETE FROM {self.name}")
 
     def upsert(self, rows: DataFrame, key: str) -> None:
         """Insert ``rows`` in place of any with the same key, in one transaction."""
+        rows, key = _with_bounded_key(rows, key)
         same_key = f'"{key}" IN (SELECT "{key}" FROM {self.name}_incoming)'
         self._swap_in(rows, key, f"DELETE FROM {self.name} WHERE {same_key}")
 
@@ -48,16 +53,19 @@ class DatabaseTable:
         The table is created if it is absent.
         """
         options = {"url": self.url, "numPartitions": self.connections, **self.options}
-        if dict(rows.dtypes)[key] == "string":
-            options.setdefault("createTableColumnTypes", f"{key} VARCHAR(255)")
+        if key == _KEY_DIGEST:
+            options.setdefault("createTableColumnTypes", f"{key} VARCHAR(64)")
         rows.limit(0).write.save(format="jdbc", mode="append", dbtable=self.name, **options)
-        rows.write.save(format="jdbc", mode="overwrite", dbtable=f"{self.name}_incoming", **options)
-        columns = ", ".join(f'"{name}"' for name in rows.columns)
+        surplus = f'(SELECT COUNT("{key}") - COUNT(DISTINCT "{key}") AS n FROM {self.name}_incoming) AS surplus'
         # A task that was lost just after its commit has sent its rows twice.
-        surplus = f'(SELECT COUNT(*) - COUNT(DISTINCT "{key}") AS n FROM {self.name}_incoming) AS surplus'
-        [repeats] = rows.sparkSession.read.load(format="jdbc", dbtable=surplus, **options).first()
-        distinct = "DISTINCT" if repeats else "ALL"
-        move = f"INSERT INTO {self.name} ({columns}) SELECT {distinct} {columns} FROM {self.name}_incoming"
+        for _ in range(_ATTEMPTS):
+            rows.write.save(format="jdbc", mode="overwrite", dbtable=f"{self.name}_incoming", **options)
+            if not rows.sparkSession.read.load(format="jdbc", dbtable=surplus, **options).first()[0]:
+                break
+        else:
+            raise ValueError(f"The rows for {self.name} repeat a key.")
+        columns = ", ".join(f'"{name}"' for name in rows.columns)
+        move = f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {self.name}_incoming"
         self._transact(rows.sparkSession, make_room, move)
 
     def _transact(self, spark: SparkSession, *statements: str) -> None:
@@ -73,3 +81,9 @@ class DatabaseTable:
         finally:
             connection.rollback()
             connection.close()
+
+
+def _with_bounded_key(rows: DataFrame, key: str) -> tuple[DataFrame, str]:
+    if dict(rows.dtypes)[key] != "string":
+        return rows, key
+    return rows.selectExpr("*", f"sha2({key}, 256) AS {_KEY_DIGEST}"), _KEY_DIGEST

@@ -1,19 +1,23 @@
-"""Two ways of keeping a plain Parquet table up to date batch by batch, both safe to replay."""
+"""Three ways of keeping a plain Parquet table up to date batch by batch, all safe to replay."""
 
 import math
 import random
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geodispatch.functions.scalars import one_of
-from geodispatch.operators.lookup import lookup
+from geodispatch.operators.lookup import restricted_to
 from geodispatch.operators.ranking import first_per_key
 from geodispatch.session import TABLE_BUCKETS, parallelism, setting
 from geodispatch.sources import files
+from geodispatch.sources.tables import stream_files
 from geodispatch.workspace import materialize_with
 
+_COMPACTED_FILE_BYTES = 128 << 20
+
 
 @dataclass(frozen=True)
 class AppendOnlyTable:
@@ -37,11 +41,20 @@ class AppendOnlyTable:
         return [marker.split("/")[-2].partition("=")[2] for marker in markers]
 
     def append(self, rows: DataFrame, batch: object) -> None:
-        """Store a batch unless it is there. What a failed attempt left of it is replaced."""
-        if not self.holds(rows.sparkSession, batch):
-            writer = rows.drop(self.batch_column).write.mode("overwrite")
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(self._folder(batch))
+        """Store a batch unless it is there. Readers see all of it or nothing."""
+        spark, folder = rows.sparkSession, self._folder(batch)
+        writer = rows.drop(self.batch_column).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        if not files.exists(spark, folder):
+            with files.appearing_whole(spark, folder) as unfinished:
+                writer.parquet(unfinished)
+        elif not self.holds(spark, batch):
+            # An object store moves a folder file by file, and a crash can leave part of it.
+            writer.parquet(folder, mode="overwrite")
+
+    def stream(self, spark: SparkSession, batch_files: int | None = None) -> DataFrame:
+        """The rows of all batches as a stream, which goes on with those stored later."""
+        schema = f"{self.schema}, {self.batch_column} bigint"
+        return stream_files(spark, self.path, schema, batch_files).drop(self.batch_column)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of all batches."""
@@ -55,6 +68,57 @@ class AppendOnlyTable:
         return f"{self.path}/{self.batch_column}={batch}"
 
 
+@dataclass(frozen=True)
+class ChangeLogTable:
+    """A table of one row per key that grows for ever, such as one of all incidents. It has one writer.
+
+    A merge only appends the batch, and a read takes each key's first row by ``precedence``, an ORDER BY list. So
+    neither the order of batches nor their repetition matters. Batches gather in tier 0 of ``<path>/rows``. A tier
+    of many small files is compacted into the next, so a row is written again only once per tier, and the number of
+    tiers grows with the logarithm of the number of batches.
+    """
+
+    path: str
+    schema: str
+    keys: tuple[str, ...]
+    precedence: str
+
+    def create(self, spark: SparkSession) -> None:
+        """Make the empty table unless it is there."""
+        files.make_folder(spark, f"{self.path}/rows")
+
+    def logged(self, spark: SparkSession) -> DataFrame:
+        """The current rows among some that they have displaced. Unlike :meth:`read`, this takes any pushed filter."""
+        return spark.read.schema(self.schema).parquet(f"{self.path}/rows").drop("tier")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current rows."""
+        return self._winners(self.logged(spark))
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that have a value of ``wanted``, which is one of the key columns."""
+        return self._winners(restricted_to(self.logged(wanted.sparkSession), wanted))
+
+    def merge(self, batch: DataFrame) -> None:
+        """Insert the batch's new keys, and update those for which it has a row that takes precedence."""
+        spark = batch.sparkSession
+        self._winners(batch).write.parquet(self._tier(0), mode="append")
+        for tier in count():
+            if not files.is_fragmented(spark, self._tier(tier)):
+                return
+            rows = spark.read.schema(self.schema).parquet(self._tier(tier))
+            n_files = sum(files.sizes(spark, self._tier(tier))) // _COMPACTED_FILE_BYTES + 1
+            # A crash between these two writes leaves rows twice, which no read notices.
+            self._winners(rows).coalesce(n_files).write.parquet(self._tier(tier + 1), mode="append")
+            spark.createDataFrame([], self.schema).write.parquet(self._tier(tier), mode="overwrite")
+
+    def _tier(self, number: int) -> str:
+        return f"{self.path}/rows/tier={number}"
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.keys, self.precedence)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table of one row per key, in ``<path>/rows``, which batches are merged into by one writer.
@@ -62,6 +126,7 @@ class KeyedTable:
     Of all rows ever offered for a key the table holds the first by ``precedence``, an ORDER BY list. So
     neither the order of batches nor their repetition matters. A merge touches only the partitions of
     its keys: hash buckets of the first key column, or the values of ``partition``, a bigint expression over the keys.
+    That suits a table of bounded size, or one that is partitioned by time. Others are a :class:`ChangeLogTable`.
     """
 
     path: str
@@ -82,11 +147,6 @@ class KeyedTable:
         """The stored rows, of all partitions or of the given ones."""
         return self._read(spark, "rows", partitions).drop("part")
 
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows that agree with a row of ``wanted``, whose columns must settle their partition."""
-        stored = self.read(wanted.sparkSession, _partitions_of(self._with_partition(wanted)))
-        return lookup(stored, wanted.distinct(), wanted.columns, "left_semi").select(*stored.columns)
-
     def merge(self, batch: DataFrame, mostly_new_keys: bool = False) -> None:
         """Insert the batch's new keys, and update those for which it has a row that takes precedence.
 

@@ -2,10 +2,13 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from geodispatch.session import TABLE_BUCKETS
-from geodispatch.sources.stores import AppendOnlyTable, KeyedTable
+from geodispatch.sources import files
+from geodispatch.sources.jdbc import DatabaseTable
+from geodispatch.sources.stores import AppendOnlyTable, ChangeLogTable, KeyedTable
 from geodispatch.sources.tables import replace_table
 from tests.building import frame
 from tests.comparison import tuples_of
@@ -98,3 +101,47 @@ def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path):
             replace_table(spark.range(2), str(path))
     assert (tmp_path / "notes.txt").read_text() == "keep me"
     assert [replace_table(spark.range(n), f"{tmp_path}/table").count() for n in (2, 1)] == [2, 1]
+
+
+def test_one_foreign_file_among_thousands_stops_an_overwrite(spark, tmp_path):
+    for number in range(2000):
+        (tmp_path / (f"part-{number:05d}" if number != 1000 else "part of my notes")).touch()
+    with pytest.raises(FileExistsError):
+        replace_table(spark.range(2), str(tmp_path))
+
+
+def test_a_small_batch_adds_only_itself_to_a_large_change_log(spark, tmp_path):
+    table = ChangeLogTable(str(tmp_path), SCHEMA, ("key",), "version DESC")
+    table.merge(spark.range(200_000).selectExpr("id AS key", "1 AS version"))
+    before = data_files(tmp_path)
+    table.merge(spark.range(199_950, 200_050).selectExpr("id AS key", "2 AS version"))
+    assert before < data_files(tmp_path)
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(tmp_path) - before) == 100
+    assert tuples_of(table.read(spark).groupBy("version").count()) == [(1, 199_950), (2, 100)]
+    assert tuples_of(table.read_matching(frame(spark, "key bigint", [(7,), (199_999,)]))) == [(7, 1), (199_999, 2)]
+    assert table.read_matching(spark.range(-10, 5000).toDF("key")).count() == 5000
+
+
+def test_compaction_keeps_the_best_rows_in_few_files_and_survives_a_crash(spark, tmp_path, monkeypatch):
+    def crash(*_):
+        raise OSError("lost power")
+
+    monkeypatch.setattr(files, "_SPARE_FILES", 3)
+    chance, table, best = random.Random(3), ChangeLogTable(str(tmp_path), SCHEMA, ("key",), "version DESC"), {}
+    for number in range(11):
+        rows = [(chance.randrange(20), chance.randrange(9)) for _ in range(5)]
+        batch, best = frame(spark, SCHEMA, rows), dict(sorted([*best.items(), *rows]))
+        if number == 2:
+            with monkeypatch.context() as patch, pytest.raises(OSError):
+                patch.setattr(spark, "createDataFrame", crash)
+                table.merge(batch)
+        table.merge(batch)
+    assert tuples_of(table.read(spark)) == list(best.items())
+    assert (tmp_path / "rows/tier=2").exists() and len(data_files(tmp_path)) <= 6
+
+
+def test_a_database_upsert_takes_keys_of_any_length(spark):
+    table, keys = DatabaseTable("jdbc:derby:memory:long_keys;create=true", "latest"), ["k" * 999 + end for end in "ab"]
+    for rows in ([(key, 1) for key in keys], [(keys[1], 2)]):
+        table.upsert(frame(spark, "name string, version int", rows), key="name")
+    assert tuples_of(table.read(spark)) == [(keys[0], 1), (keys[1], 2)]
