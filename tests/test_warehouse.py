@@ -35,6 +35,19 @@ def test_bronze_alone_rebuilds_the_warehouse_and_the_same_input_counts_once(spar
     assert points.where("geom IS NOT NULL").count() == len(stated_rows(awkward, "located_hospitals"))
 
 
+def test_a_delivery_is_known_by_its_content_and_not_by_the_day(spark, tmp_path):
+    def stored_after(day, *ids):
+        hospitals = [(n, "A", 0.0, 0.0, "NY", "OPEN", 50.0) for n in ids]
+        providers = [(n, n, "A", "NY", None, None, None, MONDAY) for n in ids]
+        maps = {"osm_nodes": [(1, 0.0, 0.0, {"a": "b"})], "osm_ways": [], "osm_relations": []}
+        data_dir = write_tables(tmp_path / "raw", hospitals=hospitals, providers=providers, **maps)
+        daily.Warehouse(spark, str(tmp_path)).land(data_dir, day)
+        return [spark.read.parquet(f"{tmp_path}/bronze/{name}").count() for name in daily.SOURCES[:3]]
+
+    assert stored_after(MONDAY, 1, 2) == stored_after(TUESDAY, 2, 1) == [2, 2, 1]
+    assert stored_after(TUESDAY, 1, 2, 3) == [5, 3, 1]
+
+
 def test_a_repeated_gold_key_fails_the_refresh(spark, tmp_path):
     twins = [(1, name, 0.0, 0.0, "NY", "OPEN", 50.0) for name in "AB"]
     data_dir = write_tables(tmp_path, hospitals=twins, providers=[], osm_nodes=[], osm_ways=[], osm_relations=[])
