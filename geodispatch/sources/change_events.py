@@ -1,9 +1,14 @@
 """ICU change events as a change-capture connector publishes them: JSON in Debezium's envelope."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from geodispatch.sources.tables import read_table
+
+ICU_TABLE = "icu_capacity"
 
 _ROW = "struct<facility_id: bigint, icu_beds: int, staffed_beds: int>"
-_ENVELOPE = f"before: {_ROW}, after: {_ROW}, source: struct<lsn: bigint, ts_ms: bigint, ts_us: bigint>, op: string"
+_SOURCE = "struct<table: string, lsn: bigint, ts_ms: bigint, ts_us: bigint>"
+_ENVELOPE = f"before: {_ROW}, after: {_ROW}, source: {_SOURCE}, op: string"
 # A connector that sends schemas along puts the envelope under "payload".
 _MESSAGE = f"struct<{_ENVELOPE}, payload: struct<{_ENVELOPE}>>"
 
@@ -12,7 +17,8 @@ def decode_change_events(messages: DataFrame) -> DataFrame:
     """Read the ``payload`` of messages as rows of the table ``icu_changes``, in a batch or a stream.
 
     A row of the connector's first snapshot counts as an insert. Messages that change no row are passed over:
-    the tombstone after a delete, heartbeats, and anything without a hospital, a log position or a time.
+    the tombstone after a delete, heartbeats, events of other tables, and anything without a hospital, a log
+    position or a time.
     """
 
     def bed_counts(image: str) -> str:
@@ -21,7 +27,7 @@ def decode_change_events(messages: DataFrame) -> DataFrame:
     return (
         messages.selectExpr(f"from_json(string(payload), '{_MESSAGE}') AS m")
         .selectExpr("inline(array(coalesce(m.payload, struct(m.before, m.after, m.source, m.op))))")
-        .where("op IN ('r', 'c', 'u', 'd')")
+        .where(f"op IN ('r', 'c', 'u', 'd') AND coalesce(source.table = '{ICU_TABLE}', true)")
         .selectExpr(
             "source.lsn",
             "if(op = 'r', 'c', op) AS op",
@@ -32,3 +38,12 @@ def decode_change_events(messages: DataFrame) -> DataFrame:
         )
         .dropna(subset=["lsn", "facility_id", "changed_at"])
     )
+
+
+def parse_change_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw messages of the ICU topic as the change rows that the capacity jobs read.
+
+    One row per message that inserts, updates or deletes a hospital's beds, redelivered ones included. Rows of the
+    opening snapshot count as inserts. Tombstones, heartbeats, other tables and unreadable messages give none.
+    """
+    return decode_change_events(read_table(spark, data_dir, "icu_change_messages", spread_by=["msg_id"]))

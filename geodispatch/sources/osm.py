@@ -9,6 +9,11 @@ from geodispatch.session import concurrently
 from geodispatch.sources.tables import read_table, replace_table, table_path
 
 TABLES = ("osm_nodes", "osm_ways", "osm_relations")
+# Elements of all three kinds in one table, as a reader finds them in a file.
+ELEMENT_SCHEMA = (
+    "kind string, id bigint, lat double, lon double, node_ids array<bigint>,"
+    " members array<struct<type: string, ref: bigint, role: string>>, tags map<string, string>"
+)
 
 
 class MapExtract(NamedTuple):
@@ -22,6 +27,15 @@ class MapExtract(NamedTuple):
     def read(cls, spark: SparkSession, data_dir: str) -> "MapExtract":
         return cls(*(read_table(spark, data_dir, name) for name in TABLES))
 
+    @classmethod
+    def of_elements(cls, elements: DataFrame) -> "MapExtract":
+        """Split a stored table of :data:`ELEMENT_SCHEMA` by kind."""
+        return cls(
+            elements.where("kind = 'node'").selectExpr("id AS node_id", "lat", "lon", "tags"),
+            elements.where("kind = 'way'").selectExpr("id AS way_id", "node_ids", "tags"),
+            elements.where("kind = 'relation'").selectExpr("id AS relation_id", "members", "tags"),
+        )
+
     def write(self, data_dir: str) -> "MapExtract":
         """Replace the three map tables of a data folder, and read them back."""
         writes = (partial(replace_table, rows, table_path(data_dir, name)) for rows, name in zip(self, TABLES))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geodispatch.session import parallelism
 from geodispatch.sources.files import arrow_location
-from geodispatch.sources.osm import MapExtract
+from geodispatch.sources.osm import ELEMENT_SCHEMA, MapExtract
 from geodispatch.sources.protobuf import Message, packed, packed_deltas, parse, scalar, signed
 from geodispatch.workspace import materialize
 
@@ -32,10 +32,6 @@ _LAT, _LON, _KEYS_AND_VALUES = 8, 9, 10
 _WAY_NODES = 8
 _ROLES, _MEMBER_IDS, _MEMBER_KINDS = 8, 9, 10
 
-_ELEMENT_SCHEMA = (
-    "kind string, id bigint, lat double, lon double, node_ids array<bigint>,"
-    " members array<struct<type: string, ref: bigint, role: string>>, tags map<string, string>"
-)
 _OPTIONAL_COLUMNS = {
     "lat": pa.float64(),
     "lon": pa.float64(),
@@ -57,12 +53,7 @@ def list_blocks(spark: SparkSession, path: str) -> DataFrame:
 def read_pbf(spark: SparkSession, path: str) -> MapExtract:
     """Read a file or folder, decoding each block once. A corrupt block fails the read."""
     blocks = list_blocks(spark, path).repartition(parallelism(spark), "path", "start")
-    elements = materialize(blocks.mapInArrow(_decode_blocks, _ELEMENT_SCHEMA))
-    return MapExtract(
-        elements.where("kind = 'node'").selectExpr("id AS node_id", "lat", "lon", "tags"),
-        elements.where("kind = 'way'").selectExpr("id AS way_id", "node_ids", "tags"),
-        elements.where("kind = 'relation'").selectExpr("id AS relation_id", "members", "tags"),
-    )
+    return MapExtract.of_elements(materialize(blocks.mapInArrow(_decode_blocks, ELEMENT_SCHEMA)))
 
 
 def import_pbf(spark: SparkSession, source: str, output: str) -> MapExtract:

@@ -1,32 +1,113 @@
-"""Map extracts in OpenStreetMap's XML format. A file is read by one task, so a large map needs many or PBF."""
+"""Map extracts in OpenStreetMap's XML format.
 
+A file is cut into ranges of bytes, and a task parses the elements that start in its range. So one large file is
+read once, by the whole cluster. A compressed file cannot be cut, and is streamed through one task.
+"""
+
+import re
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import count
+from xml.parsers import expat
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from geodispatch.sources.osm import MapExtract
+from geodispatch.session import parallelism
+from geodispatch.sources.files import arrow_location
+from geodispatch.sources.osm import ELEMENT_SCHEMA, MapExtract
+from geodispatch.workspace import materialize
 
-_TAG_CHILDREN = "tag array<struct<_k: string, _v: string>>"
-_TAGS = "coalesce(map_from_entries(transform(tag, t -> struct(t._k, coalesce(t._v, '')))), map()) AS tags"
-_MEMBER = "struct(m._type AS type, m._ref AS ref, coalesce(m._role, '') AS role)"
+RANGE_BYTES = 32 << 20
 
+_COMPRESSED = r"\.(gz|bz2|zst)$"
+_READ_BYTES = 1 << 20
+# A cut inside a longer comment than this leaves it unclosed, which fails the read.
+_LOOK_BACK_BYTES = 1 << 16
+# XML has no bare '<' in a value, so outside of comments this can only be the start of an element.
+_COMMENT_OR_ELEMENT = re.compile(rb"<!--.*?(?:-->|\Z)|<(node|way|relation)[\s/>]", re.DOTALL)
 
-def read_xml(spark: SparkSession, path: str) -> MapExtract:
-    """Read a file or folder. Tag values keep their white space, and a malformed element fails the read."""
 
-    def elements(name: str, schema: str) -> DataFrame:
-        reader = spark.read.schema(f"_id bigint, {schema}, {_TAG_CHILDREN}")
-        return reader.load(path, "xml", rowTag=name, ignoreSurroundingSpaces=False, mode="FAILFAST")
+def list_ranges(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """``path, start, end`` of the ranges of a file, or of the files of a folder."""
+    starts = f"explode(sequence(0L, if(path RLIKE r'{_COMPRESSED}', 0, length), {range_bytes}L)) AS start"
+    ranges = spark.read.format("binaryFile").load(path).selectExpr("path", starts)
+    return ranges.selectExpr("*", f"start + {range_bytes} AS end")
 
-    return MapExtract(
-        elements("node", "_lat double, _lon double").selectExpr("_id AS node_id", "_lat AS lat", "_lon AS lon", _TAGS),
-        elements("way", "nd array<struct<_ref: bigint>>").selectExpr(
-            "_id AS way_id", "coalesce(nd._ref, array()) AS node_ids", _TAGS
-        ),
-        elements("relation", "member array<struct<_type: string, _ref: bigint, _role: string>>").selectExpr(
-            "_id AS relation_id", f"coalesce(transform(member, m -> {_MEMBER}), array()) AS members", _TAGS
-        ),
-    )
+
+def read_xml(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> MapExtract:
+    """Read a file or folder. Tag values keep their white space, and a malformed or cut-off file fails the read."""
+    ranges = list_ranges(spark, path, range_bytes).repartition(parallelism(spark))
+    parse = partial(_parse_ranges, to_arrow_schema(StructType.fromDDL(ELEMENT_SCHEMA)))
+    return MapExtract.of_elements(materialize(ranges.mapInArrow(parse, ELEMENT_SCHEMA)))
 
 
 def import_xml(spark: SparkSession, source: str, output: str) -> MapExtract:
     """Store an XML map extract as node, way and relation tables in the data folder ``output``."""
     return read_xml(spark, source).write(output)
+
+
+def _parse_ranges(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for byte_range in (row for batch in batches for row in batch.to_pylist()):
+        for elements in _elements(_document(**byte_range)):
+            yield pa.RecordBatch.from_pylist(elements, schema)
+
+
+def _document(path: str, start: int, end: int) -> Iterator[bytes]:
+    """The elements that start in a range as a document of their own, in pieces."""
+    system, name = arrow_location(path)
+    if re.search(_COMPRESSED, name):
+        with system.open_input_stream(name) as stream:
+            yield from iter(partial(stream.read, _READ_BYTES), b"")
+        return
+    with system.open_input_file(name) as file:
+        start, end = start and _next_element(file, start), _next_element(file, end)
+        if 0 < start < end:
+            yield b"<osm>"
+        for at in range(start, end, _READ_BYTES):
+            yield file.read_at(min(_READ_BYTES, end - at), at)
+        if start < end < file.size():
+            yield b"</osm>"
+
+
+def _next_element(file: pa.NativeFile, offset: int) -> int:
+    """Where the first element at or after ``offset`` starts, or the file ends."""
+    origin = max(min(offset, file.size()) - _LOOK_BACK_BYTES, 0)
+    for doublings in count(1):
+        window = file.read_at(min(_LOOK_BACK_BYTES << doublings, file.size() - origin), origin)
+        for found in _COMMENT_OR_ELEMENT.finditer(window):
+            if found[1] and origin + found.start() >= offset:
+                return origin + found.start()
+        if origin + len(window) == file.size():
+            return file.size()
+
+
+def _elements(pieces: Iterable[bytes]) -> Iterator[list[dict]]:
+    """The rows of a document's elements, as each piece completes them."""
+    rows, parent, parser, piece = [], None, expat.ParserCreate(), None
+
+    def opened(name: str, given: dict[str, str]) -> None:
+        nonlocal parent
+        if name in ("node", "way", "relation"):
+            place = {axis: float(given[axis]) for axis in ("lat", "lon") if axis in given}
+            parent = {"kind": name, "id": int(given["id"]), "node_ids": [], "members": [], "tags": {}, **place}
+            rows.append(parent)
+        elif name in ("changeset", "area"):
+            parent = None
+        elif parent and name == "tag":
+            parent["tags"][given["k"]] = given.get("v", "")
+        elif parent and name == "nd" and parent["kind"] == "way":
+            parent["node_ids"].append(int(given["ref"]))
+        elif parent and name == "member":
+            parent["members"].append((given.get("type"), int(given["ref"]), given.get("role", "")))
+
+    parser.StartElementHandler = opened
+    for piece in pieces:
+        parser.Parse(piece)
+        yield rows[:-1]
+        del rows[:-1]
+    if piece is not None:
+        parser.Parse(b"", True)
+        yield rows

@@ -15,6 +15,7 @@ _BED_COUNTS = "struct<icu_beds: int, staffed_beds: int>"
 
 SCHEMAS = {
     "incident_messages": "msg_id bigint, broker_ts timestamp, payload binary",
+    "icu_change_messages": "msg_id bigint, broker_ts timestamp, msg_key binary, payload binary",
     "accidents": (
         "id string, severity int, start_time string, start_lat double, start_lng double, description string"
     ),
