@@ -17,6 +17,7 @@ from geodispatch.operators.grid import Grid
 from geodispatch.operators.lookup import crowded_keys, lookup
 from geodispatch.operators.ranking import top_per_key
 from geodispatch.session import MAX_GROUP_ROWS, parallelism, setting
+from geodispatch.sources.tiles import by_tile, near
 from geodispatch.workspace import materialize
 
 # A site's rank is one bigint, which sorts fast: its distance in steps of nanometres, then its place in the list.
@@ -55,14 +56,20 @@ class NearestIndex:
 
     def staged(self) -> "NearestIndex":
         """The same index as written tables, which a stream need not rebuild for every batch."""
-        return replace(self, levels=tuple((grid, materialize(cells)) for grid, cells in self.levels))
+        levels = ((grid, by_tile(materialize(cells), *grid.centre())) for grid, cells in self.levels)
+        return replace(self, levels=tuple(levels))
+
+    def near(self, points: DataFrame) -> "NearestIndex":
+        """The part of a staged index that ``points`` can look into."""
+        levels = ((grid, near(cells, points, grid.half_diagonal_m)) for grid, cells in self.levels)
+        return replace(self, levels=tuple(levels))
 
     def attach(self, points: DataFrame, column: str) -> DataFrame:
         """Add ``column``: up to ``k`` of ``struct<distance_m, site>``, nearest first and possibly empty."""
         rows = points.selectExpr("*", f"{geo.point()} AS _point")
         for level, (grid, cells) in enumerate(self.levels):
             probes = rows.selectExpr("*", f"{grid.cell()} AS cell")
-            rows = lookup(probes, cells.toDF("cell", f"_list_{level}"), ["cell"]).drop("cell")
+            rows = lookup(probes, cells.selectExpr("cell", f"list AS _list_{level}"), ["cell"]).drop("cell")
         lists = ", ".join(f"_list_{level}" for level in range(len(self.levels)))
         rows = rows.selectExpr("*", f"coalesce({lists}) AS _list")
         return rows.selectExpr(*points.columns, f"{self._nearest_listed()} AS {column}")

@@ -30,11 +30,11 @@ def fastest_hospitals(positions: DataFrame, hospitals: DataFrame, edges: DataFra
     )
     starts, routes = concurrently(
         spark,
-        lambda: materialize(snap_few(positions, ["ambulance_id"], edges).select("ambulance_id", "ts", "node_id")),
+        lambda: materialize(snap_few(positions, ["ambulance_id"], edges)),
         lambda: HospitalRoutes.search(edges, hospitals),
     )
-    reachable = routes.matrix().join(starts, "node_id", "left_semi")
-    fastest = first_per_key(reachable, ["node_id"], "duration_sec, facility_id").join(hospitals, "facility_id")
+    fastest = first_per_key(routes.matrix(starts), ["node_id"], "duration_sec, facility_id")
+    fastest = fastest.join(hospitals.select("facility_id", "free_beds"), "facility_id")
     return lookup(starts, fastest, ["node_id"]).selectExpr(
         "ambulance_id", "ts AS fix_ts", "facility_id", "free_beds", "duration_sec", "distance_meters"
     )

@@ -1,7 +1,7 @@
 """Tying positions to the road network."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from geodispatch.plans.hospitals.estimate import hospital_sites
 from geodispatch.plans.incidents.parsing import live_incidents
 from geodispatch.plans.roads.network import edge_ends, map_edges, road_nodes
 from geodispatch.session import concurrently
+from geodispatch.sources.tiles import by_tile, near
 from geodispatch.workspace import materialize
 
 MAX_SNAP_M = 1000.0
@@ -37,6 +38,17 @@ class RoadNodes:
         table = materialize(road_nodes(edges))
         return cls(table, NearestSite.among(table.toDF(*_AS_SITES), max_snap_m))
 
+    def staged(self) -> "RoadNodes":
+        """The same, arranged for a stream that snaps a few points at a time."""
+        return self._among(by_tile(self._nearest.sites, "site_lat", "site_lon"))
+
+    def near(self, points: DataFrame) -> "RoadNodes":
+        """The part of staged nodes that ``points`` can snap to."""
+        return self._among(near(self._nearest.sites, points, self._nearest.radii_m[-1]))
+
+    def _among(self, sites: DataFrame) -> "RoadNodes":
+        return replace(self, _nearest=replace(self._nearest, sites=sites))
+
     def snap(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add each point's nearest node as ``node_id, node_lat, node_lon, snap_m``; null if none is in range."""
         return self._nearest.attach(points, keys).withColumnsRenamed(_AS_SNAPPED)
