@@ -23,10 +23,12 @@ from geodispatch.plans.dispatch.studies import (
     dispatch_policy_comparison,
     hospital_closure_impact,
 )
+from geodispatch.plans.fleet.by_road import fastest_ambulance, point_to_point_routes
 from geodispatch.plans.fleet.diversion import ambulance_diversion_targets
 from geodispatch.plans.fleet.map_matching import gps_map_matching
 from geodispatch.plans.fleet.presence import fleet_presence
 from geodispatch.plans.fleet.response import nearest_ambulance, response_kpis
+from geodispatch.plans.fleet.transports import eta_accuracy
 from geodispatch.plans.fleet.trips import ambulance_trips, hospital_visits, road_speeds_from_gps, track_simplification
 from geodispatch.plans.fleet.workload import ambulance_workload
 from geodispatch.plans.hospitals.cell_index import hospital_cell_index
@@ -64,18 +66,22 @@ from geodispatch.plans.warehouse.feed_lag import feed_lag_percentiles
 from geodispatch.plans.warehouse.positions import position_validation
 from geodispatch.plans.warehouse.quality import quality_checks, quality_scores
 from geodispatch.plans.warehouse.refresh import daily_warehouse_refresh
+from geodispatch.sources.change_events import parse_change_messages
 from geodispatch.streaming.arrivals import gps_response_times
 from geodispatch.streaming.capacity import live_capacity
 from geodispatch.streaming.decisions import decision_history, hospital_inbound_load, trauma_alerts
 from geodispatch.streaming.dispatch import (
     dispatch_live_capacity,
+    dispatch_live_score,
     dispatch_routed,
+    dispatch_routed_publish,
     dispatch_stream,
     dispatch_weighted_score,
 )
 from geodispatch.streaming.fleet import ambulance_live_location, silver_gps, tracker_silences
 from geodispatch.streaming.incidents import active_incidents, incident_dedup_stream
 from geodispatch.streaming.landing import bronze_landing
+from geodispatch.streaming.warehouse import live_warehouse_stream
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -86,8 +92,10 @@ AREAS: dict[str, tuple[Query, ...]] = {
         dispatch_routing_outage,
         dispatch_live_capacity,
         dispatch_weighted_score,
+        dispatch_live_score,
         dispatch_bed_reservation,
         dispatch_routed,
+        dispatch_routed_publish,
         dispatch_with_traffic,
         dispatch_with_turns,
         route_geometry,
@@ -104,6 +112,7 @@ AREAS: dict[str, tuple[Query, ...]] = {
         trauma_alerts,
         hospital_inbound_load,
         response_kpis,
+        eta_accuracy,
         recommendation_adherence,
         routing_gap_audit,
     ),
@@ -123,6 +132,7 @@ AREAS: dict[str, tuple[Query, ...]] = {
         icu_hourly_availability,
         icu_full_episodes,
         capacity_feed_audit,
+        parse_change_messages,
     ),
     "Incidents": (
         incident_dedup_stream,
@@ -156,12 +166,14 @@ AREAS: dict[str, tuple[Query, ...]] = {
         travel_matrix_with_turns,
         hospital_catchments,
         hospital_service_areas,
+        point_to_point_routes,
     ),
     "Fleet": (
         silver_gps,
         ambulance_live_location,
         tracker_silences,
         nearest_ambulance,
+        fastest_ambulance,
         ambulance_diversion_targets,
         gps_response_times,
         ambulance_trips,
@@ -184,6 +196,7 @@ AREAS: dict[str, tuple[Query, ...]] = {
     "Models": (severity_model, travel_time_model, incident_demand_forecast, scoring_weights_fit),
     "Warehouse": (
         bronze_landing,
+        live_warehouse_stream,
         daily_warehouse_refresh,
         position_validation,
         quality_checks,

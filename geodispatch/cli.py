@@ -23,6 +23,7 @@ from geodispatch.plans.incidents.silver import build_incident_table
 from geodispatch.plans.roads.export import export_roads, export_tiles
 from geodispatch.plans.roads.extract import extract_roads
 from geodispatch.plans.roads.network import build_network
+from geodispatch.plans.roads.router import route_table
 from geodispatch.plans.roads.routing import build_travel_matrix
 from geodispatch.plans.warehouse.positions import validate_positions
 from geodispatch.plans.warehouse.quality import check_raw_tables
@@ -38,12 +39,14 @@ from geodispatch.streaming.decisions import start_decision_history, start_inboun
 from geodispatch.streaming.dispatch import (
     start_dispatch,
     start_live_dispatch,
+    start_live_scoring,
     start_routed_dispatch,
     start_weighted_dispatch,
 )
 from geodispatch.streaming.fleet import start_live_locations, start_silence_watch, start_silver_gps
 from geodispatch.streaming.incidents import start_active_incidents, start_incident_dedup
 from geodispatch.streaming.landing import start_landing
+from geodispatch.streaming.warehouse import keep_warehouse, rebuild_warehouse
 from geodispatch.workspace import scratch_scope
 
 _CONVERTERS = {str: str, int: int, float: float, datetime.date: datetime.date.fromisoformat}
@@ -56,9 +59,11 @@ _OPTION_HELP = {
     "messages": "topic or folder of incident messages",
     "closures": "topic or folder of crew reports",
     "gps": "topic or folder of GPS fixes",
-    "topic": "the feed to land: incident_messages, ambulance_gps or icu_changes",
+    "topic": "the feed to land: incident_messages, ambulance_gps, icu_changes, incident_closures or traffic_readings",
+    "changes": "folder of ICU changes, or for the live warehouse also their topic",
+    "traffic": "folder of traffic readings",
     "single_lines": "every record is one line, so that many tasks can read one large file",
-    "sink": "where to append the results",
+    "sink": "topic or folder to append the results to",
     "output": "folder for the results",
     "location": "path or JDBC URL of the hospital table",
     "store": "folder of the raw provider store",
@@ -117,6 +122,7 @@ COMMANDS = {
     "export-tiles": export_tiles,
     "build-network": build_network,
     "build-travel-matrix": build_travel_matrix,
+    "route": route_table,
     "backfill": backfill_csv,
     "publish-archive": publish_archive,
     "publish-csv": publish_csv,
@@ -129,6 +135,7 @@ COMMANDS = {
     "dispatch-routed": start_routed_dispatch,
     "dispatch-weighted": start_weighted_dispatch,
     "dispatch-live": start_live_dispatch,
+    "dispatch-live-score": start_live_scoring,
     "decision-history": start_decision_history,
     "trauma-alerts": start_trauma_alerts,
     "inbound-load": start_inbound_load,
@@ -140,6 +147,8 @@ COMMANDS = {
     "live-locations": start_live_locations,
     "watch-silences": start_silence_watch,
     "response-times": start_response_times,
+    "live-warehouse": keep_warehouse,
+    "rebuild-live-warehouse": rebuild_warehouse,
 }
 
 

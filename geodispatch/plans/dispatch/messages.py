@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from geodispatch.plans.dispatch.rule import TARGET_COLUMNS
 from geodispatch.plans.incidents.parsing import HAS_ID
-from geodispatch.sources.topics import header
+from geodispatch.sources.topics import JSON_OPTIONS, header
 
 # The fields of a decision message, in order.
 MESSAGE_FIELDS = {
@@ -62,7 +62,7 @@ def as_decisions(decided: DataFrame) -> DataFrame:
 
 def with_message(decisions: DataFrame) -> DataFrame:
     """Add ``message_key``, the incident id, and ``message_value``: JSON without nulls, with times in UTC."""
-    value = f"to_json(struct({', '.join(MESSAGE_FIELDS)}), map('timeZone', 'UTC', 'ignoreNullFields', 'true'))"
+    value = f"to_json(struct({', '.join(MESSAGE_FIELDS)}), {JSON_OPTIONS})"
     return decisions.selectExpr("*", "incident_id AS message_key", f"{value} AS message_value")
 
 
@@ -73,6 +73,16 @@ def decode_decisions(records: DataFrame) -> DataFrame:
     return decoded.select(*DECISION_IDS, "message.*").select(*DECISION_COLUMNS)
 
 
+def unpack_messages(published: DataFrame) -> DataFrame:
+    """``msg_id, message_key, message_value`` as a reader sees it: the names present, then every field's value."""
+    return published.selectExpr(
+        "msg_id",
+        "message_key",
+        "array_join(json_object_keys(message_value), ',') AS field_names",
+        f"inline(array(from_json(message_value, '{_schema(*MESSAGE_FIELDS)}')))",
+    )
+
+
 def tally_decisions(decisions: DataFrame) -> DataFrame:
     """For each incident and target, the ``last`` decision in the log and the number ``n`` of decisions."""
     by_target = decisions.where(HAS_ID).groupBy("incident_id", "facility_id")

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geodispatch.operators.ranking import first_per_key
-from geodispatch.plans.dispatch.messages import BRIEF_COLUMNS
+from geodispatch.plans.dispatch.messages import BRIEF_COLUMNS, as_decisions
 from geodispatch.plans.dispatch.rule import REACHABLE_FIRST, UNROUTED, Dispatcher
 from geodispatch.plans.dispatch.travel import METRICS
 from geodispatch.plans.hospitals.estimate import hospital_sites
 from geodispatch.plans.incidents.parsing import live_incidents
 from geodispatch.plans.roads.nearest import RoadNodes
 from geodispatch.plans.roads.network import map_edges
-from geodispatch.plans.roads.routing import HospitalRoutes, stored_edges
+from geodispatch.plans.roads.routing import HospitalRoutes, route_columns, stored_edges
 from geodispatch.plans.roads.traffic import current_edges
 from geodispatch.session import concurrently
 from geodispatch.sources.tables import read_table
@@ -21,10 +21,8 @@ _START = ("node_id", "node_lat", "node_lon")
 
 
 def stored_calls(incidents: DataFrame, dispatcher: Dispatcher) -> DataFrame:
-    """Store what road dispatch needs of incident messages: position, beds required and candidate hospitals."""
-    candidates = "transform(candidates, c -> struct(c.facility_id, c.icu_beds, c.near_rank)) AS candidates"
-    calls = dispatcher.candidates(incidents)
-    return materialize(calls.selectExpr("msg_id", "incident_id", "lat", "lon", "required_beds", candidates))
+    """Store incident messages with the beds that they require and their candidate hospitals."""
+    return materialize(dispatcher.candidates(incidents))
 
 
 def decide_by_road(calls: DataFrame, nodes: RoadNodes, routes: HospitalRoutes) -> DataFrame:
@@ -33,7 +31,8 @@ def decide_by_road(calls: DataFrame, nodes: RoadNodes, routes: HospitalRoutes) -
     Each decision keeps the two ends of its trip, as ``node_id, node_lat, node_lon`` and ``root``.
     """
     snapped = nodes.snap(calls.select("msg_id", "lat", "lon"), ["msg_id"]).select("msg_id", *_START)
-    trips = snapped.join(calls.drop("lat", "lon"), "msg_id")
+    candidates = "transform(candidates, c -> struct(c.facility_id, c.icu_beds, c.near_rank)) AS candidates"
+    trips = snapped.join(calls.selectExpr("msg_id", "incident_id", "required_beds", candidates), "msg_id")
     options = materialize(routes.aim(trips.selectExpr("* EXCEPT (candidates)", "inline_outer(candidates)")))
     # Every option also competes as if it had no route. That copy ranks behind the routed one, if there is one.
     offers = routes.timed(options).unionByName(options.withColumns(dict.fromkeys(METRICS, F.lit(UNROUTED))))
@@ -50,6 +49,15 @@ def decide_by_road(calls: DataFrame, nodes: RoadNodes, routes: HospitalRoutes) -
     )
 
 
+def in_full(decided: DataFrame, calls: DataFrame) -> DataFrame:
+    """What :func:`decide_by_road` made of ``calls``, with all the columns of a decision message."""
+    described = calls.join(decided.drop("incident_id"), "msg_id").selectExpr(
+        "*", "get(filter(candidates, c -> c.facility_id = facility_id), 0) AS target"
+    )
+    fields = (f"target.{field} AS target_hospital_{field}" for field in ("name", "lat", "lon"))
+    return as_decisions(described.selectExpr("*", *fields))
+
+
 def _prepare(
     spark: SparkSession, data_dir: str, edges: DataFrame, relations: DataFrame | None = None
 ) -> tuple[DataFrame, RoadNodes, HospitalRoutes]:
@@ -93,12 +101,5 @@ def route_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = decided.where("travel_duration_seconds >= 0").selectExpr(
         "msg_id", "facility_id", "travel_duration_seconds AS duration_sec", *_START, "root"
     )
-    line = "transform(if(size(route) = 1, concat(route, route), route), p -> array(p.lon, p.lat))"
-    return routes.trace(materialize(trips), nodes.table).selectExpr(
-        "msg_id",
-        "facility_id",
-        "duration_sec",
-        "size(route) AS n_nodes",
-        "array_join(route.node_id, ',') AS route_nodes",
-        f"to_json(named_struct('type', 'LineString', 'coordinates', {line})) AS geojson",
-    )
+    traced = routes.trace(materialize(trips), nodes.table)
+    return traced.selectExpr("msg_id", "facility_id", "duration_sec", *route_columns("route"))

@@ -99,6 +99,11 @@ class Dispatcher:
         hospitals, travel = concurrently(spark, self.hospitals.staged, lambda: self.travel and self.travel.staged())
         return replace(self, hospitals=hospitals, travel=travel)
 
+    def near(self, incidents: DataFrame) -> "Dispatcher":
+        """The part of a snapshot that a batch of incidents needs, so that the batch costs what its size calls for."""
+        travel = self.travel and self.travel.near(incidents)
+        return replace(self, hospitals=self.hospitals.near(incidents), travel=travel)
+
     def candidates(self, incidents: DataFrame) -> DataFrame:
         """Add ``required_beds`` and the array ``candidates``, nearest first, to ``severity, lat, lon``."""
         rows = self.hospitals.attach(incidents, "_nearest")

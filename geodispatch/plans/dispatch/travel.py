@@ -6,9 +6,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geodispatch.functions.geo import tile, valid_position
+from geodispatch.functions.geo import tile, tile_centre, valid_position
 from geodispatch.functions.scalars import nan_as_null
+from geodispatch.operators.grid import MAX_DEGREE_M
 from geodispatch.operators.lookup import crowded_keys, lookup
+from geodispatch.sources.tiles import by_tile, near
 from geodispatch.workspace import materialize
 
 ZONES_PER_DEGREE = 50
@@ -22,6 +24,16 @@ def with_zone(incidents: DataFrame) -> DataFrame:
     return incidents.selectExpr("*", *(f"{value} AS {name}" for name, value in ZONE.items()))
 
 
+def stored_by_zone(rows: DataFrame) -> DataFrame:
+    """A snapshot of rows with ``zone_lat, zone_lon``, from which :func:`zones_of` reads a part."""
+    return by_tile(materialize(rows), *(tile_centre(name, ZONES_PER_DEGREE) for name in ZONE))
+
+
+def zones_of(stored: DataFrame, incidents: DataFrame) -> DataFrame:
+    """At least the rows of the incidents' zones."""
+    return near(stored, incidents, MAX_DEGREE_M / ZONES_PER_DEGREE)
+
+
 @dataclass(frozen=True)
 class ZoneTravel:
     """The matrix as one row of parallel arrays per zone, so that a single join serves all of an incident's candidates.
@@ -46,7 +58,11 @@ class ZoneTravel:
 
     def staged(self) -> "ZoneTravel":
         """The same as a written table."""
-        return replace(self, table=materialize(self.table))
+        return replace(self, table=stored_by_zone(self.table))
+
+    def near(self, incidents: DataFrame) -> "ZoneTravel":
+        """The part of a staged matrix that these incidents can look into."""
+        return replace(self, table=zones_of(self.table, incidents))
 
     def attach(self, incidents: DataFrame, destinations: Sequence[str]) -> DataFrame:
         """Add ``routes``: for each metric, an array of its value to each of the ``destinations``; null if unknown."""

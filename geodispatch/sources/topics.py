@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from geodispatch.sources.change_events import decode_change_events
 from geodispatch.sources.files import exists
+from geodispatch.sources.stores import AppendOnlyTable
 from geodispatch.sources.tables import SCHEMAS, spread, stream_files
 
 BROKER_BATCH_MESSAGES = 100
+# Published JSON leaves null fields out, and has its times in UTC.
+JSON_OPTIONS = "map('timeZone', 'UTC', 'ignoreNullFields', 'true')"
 
 _BROKER_SCHEME = "kafka://"
 _PARTITION_BITS = 16
@@ -53,7 +55,11 @@ class BrokerTopic:
 
 
 def from_broker_records(records: DataFrame) -> DataFrame:
-    """Shape broker records as messages. ``msg_id`` is unique and rises with each partition's offset."""
+    """Shape broker records as messages. ``msg_id`` is unique and rises with each partition's offset.
+
+    A broker knows no order across partitions. So which message about an incident is the first or the latest follows
+    their arrival only if the topic has one partition, or its producers key it by incident.
+    """
     return records.selectExpr(
         f"shiftleft(offset, {_PARTITION_BITS}) + partition AS msg_id",
         "timestamp AS broker_ts",
@@ -75,7 +81,11 @@ def stream_records(spark: SparkSession, source: str, table: str, batch_limit: in
     """Subscribe to the feed of a raw table. On a broker, each message is a row as JSON, or a change event."""
     if not BrokerTopic.parse(source):
         return stream_files(spark, source, SCHEMAS[table], batch_limit)
-    messages = stream_messages(spark, source, batch_limit)
+    return as_table_rows(stream_messages(spark, source, batch_limit), table)
+
+
+def as_table_rows(messages: DataFrame, table: str) -> DataFrame:
+    """A broker's messages as rows of the raw table whose feed they are."""
     if table == "icu_changes":
         return decode_change_events(messages)
     return messages if table == "incident_messages" else decode_records(messages, table)
@@ -101,15 +111,25 @@ def header(name: str) -> str:
     return f"string(get(filter(headers, entry -> entry.key = '{name}'), 0).value)"
 
 
-def message_writer(messages: DataFrame, sink: str, headers: Sequence[str]) -> DataStreamWriter:
-    """Append a stream of ``message_key, message_value`` to a topic.
+def as_messages(rows: DataFrame) -> DataFrame:
+    """Give rows that have no ``message_value`` yet their JSON as one, keyed by their incident or else their message."""
+    if "message_value" in rows.columns:
+        return rows
+    key = "incident_id" if "incident_id" in rows.columns else "string(msg_id)"
+    return rows.selectExpr("*", f"{key} AS message_key", f"to_json(struct(*), {JSON_OPTIONS}) AS message_value")
+
+
+def publish_batch(rows: DataFrame, sink: str, batch_id: int, headers: Sequence[str] = ("msg_id",)) -> None:
+    """Append a stream's batch to a topic.
 
-    A folder keeps all further columns beside the message, and holds each row exactly once. A broker
-    takes the message with the columns ``headers``, at least once.
+    A folder keeps all columns, and holds each row exactly once. A broker takes the rows :func:`as_messages`, with
+    the columns ``headers``, at least once.
     """
     if topic := BrokerTopic.parse(sink):
-        return to_broker_records(messages, headers).writeStream.format("kafka").options(**topic.write_options())
-    return messages.writeStream.format("parquet").option("path", sink)
+        records = to_broker_records(as_messages(rows), headers)
+        records.write.save(format="kafka", mode="append", **topic.write_options())
+    else:
+        AppendOnlyTable(sink, rows.schema.toDDL()).append(rows, batch_id)
 
 
 def publish(payloads: DataFrame, sink: str) -> None:

@@ -16,7 +16,7 @@ from geodispatch.plans.fleet.fixes import usable_fixes
 from geodispatch.plans.fleet.response import MAX_RESPONSE_SEC, first_arrivals
 from geodispatch.plans.incidents.parsing import HAS_ID, SIGHTING_COLUMNS, SIGHTING_SCHEMA
 from geodispatch.session import concurrently
-from geodispatch.sources.stores import KeyedTable
+from geodispatch.sources.stores import ChangeLogTable
 from geodispatch.sources.tables import table_path
 from geodispatch.streaming.dispatch import incident_stream
 from geodispatch.streaming.fleet import FIX_PARTITION_SEC, fix_table, gps_stream
@@ -30,8 +30,8 @@ _MATCH_SCHEMA = (
 _WINDOW = f"INTERVAL {MAX_RESPONSE_SEC} SECONDS"
 
 
-def _match_table(output: str) -> KeyedTable:
-    return KeyedTable(f"{output}/matches", _MATCH_SCHEMA, ("incident_id",), "batch_id DESC, start_time NULLS LAST")
+def _match_table(output: str) -> ChangeLogTable:
+    return ChangeLogTable(f"{output}/matches", _MATCH_SCHEMA, ("incident_id",), "batch_id DESC, start_time NULLS LAST")
 
 
 def response_times(spark: SparkSession, output: str) -> DataFrame:
@@ -41,7 +41,7 @@ def response_times(spark: SparkSession, output: str) -> DataFrame:
 
 def start_response_times(spark: SparkSession, messages: str, gps: str, output: str, run: StreamRun) -> StreamingQuery:
     """Keep each incident's GPS-measured response time, revising it when late rows arrive on either side."""
-    incident_table = KeyedTable(f"{output}/incidents", SIGHTING_SCHEMA, ("incident_id",), "msg_id")
+    incident_table = ChangeLogTable(f"{output}/incidents", SIGHTING_SCHEMA, ("incident_id",), "msg_id")
     _match_table(output).create(spark)
 
     def match(batch: DataFrame, batch_id: int) -> None:
@@ -50,7 +50,7 @@ def start_response_times(spark: SparkSession, messages: str, gps: str, output: s
         calls = materialize(calls)
         *_, fix_periods = concurrently(
             session,
-            partial(incident_table.merge, calls, mostly_new_keys=True),
+            partial(incident_table.merge, calls),
             partial(fix_table(output).merge, fixes, mostly_new_keys=True),
             partial(_periods, fixes, MAX_RESPONSE_SEC, "ts"),
         )
@@ -63,13 +63,13 @@ def start_response_times(spark: SparkSession, messages: str, gps: str, output: s
 
     calls = incident_stream(spark, messages, run).where(HAS_ID).select(F.struct(*SIGHTING_COLUMNS).alias("call"))
     fixes = usable_fixes(gps_stream(spark, gps, run)).selectExpr("struct(*) AS fix")
-    return run.for_each_batch(calls.unionByName(fixes, allowMissingColumns=True), match)
+    return run.for_each_batch(calls.unionByName(fixes, allowMissingColumns=True), match, owning=output)
 
 
-def _affected(incidents: KeyedTable, calls: DataFrame, fix_periods: list[int]) -> DataFrame:
+def _affected(incidents: ChangeLogTable, calls: DataFrame, fix_periods: list[int]) -> DataFrame:
     """The incidents that were just called in, or that began shortly before one of the new fixes.
 
-    The first are found by their keys' partitions and the others by a pushed-down range of time, so that a batch
+    The first are found by their pushed-down ids and the others by a pushed-down range of time, so that a batch
     does not read the incidents of all times.
     """
     periods = sorted({*fix_periods, *(period - 1 for period in fix_periods)})
@@ -79,8 +79,8 @@ def _affected(incidents: KeyedTable, calls: DataFrame, fix_periods: list[int]) -
         f" AND start_time < {period_start(f'{last + 1}L', MAX_RESPONSE_SEC)}"
         f" AND {one_of(period_number('start_time', MAX_RESPONSE_SEC), periods)}"
     )
-    called = incidents.read_matching(calls.select("incident_id")).where(f"({recent}) IS NOT TRUE")
-    return incidents.read(calls.sparkSession).where(recent).unionByName(called)
+    begun = incidents.logged(calls.sparkSession).where(recent)
+    return incidents.read_matching(calls.select("incident_id").union(begun.select("incident_id")))
 
 
 def _periods(rows: DataFrame, seconds: int, *times: str) -> list[int]:

@@ -22,10 +22,14 @@ def stored_capacity(spark: SparkSession, path: str) -> DataFrame:
 
 def start_live_capacity(spark: SparkSession, source: str, output: str, run: StreamRun) -> StreamingQuery:
     """Apply inserts, updates and deletes to the capacity table. Log position decides, not arrival."""
+    return keep_capacity(stream_records(spark, source, "icu_changes", run.batch_limit), output, run)
+
+
+def keep_capacity(changes: DataFrame, output: str, run: StreamRun) -> StreamingQuery:
+    """Keep that table from a stream of change rows."""
     table = _state_table(output)
-    table.create(spark)
-    states = resulting_states(stream_records(spark, source, "icu_changes", run.batch_limit))
-    return run.for_each_batch(states, lambda batch, _: table.merge(batch))
+    table.create(changes.sparkSession)
+    return run.for_each_batch(resulting_states(changes), lambda batch, _: table.merge(batch))
 
 
 def live_capacity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,9 +19,9 @@ from geodispatch.plans.dispatch.messages import (
 from geodispatch.plans.dispatch.rule import zone_dispatcher
 from geodispatch.plans.incidents.parsing import HAS_ID
 from geodispatch.sources.jdbc import DatabaseTable, is_database
-from geodispatch.sources.stores import AppendOnlyTable, KeyedTable
+from geodispatch.sources.stores import AppendOnlyTable, ChangeLogTable, KeyedTable
 from geodispatch.sources.tables import table_path
-from geodispatch.streaming.dedup import first_occurrences
+from geodispatch.streaming.dedup import publish_first_occurrences
 from geodispatch.streaming.dispatch import decision_stream, subscribe_to_decisions
 from geodispatch.streaming.runs import StreamRun
 from geodispatch.workspace import materialize_with, work_folder
@@ -43,8 +43,8 @@ _ARRIVAL_KEYS = ("facility_id", "slide", "incident_id", "batch_id")
 _SLIDES_PER_DAY = DAY_SEC // LOAD_SLIDE_SEC
 
 
-def _operational_files(path: str) -> KeyedTable:
-    return KeyedTable(path, LATEST_SCHEMA, ("incident_id",), "n_decisions DESC")
+def _operational_files(path: str) -> ChangeLogTable:
+    return ChangeLogTable(path, LATEST_SCHEMA, ("incident_id",), "n_decisions DESC")
 
 
 def record_decisions(stream: DataFrame, history: str, operational: str, run: StreamRun) -> StreamingQuery:
@@ -55,21 +55,21 @@ def record_decisions(stream: DataFrame, history: str, operational: str, run: Str
     """
     log = AppendOnlyTable(history, f"{DECISION_SCHEMA}, batch_id bigint")
     keys = ("incident_id", "facility_id", "batch_id")
-    tallies = KeyedTable(f"{history}/_tallies", f"{TALLY_SCHEMA}, batch_id bigint", keys, "n DESC")
+    tallies = ChangeLogTable(f"{history}/_tallies", f"{TALLY_SCHEMA}, batch_id bigint", keys, "n DESC")
     if not is_database(operational):
         _operational_files(operational).create(stream.sparkSession)
 
     def record(batch: DataFrame, batch_id: int) -> None:
         log.append(batch, batch_id)
         decisions = log.read_batch(batch.sparkSession, batch_id)
-        tallies.merge(tally_decisions(decisions).selectExpr("*", f"{batch_id}L AS batch_id"), mostly_new_keys=True)
+        tallies.merge(tally_decisions(decisions).selectExpr("*", f"{batch_id}L AS batch_id"))
         latest = latest_of_tallies(tallies.read_matching(decisions.select("incident_id")))
         if is_database(operational):
             DatabaseTable(operational, OPERATIONAL_TABLE).upsert(latest, key="incident_id")
         else:
             _operational_files(operational).merge(latest)
 
-    return run.for_each_batch(stream, record)
+    return run.for_each_batch(stream, record, owning=history)
 
 
 def start_decision_history(
@@ -87,7 +87,7 @@ def operational_decisions(spark: SparkSession, location: str) -> DataFrame:
 
 
 def alert_trauma_teams(stream: DataFrame, sink: str, run: StreamRun) -> StreamingQuery:
-    """Append an alert to the folder ``sink`` the first time that an incident is sent to each hospital."""
+    """Publish an alert to the topic or folder ``sink`` the first time that an incident is sent to each hospital."""
     drive = f"try_multiply(ceil(travel_duration_seconds), {MICROS})"
     eta = f"timestamp_micros(try_add(unix_micros(kafka_timestamp), {drive}))"
     alerts = stream.where(f"facility_id IS NOT NULL AND {HAS_ID}").selectExpr(
@@ -99,8 +99,7 @@ def alert_trauma_teams(stream: DataFrame, sink: str, run: StreamRun) -> Streamin
         "kafka_timestamp AS alerted_at",
         f"if(travel_duration_seconds >= 0, {eta}, NULL) AS eta",
     )
-    firsts = first_occurrences(alerts, ["incident_id", "facility_id"], "msg_id")
-    return run.append_updates(firsts, AppendOnlyTable(sink, ALERT_SCHEMA))
+    return publish_first_occurrences(alerts, ["incident_id", "facility_id"], "msg_id", sink, run)
 
 
 def start_trauma_alerts(spark: SparkSession, source: str, sink: str, run: StreamRun) -> StreamingQuery:
@@ -150,7 +149,7 @@ def watch_inbound_load(stream: DataFrame, output: str, run: StreamRun) -> Stream
     sent = stream.where("facility_id IS NOT NULL")
     slide = f"{period_number('kafka_timestamp', LOAD_SLIDE_SEC)} AS slide"
     columns = ("facility_id", "available_icu_beds AS icu_beds", slide, "nullif(incident_id, '') AS incident_id")
-    return run.for_each_batch(sent.selectExpr(*columns), recount)
+    return run.for_each_batch(sent.selectExpr(*columns), recount, owning=output)
 
 
 def start_inbound_load(spark: SparkSession, source: str, output: str, run: StreamRun) -> StreamingQuery:

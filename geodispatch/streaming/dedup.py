@@ -3,17 +3,32 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from geodispatch.operators.ranking import first_per_key
+from geodispatch.sources.stores import ChangeLogTable
+from geodispatch.sources.topics import publish_batch
+from geodispatch.streaming.runs import StreamRun
+from geodispatch.workspace import materialize
 
-def first_occurrences(stream: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Each key once, with its least row by ``order`` in the batch that first brings it. Needs update mode.
 
-    ``dropDuplicates`` would keep an arbitrary row of that batch, and send all copies of a hot key to one
-    task. An aggregate is exact and combines before the shuffle. Its state remembers the first row and
-    which batch brought it; a key that comes again, however late, updates nothing and is filtered out.
+def publish_first_occurrences(
+    stream: DataFrame, keys: Sequence[str], order: str, sink: str, run: StreamRun
+) -> StreamingQuery:
+    """Publish each non-null key once, with its least row by ``order`` in the batch that first brings it.
+
+    ``dropDuplicates`` would keep an arbitrary row of that batch, and send all copies of a hot key to one task.
+    Here a table beside the checkpoint remembers which batch brought each key, so no clock plays a part and a
+    replayed batch finds the same keys new.
     """
-    values = [column for column in stream.columns if column not in (*keys, order)]
-    first = F.min(F.struct("batch_time", order, *values)).alias("first")
-    firsts = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*keys).agg(first)
-    return firsts.where("first.batch_time = current_timestamp()").select(*keys, "first.*").select(*stream.columns)
+    schema = f"{stream.select(*keys).schema.toDDL()}, batch_id bigint"
+    seen = ChangeLogTable(f"{run.checkpoint}/seen", schema, tuple(keys), "batch_id")
+    seen.create(stream.sparkSession)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        firsts = materialize(first_per_key(batch, keys, order))
+        earlier = seen.read_matching(firsts.select(keys[0])).where(f"batch_id < {batch_id}")
+        publish_batch(firsts.join(earlier, list(keys), "left_anti").select(batch.columns), sink, batch_id)
+        seen.merge(firsts.selectExpr(*keys, f"{batch_id}L AS batch_id"))
+
+    return run.for_each_batch(stream, publish, owning=sink)

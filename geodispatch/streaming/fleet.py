@@ -49,7 +49,7 @@ def start_silver_gps(spark: SparkSession, source: str, output: str, run: StreamR
             partial(rejected.append, rejected_fixes(batch), batch_id),
         )
 
-    return run.for_each_batch(gps_stream(spark, source, run), store)
+    return run.for_each_batch(gps_stream(spark, source, run), store, owning=output)
 
 
 def location_table(path: str) -> KeyedTable:
@@ -59,9 +59,14 @@ def location_table(path: str) -> KeyedTable:
 
 def start_live_locations(spark: SparkSession, source: str, output: str, run: StreamRun) -> StreamingQuery:
     """Keep the table behind the live map. A late, older fix never moves an ambulance back."""
+    return keep_locations(usable_fixes(gps_stream(spark, source, run)), output, run)
+
+
+def keep_locations(fixes: DataFrame, output: str, run: StreamRun) -> StreamingQuery:
+    """Keep that table from a stream of usable fixes."""
     table = location_table(output)
-    table.create(spark)
-    return run.for_each_batch(usable_fixes(gps_stream(spark, source, run)), lambda batch, _: table.merge(batch))
+    table.create(fixes.sparkSession)
+    return run.for_each_batch(fixes, lambda batch, _: table.merge(batch))
 
 
 def _silence_tables(output: str) -> tuple[AppendOnlyTable, KeyedTable]:
@@ -94,7 +99,8 @@ def start_silence_watch(spark: SparkSession, source: str, output: str, run: Stre
         last_heard.merge(batch.groupBy("ambulance_id").agg(F.expr("max(received_at) AS last")))
 
     # Rows without an id are followed under a null key, because they too show how far the feed has come.
-    return run.for_each_batch(gps_stream(spark, source, run).select("ambulance_id", "received_at"), watch)
+    signs_of_life = gps_stream(spark, source, run).select("ambulance_id", "received_at")
+    return run.for_each_batch(signs_of_life, watch, owning=output)
 
 
 def known_silences(spark: SparkSession, output: str) -> DataFrame:

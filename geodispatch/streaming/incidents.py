@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from geodispatch.plans.incidents.parsing import HAS_ID, SIGHTING_COLUMNS, SIGHTING_SCHEMA
-from geodispatch.sources.stores import AppendOnlyTable, KeyedTable
+from geodispatch.sources.stores import AppendOnlyTable, ChangeLogTable
 from geodispatch.sources.tables import table_path
 from geodispatch.sources.topics import stream_records
-from geodispatch.streaming.dedup import first_occurrences
+from geodispatch.streaming.dedup import publish_first_occurrences
 from geodispatch.streaming.dispatch import incident_stream
 from geodispatch.streaming.runs import StreamRun
 from geodispatch.workspace import work_folder
@@ -18,15 +18,14 @@ _STATUS_SCHEMA = (
 
 
 def start_incident_dedup(spark: SparkSession, source: str, sink: str, run: StreamRun) -> StreamingQuery:
-    """Append each incident to the folder ``sink`` the first time that its id appears."""
+    """Publish each incident to the topic or folder ``sink`` the first time that its id appears."""
     sightings = incident_stream(spark, source, run).where(HAS_ID).select(*SIGHTING_COLUMNS)
-    firsts = first_occurrences(sightings, ["incident_id"], "msg_id")
-    return run.append_updates(firsts, AppendOnlyTable(sink, SIGHTING_SCHEMA))
+    return publish_first_occurrences(sightings, ["incident_id"], "msg_id", sink, run)
 
 
-def _status_table(path: str) -> KeyedTable:
+def _status_table(path: str) -> ChangeLogTable:
     """A closure replaces its incident's row with a bare marker, which keeps later calls from reopening it."""
-    return KeyedTable(path, _STATUS_SCHEMA, ("incident_id",), "closed DESC, msg_id DESC")
+    return ChangeLogTable(path, _STATUS_SCHEMA, ("incident_id",), "closed DESC, msg_id DESC")
 
 
 def open_incidents(spark: SparkSession, path: str) -> DataFrame:
@@ -38,14 +37,17 @@ def start_active_incidents(
     spark: SparkSession, messages: str, closures: str, output: str, run: StreamRun
 ) -> StreamingQuery:
     """Keep the table of open incidents from calls and closures, in whichever order these arrive."""
-    calls = incident_stream(spark, messages, run).selectExpr(
-        "incident_id", "msg_id", "severity", "start_time", "lat", "lon", "false AS closed"
-    )
     reports = stream_records(spark, closures, "incident_closures", run.batch_limit)
+    return keep_open_incidents(incident_stream(spark, messages, run), reports, output, run)
+
+
+def keep_open_incidents(incidents: DataFrame, reports: DataFrame, output: str, run: StreamRun) -> StreamingQuery:
+    """Keep that table from a stream of decoded messages and one of crew reports."""
+    calls = incidents.selectExpr("incident_id", "msg_id", "severity", "start_time", "lat", "lon", "false AS closed")
     endings = reports.where("closed_at IS NOT NULL").selectExpr("incident_id", "true AS closed")
     events = calls.unionByName(endings, allowMissingColumns=True).where(HAS_ID)
     table = _status_table(output)
-    table.create(spark)
+    table.create(events.sparkSession)
     return run.for_each_batch(events, lambda batch, _: table.merge(batch))
 
 

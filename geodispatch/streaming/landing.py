@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from geodispatch.functions.times import utc_date
-from geodispatch.sources.tables import SCHEMAS, table_path
-from geodispatch.sources.topics import BrokerTopic, stream_records
+from geodispatch.sources import files
+from geodispatch.sources.tables import SCHEMAS, stream_files, table_path
+from geodispatch.sources.topics import BrokerTopic, as_table_rows, stream_records
 from geodispatch.streaming.runs import StreamRun
 from geodispatch.workspace import work_folder
 
 # The column by whose day each topic is stored.
 TOPIC_TIMES = {"incident_messages": "broker_ts", "ambulance_gps": "received_at", "icu_changes": "changed_at"}
+_FEED_TIMES = TOPIC_TIMES | {"incident_closures": "closed_at", "traffic_readings": "observed_at"}
 
 
 def start_landing(spark: SparkSession, topic: str, source: str, output: str, run: StreamRun) -> StreamingQuery:
@@ -23,11 +25,31 @@ def start_landing(spark: SparkSession, topic: str, source: str, output: str, run
     """
     shape = "incident_messages" if BrokerTopic.parse(source) else topic
     rows = stream_records(spark, source, shape, run.batch_limit)
-    dated = rows.selectExpr("*", f"{utc_date(TOPIC_TIMES[shape])} AS landed_on")
+    dated = rows.selectExpr("*", f"{utc_date(_FEED_TIMES[shape])} AS landed_on")
     writer = dated.writeStream.format("parquet").partitionBy("landed_on").option("path", f"{output}/{topic}")
+    run.for_topic(topic).claim(spark, f"{output}/{topic}")
+    if not files.read_marker(spark, f"{output}/{topic}/_shape"):
+        files.write_marker(spark, f"{output}/{topic}/_shape", shape)
     return run.for_topic(topic).start(writer)
 
 
+def landed_rows(spark: SparkSession, topic: str, output: str) -> DataFrame:
+    """What has been landed of a topic, as it came."""
+    return spark.read.schema(SCHEMAS[_shape(spark, topic, output)]).parquet(f"{output}/{topic}").drop("landed_on")
+
+
+def stream_landed(spark: SparkSession, topic: str, output: str) -> DataFrame:
+    """What has been landed of a topic and what still will be, as a stream of its raw table's rows."""
+    shape = _shape(spark, topic, output)
+    rows = stream_files(spark, f"{output}/{topic}", f"{SCHEMAS[shape]}, landed_on date").drop("landed_on")
+    return rows if shape == topic else as_table_rows(rows, topic)
+
+
+def _shape(spark: SparkSession, topic: str, output: str) -> str:
+    """The raw table whose columns a topic was landed with."""
+    return files.read_marker(spark, f"{output}/{topic}/_shape") or topic
+
+
 def _daily_counts(spark: SparkSession, output: str, topic: str) -> DataFrame:
     time = TOPIC_TIMES[topic]
     return (

@@ -1,23 +1,19 @@
 """Starting streaming queries."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from geodispatch.session import SHUFFLE_PARTITIONS, parallelism
-from geodispatch.sources.stores import AppendOnlyTable
+from geodispatch.sources import files
+from geodispatch.sources.topics import BrokerTopic
 from geodispatch.workspace import scratch_scope
 
-# Keeps the state of a query off the heap and saves only its changes, unless the session has chosen otherwise.
-_STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+
+class ForeignOutput(ValueError):
+    """An output belongs to a stream with another checkpoint."""
 
 
 @dataclass(frozen=True)
@@ -45,42 +41,32 @@ class StreamRun:
         writer = writer.option("checkpointLocation", self.checkpoint)
         return (writer if self.follow else writer.trigger(availableNow=True)).start()
 
-    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    def claim(self, spark: SparkSession, output: str) -> None:
+        """Tie a folder whose content is numbered by batch to this checkpoint, or refuse if it is tied to another.
+
+        A new checkpoint counts its batches from zero, and they would be taken for those that the folder already has.
+        """
+        own, found = (files.read_marker(spark, f"{folder}/_stream_id") for folder in (self.checkpoint, output))
+        if found and found != own:
+            raise ForeignOutput(f"{output} was written with another checkpoint. Use that one, or a new output.")
+        if not own:
+            files.write_marker(spark, f"{self.checkpoint}/_stream_id", own := uuid.uuid4().hex)
+        if not found:
+            files.write_marker(spark, f"{output}/_stream_id", own)
+
+    def for_each_batch(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], owning: str | None = None
+    ) -> StreamingQuery:
         """Call ``handle(batch, batch_id)``, which must be safe to repeat, for each batch of a stateless stream.
 
-        A batch's intermediate results are removed after it, or an endless stream would fill the shared folder.
+        If the handler stores batch numbers, ``owning`` names where, for :meth:`claim`. A batch's intermediate results
+        are removed after it, or an endless stream would fill the shared folder.
         """
 
         def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(batch.sparkSession):
                 handle(batch, batch_id)
 
+        if owning and not BrokerTopic.parse(owning):
+            self.claim(stream.sparkSession, owning)
         return self.start(stream.writeStream.foreachBatch(handle_in_scope))
-
-    def append_updates(self, aggregate: DataFrame, sink: AppendOnlyTable) -> StreamingQuery:
-        """Append the rows that each batch touches in a streaming aggregate to ``sink``, exactly once."""
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            if sink.holds(batch.sparkSession, batch_id):
-                # The sink needs nothing from a replayed batch, but the state only advances if it is computed.
-                batch.write.save(format="noop", mode="append")
-            else:
-                sink.append(batch, batch_id)
-
-        spark = aggregate.sparkSession
-        sink.create(spark)
-        with _defaults(spark, _STATE_STORE | {SHUFFLE_PARTITIONS: str(parallelism(spark))}):
-            return self.start(aggregate.writeStream.outputMode("update").foreachBatch(handle))
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for the length of a block. A query that starts in it keeps a copy of them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

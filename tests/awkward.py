@@ -170,8 +170,8 @@ class _Maker:
 
     def closures(self):
         return [
-            (self.incident_id(), self.rarely(self.time(), None), self.rarely(self.time(), None), 1, self.facility())
-            for _ in range(400)
+            (self.incident_id(), self.rarely(self.time(), None), self.rarely(self.time(), None), crew, self.facility())
+            for crew in [9999, 9999, 9999, _FIRST_ID, _FIRST_ID + 1, -1, 1, None] * 50
         ]
 
     def providers(self):

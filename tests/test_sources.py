@@ -1,19 +1,21 @@
 """File formats and topics."""
 
+import gzip
 import json
 import math
 import zlib
 
+import pyarrow.parquet as pq
 import pytest
 
 from geodispatch.plans.dispatch.messages import DECISION_IDS, DECISION_SCHEMA, decode_decisions, with_message
 from geodispatch.plans.hospitals.estimate import estimate_csv
-from geodispatch.sources.change_events import decode_change_events
+from geodispatch.sources.change_events import decode_change_events, parse_change_messages
 from geodispatch.sources.csv_files import ACCIDENTS, HOSPITALS, read_csv, write_csv
 from geodispatch.sources.geojson import read_hospital_points, read_road_points, write_collections
 from geodispatch.sources.osm_pbf import import_pbf, list_blocks, read_pbf
-from geodispatch.sources.osm_xml import import_xml
-from geodispatch.sources.topics import BrokerTopic, decode_records, from_broker_records, to_broker_records
+from geodispatch.sources.osm_xml import import_xml, list_ranges, read_xml
+from geodispatch.sources.topics import BrokerTopic, as_messages, decode_records, from_broker_records, to_broker_records
 from tests.building import at, frame
 from tests.comparison import tuples_of
 
@@ -129,6 +131,24 @@ def test_xml_elements_are_read_with_any_number_of_children(spark, tmp_path):
     assert tuples_of(import_xml(spark, f"{tmp_path}/map.osm", f"{tmp_path}/tables").listing()) == MAP_LISTING
 
 
+def test_one_xml_file_is_read_in_many_ranges_wherever_they_are_cut(spark, tmp_path):
+    node = '<node id="{0}" lat="1" lon="2"><tag k="é" v="&lt;way {0}>"/></node><!-- <way id="0"/> -->'
+    nodes = map(node.format, range(99))
+    way = '<way id="5">' + '<nd ref="1"/>' * 200 + "</way>"
+    document = f'<?xml version="1.0"?>\n<osm>{"".join(nodes)}{way}</osm>\n'.encode()
+    # The last of these made-up files is cut off on purpose.
+    contents = {"map.osm": document, "map.osm.gz": gzip.compress(document), "cut.osm": document[:-99]}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    expected = [("node", n, 1, 2, "", f"é=<way {n}>") for n in range(99)]
+    expected.append(("way", 5, None, None, "1" + ",1" * 199, ""))
+    assert list_ranges(spark, f"{tmp_path}/map.osm", 101).count() > 100
+    for name in ("map.osm", "map.osm.gz"):
+        assert tuples_of(read_xml(spark, f"{tmp_path}/{name}", 101).listing()) == expected
+    with pytest.raises(Exception, match="ExpatError"):
+        read_xml(spark, f"{tmp_path}/cut.osm", 101)
+
+
 def field(number, *content):
     """A short length-delimited field, of bytes given as numbers or as other fields."""
     data = b"".join(part if isinstance(part, bytes) else bytes([part]) for part in content)
@@ -228,3 +248,25 @@ def test_change_events_are_read_with_or_without_a_schema_and_other_messages_are_
     beds = {"icu_beds": 2, "staffed_beds": None}
     assert changes.dtypes == frame(spark, "icu_changes", []).dtypes
     assert tuples_of(changes) == [(5, "c", 7, at(0), None, beds), (6, "d", 7, at(0.000001), beds, None)]
+
+
+def test_every_readable_change_of_the_icu_table_is_found_on_the_raw_topic(spark, data_root):
+    expected = []
+    for payload in pq.read_table(f"{data_root}/sf0.001/icu_change_messages.parquet")["payload"].to_pylist():
+        try:
+            event = json.loads(payload)
+            event = event.get("payload", event)
+            source, row = event["source"], event.get("after") or event["before"]
+            numbers = (source["lsn"], row["facility_id"], source["ts_ms"])
+        except (AttributeError, KeyError, TypeError, ValueError):
+            continue
+        is_change = event.get("op") in tuple("rcud") and source.get("table", "icu_capacity") == "icu_capacity"
+        if is_change and all(isinstance(number, int) and abs(number) < 2**53 for number in numbers):
+            expected.append(numbers[:2])
+    found = parse_change_messages(spark, f"{data_root}/sf0.001").select("lsn", "facility_id")
+    assert len(expected) > 100 and tuples_of(found) == sorted(expected)
+
+
+def test_rows_without_a_message_go_to_a_broker_as_json_keyed_by_incident(spark):
+    alerts = frame(spark, "incident_id string, eta timestamp, severity int", [("A", at(0), None)])
+    assert as_messages(alerts).first()[-2:] == ("A", '{"incident_id":"A","eta":"2025-03-03T22:00:00.000Z"}')

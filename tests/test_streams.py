@@ -6,6 +6,7 @@ import shutil
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from geodispatch.plans.dispatch.messages import BRIEF_COLUMNS, unpack_messages
 from geodispatch.plans.dispatch.rule import zone_dispatcher
 from geodispatch.plans.fleet.fixes import usable_fixes
 from geodispatch.plans.hospitals.registry import build_registry
@@ -34,6 +36,7 @@ from geodispatch.streaming.dispatch import (
     published_decisions,
     start_dispatch,
     start_live_dispatch,
+    start_live_scoring,
     start_routed_dispatch,
     start_weighted_dispatch,
 )
@@ -48,8 +51,10 @@ from geodispatch.streaming.fleet import (
 )
 from geodispatch.streaming.incidents import open_incidents, start_active_incidents, start_incident_dedup
 from geodispatch.streaming.landing import TOPIC_TIMES, start_landing
-from geodispatch.streaming.runs import StreamRun
-from tests.comparison import assert_as_stated
+from geodispatch.streaming.runs import ForeignOutput, StreamRun
+from geodispatch.streaming.warehouse import Feeds, keep_warehouse, rebuild_warehouse, refined_tables
+from tests.building import arrow_table, at, payload, write_tables
+from tests.comparison import assert_as_stated, tuples_of
 
 
 @dataclass(frozen=True)
@@ -99,7 +104,8 @@ def dispatch_stream(drill):
 
 def dispatch_routed(drill):
     drill.run(start_routed_dispatch, MESSAGES, sink=drill.output, data_dir=drill.data_dir)
-    return drill.appended()
+    assert_as_stated(unpack_messages(drill.appended()), drill.data_dir, "dispatch_routed_publish")
+    return drill.appended().select(*BRIEF_COLUMNS)
 
 
 def dispatch_weighted_score(drill):
@@ -228,8 +234,8 @@ def test_consumers_follow_the_decisions_that_dispatch_committed(spark, awkward,
 
     topic = tmp_path / "decisions"
     run(start_dispatch, table_path(awkward, "incident_messages"), str(topic), awkward)
-    # A lost executor leaves such a file behind: written, but never committed.
-    shutil.copy(next(topic.glob("part-*")), topic / "part-uncommitted.parquet")
+    # A crash leaves such a batch behind: written, but never committed.
+    shutil.copytree(topic / "batch_id=0", topic / "_unfinished-0")
     run(start_decision_history, str(topic), f"{tmp_path}/history", f"{tmp_path}/latest")
     run(start_trauma_alerts, str(topic), f"{tmp_path}/alerts")
     run(start_inbound_load, str(topic), f"{tmp_path}/load")
@@ -276,3 +282,58 @@ def test_dispatch_refuses_to_start_without_hospitals_messages_or_a_checkpoint(sp
         start_dispatch(spark, f"{tmp_path}/absent", sink, awkward, run)
     with pytest.raises(ValueError):
         StreamRun("")
+
+
+def test_a_new_checkpoint_is_refused_an_old_output(spark, awkward, tmp_path):
+    source, sink = table_path(awkward, "incident_messages"), f"{tmp_path}/sink"
+    start_incident_dedup(spark, source, sink, StreamRun(f"{tmp_path}/progress")).awaitTermination()
+    with pytest.raises(ForeignOutput):
+        start_incident_dedup(spark, source, sink, StreamRun(f"{tmp_path}/other"))
+
+
+def test_the_live_warehouse_survives_restarts_and_is_rebuilt_from_bronze(spark, awkward, tmp_path):
+    def start(spark, run, **feeds):
+        keep_warehouse(spark, awkward, drill.output, run, Feeds(**feeds))
+        return SimpleNamespace(awaitTermination=lambda: None)
+
+    drill, rebuilt = Drill(spark, awkward, tmp_path), f"{tmp_path}/rebuilt"
+    tables = ("incident_messages", "ambulance_gps", "icu_changes", "incident_closures")
+    drill.run(start, dict(zip(("messages", "gps", "changes", "closures"), tables)))
+    rebuild_warehouse(spark, awkward, drill.output, rebuilt, StreamRun(f"{rebuilt}/progress"))
+    for root in (drill.output, rebuilt):
+        for (layer, name), rows in refined_tables(spark, root).items():
+            if layer == "gold" or name in ("parse_incidents", "silver_gps"):
+                assert_as_stated(rows, awkward, name)
+    assert spark.read.parquet(f"{rebuilt}/rejected/incident_closures").first().reason == "missing_id"
+
+
+def test_live_scoring_sees_beds_and_traffic_that_arrive_while_it_runs(spark, tmp_path):
+    def deliver(table, number, *rows):
+        (tmp_path / table).mkdir(exist_ok=True)
+        pq.write_table(arrow_table(table, rows), tmp_path / "incoming")
+        (tmp_path / "incoming").rename(tmp_path / table / f"{number}.parquet")
+
+    data_dir = write_tables(
+        tmp_path / "raw",
+        osm_nodes=[(1, 0.0, 0.0, {}), (2, 0.0, 0.01, {})],
+        osm_ways=[(1, [1, 2], {"highway": "primary", "maxspeed": "36"})],
+        hospitals=[(1, "A", 0.01, 0.0, "NY", "OPEN", 40.0)],
+        providers=[],
+    )
+    feeds = {"source": "incident_messages", "changes": "icu_changes", "traffic": "traffic_readings"}
+    deliver("icu_changes", 0)
+    deliver("traffic_readings", 0)
+    deliver("incident_messages", 0, (1, at(0), payload("A", 1, at(0), 0.0, 0.0)))
+    folders = {name: str(tmp_path / table) for name, table in feeds.items()}
+    run = StreamRun(f"{tmp_path}/progress", follow=True)
+    query = start_live_scoring(spark, sink=f"{tmp_path}/sink", data_dir=data_dir, run=run, **folders)
+    try:
+        query.processAllAvailable()
+        deliver("icu_changes", 1, (1, "u", 1, at(10), None, (7, 9)), (2, "u", 1, at(30), None, (8, 9)))
+        deliver("traffic_readings", 1, (1, at(20), 3.0), (1, at(21), 9.0))
+        deliver("incident_messages", 1, (2, at(20), payload("B", 1, at(0), 0.0, 0.0)))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    figures = ("msg_id", "available_icu_beds", "round(travel_duration_seconds)")
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/sink").selectExpr(*figures)) == [(1, 2, 111), (2, 7, 334)]
