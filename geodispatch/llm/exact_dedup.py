@@ -10,6 +10,7 @@ from geodispatch.llm.documents import TEXT, identified, read_corpus, select_docu
 from geodispatch.operators.lookup import lookup
 from geodispatch.workspace import materialize
 
+PREFIX_CHARS = 256
 # A set of surviving keys is broadcast as a bitmap of at most so many 64-bit words, however large the corpus.
 FILTER_WORDS = 1 << 21
 
@@ -18,16 +19,18 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the copy of its text that stays, the number of copies and the text's SHA-256."""
     documents = identified(read_corpus(spark, data_dir))
     digests = documents.selectExpr("doc_id", f"sha2({normalised(TEXT)}, 256) AS text_sha256")
-    return exact_duplicates(documents).join(digests, "doc_id")
+    return _refine(documents).join(digests, "doc_id")
 
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """The rows that :func:`exact_duplicates` keeps, with all their columns."""
     documents = identified(documents)
-    return select_documents(documents, exact_duplicates(documents).where("kept"))
+    return select_documents(documents, _refine(documents).where("kept"))
 
 
-def exact_duplicates(documents: DataFrame, prefix_chars: int = 256, filter_words: int = FILTER_WORDS) -> DataFrame:
+def exact_duplicates(
+    documents: DataFrame, prefix_chars: int = PREFIX_CHARS, filter_words: int = FILTER_WORDS
+) -> DataFrame:
     """``doc_id, keep_id, group_size, kept`` for each document. Of equal texts, the one with the largest id stays.
 
     Texts are equal if they differ at most in the case of A to Z, and null equals empty. Rows without an id are left
@@ -36,7 +39,11 @@ def exact_duplicates(documents: DataFrame, prefix_chars: int = 256, filter_words
     Documents are grouped by length, those that share one by the hash of their prefix, and only those that still
     share a group by the SHA-256 of their whole text. No text is shuffled. Groups are counted on the map side first.
     """
-    keys = identified(documents).selectExpr(
+    return _refine(identified(documents), prefix_chars, filter_words)
+
+
+def _refine(documents: DataFrame, prefix_chars: int = PREFIX_CHARS, filter_words: int = FILTER_WORDS) -> DataFrame:
+    keys = documents.selectExpr(
         "doc_id",
         "text",
         f"octet_length({TEXT}) AS n_bytes",

@@ -32,7 +32,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """The standard mix as a corpus: each document's row, unchanged, as often as the mix takes it."""
     documents = identified(documents)
-    return select_documents(documents, standard_mix(documents), "copies")
+    return select_documents(documents, _mix_by_source(documents), "copies")
 
 
 def standard_mix(documents: DataFrame) -> DataFrame:
@@ -41,8 +41,12 @@ def standard_mix(documents: DataFrame) -> DataFrame:
     Returns ``doc_id, size, source_size, target, taken, copies``. A null source is a source too, and comes last.
     Rows without an id are left out, and rows that share one count once, as :func:`identified` says.
     """
+    return _mix_by_source(identified(documents))
+
+
+def _mix_by_source(documents: DataFrame) -> DataFrame:
     columns = ("doc_id", f"{WORD_COUNT} AS size", "array(string(source)) AS sources")
-    members = materialize(identified(documents).selectExpr(*columns))
+    members = materialize(documents.selectExpr(*columns))
     sizes = {source: size for (source,), size in pattern_sizes(members).items()}
     weights = dict(zip(sizes, cycle(STANDARD_WEIGHTS)))
     targets = capped_targets(weights, sizes, STANDARD_SCALE * sum(sizes.values()), MAX_EPOCHS)

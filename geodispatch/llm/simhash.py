@@ -28,7 +28,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The row with the least id of each group of :func:`near_duplicates`, with all its columns."""
     documents = identified(documents)
-    groups = near_duplicates(documents, shingle_words, max_distance)
+    groups = _group(documents, shingle_words, max_distance)
     return select_documents(documents, groups.where("doc_id = component_id"))
 
 
@@ -40,8 +40,12 @@ def near_duplicates(
     Texts without a word have the fingerprint zero, which links like any other. Rows without an id are left out,
     and rows that share one count once, as :func:`identified` says.
     """
+    return _group(identified(documents), shingle_words, max_distance)
+
+
+def _group(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     fingerprint = simhash(F.expr(TEXT), shingle_words).alias("fingerprint")
-    return hamming_components(materialize(identified(documents).select("doc_id", fingerprint)), max_distance)
+    return hamming_components(materialize(documents.select("doc_id", fingerprint)), max_distance)
 
 
 def hamming_components(fingerprints: DataFrame, max_distance: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
