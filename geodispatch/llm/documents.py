@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from geodispatch.functions.scalars import translate
 from geodispatch.operators.ranking import first_per_key
 from geodispatch.sources.tables import table_path
 
@@ -63,10 +64,10 @@ def training_sample(documents: DataFrame, max_chars: int, seed: int, group: str
     )
     share, cost = max_chars * _FAIR_SHARE, F.length("text") + _ROW_CHARS
     rate = _OVERSAMPLING * max_chars / F.sum(F.least(cost, F.lit(share)))
-    rates = rows.groupBy("stratum").agg(rate.alias("rate")).limit(MAX_SAMPLE_GROUPS + 1).toArrow()
-    if rates.num_rows > MAX_SAMPLE_GROUPS:
+    rates = rows.groupBy("stratum").agg(rate.alias("rate")).dropna().limit(MAX_SAMPLE_GROUPS + 1).collect()
+    if len(rates) > MAX_SAMPLE_GROUPS:
         raise ValueError(f"{group} has more than {MAX_SAMPLE_GROUPS} values.")
-    drawn = rows.join(F.broadcast(rows.sparkSession.createDataFrame(rates)), "stratum").where("draw < rate")
+    drawn = rows.where(f"draw < {translate('stratum', dict(rates), 0.0)}" if rates else "false")
     in_turn = Window.partitionBy("stratum").orderBy(cost > share, "draw", "text")
     room = max_chars - F.sum(cost).over(in_turn.rowsBetween(Window.unboundedPreceding, 0)) + cost
     taken = drawn.withColumn("room", room).where("room > 0")

@@ -39,8 +39,9 @@ def spanning_links(points: DataFrame, radius: int, shard_rows: int = SHARD_ROWS)
     ``points`` is a stored table of distinct ``fingerprint, node``. Each shard reduces its pairs to a spanning
     forest, so a crowd of near copies gives about as many links as it has members.
     """
-    aim = min(shard_rows, max(points.count() // parallelism(points.sparkSession), _MIN_SHARD_ROWS))
-    shards = _divided(points.selectExpr("0L AS shard", "fingerprint", "node", "true AS divisible"), radius, aim)
+    n_rows = points.count()
+    aim = min(shard_rows, max(n_rows // parallelism(points.sparkSession), _MIN_SHARD_ROWS))
+    shards = _divided(points.selectExpr("0L AS shard", "fingerprint", "node", f"{n_rows}L AS n_rows"), radius, aim)
     return shards.groupBy("shard").applyInArrow(lambda rows: _link_shard(rows, radius), "low bigint, high bigint")
 
 
@@ -73,22 +74,23 @@ def _best_split(probes: np.ndarray, radius: int) -> tuple[np.uint64, int] | None
 
 
 def _divided(shards: DataFrame, radius: int, aim: int) -> DataFrame:
-    """Split each shard of over twice ``aim`` rows until none is left that a tree can split.
+    """Split shards, which come with their ``n_rows``, until none that a tree can split has over twice ``aim`` rows.
 
     A large shard is dealt into slices. Each gets the same sample of it, fits the same tree and routes its own rows.
     """
-    sizes = shards.where("divisible").groupBy("shard").agg(F.count("*").alias("n_rows"))
-    large, n_large = materialize_with(sizes.where(f"n_rows > {2 * aim}"), "count(*)")
-    if not n_large:
-        return shards
-    sized = lookup(shards, large, ["shard"])
-    crowded = sized.where("n_rows IS NOT NULL").withColumn("n_slices", F.ceil(F.col("n_rows") / max(aim, 2 * _GUIDES)))
+    crowded = shards.withColumn("n_slices", F.expr(f"n_rows DIV {max(aim, _GUIDES // 4)} + 1"))
     routed = crowded.selectExpr("*", "pmod(xxhash64(fingerprint), n_slices) AS slice", "false AS guide")
-    sample = crowded.where(f"pmod(xxhash64(shard, fingerprint), n_rows) < {_GUIDES}")
+    sample = crowded.where(f"pmod(xxhash64(shard, fingerprint), n_rows + 1) < {_GUIDES}")
     guides = sample.selectExpr("*", "explode(sequence(0, n_slices - 1)) AS slice", "true AS guide")
     slices = routed.union(guides).groupBy("shard", "slice")
     finer = materialize(slices.applyInArrow(lambda rows: _route_slice(rows, radius, aim), _SHARDS))
-    return sized.where("n_rows IS NULL").select(finer.columns).union(_divided(finer, radius, aim))
+
+    sizes = finer.where("divisible").groupBy("shard").agg(F.count("*").alias("n_rows"))
+    large, n_large = materialize_with(sizes.where(f"n_rows > {2 * aim}"), "count(*)")
+    if not n_large:
+        return finer
+    small, still_large = (lookup(finer, large, ["shard"], how) for how in ("left_anti", "inner"))
+    return small.union(_divided(still_large, radius, aim))
 
 
 def _route_slice(rows: pa.Table, radius: int, aim: int) -> pa.Table:
