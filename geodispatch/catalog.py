@@ -58,6 +58,7 @@ from geodispatch.plans.roads.routing import (
     hospital_service_areas,
     travel_matrix,
     travel_matrix_with_turns,
+    travel_matrix_with_via_ways,
 )
 from geodispatch.plans.roads.topology import road_islands, road_strong_components
 from geodispatch.plans.roads.traffic import traffic_edges, traffic_profiles
@@ -164,6 +165,7 @@ AREAS: dict[str, tuple[Query, ...]] = {
         snap_to_road,
         travel_matrix,
         travel_matrix_with_turns,
+        travel_matrix_with_via_ways,
         hospital_catchments,
         hospital_service_areas,
         point_to_point_routes,

@@ -84,6 +84,7 @@ _OPTION_HELP = {
     "without_travel_times": "dispatch by distance alone, as when routing is down",
     "with_traffic": "stretch driving times by the latest traffic readings",
     "obey_turns": "obey the map's turn restrictions",
+    "via_ways": "obey all turn restrictions, also those that run via ways",
     "max_drive_sec": "longest route to look for, in seconds",
     "travel": "weight of one over the travel seconds",
     "beds": "weight of each free ICU bed",

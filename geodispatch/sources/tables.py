@@ -11,6 +11,7 @@ from geodispatch.sources import files
 _SPLIT_BYTES = 128 << 20
 
 _TAGS = "tags map<string, string>"
+_RELATIONS = f"relation_id bigint, members array<struct<type: string, ref: bigint, role: string>>, {_TAGS}"
 _BED_COUNTS = "struct<icu_beds: int, staffed_beds: int>"
 
 SCHEMAS = {
@@ -42,9 +43,8 @@ SCHEMAS = {
     ),
     "osm_nodes": f"node_id bigint, lat double, lon double, {_TAGS}",
     "osm_ways": f"way_id bigint, node_ids array<bigint>, {_TAGS}",
-    "osm_relations": (
-        f"relation_id bigint, members array<struct<type: string, ref: bigint, role: string>>, {_TAGS}"
-    ),
+    "osm_relations": _RELATIONS,
+    "osm_via_relations": _RELATIONS,
     "traffic_readings": "way_id bigint, observed_at timestamp, factor double",
 }
 
