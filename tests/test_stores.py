@@ -94,6 +94,19 @@ def test_a_stored_batch_is_never_written_again_but_an_unfinished_one_is(spark, t
     assert tuples_of(table.read(spark).drop("batch_id")) == [(0, 1), (1, 2)]
 
 
+def test_a_stream_that_starts_on_an_empty_table_gets_its_later_batches(spark, tmp_path):
+    table = AppendOnlyTable(f"{tmp_path}/table", SCHEMA)
+    table.create(spark)
+    copy = table.stream(spark).writeStream.start(f"{tmp_path}/copy", checkpointLocation=f"{tmp_path}/progress")
+    try:
+        for batch in (0, 1):
+            table.append(frame(spark, SCHEMA, [(batch, 1)]), batch)
+            copy.processAllAvailable()
+    finally:
+        copy.stop()
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/copy")) == [(0, 1), (1, 1)]
+
+
 def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for path in (tmp_path, tmp_path / "notes.txt"):
