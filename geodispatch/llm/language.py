@@ -20,7 +20,8 @@ Automata = Mapping[str, np.ndarray]
 
 UNDETERMINED = "und"
 SAMPLE_CHARS = 100_000
-MIN_SCORE = 0.5
+# A few words that fit several known languages still score above this. Text in an unknown one scores about zero.
+MIN_SCORE = 0.1
 
 # Texts are parsed in passages of this length, so that all parts of a long one advance side by side.
 PASSAGE_BYTES = 256
