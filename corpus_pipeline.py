@@ -14,11 +14,11 @@ from geodispatch.llm.mixing import mixed_documents
 from geodispatch.llm.packing import checksummed_pieces
 from geodispatch.llm.simhash import drop_near_duplicates
 from geodispatch.llm.tokens import Vocabulary
-from geodispatch.workspace import materialize
+from geodispatch.workspace import scratch_scope, work_folder
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not clearly in one of the corpus's labelled languages."""
+    """Drop texts that are null, have no letter, or fit none of the corpus's labelled languages."""
     return keep_known_languages(docs)
 
 
@@ -52,8 +52,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``sf_dir``."""
+    """Apply all stages to the table ``documents`` in ``sf_dir``. A stage's own scratch tables go when it is done."""
     docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        output = work_folder(spark, name)
+        with scratch_scope(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(output)
+        docs = spark.read.schema(result.schema).parquet(output)
     return docs
