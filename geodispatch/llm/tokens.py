@@ -5,8 +5,9 @@ import os
 import re
 import string
 import zlib
+from collections.abc import Sequence
 from dataclasses import dataclass, field
-from itertools import batched
+from itertools import batched, chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -35,8 +36,9 @@ _WORD_SPLITTERS = [
 ]
 # Those steps part such a word after its last letter. The dotted capital I is left out: its lower case ends in a mark.
 _LETTERS_THEN_MARKS = "^[A-Za-zÀ-ÖØ-öø-įı-ɏ]+[[:punct:]]*$"
-_CACHED_WORDS = 300_000
-_ENCODED_AT_ONCE = 5000
+_WORD_END = "</w>"
+_CACHED_WORDS = 1_000_000
+_ENCODED_AT_ONCE = 250
 
 
 @dataclass(frozen=True)
@@ -45,8 +47,9 @@ class Vocabulary:
 
     definition: str = field(repr=False)
     id_bytes: int
-    by_word: bool
     end_id: int
+    # Which ids end a word, if the vocabulary is a word-level one.
+    ends_word: np.ndarray | None = field(repr=False)
 
     @classmethod
     def load(cls, path: str | None = None, end_id: int = 1) -> "Vocabulary":
@@ -57,10 +60,18 @@ class Vocabulary:
         by_word = (
             (parts["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
             and (parts["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
+            and parts["model"].get("end_of_word_suffix") == _WORD_END
             and all(re.fullmatch(r"<\S*[a-z]\S*>", token["content"]) for token in added)
         )
         largest = max(end_id, len(parts["model"]["vocab"]) - 1, *(token["id"] for token in added))
-        return cls(definition, 2 if largest < 1 << 16 else 4, by_word, end_id)
+        word_ends = [n for token, n in parts["model"]["vocab"].items() if token.endswith(_WORD_END)] if by_word else []
+        ends_word = np.isin(np.arange(largest + 1), word_ends) if by_word else None
+        return cls(definition, 2 if largest < 1 << 16 else 4, end_id, ends_word)
+
+    @property
+    def by_word(self) -> bool:
+        """Whether a text's ids are those of its words, one after another."""
+        return self.ends_word is not None
 
     @property
     def dtype(self) -> str:
@@ -87,12 +98,12 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(vocabulary.definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        self.known, self.known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> Encoded:
         """The ids that the tokenizer gives each whole text, without special tokens, followed by the end id."""
         ids, bounds, breaks = self._by_word(texts) if self.vocabulary.by_word else self._by_text(texts)
-        breaks = np.setdiff1d(breaks[np.diff(breaks, prepend=0) > 0], np.unique(bounds), assume_unique=True)
+        breaks = breaks[(np.diff(breaks, prepend=0) > 0) & ~np.isin(breaks, bounds)]
         break_bounds = np.searchsorted(breaks, bounds)
         within = breaks - np.repeat(bounds[:-1], np.diff(break_bounds))
         closed_bounds = bounds + np.arange(len(bounds))
@@ -122,15 +133,43 @@ class Encoder:
         part_bounds = np.repeat(bounds, 2)[:-1]
         part_bounds[1::2] += pc.binary_length(stems).to_numpy()
         parts = binary_column(data, part_bounds).cast(pa.string()).dictionary_encode()
-        distinct = parts.dictionary.to_numpy(zero_copy_only=False)
-        if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
-        for fresh in batched([part for part in distinct if part not in self.known], _ENCODED_AT_ONCE):
-            encodings = self.tokenizer.encode_batch_fast(list(fresh), add_special_tokens=False)
-            self.known.update(zip(fresh, (np.array(one.ids, self.vocabulary.dtype).tobytes() for one in encodings)))
-        ids, id_bounds = bytes_of(pa.array(list(map(self.known.get, distinct)), pa.binary()).take(parts.indices))
+        ids, id_bounds = bytes_of(self._remembered_ids(parts.dictionary).take(parts.indices))
         return binary_column(ids, id_bounds[::2])
 
+    def _remembered_ids(self, words: pa.Array) -> pa.Array:
+        """Tokenize only the distinct ``words`` that are new. The earliest, which include the frequent, are kept."""
+        wanted = pc.index_in(self.known, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        is_letters = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        letters, others = (np.flatnonzero((places < 0) & kind) for kind in (is_letters, ~is_letters))
+        new = np.concatenate([letters, others])
+        places[new] = len(self.known) + np.arange(len(new))
+        ids = pa.concat_arrays(
+            [
+                self.known_ids,
+                *map(self._encode_joined, batched(words.take(letters).to_pylist(), _ENCODED_AT_ONCE)),
+                *map(self._encode_each, batched(words.take(others).to_pylist(), _ENCODED_AT_ONCE)),
+            ]
+        )
+        self.known = pa.concat_arrays([self.known, words.take(new)])[:_CACHED_WORDS]
+        self.known_ids = ids[:_CACHED_WORDS]
+        return ids.take(places)
+
+    def _encode_joined(self, words: Sequence[str]) -> pa.Array:
+        """As :meth:`_encode_each` in half the time, by telling words of letters apart at the ids that end them."""
+        [joined] = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(joined.ids, self.vocabulary.dtype)
+        ends = np.flatnonzero(self.vocabulary.ends_word[ids]) + 1
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return binary_column(ids, np.append(0, ends) * ids.itemsize)
+
+    def _encode_each(self, words: Sequence[str]) -> pa.Array:
+        each = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(list(words), add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(each), self.vocabulary.dtype)
+        return binary_column(ids, bounds_of(list(map(len, each))) * ids.itemsize)
+
     def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         ids, bounds, breaks = [], [0], []
         for text in texts.to_pylist():
