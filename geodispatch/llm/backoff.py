@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from geodispatch.llm.batches import bounds_of, hashes_of, owners, scrambled, sum_runs, text_slices, words_of
@@ -76,9 +76,13 @@ def score_documents(
     n_tasks = min(parallelism(documents.sparkSession), n_bytes // _SMALLEST_TASK_BYTES + 1)
     layout = _Layout(order, max(n_bytes // chunk_bytes + 1, n_tasks), min(n_bytes.bit_length() + _SPARE_KEY_BITS, 64))
 
-    def chunks(table: DataFrame):
+    def one_task_per(key: str, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(layout.n_parts, key)
+
+    def chunks(table: DataFrame) -> GroupedData:
         chunk = f"int(pmod(xxhash64(doc_id, octet_length(text)), {layout.n_parts})) AS chunk"
-        return table.selectExpr(chunk, "bigint(doc_id) AS doc_id", f"{TEXT} AS text").groupBy("chunk")
+        texts = table.selectExpr(chunk, "bigint(doc_id) AS doc_id", f"{TEXT} AS text")
+        return one_task_per("chunk", texts).groupBy("chunk")
 
     def entries_of(table: DataFrame, counted: bool, scored: bool) -> DataFrame:
         return chunks(table).applyInArrow(lambda chunk: _explode(chunk, layout, counted, scored), _ENTRIES)
@@ -87,8 +91,8 @@ def score_documents(
     entries = entries_of(documents, counted=own_counts, scored=True)
     if not own_counts:
         entries = entries.union(entries_of(training, counted=True, scored=False))
-    joined = entries.groupBy("n", "part").applyInArrow(_join_counts, _JOINED)
-    both = chunks(documents).cogroup(joined.groupBy("chunk"))
+    joined = one_task_per("part", entries).groupBy("n", "part").applyInArrow(_join_counts, _JOINED)
+    both = chunks(documents).cogroup(one_task_per("chunk", joined).groupBy("chunk"))
     scores = both.applyInArrow(lambda chunk, counts: _score(chunk, counts, layout, discount, own_counts), _SCORES)
     return scores.withColumn("perplexity", F.expr("pow(10, -log10_score / greatest(n_words, 1))"))
 
