@@ -13,7 +13,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -23,10 +23,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geodispatch.llm.batches import SLICE_BYTES, bounds_of, text_slices
+from geodispatch.llm.batches import SLICE_BYTES, binary_column, bounds_of, text_slices
 from geodispatch.llm.documents import VALID_TEXT, read_corpus, training_sample
 from geodispatch.llm.prefix_sums import with_prefix_sums
-from geodispatch.llm.tokens import Encoder, Vocabulary, ids_crc32
+from geodispatch.llm.tokens import Encoder, Vocabulary
 from geodispatch.sources import files
 from geodispatch.workspace import materialize, scratch_scope, work_folder
 
@@ -38,8 +38,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store and read it back: each one's place, length and checksum."""
     vocabulary, folder = Vocabulary.load(), work_folder(spark, "tokens")
     write_token_store(read_corpus(spark, data_dir), folder, vocabulary)
-    checksum = ids_crc32("ids", vocabulary).alias("ids_crc32")
-    return read_token_store(spark, folder).select("doc_id", "start", "n_tokens", checksum)
+    stored = read_token_store(spark, folder, id_bytes=4)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def write_token_store(
@@ -81,10 +81,11 @@ def write_token_store(
     files.write_marker(spark, f"{folder}/manifest.json", json.dumps(manifest))
 
 
-def read_token_store(spark: SparkSession, folder: str, where: Column | str = "true") -> DataFrame:
+def read_token_store(spark: SparkSession, folder: str, where: Column | str = "true", id_bytes: int = 2) -> DataFrame:
     """``doc_id, start, n_tokens`` and the serialized ``ids`` of the documents whose index row meets ``where``.
 
-    Only their bytes are read. A store that is unfinished, damaged or paired with another dictionary is an error.
+    Only their bytes are read. An id is widened to ``id_bytes`` if it was stored in fewer. A store that is unfinished,
+    damaged or paired with another dictionary is an error.
     """
     manifest = json.loads(files.read_marker(spark, f"{folder}/manifest.json") or "null")
     if manifest is None:
@@ -92,10 +93,11 @@ def read_token_store(spark: SparkSession, folder: str, where: Column | str = "tr
     dictionary = files.read_bytes(spark, f"{folder}/dictionary.zstd")
     if hashlib.sha256(dictionary).hexdigest() != manifest["dictionary_sha256"]:
         raise ValueError(f"The dictionary in {folder} is not the one that the store was written with.")
-    read = partial(_read_frames, files.qualified(spark, folder), dictionary)
+    id_bytes = max(id_bytes, manifest["id_bytes"])
+    read = partial(_read_frames, files.qualified(spark, folder), dictionary, manifest["id_bytes"], id_bytes)
     entries = spark.read.schema(_INDEX).parquet(f"{folder}/index").where(where)
     frames = entries.mapInArrow(read, "doc_id bigint, start bigint, ids binary")
-    return frames.selectExpr("doc_id", "start", f"length(ids) DIV {manifest['id_bytes']} AS n_tokens", "ids")
+    return frames.selectExpr("doc_id", "start", f"length(ids) DIV {id_bytes} AS n_tokens", "ids")
 
 
 def _train_dictionary(sample: DataFrame, vocabulary: Vocabulary, n_bytes: int, level: int) -> bytes:
@@ -153,7 +155,9 @@ def _write_shard(
                 )
 
 
-def _read_frames(folder: str, dictionary: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_frames(
+    folder: str, dictionary: bytes, stored_bytes: int, id_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     decompressor, header = zstandard.ZstdDecompressor(_loaded(dictionary)), _header(dictionary)
     for name, runs in groupby(chain.from_iterable(map(_adjacent_runs, batches)), itemgetter(0)):
         system, path = files.arrow_location(f"{folder}/shards/{name}")
@@ -163,8 +167,10 @@ def _read_frames(folder: str, dictionary: bytes, batches: Iterator[pa.RecordBatc
             for _, run in runs:
                 bounds = bounds_of(run["n_bytes"]).tolist()
                 data = memoryview(shard.read_at(bounds[-1], run["offset"][0].as_py()))
-                ids = [decompressor.decompress(data[start:end]) for start, end in zip(bounds, bounds[1:])]
-                yield run.select(["doc_id", "start"]).append_column("ids", pa.array(ids, pa.binary()))
+                arrays = [decompressor.decompress(data[start:end]) for start, end in pairwise(bounds)]
+                ids = np.frombuffer(b"".join(arrays), f"<u{stored_bytes}").astype(f"<u{id_bytes}")
+                id_bounds = bounds_of(list(map(len, arrays))) // stored_bytes * id_bytes
+                yield run.select(["doc_id", "start"]).append_column("ids", binary_column(ids, id_bounds))
 
 
 def _adjacent_runs(entries: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:
