@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geodispatch.functions.scalars import translate
+from geodispatch.llm.bitmaps import FILTER_WORDS, with_marks
 from geodispatch.operators.ranking import first_per_key
 from geodispatch.sources.tables import table_path
+from geodispatch.workspace import materialize
 
 TEXT = "coalesce(string(text), '')"
 # For code that decodes the text: bytes that are not UTF-8 become the replacement character.
@@ -43,7 +45,15 @@ def identified(documents: DataFrame) -> DataFrame:
     return first_per_key(versions, ["doc_id"], "document.text DESC, to_json(document) DESC").select("document.*")
 
 
-def select_documents(documents: DataFrame, chosen: DataFrame, copies: str = "1") -> DataFrame:
+def without_documents(documents: DataFrame, unwanted: DataFrame, filter_words: int = FILTER_WORDS) -> DataFrame:
+    """The documents whose id is not in ``unwanted``, unchanged. Only those that may be in it are shuffled."""
+    ids = materialize(unwanted.select("doc_id"))
+    rows = with_marks(documents.selectExpr("doc_id", "struct(*) AS document"), ids, ["bigint(doc_id)"], filter_words)
+    cleared = rows.where("marked").join(ids, "doc_id", "left_anti")
+    return rows.where("NOT marked").unionByName(cleared).select("document.*")
+
+
+def select_documents(documents: DataFrame, chosen: DataFrame, copies: str) -> DataFrame:
     """The documents whose id is in ``chosen``, unchanged, each as often as the expression ``copies`` says there."""
     wanted = chosen.selectExpr("doc_id", f"int({copies}) AS copies").where("copies > 0")
     rows = documents.selectExpr("doc_id", "struct(*) AS document").join(wanted, "doc_id")

@@ -1,18 +1,15 @@
 """Exact duplicates, found by ever finer keys so that most texts are never normalised or hashed in full."""
 
 import string
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geodispatch.llm.documents import TEXT, identified, read_corpus, select_documents
+from geodispatch.llm.bitmaps import FILTER_WORDS, with_marks
+from geodispatch.llm.documents import TEXT, identified, read_corpus, without_documents
 from geodispatch.operators.lookup import lookup
 from geodispatch.workspace import materialize
 
 PREFIX_CHARS = 256
-# A set of surviving keys is broadcast as a bitmap of at most so many 64-bit words, however large the corpus.
-FILTER_WORDS = 1 << 21
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +22,7 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """The rows that :func:`exact_duplicates` keeps, with all their columns."""
     documents = identified(documents)
-    return select_documents(documents, _refine(documents).where("kept"))
+    return without_documents(documents, _refine(documents).where("NOT kept"))
 
 
 def exact_duplicates(
@@ -50,9 +47,9 @@ def _refine(documents: DataFrame, prefix_chars: int = PREFIX_CHARS, filter_words
         f"xxhash64({normalised(f'left({TEXT}, {prefix_chars})')}) AS prefix",
     )
     outlines = materialize(keys.drop("text"))
-    same_length = _mark_shared(outlines, outlines, ["n_bytes"], filter_words).where("shared")
+    same_length = _mark_shared(outlines, outlines, ["n_bytes"], filter_words).where("marked")
     marked = _mark_shared(keys, same_length, ["n_bytes", "prefix"], filter_words)
-    digest = f"if(shared, unhex(sha2({normalised(TEXT)}, 256)), NULL) AS digest"
+    digest = f"if(marked, unhex(sha2({normalised(TEXT)}, 256)), NULL) AS digest"
     hashed = materialize(marked.selectExpr("doc_id", digest))
 
     survivors = hashed.where("digest IS NOT NULL")
@@ -68,14 +65,6 @@ def normalised(text: str) -> str:
     return f"if(octet_length({text}) = length({text}), lower({text}), {translated})"
 
 
-def _mark_shared(rows: DataFrame, candidates: DataFrame, keys: Sequence[str], filter_words: int) -> DataFrame:
-    """Add ``shared``: true for each row whose ``keys`` several ``candidates`` have, and seldom for another.
-
-    A row that is marked by chance merely goes on to the next, finer key.
-    """
-    key = f"xxhash64({', '.join(keys)})"
-    word, bit = F.expr(f"pmod(shiftright({key}, 6), {filter_words})"), F.expr(f"shiftleft(1L, int({key} & 63))")
-    repeated = candidates.groupBy(*keys).count().where("count > 1")
-    bitmap = materialize(repeated.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
-    probed = rows.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
-    return probed.select(*rows.columns, (F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0).alias("shared"))
+def _mark_shared(rows: DataFrame, candidates: DataFrame, keys: list[str], filter_words: int) -> DataFrame:
+    """Mark the rows whose ``keys`` several ``candidates`` have. One marked by chance goes on to the next, finer key."""
+    return with_marks(rows, candidates.groupBy(*keys).count().where("count > 1"), keys, filter_words)

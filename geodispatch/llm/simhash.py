@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from geodispatch.llm.batches import bounds_of, hashes_of, owners, sum_runs, text_slices, words_of
 from geodispatch.llm.components import connected_components
-from geodispatch.llm.documents import TEXT, identified, read_corpus, select_documents
+from geodispatch.llm.documents import TEXT, identified, read_corpus, without_documents
 from geodispatch.llm.vantage_points import SHARD_ROWS, spanning_links
 from geodispatch.operators.lookup import lookup
 from geodispatch.workspace import materialize
@@ -29,7 +29,7 @@ def drop_near_duplicates(
     """The row with the least id of each group of :func:`near_duplicates`, with all its columns."""
     documents = identified(documents)
     groups = _group(documents, shingle_words, max_distance)
-    return select_documents(documents, groups.where("doc_id = component_id"))
+    return without_documents(documents, groups.where("doc_id != component_id"))
 
 
 def near_duplicates(

@@ -4,7 +4,9 @@ from collections import defaultdict
 
 import pytest
 
-from geodispatch.llm.exact_dedup import FILTER_WORDS, drop_exact_duplicates, exact_duplicate_groups, exact_duplicates
+from geodispatch.llm.bitmaps import FILTER_WORDS
+from geodispatch.llm.documents import without_documents
+from geodispatch.llm.exact_dedup import drop_exact_duplicates, exact_duplicate_groups, exact_duplicates
 from tests.comparison import assert_as_stated
 from tests.llm.corpora import ODD_ROWS, UNRULY_ROWS, as_rows, lowered, table
 
@@ -30,5 +32,10 @@ def test_one_row_of_each_text_stays_with_its_columns(spark):
     assert drop_exact_duplicates(table(spark, [])).collect() == []
 
 
+def test_a_full_filter_drops_only_the_unwanted_documents(many_tasks):
+    kept = without_documents(table(many_tasks, ODD_ROWS), many_tasks.range(5, 5000).toDF("doc_id"), filter_words=1)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(-3, 5))
+
+
 def test_the_query_gives_the_stated_rows(spark, corpus):
     assert_as_stated(exact_duplicate_groups(spark, corpus), corpus, "exact_duplicate_groups")
