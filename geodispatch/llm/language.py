@@ -12,9 +12,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geodispatch.llm.batches import bounds_of, bytes_of, owners, sum_runs, text_slices
+from geodispatch.llm.batches import bytes_of, text_slices
 from geodispatch.llm.documents import VALID_TEXT, fold, read_corpus, training_sample
-from geodispatch.llm.suffix_automaton import PADDING, build_automaton, count_phrases
+from geodispatch.llm.suffix_automaton import Passages, build_automaton, count_phrases
 
 Automata = Mapping[str, np.ndarray]
 
@@ -23,8 +23,6 @@ SAMPLE_CHARS = 100_000
 # A few words that fit several known languages still score above this. Text in an unknown one scores about zero.
 MIN_SCORE = 0.1
 
-# Texts are parsed in passages of this length, so that all parts of a long one advance side by side.
-PASSAGE_BYTES = 256
 _PARSED_AT_ONCE = 6 << 20
 _SPACE = ord(" ")
 _SYMBOLS = np.array([byte if byte > 127 or chr(byte).islower() else _SPACE for byte in range(256)], np.uint8)
@@ -107,16 +105,7 @@ def symbols_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _code_lengths(texts: pa.Array, automata: Automata) -> np.ndarray:
     """The bits that each text takes: a row for each language, and a last row for plain bytes."""
     symbols, bounds = symbols_of(texts)
-    lengths = np.diff(bounds)
-    passage_bounds = bounds_of(-(-lengths // PASSAGE_BYTES))
-    text = owners(passage_bounds)
-    remaining = lengths[text] - PASSAGE_BYTES * (np.arange(len(text)) - passage_bounds[text])
-    passages = np.full((len(text), PASSAGE_BYTES), PADDING, np.uint8)
-    passages[np.arange(PASSAGE_BYTES) < remaining[:, None]] = symbols
-    passages = np.ascontiguousarray(passages.T)
+    passages = Passages.of(symbols, bounds)
     # A phrase is named by a state of the automaton and a length of one byte.
-    bits = [
-        sum_runs(count_phrases(edges, passages), passage_bounds) * (np.log2(edges[:, 2].max()) + 8)
-        for edges in automata.values()
-    ]
-    return np.array([*bits, 8.0 * lengths])
+    bits = [count_phrases(edges, passages) * (np.log2(edges[:, 2].max()) + 8) for edges in automata.values()]
+    return np.array([*bits, 8.0 * np.diff(bounds)])

@@ -1,9 +1,38 @@
-"""The suffix automaton of a byte string, and the cross-parsing of many passages against it at once."""
+"""The suffix automaton of a byte string, and the cross-parsing of many texts against it at once."""
+
+from typing import NamedTuple
 
 import numpy as np
 
+from geodispatch.llm.batches import bounds_of, owners, sum_runs
+
+PASSAGE_BYTES = 256
+
 # Fills up a passage. It must not occur in a text.
-PADDING = 0
+_PADDING = 0
+# Parses that start at different places nearly always fall into step within so many bytes.
+_LEAD_IN = 64
+
+
+class Passages(NamedTuple):
+    """Texts cut into passages of one length, so that all parts of a long one can be parsed side by side.
+
+    ``steps`` has a column per passage, and ``bounds`` says which columns belong to each text.
+    """
+
+    steps: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, symbols: np.ndarray, text_bounds: np.ndarray, length: int = PASSAGE_BYTES) -> "Passages":
+        """Cut the texts that lie between ``text_bounds`` in ``symbols``."""
+        lengths = np.diff(text_bounds)
+        bounds = bounds_of(-(-lengths // length))
+        text = owners(bounds)
+        remaining = lengths[text] - length * (np.arange(len(text)) - bounds[text])
+        passages = np.full((len(text), length), _PADDING, np.uint8)
+        passages[np.arange(length) < remaining[:, None]] = symbols
+        return cls(np.ascontiguousarray(passages.T), bounds)
 
 
 def build_automaton(text: bytes) -> np.ndarray:
@@ -36,17 +65,38 @@ def build_automaton(text: bytes) -> np.ndarray:
     return np.fromiter(rows, np.dtype((np.int32, 3)))
 
 
-def count_phrases(automaton: np.ndarray, passages: np.ndarray) -> np.ndarray:
-    """How many phrases each column of ``passages`` falls into, if each is the longest match that starts there.
+def count_phrases(automaton: np.ndarray, passages: Passages) -> np.ndarray:
+    """How many phrases each whole text falls into, if each is the longest match that starts there.
 
-    A byte that the automaton does not know is a phrase by itself. All passages advance one byte per step.
+    A byte that the automaton does not know is a phrase by itself. All passages advance one byte per step, each from
+    the state that the end of the one before it suggests. The few that were given a wrong state are parsed again in
+    order, so a phrase runs on across passages and their length has no effect on the result.
     """
     columns, moves, stuck = _moves(automaton)
-    move, phrases = np.full(passages.shape[1], stuck, moves.dtype), np.zeros(passages.shape[1], moves.dtype)
-    for step in passages:
-        move = moves.take((move >> 1) + columns.take(step))
-        phrases += move & 1
-    return phrases
+    continues = np.diff(owners(passages.bounds), prepend=-1, append=-1) == 0
+    afresh = np.full(len(continues) - 1, stuck >> 1, moves.dtype)
+
+    def advance(rows: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        phrases = np.zeros_like(rows)
+        for step in steps:
+            move = moves.take(rows + columns.take(step))
+            rows, phrases = move >> 1, phrases + (move & 1)
+        return rows, phrases
+
+    suggested, _ = advance(afresh, passages.steps[-_LEAD_IN:])
+    entered = np.where(continues[:-1], np.roll(suggested, 1), afresh)
+    left, phrases = advance(entered, passages.steps)
+    table = memoryview(moves)
+    for passage in np.flatnonzero(continues[:-1] & (entered != np.roll(left, 1))).tolist():
+        while continues[passage] and entered[passage] != left[passage - 1]:
+            entered[passage] = row = int(left[passage - 1])
+            count = 0
+            for column in columns[passages.steps[:, passage]].tolist():
+                row, opens = divmod(table[row + column], 2)
+                count += opens
+            left[passage], phrases[passage] = row, count
+            passage += 1
+    return sum_runs(phrases, passages.bounds)
 
 
 def _moves(automaton: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
@@ -57,7 +107,7 @@ def _moves(automaton: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     sources, labels, targets = automaton.T
     known = labels[sources == 0]
     columns = np.ones(256, np.int32)
-    columns[PADDING], columns[known] = 0, 2 + np.arange(len(known))
+    columns[_PADDING], columns[known] = 0, 2 + np.arange(len(known))
     n_states, width = int(targets.max(initial=0)) + 1, len(known) + 2
     stuck = 2 * width * n_states
     dtype = np.int32 if stuck < np.iinfo(np.int32).max else np.int64

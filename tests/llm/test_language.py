@@ -5,9 +5,10 @@ import random
 import numpy as np
 import pytest
 
+from geodispatch.llm.batches import bounds_of
 from geodispatch.llm.documents import training_sample
 from geodispatch.llm.language import identify_language, keep_known_languages, learn_languages, predicted_languages
-from geodispatch.llm.suffix_automaton import build_automaton, count_phrases
+from geodispatch.llm.suffix_automaton import PASSAGE_BYTES, Passages, build_automaton, count_phrases
 from tests.llm.corpora import ODD_ROWS, UNRULY_ROWS, prose, table
 
 LANGUAGES = ("aa", "bb", "cc")
@@ -25,13 +26,15 @@ def plain_phrases(sample, passage):
 
 
 @pytest.mark.parametrize("seed", range(20))
-def test_phrases_are_the_longest_matches(seed):
+def test_phrases_are_the_longest_matches_of_the_whole_text_however_it_is_cut(seed):
     chance = random.Random(seed)
-    sample = bytes(chance.choices(b"abc", k=chance.randint(1, 300)))
-    passages = [sample[:40], *(bytes(chance.choices(b"aaabbcz", k=chance.randint(0, 40))) for _ in range(30))]
-    columns = np.array([list(passage.ljust(40, b"\0")) for passage in passages], np.uint8).T
-    automaton = build_automaton(sample)
-    assert count_phrases(automaton, columns).tolist() == [plain_phrases(sample, passage) for passage in passages]
+    sample = bytes(chance.choices(b"abc", k=chance.randint(1, 900)))
+    periodic = [b"a" * 2000, b"ab" * 1000, sample * 3]
+    texts = [b"", sample, *periodic, *(bytes(chance.choices(b"aaabbcz", k=chance.randint(0, 700))) for _ in range(20))]
+    symbols, bounds = np.frombuffer(b"".join(texts), np.uint8), bounds_of(list(map(len, texts)))
+    automaton, expected = build_automaton(sample), [plain_phrases(sample, text) for text in texts]
+    for length in (1, 7, PASSAGE_BYTES):
+        assert count_phrases(automaton, Passages.of(symbols, bounds, length)).tolist() == expected
     assert automaton[:, 2].max() < 2 * len(sample)
 
 
