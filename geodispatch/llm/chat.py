@@ -7,14 +7,14 @@ turns that are new in it lie under the loss mask, so every answer is trained on
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geodispatch.functions.scalars import let, literal
 from geodispatch.llm.documents import TEXT
-from geodispatch.llm.prefix_sums import sum_before, with_prefix_sums
-from geodispatch.workspace import materialize_with
+from geodispatch.llm.prefix_sums import TASK_ROWS, prefix_sums_per_key
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 # This template's markers, and those of other common ones, which a tokenizer might also take for control tokens.
@@ -35,7 +35,7 @@ class Budget:
     # A window also ends where a stretch of so many budgets does, which bounds what one row has to hold.
     segment_windows: int = 32
     # The prefix sums of a conversation with more turns are spread over tasks.
-    task_turns: int = 20_000
+    task_turns: int = TASK_ROWS
 
     def __post_init__(self):
         if not 0 <= self.history_tokens < self.tokens or self.segment_windows < 1:
@@ -62,14 +62,8 @@ def format_conversations(turns: DataFrame, budget: Budget = Budget(), tokens: st
         f"{TEXT} AS text",
         f"greatest(bigint({tokens}), 0) + {_MARKER_TOKENS} AS n_tokens",
     )
-    lengths = rows.groupBy(F.col("conv_id").alias("long_id")).count()
-    long_ones, n_long = materialize_with(lengths.where(f"count > {budget.task_turns}"), "count(*)")
-    if not n_long:
-        return _windows(_summed_in_one_task(rows), budget)
-    is_long = F.expr("conv_id <=> long_id")
-    short = _summed_in_one_task(rows.join(long_ones, is_long, "left_anti"))
-    long = with_prefix_sums(rows.join(long_ones, is_long, "left_semi"), "n_tokens", _ORDER, ["conv_id"], ["text"])
-    return _windows(short, budget).unionByName(_windows(long, budget))
+    parts = prefix_sums_per_key(rows, "n_tokens", _ORDER, "conv_id", ["text"], budget.task_turns)
+    return reduce(DataFrame.unionByName, (_windows(part, budget) for part in parts))
 
 
 def parse_windows(windows: DataFrame) -> DataFrame:
@@ -103,12 +97,6 @@ def _replaced(text: str, pattern: str, replacement: str) -> str:
     return f"if({suspect}, regexp_replace({text}, {literal(pattern)}, {literal(replacement)}), {text})"
 
 
-def _summed_in_one_task(rows: DataFrame) -> DataFrame:
-    conversation = Window.partitionBy("conv_id").orderBy(*_ORDER, "text")
-    whole = conversation.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return rows.withColumns({"before": sum_before("n_tokens", conversation), "total": F.sum("n_tokens").over(whole)})
-
-
 def _windows(rows: DataFrame, budget: Budget) -> DataFrame:
     return _rendered(_spans(_segments(rows, budget), budget), budget)
 

@@ -3,7 +3,7 @@
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from geodispatch.functions.scalars import let
 from geodispatch.llm.batches import bounds_of, owners, text_slices
 from geodispatch.llm.documents import VALID_TEXT, read_corpus
-from geodispatch.llm.prefix_sums import with_prefix_sums
+from geodispatch.llm.prefix_sums import TASK_ROWS, prefix_sums_per_key, with_prefix_sums
 from geodispatch.llm.tokens import Encoder, Vocabulary, ids_crc32
 from geodispatch.workspace import materialize
 
@@ -36,6 +36,8 @@ class PackingRule:
     run_on_penalty: int = 96
     # The documents that start in one stretch of so many windows are solved together, and fill sequences of their own.
     block_windows: int = 512
+    # The copies of an id that more rows share are numbered by several tasks.
+    task_copies: int = TASK_ROWS
 
     def __post_init__(self):
         if min(self.window, self.run_on_tokens, self.block_windows) < 1:
@@ -70,8 +72,10 @@ def pack_documents(documents: DataFrame, vocabulary: Vocabulary, rule: PackingRu
     encoded = texts.mapInArrow(partial(_encode, vocabulary), _TOKENS)
     tokens = materialize(encoded.withColumn("row", F.monotonically_increasing_id()), "zstd")
 
-    copy = "row_number() OVER (PARTITION BY doc_id ORDER BY version, row) - 1 AS copy"
-    outlines = tokens.selectExpr("row", "doc_id", copy, "doc_tokens", "sentence_ends")
+    counted = tokens.selectExpr("* EXCEPT (ids)", "1 AS one")
+    parts = prefix_sums_per_key(counted, "one", ["version", "row"], "doc_id", task_rows=rule.task_copies)
+    outline = ("row", "doc_id", "int(before) AS copy", "doc_tokens", "sentence_ends")
+    outlines = reduce(DataFrame.unionByName, parts).selectExpr(*outline)
     stream = with_prefix_sums(outlines, "doc_tokens", ["copy", "doc_id"])
     blocks = stream.withColumn("block", F.expr(f"before DIV {rule.window * rule.block_windows}")).groupBy("block")
     plan = materialize(blocks.applyInArrow(lambda block: _plan_block(block, rule), _PLAN))

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from geodispatch.workspace import materialize
+from geodispatch.workspace import materialize, materialize_with
+
+TASK_ROWS = 20_000
 
 
 def sum_before(amount: str, window: WindowSpec) -> Column:
@@ -33,3 +35,22 @@ def with_prefix_sums(
     )
     within = sum_before(amount, Window.partitionBy("_stretch").orderBy(*order, *ties))
     return placed.join(carried, "_stretch").withColumn("before", F.col("before") + within).drop("_stretch")
+
+
+def prefix_sums_per_key(
+    rows: DataFrame, amount: str, order: Sequence[str], key: str, ties: Sequence[str] = (), task_rows: int = TASK_ROWS
+) -> list[DataFrame]:
+    """As :func:`with_prefix_sums`, for a ``key`` that mostly has few rows. The result comes in one or two parts.
+
+    A key with up to ``task_rows`` rows is summed by one task, and that part stays partitioned by the key. Only the
+    others are cut into ranges.
+    """
+    counts = rows.groupBy(F.col(key).alias("_crowded")).count()
+    crowds, n_crowds = materialize_with(counts.where(f"count > {task_rows}"), "count(*)")
+    in_crowd, group = F.col(key).eqNullSafe(F.col("_crowded")), Window.partitionBy(key).orderBy(*order, *ties)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {"before": sum_before(amount, group), "total": F.sum(amount).over(whole)}
+    if not n_crowds:
+        return [rows.withColumns(sums)]
+    few, many = (rows.join(crowds, in_crowd, how) for how in ("left_anti", "left_semi"))
+    return [few.withColumns(sums), with_prefix_sums(many, amount, order, [key], ties)]

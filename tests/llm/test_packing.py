@@ -67,6 +67,13 @@ def test_repeated_and_nameless_rows_are_packed_an_epoch_apart(spark, vocabulary,
     assert sum(piece.length for piece in pieces) == sum(len(plain_ids(row[1])) for row in UNRULY_ROWS)
 
 
+def test_the_copies_of_a_crowded_id_are_numbered_alike_by_several_tasks(many_tasks, vocabulary):
+    crowds = [(doc_id, f"version {n % 7}", *ODD_ROWS[0][2:]) for doc_id in (None, 2) for n in range(40)]
+    documents = table(many_tasks, [*UNRULY_ROWS, *crowds])
+    whole, spread = (pack_documents(documents, vocabulary, PackingRule(64, task_copies=n)) for n in (1000, 5))
+    assert in_stream_order(spread.collect(), 64) == in_stream_order(whole.collect(), 64)
+
+
 def test_an_empty_table_gives_no_pieces(spark, vocabulary):
     assert pack_documents(table(spark, []), vocabulary).collect() == []
 
