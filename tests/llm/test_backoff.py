@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from geodispatch.llm.backoff import backoff_scores, score_documents
+from tests.comparison import assert_as_stated
 from tests.llm.corpora import ODD_ROWS, UNRULY_ROWS, as_rows, lowered, prose, table, words
 
 
@@ -63,3 +64,7 @@ def test_the_query_scores_the_corpus_with_one_shuffle_of_its_texts(spark, corpus
     scored = backoff_scores(spark, corpus)
     assert_same_scores(scored.collect(), plain_scores([(row["doc_id"], row["text"]) for row in documents], 3))
     assert "ReusedExchange" in scored._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_query_gives_the_rows_of_plain_joins_on_the_words(spark, corpus):
+    assert_as_stated(backoff_scores(spark, corpus), corpus, "backoff_scores")
