@@ -12,7 +12,9 @@ from geodispatch.workspace import materialize
 TEXT = "coalesce(string(text), '')"
 # For code that decodes the text: bytes that are not UTF-8 become the replacement character.
 VALID_TEXT = f"make_valid_utf8({TEXT})"
-WORD_COUNT = rf"bigint(regexp_count({TEXT}, r'[^\x20\x09-\x0D]+'))"
+_WORD = r"r'[^\x20\x09-\x0D]+'"
+WORD_COUNT = f"bigint(regexp_count({TEXT}, {_WORD}))"
+HAS_WORD = f"{TEXT} RLIKE {_WORD}"
 
 MAX_SAMPLE_GROUPS = 2000
 
@@ -53,13 +55,6 @@ def without_documents(documents: DataFrame, unwanted: DataFrame, filter_words: i
     return rows.where("NOT marked").unionByName(cleared).select("document.*")
 
 
-def select_documents(documents: DataFrame, chosen: DataFrame, copies: str) -> DataFrame:
-    """The documents whose id is in ``chosen``, unchanged, each as often as the expression ``copies`` says there."""
-    wanted = chosen.selectExpr("doc_id", f"int({copies}) AS copies").where("copies > 0")
-    rows = documents.selectExpr("doc_id", "struct(*) AS document").join(wanted, "doc_id")
-    return rows.selectExpr("document", "explode(sequence(1, copies))").select("document.*")
-
-
 def training_sample(documents: DataFrame, max_chars: int, seed: int, group: str = "0") -> DataFrame:
     """A repeatable random sample to fit a model on: at most ``max_chars`` of text for each value of ``group``.
 

@@ -9,7 +9,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geodispatch.llm.documents import WORD_COUNT, identified, read_corpus, select_documents
+from geodispatch.llm.documents import HAS_WORD, WORD_COUNT, identified, read_corpus
 from geodispatch.llm.prefix_sums import with_prefix_sums
 from geodispatch.workspace import materialize
 
@@ -22,6 +22,9 @@ MAX_PATTERNS = 100_000
 STANDARD_WEIGHTS = (5, 2, 1)
 STANDARD_SCALE = 1.5
 MAX_EPOCHS = 2
+SEED = 0
+
+_OWN_SOURCE = "array(string(source)) AS sources"
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +33,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
-    """The standard mix as a corpus: each document's row, unchanged, as often as the mix takes it."""
-    documents = identified(documents)
-    return select_documents(documents, _mix_by_source(documents), "copies")
+    """The standard mix as a corpus: each document's row, unchanged, as often as the mix takes it.
+
+    No text is shuffled. An epoch takes a source's documents up to some place in their seeded order, so each row
+    tells its own copies from those places, of which there are at most ``MAX_PATTERNS`` per epoch.
+    """
+    documents, place = identified(documents), f"struct({_draw(SEED)} AS draw, doc_id)"
+    lasts = ", ".join(f"max(if(copies > {epoch}, {place}, NULL))" for epoch in range(MAX_EPOCHS))
+    epochs = materialize(_mix_by_source(documents).groupBy("sources").agg(F.expr(f"array({lasts}) AS lasts")))
+    rows = documents.where(HAS_WORD).selectExpr("struct(*) AS document", f"{place} AS place", _OWN_SOURCE)
+    copies = "explode(filter(lasts, last_taken -> place <= last_taken))"
+    return rows.join(F.broadcast(epochs), "sources").selectExpr("document", copies).select("document.*")
 
 
 def standard_mix(documents: DataFrame) -> DataFrame:
@@ -41,12 +52,11 @@ def standard_mix(documents: DataFrame) -> DataFrame:
     Returns ``doc_id, size, source_size, target, taken, copies``. A null source is a source too, and comes last.
     Rows without an id are left out, and rows that share one count once, as :func:`identified` says.
     """
-    return _mix_by_source(identified(documents))
+    return _mix_by_source(identified(documents)).drop("sources")
 
 
 def _mix_by_source(documents: DataFrame) -> DataFrame:
-    columns = ("doc_id", f"{WORD_COUNT} AS size", "array(string(source)) AS sources")
-    members = materialize(documents.selectExpr(*columns))
+    members = materialize(documents.selectExpr("doc_id", f"{WORD_COUNT} AS size", _OWN_SOURCE))
     sizes = {source: size for (source,), size in pattern_sizes(members).items()}
     weights = dict(zip(sizes, cycle(STANDARD_WEIGHTS)))
     targets = capped_targets(weights, sizes, STANDARD_SCALE * sum(sizes.values()), MAX_EPOCHS)
@@ -55,11 +65,11 @@ def _mix_by_source(documents: DataFrame) -> DataFrame:
         "sources array<string>, source_size bigint, target double",
     )
     mix = mix_sources(members, targets).join(F.broadcast(sources), "sources")
-    return mix.select("doc_id", "size", "source_size", "target", "taken", "copies")
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "copies", "sources")
 
 
 def mix_sources(
-    members: DataFrame, targets: Mapping[Source, float], max_epochs: int = MAX_EPOCHS, seed: int = 0
+    members: DataFrame, targets: Mapping[Source, float], max_epochs: int = MAX_EPOCHS, seed: int = SEED
 ) -> DataFrame:
     """Choose whole documents so that each source comes near its target, counted in the unit of ``size``.
 
@@ -79,7 +89,7 @@ def mix_sources(
         [(list(pattern), ends) for pattern, ends in stretches.items()],
         "sources array<string>, stretches array<struct<source: string, until: bigint>>",
     )
-    drawn = members.withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
+    drawn = members.withColumn("draw", F.expr(_draw(seed)))
     placed = with_prefix_sums(drawn, "size", ["draw", "doc_id", "size"], keys=["sources"])
     stretch = "get(filter(stretches, s -> 2 * (epoch * total + before) + size < 2 * s.until AND size > 0), 0)"
     credited = f"array_compact(transform(sequence(0, {max_epochs - 1}), epoch -> {stretch})).source"
@@ -157,6 +167,10 @@ def _augmenting_path(
     return None
 
 
+def _draw(seed: int) -> str:
+    return f"xxhash64(doc_id, {seed})"
+
+
 def _patterned(members: DataFrame) -> DataFrame:
     pattern = "array_sort(array_distinct(coalesce(sources, array())))"
     return members.selectExpr("doc_id", "greatest(bigint(size), 0) AS size", f"{pattern} AS sources")

@@ -113,3 +113,12 @@ def test_the_query_meets_every_source_s_target(spark, corpus):
     documents = pq.read_table(f"{corpus}/documents.parquet").to_pylist()
     by_id = {row["doc_id"]: (row["text"], row["source"]) for row in documents}
     assert_is_the_standard_mix(source_mix(spark, corpus).collect(), by_id)
+
+
+def test_the_mixed_corpus_has_the_planned_copies_and_shuffles_no_text(many_tasks, corpus):
+    documents = many_tasks.read.parquet(f"{corpus}/documents.parquet")
+    planned = {row.doc_id: row.copies for row in standard_mix(documents).where("copies > 0").collect()}
+    mixed = mixed_documents(documents)
+    assert Counter(row.doc_id for row in mixed.select("doc_id").collect()) == planned
+    assert set(planned.values()) == {1, 2}
+    assert "partitioning(" not in mixed._jdf.queryExecution().executedPlan().toString()
