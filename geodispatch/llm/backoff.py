@@ -30,8 +30,8 @@ from geodispatch.session import parallelism
 ORDER = 3
 DISCOUNT = 0.4
 
-# Keys have so many bits more than it takes to number the corpus's bytes. At every size, fewer than one n-gram in
-# four million then shares its key with another.
+# Keys have so many bits more than it takes to number the corpus's bytes, and at most 64. Up to 8 TB, fewer than one
+# n-gram in four million then shares its key with another.
 _SPARE_KEY_BITS = 21
 # Chunks grow with the root of the corpus, between these bounds, so that the rows between them stay well filled.
 _MIN_CHUNK_BYTES, _MAX_CHUNK_BYTES = 8 << 20, 256 << 20
