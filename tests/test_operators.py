@@ -180,8 +180,9 @@ def tied_graph(strained_spark):
     return graph, stored, roots.selectExpr("*", "node root", "6 + node % 2 max_cost", "0 state")
 
 
-@pytest.mark.parametrize("nodes_per_task", [1, 100])
-def test_routes_and_their_paths_equal_dijkstra(strained_spark, tied_graph, nodes_per_task):
+@pytest.mark.parametrize("nodes_per_task, listed_tasks", [(1, 1000), (100, 1000), (1, 3)])
+def test_routes_and_their_paths_equal_dijkstra(strained_spark, tied_graph, monkeypatch, nodes_per_task, listed_tasks):
+    monkeypatch.setattr("geodispatch.operators.shortest_paths._LISTED_TASKS", listed_tasks)
     graph, stored, roots = tied_graph
     weighted, places = [(e[0], e[3], *e[6:]) for e in graph], {e[n]: e[n + 1 : n + 3] for e in graph for n in (0, 3)}
     trees = {e[3]: best_routes(weighted, e[3], 6 + e[3] % 2) for e in graph[:12]}
@@ -194,6 +195,9 @@ def test_routes_and_their_paths_equal_dijkstra(strained_spark, tied_graph, nodes
     steps = routes.paths(frame(strained_spark, schema, starts)).select("route", "hops", "node")
     some_costs = routes.costs_of(frame(strained_spark, schema, starts[::3])).drop("state")
     assert tuples_of(some_costs) == sorted((*start[1:3], *best[start[1:3]][:2]) for start in starts[::3])
+    origins = {start[2]: start for start in starts[:10]}
+    from_some = routes.costs_from(frame(strained_spark, schema, list(origins.values()))).drop("state")
+    assert tuples_of(from_some) == sorted((*ends, *route[:2]) for ends, route in best.items() if ends[1] in origins)
     paths = [path for _, _, path in best.values()]
     assert tuples_of(steps) == [(route, *step) for route, path in enumerate(paths) for step in enumerate(path[::-1])]
 
