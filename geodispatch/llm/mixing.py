@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from fractions import Fraction
 from itertools import cycle
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ MAX_EPOCHS = 2
 SEED = 0
 
 _OWN_SOURCE = "array(string(source)) AS sources"
+_STRETCHES = pa.list_(pa.struct({"source": pa.string(), "until": pa.int64()}))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +62,11 @@ def _mix_by_source(documents: DataFrame) -> DataFrame:
     sizes = {source: size for (source,), size in pattern_sizes(members).items()}
     weights = dict(zip(sizes, cycle(STANDARD_WEIGHTS)))
     targets = capped_targets(weights, sizes, STANDARD_SCALE * sum(sizes.values()), MAX_EPOCHS)
-    sources = documents.sparkSession.createDataFrame(
-        [([source], sizes[source], targets[source]) for source in sizes],
-        "sources array<string>, source_size bigint, target double",
+    sources = _pattern_table(
+        documents.sparkSession,
+        [(source,) for source in sizes],
+        source_size=pa.array(sizes.values(), pa.int64()),
+        target=pa.array([targets[source] for source in sizes], pa.float64()),
     )
     mix = mix_sources(members, targets).join(F.broadcast(sources), "sources")
     return mix.select("doc_id", "size", "source_size", "target", "taken", "copies", "sources")
@@ -85,10 +89,7 @@ def mix_sources(
     stretches = defaultdict(list)
     for (pattern, source), amount in route_capacity(pattern_sizes(members), targets, max_epochs).items():
         stretches[pattern].append((source, amount + (stretches[pattern][-1][1] if stretches[pattern] else 0)))
-    tapes = members.sparkSession.createDataFrame(
-        [(list(pattern), ends) for pattern, ends in stretches.items()],
-        "sources array<string>, stretches array<struct<source: string, until: bigint>>",
-    )
+    tapes = _pattern_table(members.sparkSession, list(stretches), stretches=pa.array(stretches.values(), _STRETCHES))
     drawn = members.withColumn("draw", F.expr(_draw(seed)))
     placed = with_prefix_sums(drawn, "size", ["draw", "doc_id", "size"], keys=["sources"])
     stretch = "get(filter(stretches, s -> 2 * (epoch * total + before) + size < 2 * s.until AND size > 0), 0)"
@@ -167,6 +168,11 @@ def _augmenting_path(
     return None
 
 
+def _pattern_table(spark: SparkSession, patterns: list[Pattern], **columns: pa.Array) -> DataFrame:
+    """A row per pattern. Given as Python rows instead of Arrow, it would start more Python workers on each executor."""
+    return spark.createDataFrame(pa.table({"sources": pa.array(patterns, pa.list_(pa.string())), **columns}))
+
+
 def _draw(seed: int) -> str:
     return f"xxhash64(doc_id, {seed})"
 
