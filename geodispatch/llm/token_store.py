@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from geodispatch.llm.batches import SLICE_BYTES, binary_column, bounds_of, text_slices
 from geodispatch.llm.documents import VALID_TEXT, read_corpus, training_sample
 from geodispatch.llm.prefix_sums import with_prefix_sums
-from geodispatch.llm.tokens import Encoder, Vocabulary
+from geodispatch.llm.tokens import Encoder, Encoders, Vocabulary
 from geodispatch.sources import files
 from geodispatch.workspace import materialize, scratch_scope, work_folder
 
@@ -65,7 +65,7 @@ def write_token_store(
     files.make_folder(spark, f"{folder}/shards")
     files.write_bytes(spark, f"{folder}/dictionary.zstd", dictionary)
 
-    write = partial(_write_shard, files.qualified(spark, folder), vocabulary, dictionary, level)
+    write = partial(_write_shard, files.qualified(spark, folder), Encoders(spark, vocabulary), dictionary, level)
     with scratch_scope(spark):
         ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
         entries = materialize(ordered.mapInArrow(write, _INDEX))
@@ -123,7 +123,7 @@ def _loaded(dictionary: bytes) -> zstandard.ZstdCompressionDict | None:
 
 
 def _write_shard(
-    folder: str, vocabulary: Vocabulary, dictionary: bytes, level: int, batches: Iterator[pa.RecordBatch]
+    folder: str, encoders: Encoders, dictionary: bytes, level: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write a task's documents, and return their index rows with ``start`` counted from the shard's first."""
     first = next(batches, None)
@@ -131,7 +131,7 @@ def _write_shard(
         return
     name = f"{TaskContext.get().partitionId():09d}-{uuid.uuid4().hex}.bin"
     system, path = files.arrow_location(f"{folder}/shards/{name}")
-    encoder, n_before = Encoder(vocabulary), 0
+    encoder, n_before = encoders.own(), 0
     compressor = zstandard.ZstdCompressor(level, _loaded(dictionary), write_checksum=True, write_dict_id=False)
     with system.open_output_stream(path, compression=None) as shard:
         shard.write(_header(dictionary))

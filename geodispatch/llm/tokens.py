@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -89,7 +89,7 @@ class Encoded(NamedTuple):
 
 
 class Encoder:
-    """Encodes the texts of one task. With a word-level vocabulary, each distinct word is tokenized only once."""
+    """Encodes texts. With a word-level vocabulary, each distinct word is tokenized only once."""
 
     def __init__(self, vocabulary: Vocabulary):
         # Spark already runs a task on every core.
@@ -181,6 +181,22 @@ class Encoder:
         return np.array(ids, self.vocabulary.dtype), np.array(bounds), np.array(breaks, np.int64)
 
 
+class Encoders:
+    """One :class:`Encoder` for each Python worker, so that a task starts with the words of the tasks before it known.
+
+    A worker loads a broadcast value once and holds it for as long as its tasks use it, so an empty one is the cache.
+    """
+
+    def __init__(self, spark: SparkSession, vocabulary: Vocabulary):
+        self._vocabulary, self._held = vocabulary, spark.sparkContext.broadcast([])
+
+    def own(self) -> Encoder:
+        """The encoder of the worker that asks."""
+        if not self._held.value:
+            self._held.value.append(Encoder(self._vocabulary))
+        return self._held.value[0]
+
+
 def ids_crc32(ids: str, vocabulary: Vocabulary) -> Column:
     """The CRC-32 of serialized ids taken as little-endian 32-bit integers, so that it is the same for either width."""
     if vocabulary.id_bytes == 4:

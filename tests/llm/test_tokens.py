@@ -16,7 +16,7 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from geodispatch.llm.token_store import read_token_store, stored_token_ids, write_token_store
-from geodispatch.llm.tokens import Encoder, Vocabulary
+from geodispatch.llm.tokens import Encoder, Encoders, Vocabulary
 from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, UNRULY_ROWS, as_rows, prose, table
 
 _TRICKY = st.text("aAsStTJé'’.,!<|>=1 \n\t ̸́̌İßΣ漢")
@@ -40,6 +40,19 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(encoder, plain_ids, te
         assert ends == sorted(set(ends)) and all(0 < end < n_tokens - 1 for end in ends)
 
 
+def test_a_worker_s_later_tasks_start_with_known_words_and_give_the_same_ids(spark, vocabulary, plain_ids):
+    encoders, text = Encoders(spark, vocabulary), "The same few words."
+
+    def encode(batches):
+        for _ in batches:
+            n_known = len(encoders.own().known)
+            yield pa.record_batch({"n_known": [n_known], "ids": encoders.own().encode(pa.array([text])).ids})
+
+    rows = spark.range(64, numPartitions=64).mapInArrow(encode, "n_known bigint, ids binary").collect()
+    assert [ids_of(row.ids) for row in rows] == [plain_ids(text)] * 64
+    assert any(row.n_known for row in rows)
+
+
 def test_every_latin_letter_is_parted_from_final_marks_as_the_tokenizer_parts_it(encoder, plain_ids):
     texts = [f"A{chr(code)} a{chr(code)}< {chr(code)}'." for code in range(0x21, 0x400)]
     assert list(map(ids_of, encoder.encode(pa.array(texts)).ids.to_pylist())) == list(map(plain_ids, texts))
