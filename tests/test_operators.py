@@ -202,6 +202,19 @@ def test_routes_and_their_paths_equal_dijkstra(strained_spark, tied_graph, monke
     assert tuples_of(steps) == [(route, *step) for route, path in enumerate(paths) for step in enumerate(path[::-1])]
 
 
+def test_cost_tables_equal_dijkstra_without_a_row_for_each_pair(strained_spark, tied_graph, monkeypatch):
+    monkeypatch.setattr("geodispatch.operators.shortest_paths._ASKS_PER_TASK", 2)
+    graph, stored, roots = tied_graph
+    trees = {e[3]: best_routes([(e[0], e[3], *e[6:]) for e in graph], e[3], 6 + e[3] % 2) for e in graph[:12]}
+    nodes, regions = sorted({e[0] for e in graph}), list(range(stored.regions.count))
+    asks = [(n, list(trees)[n::3], nodes[n:], [0] * len(nodes[n:]), regions) for n in range(3)]
+    schema = "ask bigint, roots array<bigint>, nodes array<bigint>, states array<int>, regions array<int>"
+    found = stored.search(roots, 2).cost_tables(frame(strained_spark, schema, asks), ["ask"]).collect()
+    for ask, targets, origins, *_ in asks:
+        least = [min(costs) for costs in zip(*(row.costs for row in found if row.ask == ask))]
+        assert least == [trees[root].get(node, [math.inf])[0] for root, node in product(targets, origins)]
+
+
 def test_more_roots_than_fit_in_memory_at_once_are_searched_group_by_group(spark):
     def ring_node(number, name):
         node = f"pmod({number}, 3000)"
