@@ -5,7 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from geodispatch.operators.regions import EDGE_ENDS
 from geodispatch.plans.roads.router import Router
-from geodispatch.workspace import materialize
+from geodispatch.workspace import keep_on_executors, materialize, scratch_scope
 from tests.building import at, frame
 from tests.comparison import tuples_of
 
@@ -23,6 +23,25 @@ def written(monkeypatch):
     return tables
 
 
+def shuffles(*tables):
+    """The column names and the number of rows of each shuffle that computing the tables takes."""
+    found, plans = [], []
+    for table in tables:
+        table.collect()
+        plans.append(table._jdf.queryExecution().executedPlan())
+    while plans:
+        plan = plans.pop()
+        kind, children = plan.getClass().getSimpleName(), plan.children()
+        plans += [children.apply(n) for n in range(children.size())]
+        if kind == "AdaptiveSparkPlanExec":
+            plans.append(plan.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            plans.append(plan.plan())
+        elif kind == "ShuffleExchangeExec":
+            found.append((set(plan.schema().fieldNames()), plan.metrics().apply("shuffleRecordsWritten").value()))
+    return found
+
+
 def node(number):
     return f"bigint({number})", "1D", f"({number}) / 1000D"
 
@@ -43,3 +62,16 @@ def test_trips_are_timed_in_traffic_without_a_row_for_each_edge(strained_spark,
     durations = Router.of(street).in_traffic(trips, readings, "ts")
     assert tuples_of(durations) == [(n, [100, 110, 140, 125, 125][n // 10]) for n in range(50)]
     assert max(table.count() for table in written) <= 50
+
+
+def test_a_search_shuffles_the_road_graph_once_however_many_passes_it_takes(strained_spark, street, written):
+    pair = strained_spark.range(1).selectExpr(*node(0), *node(100)).toDF(*EDGE_ENDS)
+    assert tuples_of(Router.of(street).between(pair).totals) == [(0, 100, 100, 11100)]
+    assert sum("packed" in columns for columns, _ in shuffles(*written)) <= 1
+
+
+def test_a_scope_releases_what_it_kept_on_the_executors(spark):
+    with scratch_scope(spark):
+        kept = keep_on_executors(spark.range(17).repartition(2, "id"))
+        assert kept.storageLevel.useDisk
+    assert not kept.storageLevel.useDisk
