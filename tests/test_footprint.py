@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from geodispatch.operators.regions import EDGE_ENDS
+from geodispatch.plans.fleet.response import first_arrivals
 from geodispatch.plans.roads.router import Router
 from geodispatch.workspace import keep_on_executors, materialize, scratch_scope
 from tests.building import at, frame
@@ -75,3 +76,13 @@ def test_a_scope_releases_what_it_kept_on_the_executors(spark):
         kept = keep_on_executors(spark.range(17).repartition(2, "id"))
         assert kept.storageLevel.useDisk
     assert not kept.storageLevel.useDisk
+
+
+def test_a_crowd_of_calls_does_not_make_distant_fixes_shuffle_again(strained_spark, written):
+    call = ("string(id) incident_id", "id msg_id", "timestamp_seconds(-50) start_time", "1D lat", "1D lon")
+    far = strained_spark.range(5000).selectExpr("id ambulance_id", "timestamp_seconds(id) ts", "2D lat", "id / 99 lon")
+    ids = frame(strained_spark, "id bigint", [(2**63 - 1,), (-(2**63),), (0,)])
+    fixes = far.union(ids.selectExpr("id", "timestamp_seconds(-20)", "1D", "1D"))
+    arrivals = first_arrivals(strained_spark.range(40).selectExpr(*call), fixes)
+    assert tuples_of(arrivals.select("ambulance_id", "response_sec")) == [(-(2**63), 30)] * 40
+    assert sum("period" in columns and rows >= 5000 for columns, rows in shuffles(*written)) <= 1
