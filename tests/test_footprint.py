@@ -6,6 +6,7 @@ from pyspark.sql import DataFrameWriter
 from geodispatch.operators.regions import EDGE_ENDS
 from geodispatch.plans.fleet.response import first_arrivals
 from geodispatch.plans.roads.router import Router
+from geodispatch.sources import files
 from geodispatch.workspace import keep_on_executors, materialize, scratch_scope
 from tests.building import at, frame
 from tests.comparison import tuples_of
@@ -86,3 +87,8 @@ def test_a_crowd_of_calls_does_not_make_distant_fixes_shuffle_again(strained_spa
     arrivals = first_arrivals(strained_spark.range(40).selectExpr(*call), fixes)
     assert tuples_of(arrivals.select("ambulance_id", "response_sec")) == [(-(2**63), 30)] * 40
     assert sum("period" in columns and rows >= 5000 for columns, rows in shuffles(*written)) <= 1
+
+
+def test_an_intermediate_table_of_ids_takes_under_two_bytes_a_row(spark):
+    [file] = materialize(spark.range(100_000, numPartitions=1)).inputFiles()
+    assert sum(files.sizes(spark, file.rpartition("/")[0])) < 200_000
