@@ -6,6 +6,7 @@ from pyspark.sql import DataFrameWriter
 from geodispatch.operators.regions import EDGE_ENDS
 from geodispatch.plans.fleet.response import first_arrivals
 from geodispatch.plans.roads.router import Router
+from geodispatch.plans.roads.routing import HospitalRoutes
 from geodispatch.sources import files
 from geodispatch.workspace import keep_on_executors, materialize, scratch_scope
 from tests.building import at, frame
@@ -92,3 +93,17 @@ def test_a_crowd_of_calls_does_not_make_distant_fixes_shuffle_again(strained_spa
 def test_an_intermediate_table_of_ids_takes_under_two_bytes_a_row(spark):
     [file] = materialize(spark.range(100_000, numPartitions=1)).inputFiles()
     assert sum(files.sizes(spark, file.rpartition("/")[0])) < 200_000
+
+
+@pytest.fixture(scope="module")
+def to_hospital(strained_spark, street):
+    hospital = strained_spark.range(1).selectExpr(*node(100)).toDF("facility_id", "lat", "lon")
+    return HospitalRoutes.search(street, hospital)
+
+
+def test_driving_times_are_staged_in_one_write_and_found_by_tile(spark, to_hospital, written):
+    staged = to_hospital.staged()
+    assert sum("cost" in table.columns for table in written) == 1
+    assert all(rows < 100 for _, rows in shuffles(*written))
+    places = (frame(spark, "lat double, lon double", [place]) for place in ((1.0, 0.1), (0.1, 1.0)))
+    assert [staged.near(place, 100)._stored_costs.count() for place in places] == [101, 0]
