@@ -107,3 +107,10 @@ def test_driving_times_are_staged_in_one_write_and_found_by_tile(spark, to_hospi
     assert all(rows < 100 for _, rows in shuffles(*written))
     places = (frame(spark, "lat double, lon double", [place]) for place in ((1.0, 0.1), (0.1, 1.0)))
     assert [staged.near(place, 100)._stored_costs.count() for place in places] == [101, 0]
+
+
+def test_a_batch_too_large_to_broadcast_does_not_shuffle_all_driving_times(strained_spark, to_hospital):
+    trips = strained_spark.range(3).selectExpr("100L", *node("id")).toDF("root", "node_id", "node_lat", "node_lon")
+    timed = to_hospital.staged().timed(materialize(trips))
+    assert tuples_of(timed.select("node_id", "duration_sec")) == [(0, 100), (1, 99), (2, 98)]
+    assert all(rows < 100 for _, rows in shuffles(timed))
