@@ -7,6 +7,7 @@ from geodispatch.operators.regions import EDGE_ENDS
 from geodispatch.plans.fleet.response import first_arrivals
 from geodispatch.plans.roads.router import Router
 from geodispatch.plans.roads.routing import HospitalRoutes
+from geodispatch.plans.roads.via_ways import with_history_states
 from geodispatch.sources import files
 from geodispatch.workspace import keep_on_executors, materialize, scratch_scope
 from tests.building import at, frame
@@ -114,3 +115,11 @@ def test_a_batch_too_large_to_broadcast_does_not_shuffle_all_driving_times(strai
     timed = to_hospital.staged().timed(materialize(trips))
     assert tuples_of(timed.select("node_id", "duration_sec")) == [(0, 100), (1, 99), (2, 98)]
     assert all(rows < 100 for _, rows in shuffles(timed))
+
+
+def test_only_restricted_roads_carry_a_history(strained_spark, street, written):
+    members = [("way", 0, "from"), ("way", 1, "via"), ("way", 2, "to")]
+    ban = frame(strained_spark, "osm_relations", [(1, members, {"type": "restriction", "restriction": "no_u_turn"})])
+    arcs = with_history_states(street, ban)
+    assert arcs.where("src_state = 0").count() == 200
+    assert all(rows < 200 for columns, rows in shuffles(*written) if "ending" in columns)
