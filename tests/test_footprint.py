@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from geodispatch.operators.regions import EDGE_ENDS
-from geodispatch.plans.fleet.response import first_arrivals
+from geodispatch.plans.fleet.response import ambulances_in_range, first_arrivals, stored_scenes
 from geodispatch.plans.roads.router import Router
 from geodispatch.plans.roads.routing import HospitalRoutes
 from geodispatch.plans.roads.via_ways import with_history_states
@@ -123,3 +123,12 @@ def test_only_restricted_roads_carry_a_history(strained_spark, street, written):
     arcs = with_history_states(street, ban)
     assert arcs.where("src_state = 0").count() == 200
     assert all(rows < 200 for columns, rows in shuffles(*written) if "ending" in columns)
+
+
+def test_a_crowd_of_scenes_is_shuffled_in_few_narrow_copies(strained_spark):
+    time, place = "timestamp_seconds(0)", ("41.2D AS lat", "1 + id / 1e8 AS lon")
+    calls = strained_spark.range(100).selectExpr("string(id) AS incident_id", f"{time} AS start_time", *place)
+    gps = strained_spark.range(5).selectExpr("id ambulance_id", "0L seq", f"{time} ts", *place, "ts received_at")
+    pairs = ambulances_in_range(stored_scenes(calls), gps, 10_000)
+    assert pairs.count() == 500
+    assert all(rows <= 100 * 3 * 4 and not {"_point", "_site"} & columns for columns, rows in shuffles(pairs))
