@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from geodispatch.operators.regions import EDGE_ENDS
+from geodispatch.plans.dispatch.scoring import score_terms
 from geodispatch.plans.fleet.response import ambulances_in_range, first_arrivals, stored_scenes
 from geodispatch.plans.roads.router import Router
 from geodispatch.plans.roads.routing import HospitalRoutes
@@ -132,3 +133,14 @@ def test_a_crowd_of_scenes_is_shuffled_in_few_narrow_copies(strained_spark):
     pairs = ambulances_in_range(stored_scenes(calls), gps, 10_000)
     assert pairs.count() == 500
     assert all(rows <= 100 * 3 * 4 and not {"_point", "_site"} & columns for columns, rows in shuffles(pairs))
+
+
+def test_pairs_of_a_call_and_a_hospital_get_their_times_without_a_shuffle(strained_spark):
+    calls = strained_spark.range(100).selectExpr("id msg_id", "1D lat", "1 + id / 1e6 lon", "'burn' needed_specialty")
+    sites = strained_spark.range(10).selectExpr("id facility_id", "1D site_lat", "1 + id / 1e6 site_lon")
+    profiles = sites.selectExpr("*", "1 icu_beds", "1 free_beds", "array('burn') specialties", "5D er_wait_min")
+    zone = ("50 zone_lat", "50 zone_lon")
+    times = strained_spark.range(1, 10).selectExpr("id facility_id", *zone, "double(id) duration_sec")
+    terms = score_terms(*map(materialize, (calls, profiles, times)))
+    assert {(row.facility_id, row.duration_sec) for row in terms.collect()} == {(n, n or None) for n in range(10)}
+    assert max(rows for _, rows in shuffles(terms)) < 200
