@@ -27,7 +27,8 @@ def edit_distance_join(
     )
     distance = computed_once(f"levenshtein({left_text}, {right_text}, {max_edits})")
     return (
-        probes.join(filed, keys)
+        # Spark sizes each side by its texts, not by their many pieces, and would broadcast it whole to every task.
+        probes.join(filed.hint("merge"), keys)
         # Texts that share a run of pieces, such as a common word, are compared only at the first of them.
         .where("(_probed_before = _filed_before) IS NOT TRUE")
         .selectExpr(*dict.fromkeys([*left.columns, *right.columns]), f"{distance} AS edit_distance")

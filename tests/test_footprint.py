@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from geodispatch.operators.fuzzy import edit_distance_join
 from geodispatch.operators.regions import EDGE_ENDS
 from geodispatch.plans.dispatch.scoring import score_terms
 from geodispatch.plans.fleet.response import ambulances_in_range, first_arrivals, stored_scenes
@@ -144,3 +145,10 @@ def test_pairs_of_a_call_and_a_hospital_get_their_times_without_a_shuffle(strain
     terms = score_terms(*map(materialize, (calls, profiles, times)))
     assert {(row.facility_id, row.duration_sec) for row in terms.collect()} == {(n, n or None) for n in range(10)}
     assert max(rows for _, rows in shuffles(terms)) < 200
+
+
+def test_the_pieces_of_names_are_partitioned_and_never_broadcast(spark):
+    given, listed = (spark.range(50).selectExpr(f"md5(string(id)) AS {name}") for name in ("given", "listed"))
+    pairs = edit_distance_join(given, "given", listed, "listed", 4)
+    assert pairs.count() == 50
+    assert sum("_part" in columns for columns, _ in shuffles(pairs)) == 2
