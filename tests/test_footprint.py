@@ -7,6 +7,7 @@ from geodispatch.operators.fuzzy import edit_distance_join
 from geodispatch.operators.regions import EDGE_ENDS
 from geodispatch.plans.dispatch.scoring import score_terms
 from geodispatch.plans.fleet.response import ambulances_in_range, first_arrivals, stored_scenes
+from geodispatch.plans.roads.network import road_nodes
 from geodispatch.plans.roads.router import Router
 from geodispatch.plans.roads.routing import HospitalRoutes
 from geodispatch.plans.roads.via_ways import with_history_states
@@ -152,3 +153,10 @@ def test_the_pieces_of_names_are_partitioned_and_never_broadcast(spark):
     pairs = edit_distance_join(given, "given", listed, "listed", 4)
     assert pairs.count() == 50
     assert sum("_part" in columns for columns, _ in shuffles(pairs)) == 2
+
+
+def test_tracing_a_route_leaves_the_road_graph_in_place(strained_spark, street, to_hospital, written):
+    trip = strained_spark.range(1).selectExpr("100L", *node(0)).toDF("root", "node_id", "node_lat", "node_lon")
+    [traced] = to_hospital.trace(trip, road_nodes(street)).collect()
+    assert [point.node_id for point in traced.route] == list(range(101))
+    assert not any("packed" in columns for columns, _ in shuffles(*written))
