@@ -39,7 +39,7 @@ def density_clusters(points: DataFrame, point_id: str, radius_m: float, min_poin
 
     (cores, contacts), crowd_links = concurrently(
         points.sparkSession,
-        lambda: _cores_and_contacts(spots, grid, radius_m, min_points),
+        lambda: _cores_and_contacts(spots, radius_m, min_points),
         lambda: _linked_cells(crowd, grid, radius_m),
     )
     contacts = contacts.union(crowd.selectExpr(*_POSITION, "true", "home", "home"))
@@ -52,17 +52,22 @@ def density_clusters(points: DataFrame, point_id: str, radius_m: float, min_poin
     return lookup(points, labels, _POSITION).fillna(False, ["is_core"])
 
 
-def _cores_and_contacts(spots: DataFrame, grid: Grid, radius_m: float, min_points: int) -> tuple[DataFrame, DataFrame]:
+def _cores_and_contacts(spots: DataFrame, radius_m: float, min_points: int) -> tuple[DataFrame, DataFrame]:
     """All core spots; and the spots of sparse cells, each with every ``cell`` in which it has a core neighbour."""
+    # A spot's neighbours lie in four cells of this grid, but in about fifteen of the home cells.
+    coarse = Grid(2 * radius_m)
 
     def with_neighbours(some: DataFrame, others: DataFrame) -> DataFrame:
-        others = others.selectExpr("home AS cell", "point AS other", "weight AS other_weight")
-        return grid.cover(some, radius_m).join(others, "cell").where(geo.within("point", "other", radius_m))
+        facts = ("home AS other_home", "point AS other", "weight AS other_weight")
+        others = others.selectExpr(f"{coarse.cell()} AS cell", *facts)
+        return coarse.cover(some, radius_m).join(others, "cell").where(geo.within("point", "other", radius_m))
 
-    counted = with_neighbours(spots.where("NOT crowded"), spots).groupBy(*spots.columns)
+    counted = with_neighbours(spots.where("NOT crowded"), spots).groupBy(*spots.drop("point").columns)
     sparse = materialize(counted.agg(F.expr(f"sum(other_weight) >= {min_points} AS is_core")))
-    cores = spots.where("crowded").union(sparse.where("is_core").drop("is_core"))
-    return cores, materialize(with_neighbours(sparse, cores).select(*_POSITION, "is_core", "home", "cell").distinct())
+    sparse = sparse.selectExpr("*", f"{geo.point()} AS point")
+    cores = spots.where("crowded").unionByName(sparse.where("is_core").drop("is_core"))
+    contacts = with_neighbours(sparse, cores).selectExpr(*_POSITION, "is_core", "home", "other_home AS cell")
+    return cores, materialize(contacts.distinct())
 
 
 def _linked_cells(spots: DataFrame, grid: Grid, radius_m: float) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from geodispatch.operators.density import density_clusters
 from geodispatch.operators.fuzzy import edit_distance_join
 from geodispatch.operators.regions import EDGE_ENDS
 from geodispatch.plans.dispatch.scoring import score_terms
@@ -160,3 +161,9 @@ def test_tracing_a_route_leaves_the_road_graph_in_place(strained_spark, street,
     [traced] = to_hospital.trace(trip, road_nodes(street)).collect()
     assert [point.node_id for point in traced.route] == list(range(101))
     assert not any("packed" in columns for columns, _ in shuffles(*written))
+
+
+def test_a_lone_incident_is_copied_into_few_cells(strained_spark, written):
+    points = strained_spark.range(300).selectExpr("id", "40 + id / 77D AS lat", "id / 91D AS lon")
+    assert density_clusters(points, "id", 150, 10).where("cluster IS NULL").count() == 300
+    assert max(rows for _, rows in shuffles(*written)) < 5 * 300
