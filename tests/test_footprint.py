@@ -7,6 +7,7 @@ from geodispatch.operators.density import density_clusters
 from geodispatch.operators.fuzzy import edit_distance_join
 from geodispatch.operators.regions import EDGE_ENDS
 from geodispatch.plans.dispatch.scoring import score_terms
+from geodispatch.plans.dispatch.studies import dispatch_policy_comparison
 from geodispatch.plans.fleet.response import ambulances_in_range, first_arrivals, stored_scenes
 from geodispatch.plans.roads.network import road_nodes
 from geodispatch.plans.roads.router import Router
@@ -167,3 +168,10 @@ def test_a_lone_incident_is_copied_into_few_cells(strained_spark, written):
     points = strained_spark.range(300).selectExpr("id", "40 + id / 77D AS lat", "id / 91D AS lon")
     assert density_clusters(points, "id", 150, 10).where("cluster IS NULL").count() == 300
     assert max(rows for _, rows in shuffles(*written)) < 5 * 300
+
+
+def test_comparing_policies_shuffles_no_pairs_of_a_call_and_a_hospital(spark, awkward):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shuffled = shuffles(dispatch_policy_comparison(session, awkward))
+    assert not any({"msg_id", "facility_id", "zone_lat"} <= columns for columns, _ in shuffled)
