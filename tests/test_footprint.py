@@ -1,5 +1,7 @@
 """What jobs shuffle and store on the way to their results. All maps and rows are made up for the tests."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -164,6 +166,19 @@ def test_tracing_a_route_leaves_the_road_graph_in_place(strained_spark, street,
     assert not any("packed" in columns for columns, _ in shuffles(*written))
 
 
+def test_routes_are_traced_without_a_row_for_each_node(strained_spark, street, to_hospital, written, monkeypatch):
+    monkeypatch.setattr("geodispatch.operators.shortest_paths._ASKS_PER_TASK", 40)
+    columns = ("if(id % 3 = 0, NULL, 9007199254740993 + id)", "100L", *node("id div 2"))
+    trips = strained_spark.range(210).selectExpr(*columns).toDF("trip", "root", "node_id", "node_lat", "node_lon")
+    traced = to_hospital.trace(trips, road_nodes(street))
+    routes = [(row.trip, tuple((p.node_id, p.lat, p.lon) for p in row.route)) for row in traced.collect()]
+    assert Counter(routes) == Counter(
+        (2**53 + 1 + n if n % 3 else None, tuple((k, 1, k / 1000) for k in range(n // 2, 101))) for n in range(202)
+    )
+    assert max(table.count() for table in written) <= 210
+    assert max(rows for _, rows in shuffles(traced)) < 1000
+
+
 def test_a_lone_incident_is_copied_into_few_cells(strained_spark, written):
     points = strained_spark.range(300).selectExpr("id", "40 + id / 77D AS lat", "id / 91D AS lon")
     assert density_clusters(points, "id", 150, 10).where("cluster IS NULL").count() == 300
