@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geodispatch.functions.beds import required_beds
-from geodispatch.functions.scalars import computed_once
+from geodispatch.functions.scalars import computed_once, let
 from geodispatch.operators.nearest_index import NearestIndex
 from geodispatch.operators.spatial import radius_join
-from geodispatch.plans.dispatch.rule import REACHABLE_FIRST, STANDARD, Dispatcher, DispatchRule, zone_dispatcher
+from geodispatch.plans.dispatch.rule import REACHABLE_FIRST, STANDARD, Dispatcher, DispatchRule
 from geodispatch.plans.dispatch.scoring import best_scored, current_profiles, score_terms
+from geodispatch.plans.dispatch.travel import durations_only
 from geodispatch.plans.hospitals.estimate import best_at_each_position, hospital_sites
 from geodispatch.plans.incidents.parsing import live_incidents
 from geodispatch.plans.incidents.silver import archived_incidents
@@ -27,8 +28,10 @@ def compare_policies(candidates: DataFrame, weighted: DataFrame) -> DataFrame:
         "nearest": "get(candidates, 0)",
         "standard": STANDARD.choice(),
         "reachable_first": REACHABLE_FIRST.choice(),
-        "weighted": "struct(facility_id, icu_beds, duration_sec)",
     }
+    # Choosing ahead of the join keeps the lists of candidates out of its shuffle.
+    brief = "struct(target.facility_id, target.icu_beds, target.duration_sec)"
+    choices = (f"{let('target', target, brief)} AS {policy}" for policy, target in targets.items())
     figures = (
         f"""struct('{policy}' AS policy,
                    count({policy}.facility_id) AS n_matched,
@@ -36,11 +39,11 @@ def compare_policies(candidates: DataFrame, weighted: DataFrame) -> DataFrame:
                    count_if({policy}.facility_id != nearest.facility_id) AS n_not_nearest,
                    count_if({policy}.duration_sec >= 0) AS n_routed,
                    avg({policy}.duration_sec) FILTER (WHERE {policy}.duration_sec >= 0) AS avg_duration_sec)"""
-        for policy in targets
+        for policy in (*targets, "weighted")
     )
     return (
-        candidates.join(weighted, "msg_id")
-        .selectExpr("required_beds", *(f"{target} AS {policy}" for policy, target in targets.items()))
+        candidates.selectExpr("msg_id", "required_beds", *choices)
+        .join(weighted.selectExpr("msg_id", "struct(facility_id, icu_beds, duration_sec) AS weighted"), "msg_id")
         .selectExpr(f"array({', '.join(figures)}) AS policies")
         .selectExpr("inline(policies)")
     )
@@ -131,8 +134,11 @@ def dispatch_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     the known travel times.
     """
     incidents = live_incidents(spark, data_dir)
-    terms = score_terms(incidents, current_profiles(spark, data_dir), read_table(spark, data_dir, "travel_times"))
-    return compare_policies(zone_dispatcher(spark, data_dir).candidates(incidents), best_scored(terms))
+    # No policy reads a name or a road distance. Without them rows are narrow, and all share one shuffle of the times.
+    hospitals = hospital_sites(spark, data_dir).withColumn("name", F.lit(None).cast("string"))
+    travel_times = durations_only(read_table(spark, data_dir, "travel_times"))
+    terms = score_terms(incidents, current_profiles(spark, data_dir), travel_times)
+    return compare_policies(Dispatcher.of(hospitals, STANDARD, travel_times).candidates(incidents), best_scored(terms))
 
 
 def dispatch_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

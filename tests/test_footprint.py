@@ -190,3 +190,11 @@ def test_comparing_policies_shuffles_no_pairs_of_a_call_and_a_hospital(spark, aw
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     shuffled = shuffles(dispatch_policy_comparison(session, awkward))
     assert not any({"msg_id", "facility_id", "zone_lat"} <= columns for columns, _ in shuffled)
+
+
+def test_comparing_policies_shuffles_the_travel_times_once_and_no_lists_of_candidates(spark, awkward):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shuffled = [columns for columns, _ in shuffles(dispatch_policy_comparison(session, awkward))]
+    assert sum({"zone_lat", "facility_id", "duration_sec"} <= columns for columns in shuffled) == 1
+    assert not any({"candidates", "distance_meters"} & columns for columns in shuffled)
